@@ -1,0 +1,143 @@
+"""The command line, for schedulers and operators: ``python -m rosterline COMMAND --help``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterline import plans
+from rosterline.jobs import flat_table
+from rosterline.jobs.extract import RECORDS_PER_REQUEST, ask_for, extract, plan_requests
+from rosterline.jobs.ingest import Ingest
+from rosterline.jobs.load import REJECTED_OBJECTS, load_raw_zone
+from rosterline.sinks import Target
+from rosterline.sinks.database import Database
+from rosterline.sinks.warehouse import Warehouse
+from rosterline.sources.dataset import SCHEMAS, Dataset
+from rosterline.sources.service import LiveService, RecordedService, Service
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Cluster, memory and storage credentials come from Spark's own settings."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rosterline").setLevel(logging.INFO)
+    options.command(SparkSession.builder.appName("rosterline").getOrCreate(), options)
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch requests and land the payloads in a raw zone."""
+    requests, service = _requests(spark, options), _service(spark, options)
+    print(extract(requests, options.zone, service, failure_log=options.failure_log, attempts=options.attempts))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a whole raw zone into the four tables."""
+    settings = {"load_id": options.load_id, "strict": options.strict, "reject_table": _reject_table(options)}
+    print(load_raw_zone(spark, options.zone, _target(spark, options), **settings))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract, then load whatever is new in the raw zone."""
+    service, target = _service(spark, options), _target(spark, options)
+    ingest = Ingest(service, options.zone, target, options.state, reject_table=_reject_table(options))
+    extracted, loads = ingest.run(_requests(spark, options))
+    print(extracted, *loads, sep="\n")
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a range of run dates in the flat table."""
+    people, warehouse = Dataset(spark, options.data).people(), Warehouse(spark, options.warehouse)
+    print(flat_table.backfill(people, warehouse, options.first, options.last), "rows written")
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named plan over a folder of input tables."""
+    result = plans.catalog()[options.plan](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.url:
+        planned = plan_requests(spark, options.url, options.date, options.calls)
+        return ask_for(planned, options.records or RECORDS_PER_REQUEST)
+    planned = spark.read.schema(SCHEMAS["api_requests"]).parquet(options.requests)
+    return ask_for(planned, options.records) if options.records else planned
+
+
+def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
+    if options.recorded:
+        return RecordedService(spark.read.schema(SCHEMAS["api_responses"]).parquet(options.recorded))
+    return LiveService(tasks=options.tasks)
+
+
+def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
+    if options.warehouse:
+        return Warehouse(spark, options.warehouse)
+    # The environment variables that hold the connection settings.
+    host, name, user, password = (os.environ[f"POSTGRES_{key}"] for key in ("HOST", "DBNAME", "USER", "PASSWORD"))
+    return Database.postgres(spark, host, int(os.environ.get("POSTGRES_PORT", 5432)), name, user, password)
+
+
+def _reject_table(options: argparse.Namespace) -> str | None:
+    return REJECTED_OBJECTS if options.warehouse else None
+
+
+def _parser() -> argparse.ArgumentParser:
+    zone = argparse.ArgumentParser(add_help=False)
+    zone.add_argument("--zone", required=True, help="folder of the raw zone")
+
+    fetching = argparse.ArgumentParser(add_help=False)
+    source = fetching.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="address of the service")
+    source.add_argument("--requests", help="Parquet table of request_id, url and scheduled_at")
+    fetching.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="run date of --url")
+    fetching.add_argument("--calls", type=int, default=1, help="calls to --url on that date")
+    fetching.add_argument("--records", type=int, help=f"records per call ({RECORDS_PER_REQUEST} for --url)")
+    fetching.add_argument("--tasks", type=int, default=LiveService.tasks, help="tasks that call at the same time")
+    fetching.add_argument("--recorded", help="Parquet log of answers to replay in place of the service")
+
+    loading = argparse.ArgumentParser(add_help=False)
+    target = loading.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="folder of the Parquet tables")
+    target.add_argument("--postgres", action="store_true", help="use the database that POSTGRES_* variables name")
+
+    parser = argparse.ArgumentParser(prog="rosterline", description="Nested JSON from web services to tables.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command, *parents: argparse.ArgumentParser, **settings) -> argparse.ArgumentParser:
+        sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, parents=parents, **settings)
+        sub.set_defaults(command=command)
+        return sub
+
+    sub = add(_extract, zone, fetching)
+    sub.add_argument("--attempts", type=int, default=1, help="tries per request")
+    sub.add_argument("--failure-log", help="folder for the requests that fail")
+
+    sub = add(_load, zone, loading)
+    sub.add_argument("--load-id", help="a second load under this id adds nothing")
+    sub.add_argument("--strict", action="store_true", help="fail and write nothing if any object is invalid")
+
+    sub = add(_ingest, zone, fetching, loading)
+    sub.add_argument("--state", required=True, help="folder for progress, failed requests and the run lease")
+
+    sub = add(_backfill)
+    sub.add_argument("first", type=date.fromisoformat)
+    sub.add_argument("last", type=date.fromisoformat)
+    sub.add_argument("--data", required=True, help="folder that holds person_records.parquet")
+    sub.add_argument("--warehouse", required=True, help="folder of the Parquet tables")
+
+    listing = "\n".join(f"  {name}: {plan.__doc__}" for name, plan in plans.catalog().items())
+    sub = add(_run, epilog=f"plans:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    sub.add_argument("plan", choices=plans.catalog(), metavar="PLAN")
+    sub.add_argument("--data", required=True, help="folder of the input tables")
+    sub.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    return parser

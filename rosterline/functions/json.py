@@ -30,6 +30,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"-?\d{1,18}+(?![\d.eE])"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 
+# A member with a fraction that does not survive being printed as a double: 1.50, 1e2 or 0.0005, but not 1.5.
+_STABLE_FRACTION = r"(?!0\.000)\d{1,7}+\.(?:0|\d{0,7}[1-9])(?![\deE])"
+_RESPELLED_MEMBER = rf'"\s*+:\s*+-?(?=\d++[.eE])(?!{_STABLE_FRACTION})'
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
@@ -84,12 +88,13 @@ def parse(text: Column, schema: StructType) -> Column:
     Missing keys read as null and unknown ones are ignored. A string field takes any value, as its JSON text.
     """
 
-    def bind(document: Column) -> Column:
-        return _bind(_quote_fractions(document, schema), schema)
+    def either_way(document: Column) -> Column:
+        in_one_pass = F.when(~document.rlike(_RESPELLED_MEMBER), _bind(document, schema))
+        # A document that was refused gets a second look, since a later value may have overruled the misfit.
+        last_values = restore_numbers(F.to_json(extract(shield_numbers(document), "", "variant")))
+        return F.coalesce(in_one_pass, _bind_verbatim(last_values, schema))
 
-    # A misfit may have been overruled by a later value of the same key. Only refused documents pay to find out.
-    last_values = restore_numbers(F.to_json(extract(shield_numbers(text), "", "variant")))
-    return let(F.coalesce(let(text, bind), let(last_values, bind)), lambda value: value.dropFields(_GUARD))
+    return let(let(text, either_way), lambda value: value.dropFields(_GUARD))
 
 
 def array_length(text: Column, key: str) -> Column:
@@ -126,8 +131,7 @@ def restore_numbers(text: Column) -> Column:
 
 def _bind(text: Column, schema: StructType) -> Column:
     """One strict pass of ``from_json``. The struct has the guard as an extra field."""
-    element = StructType([*schema, StructField(_GUARD, BooleanType())])
-    wrapper = StructType().add(_GUARD, ArrayType(element)).add("corrupt", StringType())
+    wrapper = StructType().add(_GUARD, ArrayType(_guarded(schema))).add("corrupt", StringType())
     wrapped = F.concat(F.lit(f'{{"{_GUARD}":['), text, F.lit(f',{{"{_GUARD}":true}}]}}'))
 
     def document(parsed: Column) -> Column:
@@ -137,19 +141,33 @@ def _bind(text: Column, schema: StructType) -> Column:
     return let(F.from_json(wrapped, wrapper, _STRICT), document)
 
 
-def _quote_fractions(text: Column, schema: StructType) -> Column:
-    """Quote fractions sent for string fields, which ``from_json`` would respell (``0.0005`` as ``5.0E-4``)."""
-    keys = "|".join(sorted(set(map(re.escape, _string_keys(schema)))))
+def _bind_verbatim(text: Column, schema: StructType) -> Column:
+    """:func:`_bind`, keeping the spelling of the numbers that are sent for string fields.
+
+    They are tagged by their key. The tags come off in the result's own JSON, where one that has landed inside the
+    text of a nested object shows by its escaped quotes.
+    """
+    keys = "|".join(map(re.escape, _keys_of_strings_only(schema)))
     if not keys:
-        return text
-    ahead = r"\s*+:\s*+-?\d++[.eE]"
-    member = rf'"(?={ahead})(?<=[^\\]"(?:{keys})")(\s*+:\s*+)({_NUMBER})'
-    return F.when(text.rlike('"' + ahead), F.regexp_replace(text, member, '"$1"$2"')).otherwise(text)
-
-
-def _string_keys(data_type: DataType) -> Iterator[str]:
-    if isinstance(data_type, ArrayType):
-        yield from _string_keys(data_type.elementType)
-    elif isinstance(data_type, StructType):
-        for field in data_type:
-            yield from [field.name] if isinstance(field.dataType, StringType) else _string_keys(field.dataType)
+        return _bind(text, schema)
+    tagged = F.regexp_replace(text, rf'((?<!\\)"(?:{keys})"\s*+:\s*+)({_NUMBER})', f'$1"{_GUARD}$2"')
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    written = F.to_json(_bind(tagged, schema), {"timestampFormat": f"{micros}XXXXX", "timestampNTZFormat": micros})
+    return F.from_json(F.regexp_replace(written, rf'\\"{_GUARD}([^\\]++)\\"|{_GUARD}', "$1"), _guarded(schema))
+
+
+def _guarded(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_GUARD, BooleanType())])
+
+
+def _keys_of_strings_only(schema: StructType) -> list[str]:
+    def members(kind: DataType) -> Iterator[StructField]:
+        if isinstance(kind, ArrayType):
+            yield from members(kind.elementType)
+        elif isinstance(kind, StructType):
+            for field in kind:
+                yield from (field, *members(field.dataType))
+
+    texts = {field.name for field in members(schema) if isinstance(field.dataType, StringType)}
+    numbers = {field.name for field in members(schema) if not isinstance(field.dataType, (StringType, StructType))}
+    return sorted(texts - numbers)

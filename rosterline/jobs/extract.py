@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,15 @@ class ExtractReport:
     landed: int
 
 
+def plan_requests(spark: SparkSession, url: str, day: date, calls: int = 1) -> DataFrame:
+    """``calls`` requests to one URL, due on ``day``. Their ids follow from the date, so planning twice is harmless."""
+    return spark.range(calls).select(
+        (F.col("id") + int(f"{day:%Y%m%d}") * 10**10).alias("request_id"),
+        F.lit(url).alias("url"),
+        F.lit(datetime.combine(day, time(), UTC)).alias("scheduled_at"),
+    )
+
+
 def ask_for(requests: DataFrame, records: int = RECORDS_PER_REQUEST) -> DataFrame:
     """The requests, with each ``url`` asking for ``records`` records."""
     return requests.withColumn("url", with_url_count(F.col("url"), "results", records))

@@ -67,9 +67,10 @@ def learn(described: DataFrame) -> DataFrame:
 def score(described: DataFrame, model: DataFrame, unusual_from: float = UNUSUAL_FROM) -> DataFrame:
     """One row per batch: its ``score``, the signal behind it as ``reason``, and whether that makes it ``unusual``."""
     shares = described.where("signal <> 'batch'").withColumn("measured", F.expr("show / records")).drop("show")
-    # The root of the binomial deviance. A value that the model has never seen counts as one in a million.
+    # The root of the binomial deviance. Among many values some will be frequent by chance, so each pays for having
+    # been picked with the log of its share. A value that the model has never seen counts as one in a million.
     divergence = "measured * ln(measured / usual) + coalesce((1 - measured) * ln((1 - measured) / (1 - usual)), 0)"
-    excess = f"IF(measured > usual, sqrt(2 * records * greatest({divergence}, 0)), 0)"
+    excess = f"IF(measured > usual, sqrt(2 * greatest(records * ({divergence}) + ln(usual), 0)), 0)"
     return (
         lookup(shares.unionByName(_measures(described)), model, ["signal", "value"])
         .fillna(1e-6, "usual")

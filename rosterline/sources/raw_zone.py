@@ -19,6 +19,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 # Hadoop's checksummed local file system cannot open a name with a colon, which a time-stamped key has.
 _ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_PACKED_FILES = {"pathGlobFilter": "*.parquet", "ignoreInvalidPartitionPaths": "true", **_ANY_FILE_NAME}
 
 
 def land(objects: DataFrame, zone: str, mode: str = "append") -> int:
@@ -29,7 +30,7 @@ def land(objects: DataFrame, zone: str, mode: str = "append") -> int:
 
 def read_packed(spark: SparkSession, zone: str) -> DataFrame:
     """The objects that :func:`land` has put in a zone. A filter on ``run_date`` skips whole folders."""
-    return spark.read.schema(SCHEMA).options(**_ANY_FILE_NAME).parquet(zone, pathGlobFilter="*.parquet")
+    return spark.read.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
 
 
 def read(spark: SparkSession, zone: str) -> DataFrame:
@@ -67,7 +68,7 @@ def stream(spark: SparkSession, zone: str, loose: bool = False, increment_bytes:
     """
     reader = spark.readStream.options(maxBytesPerTrigger=increment_bytes, maxFileAge="36500d")
     if not loose:
-        return reader.schema(SCHEMA).parquet(zone, pathGlobFilter="*.parquet")
+        return reader.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
     options = {"pathGlobFilter": "*.json", "recursiveFileLookup": True, **_ANY_FILE_NAME}
     return _file_objects(reader.load(zone, "binaryFile", _FILE_SCHEMA, **options))
 

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rosterline.operators.reshape import flatten
 from rosterline.person import PERSON
+from rosterline.sources.dataset import DELIVERY_COLUMNS
 
 START = datetime(2025, 6, 5, tzinfo=UTC)
 
@@ -139,6 +141,10 @@ def frame(spark, table: str, rows: list[dict]):
     return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(_SCHEMAS[table])))
 
 
+def flat_people(spark, rows: list[dict]):
+    return flatten(frame(spark, "person_records", rows), PERSON, DELIVERY_COLUMNS)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of input tables. Those that are not given are empty."""
     for name, columns in _SCHEMAS.items():

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from rosterline.plans import expected_sql
 from rosterline.sources.dataset import SCHEMAS
 
 
@@ -28,6 +29,11 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def latest_records(data_dir: str) -> list[dict]:
+    """The flat latest record of each account."""
+    return run_sql(f"WITH {expected_sql('parts/people')} FROM latest", data_dir).to_pylist()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as bags, with floats compared to nine significant digits."""
     found, wanted = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))
@@ -54,3 +60,12 @@ def _comparable(row: dict) -> tuple:
         return value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value
 
     return tuple((name, plain(value)) for name, value in row.items())
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """The sorted values of one column, nulls last."""
+    return sorted((row[0] for row in frame.select(column).collect()), key=lambda value: (value is None, value))
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
