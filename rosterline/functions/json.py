@@ -1,38 +1,48 @@
-"""Strict JSON as column expressions.
+"""Strict JSON text as column expressions.
 
 Spark's parsers are lenient in ways that hide broken documents: they ignore text after the first value, respell
 numbers, and disagree about repeated keys. The functions here give them one meaning. A document is exactly one JSON
 value, numbers keep their spelling, and of a repeated key the last counts. Text that breaks the rules gives null.
+
+Nearly every document is settled by one pass of ``from_json``. Only those that it refuses, or whose numbers it would
+respell, are decoded again as a variant, which is slower but can hold any JSON.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+from rosterline.functions import variants
+from rosterline.schemas import constraints, with_variants
 
-# Each document is parsed inside an array, with this token behind it. The token ends up as the second element only
-# if the document is one complete value. It also tags numbers while they pass through a parser as strings.
-_GUARD = "guard_5b1e7c90d3a24f68"
+# A document is parsed inside an array, with this mark behind it. The mark ends up as the second element only if the
+# document is one complete value. It is random so that no document can contain it.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
+# A number passes through a parser unharmed as the object {NUMBER_KEY: "1.50"}.
+NUMBER_KEY = f"number_{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": f"corrupt_{secrets.token_hex(8)}",
 }
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SHORT_INTEGER = r"-?\d{1,18}+(?![\d.eE])"
-_NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+
+# A fraction that is printed from a double just as it was written: 1.5 and 41.0, but not 1.50, 1e2 or 0.0005.
+_PLAIN_FRACTION = r"-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,7}[1-9])(?![\deE])"
 
-# A member with a fraction that does not survive being printed as a double: 1.50, 1e2 or 0.0005, but not 1.5.
-_STABLE_FRACTION = r"(?!0\.000)\d{1,7}+\.(?:0|\d{0,7}[1-9])(?![\deE])"
-_RESPELLED_MEMBER = rf'"\s*+:\s*+-?(?=\d++[.eE])(?!{_STABLE_FRACTION})'
+# Any other number in the place of a value. A match inside a string costs time but changes nothing.
+_RESPELLED = rf"[:,\[][ \t\r\n]*(?=[-0-9][-+.eE0-9]*+[ \t\r\n,}}\]])(?!{_SHORT_INTEGER}|{_PLAIN_FRACTION})"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -50,36 +60,30 @@ def encode(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is one JSON value. Never null."""
-    return _bind(text, StructType()).isNotNull() | extract(text, "", "variant").isNotNull()
+def decode(text: Column, path: str = "", data_type: str = "variant") -> Column:
+    """A document, or the value at a dotted ``path`` in it, as a variant or cast to ``data_type``.
 
+    Switches on ``spark.sql.variant.allowDuplicateKeys``, without which Spark refuses repeated keys.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-def json_type(text: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null', for text that is known to be JSON."""
-    kinds = F.expr("""map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')""")
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    return F.when(text.isNotNull(), F.coalesce(F.try_element_at(kinds, first), F.lit("number")))
+    def document(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, variants.member(pair, path, data_type, root="$[0]"))
 
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), document)
 
-def extract(text: Column, path: str, data_type: str) -> Column:
-    """The value at a dotted ``path`` of a document (the whole of it for ``""``), cast to ``data_type``.
 
-    Switches on ``spark.sql.variant.allowDuplicateKeys``, without which Spark refuses repeated keys.
-    """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return let(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_GUARD}"]'))),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _GUARD,
-            F.try_variant_get(pair, variant_path(path, root="$[0]"), data_type),
-        ),
-    )
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value. Never null."""
+    return F.isnotnull(_one_pass(text, StructType())) | F.isnotnull(decode(text))
 
 
-def variant_path(path: str, root: str = "$") -> str:
-    """A dotted path in the syntax of ``variant_get``."""
-    return root + "".join(f'["{key}"]' for key in path.split(".") if key)
+def json_type(text: Column) -> Column:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null', for text that is known to be JSON."""
+    kinds = """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.when(F.isnotnull(text), F.coalesce(F.try_element_at(F.expr(kinds), first), F.lit("number")))
 
 
 def parse(text: Column, schema: StructType) -> Column:
@@ -88,86 +92,71 @@ def parse(text: Column, schema: StructType) -> Column:
     Missing keys read as null and unknown ones are ignored. A string field takes any value, as its JSON text.
     """
 
-    def either_way(document: Column) -> Column:
-        in_one_pass = F.when(~document.rlike(_RESPELLED_MEMBER), _bind(document, schema))
-        # A document that was refused gets a second look, since a later value may have overruled the misfit.
-        last_values = restore_numbers(F.to_json(extract(shield_numbers(document), "", "variant")))
-        return F.coalesce(in_one_pass, _bind_verbatim(last_values, schema))
+    def read(document: Column) -> Column:
+        quickly = F.when(~document.rlike(_RESPELLED), _one_pass(document, schema))
+        # A refused document may fit after all, if a repeated key overrules the misfit.
+        exactly = F.when(let(decode(document), lambda it: variants.is_record(it, schema)), _exactly(document, schema))
+        return F.coalesce(let(quickly, lambda it: it.dropFields(_END_MARK)), exactly)
 
-    return let(let(text, either_way), lambda value: value.dropFields(_GUARD))
+    return let(text, read)
+
+
+def array_verdicts(text: Column, key: str, schema: StructType) -> Column:
+    """Whether each element of the array under a document's top-level ``key`` fits ``schema``; null without one."""
+    sound = _one_pass(text, StructType().add(key, ArrayType(constraints(schema))))[key]
+    return F.coalesce(
+        F.transform(sound, F.isnotnull),
+        F.transform(decode(text, key, "array<variant>"), lambda element: variants.is_record(element, schema)),
+    )
 
 
 def array_length(text: Column, key: str) -> Column:
-    """The length of the array under a document's top-level ``key``, or null if there is no such array."""
-    skimmed = _bind(text, StructType().add(key, ArrayType(StructType().add(_GUARD, StringType()))))[key]
-    return F.coalesce(F.array_size(skimmed), F.array_size(extract(text, key, "array<variant>")))
+    """The length of the array under a document's top-level ``key``; null without one."""
+    return F.array_size(array_verdicts(text, key, StructType()))
 
 
 def array_elements(text: Column, key: str) -> Column:
-    """The JSON text of each element of the array under a document's top-level ``key``, or null without one."""
+    """The JSON text of each element of the array under a document's top-level ``key``; null without one."""
 
-    def element_text(copied: Column, value: Column) -> Column:
-        # The copy keeps an object's keys in order, but drops the quotes around a string.
-        is_object = F.try_variant_get(value, "$", f"struct<{_GUARD}: string>").isNotNull()
-        return restore_numbers(F.when(is_object, copied).otherwise(F.to_json(value)))
+    def element_text(copy: Column, value: Column) -> Column:
+        # The copy keeps an object's keys in order, but loses a null and the quotes around a string.
+        return F.when(variants.type_name(value).isin("string", "null"), F.to_json(value)).otherwise(copy)
 
     def elements(document: Column) -> Column:
         copies = F.from_json(document, StructType().add(key, ArrayType(StringType())), _STRICT)[key]
-        return F.zip_with(copies, extract(document, key, "array<variant>"), element_text)
+        return F.transform(F.zip_with(copies, decode(document, key, "array<variant>"), element_text), restore_numbers)
 
-    return let(shield_numbers(text), elements)
+    return let(let(text, lambda it: F.when(it.rlike(_RESPELLED), _shield_numbers(it)).otherwise(it)), elements)
 
 
-def shield_numbers(text: Column) -> Column:
-    """Turn the numbers that a parser might respell or round, such as ``41.0``, into tagged strings."""
-    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_GUARD}$2"')
+def restore_numbers(text: Column) -> Column:
+    """Turn each ``NUMBER_KEY`` object back into its number, also where it has become part of a string."""
+    shielded = rf'\{{\\?"{NUMBER_KEY}\\?":\\?"([^"\\]++)\\?"\}}'
+    return let(text, lambda it: F.when(it.contains(NUMBER_KEY), F.regexp_replace(it, shielded, "$1")).otherwise(it))
 
 
-def restore_numbers(text: Column) -> Column:
-    """Undo :func:`shield_numbers`."""
-    tagged = f'"{_GUARD}([^"]++)"'
-    return let(text, lambda it: F.when(it.contains(_GUARD), F.regexp_replace(it, tagged, "$1")).otherwise(it))
+def _shield_numbers(text: Column) -> Column:
+    """Turn all numbers but short integers into ``NUMBER_KEY`` objects."""
+    up_to_next_number = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})'
+    return F.regexp_replace(text, up_to_next_number, f'$1{{"{NUMBER_KEY}":"$2"}}')
 
 
-def _bind(text: Column, schema: StructType) -> Column:
-    """One strict pass of ``from_json``. The struct has the guard as an extra field."""
-    wrapper = StructType().add(_GUARD, ArrayType(_guarded(schema))).add("corrupt", StringType())
-    wrapped = F.concat(F.lit(f'{{"{_GUARD}":['), text, F.lit(f',{{"{_GUARD}":true}}]}}'))
+def _one_pass(text: Column, schema: StructType) -> Column:
+    """One strict pass of ``from_json``: null if anything is amiss. The struct has the end mark as an extra field."""
+    corrupt = _STRICT["columnNameOfCorruptRecord"]
+    marked = StructType([*schema, StructField(_END_MARK, BooleanType())])
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
 
     def document(parsed: Column) -> Column:
-        pair = parsed[_GUARD]
-        return F.when(F.isnull(parsed["corrupt"]) & F.get(pair, 1)[_GUARD], F.get(pair, 0))
+        pair = parsed[_END_MARK]
+        return F.when(F.isnull(parsed[corrupt]) & F.get(pair, 1)[_END_MARK], F.get(pair, 0))
 
+    wrapper = StructType().add(_END_MARK, ArrayType(marked)).add(corrupt, StringType())
     return let(F.from_json(wrapped, wrapper, _STRICT), document)
 
 
-def _bind_verbatim(text: Column, schema: StructType) -> Column:
-    """:func:`_bind`, keeping the spelling of the numbers that are sent for string fields.
-
-    They are tagged by their key. The tags come off in the result's own JSON, where one that has landed inside the
-    text of a nested object shows by its escaped quotes.
-    """
-    keys = "|".join(map(re.escape, _keys_of_strings_only(schema)))
-    if not keys:
-        return _bind(text, schema)
-    tagged = F.regexp_replace(text, rf'((?<!\\)"(?:{keys})"\s*+:\s*+)({_NUMBER})', f'$1"{_GUARD}$2"')
-    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    written = F.to_json(_bind(tagged, schema), {"timestampFormat": f"{micros}XXXXX", "timestampNTZFormat": micros})
-    return F.from_json(F.regexp_replace(written, rf'\\"{_GUARD}([^\\]++)\\"|{_GUARD}', "$1"), _guarded(schema))
-
-
-def _guarded(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(_GUARD, BooleanType())])
-
-
-def _keys_of_strings_only(schema: StructType) -> list[str]:
-    def members(kind: DataType) -> Iterator[StructField]:
-        if isinstance(kind, ArrayType):
-            yield from members(kind.elementType)
-        elif isinstance(kind, StructType):
-            for field in kind:
-                yield from (field, *members(field.dataType))
-
-    texts = {field.name for field in members(schema) if isinstance(field.dataType, StringType)}
-    numbers = {field.name for field in members(schema) if not isinstance(field.dataType, (StringType, StructType))}
-    return sorted(texts - numbers)
+def _exactly(text: Column, schema: StructType) -> Column:
+    """Read a document that fits, after rewriting it with each key once and a string in every string field."""
+    only_strings = with_variants(schema, instead_of=lambda leaf: not isinstance(leaf, StringType))
+    rewritten = restore_numbers(F.to_json(decode(_shield_numbers(text)).try_cast(only_strings)))
+    return F.from_json(rewritten, schema, _STRICT)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from rosterline.functions.json import variant_path
+from rosterline.functions import variants
 from rosterline.functions.time import utc_date
 from rosterline.model import RecordModel
 from rosterline.operators.envelopes import valid_records
@@ -33,7 +33,7 @@ class NewField:
     def read(self, record: Column) -> Column:
         """The value, from a struct of the record's top-level members as variants."""
         top, _, below = self.path.partition(".")
-        value = F.try_variant_get(record[top], variant_path(below), "variant")
+        value = variants.member(record[top], below)
         if self.kind == "array_length":
             return F.array_size(value.try_cast("array<variant>"))
         return F.when(F.schema_of_variant(value) == self.kind.upper(), value.try_cast(self.kind))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
+
+from rosterline.schemas import leaves, quoted
 
 
 @dataclass(frozen=True)
@@ -29,21 +31,3 @@ class RecordModel:
         """A model that loads ``columns``, by default every leaf under its path joined by ``_``, into one table."""
         columns = columns or {path.replace(".", "_"): path for path in leaves(schema)}
         return cls(schema, columns, {table: {name: quoted(name) for name in columns}})
-
-
-def fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
-    """The dotted path and type of every field, each struct ahead of its members."""
-    for field in schema:
-        yield prefix + field.name, field.dataType
-        if isinstance(field.dataType, StructType):
-            yield from fields(field.dataType, f"{prefix}{field.name}.")
-
-
-def leaves(schema: StructType) -> dict[str, DataType]:
-    """The type of every field that is not a struct, by dotted path."""
-    return {path: kind for path, kind in fields(schema) if not isinstance(kind, StructType)}
-
-
-def quoted(path: str) -> str:
-    """A dotted path as Spark SQL, safe for keys such as ``from`` or ``zip-code``."""
-    return ".".join("`" + key.replace("`", "``") + "`" for key in path.split("."))

@@ -2,6 +2,9 @@
 
 Every operator takes raw objects, that is rows with a binary ``payload``, and passes their other columns on. None of
 them shuffles. A sound envelope is parsed once; only one that fails is taken apart to find out why.
+
+Parsing goes straight into ``posexplode``. Given a named column instead, Spark would push a filter for empty arrays
+below it and parse everything again.
 """
 
 from __future__ import annotations
@@ -27,12 +30,26 @@ def check_objects(objects: DataFrame, model: RecordModel) -> DataFrame:
     """
     status = (
         F.when(F.isnotnull("records"), VALID)
-        .when(F.isnotnull(json.extract(_text(), model.records_key, "array<variant>")), BAD_RECORDS)
+        .when(F.isnotnull(json.array_length(_text(), model.records_key)), BAD_RECORDS)
         .otherwise(_why_unreadable())
     )
     return objects.withColumn("records", _typed_records(model)).withColumn("status", status)
 
 
+def diagnose(objects: DataFrame, model: RecordModel) -> DataFrame:
+    """Per object, without reading any value: its ``status``, ``records``, ``bad_records`` and ``first_bad_pos``."""
+    status = (
+        F.when(F.isnull("fits"), _why_unreadable()).when(F.array_contains("fits", False), BAD_RECORDS).otherwise(VALID)
+    )
+    return objects.withColumn("fits", _verdicts(model)).select(
+        *_carried(objects),
+        status.alias("status"),
+        F.expr("array_size(fits) AS records"),
+        F.expr("array_size(array_remove(fits, true)) AS bad_records"),
+        F.expr("CAST(nullif(array_position(fits, false), 0) - 1 AS INT) AS first_bad_pos"),
+    )
+
+
 def valid_records(objects: DataFrame, model: RecordModel) -> DataFrame:
     """One row per ``record`` of a valid object, with its index ``pos``. Other objects give no rows."""
     return objects.select(*_carried(objects), F.posexplode(_typed_records(model)).alias("pos", "record"))
@@ -46,28 +63,14 @@ def unnest(objects: DataFrame, records_key: str) -> DataFrame:
 
 def misfits(objects: DataFrame, model: RecordModel) -> DataFrame:
     """The rows of :func:`unnest` that do not fit the schema."""
-    suspects = F.when(F.isnull(_typed_records(model)), json.array_elements(_text(), model.records_key))
-    elements = objects.select(*_carried(objects), F.posexplode(suspects).alias("pos", "record_json"))
-    return elements.where(F.isnull(json.parse(F.col("record_json"), model.schema)))
 
+    def refused_texts(verdicts: Column) -> Column:
+        texts = json.array_elements(_text(), model.records_key)
+        refused = F.zip_with(verdicts, texts, lambda fits, text: F.when(~fits, text))
+        return F.when(F.array_contains(verdicts, False), refused)
 
-def diagnose(objects: DataFrame, model: RecordModel) -> DataFrame:
-    """Per object: its ``status``, its number of ``records`` and ``bad_records``, and ``first_bad_pos``."""
-    elements = json.array_elements(_text(), model.records_key)
-    faults = F.when(F.col("status") == VALID, F.array_repeat(F.lit(False), F.array_size("records"))).when(
-        F.col("status") == BAD_RECORDS, F.transform(elements, lambda text: F.isnull(json.parse(text, model.schema)))
-    )
-    return (
-        check_objects(objects, model)
-        .withColumn("faults", faults)
-        .selectExpr(
-            *_carried(objects),
-            "status",
-            "array_size(faults) AS records",
-            "array_size(array_remove(faults, false)) AS bad_records",
-            "CAST(nullif(array_position(faults, true), 0) - 1 AS INT) AS first_bad_pos",
-        )
-    )
+    elements = F.posexplode(json.let(_verdicts(model), refused_texts)).alias("pos", "record_json")
+    return objects.select(*_carried(objects), elements).where("record_json IS NOT NULL")
 
 
 def sort_out(objects: DataFrame, model: RecordModel) -> DataFrame:
@@ -76,6 +79,7 @@ def sort_out(objects: DataFrame, model: RecordModel) -> DataFrame:
     An element that fits has a ``record``. Any other has a ``reason`` and its JSON text as binary ``content``. An
     object without an array of elements gives one row at ``pos`` -1, with its status and its payload.
     """
+    nothing = F.lit(None)
 
     def entry(record: Column, reason: Column, content: Column) -> Column:
         return F.struct(record.alias("record"), reason.alias("reason"), content.alias("content"))
@@ -87,7 +91,6 @@ def sort_out(objects: DataFrame, model: RecordModel) -> DataFrame:
             lambda record: F.when(F.isnull(record), refused).otherwise(entry(record, nothing, nothing)),
         )
 
-    nothing = F.lit(None)
     entries = F.coalesce(
         F.transform(_typed_records(model), lambda record: entry(record, nothing, nothing)),
         F.transform(json.array_elements(_text(), model.records_key), judge),
@@ -107,6 +110,10 @@ def _text() -> Column:
     return json.utf8_text(F.col("payload"))
 
 
+def _verdicts(model: RecordModel) -> Column:
+    return json.array_verdicts(_text(), model.records_key, model.schema)
+
+
 def _typed_records(model: RecordModel) -> Column:
     """The envelope's records, or null unless there is an array of them and each one fits."""
     envelope = json.parse(_text(), StructType().add(model.records_key, ArrayType(model.schema)))
@@ -117,6 +124,6 @@ def _why_unreadable() -> Column:
     return (
         F.when(F.length("payload") == 0, "empty")
         .when(F.isnull(_text()), "not_utf8")
-        .when(F.isnull(json.extract(_text(), "", "variant")), "not_json")
+        .when(F.isnull(json.decode(_text())), "not_json")
         .otherwise("no_results")
     )

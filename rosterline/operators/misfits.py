@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
-from rosterline.functions import json
-from rosterline.model import fields, leaves, quoted
-
-_OBJECT = "object"
+from rosterline.functions import json, variants
+from rosterline.schemas import fields, with_variants
 
 
 def violations(records: DataFrame, schema: StructType) -> DataFrame:
@@ -17,60 +15,54 @@ def violations(records: DataFrame, schema: StructType) -> DataFrame:
 
     The record itself has the path ``$``. Nothing below an offending value is listed, and no value is shown.
     """
-    checked = {path: kind for path, kind in fields(schema) if not isinstance(kind, StringType)}
-    members = [
-        F.named_struct(
-            F.lit("path"),
-            F.lit(path or "$"),
-            F.lit("expected"),
-            F.lit(_type_name(kind)),
-            F.lit("value"),
-            F.to_json(F.try_variant_get("tree", json.variant_path(path), "variant")),
+    record, kinds = F.col("record"), {"": schema, **dict(fields(schema))}
+    checks = [
+        F.struct(
+            F.lit(path or "$").alias("path"),
+            F.lit("object" if isinstance(kinds[path], StructType) else kinds[path].simpleString()).alias("expected"),
+            F.when(~is_right, variants.member(record, path)).alias("offender"),
         )
-        for path, kind in {"": schema, **checked}.items()
+        for path, is_right in {"": variants.is_object(record), **variants.field_checks(record, schema)}.items()
     ]
-    fits = F.when(F.col("found") == "null", F.col("path") != "$")
-    for kind in {kind for kind in checked.values() if not isinstance(kind, StructType)}:
-        alone = F.concat(F.lit('{"value":'), F.col("value"), F.lit("}"))
-        parsed = json.parse(alone, StructType().add("value", kind))
-        fits = fits.when(F.col("expected") == _type_name(kind), F.isnotnull(parsed))
-
-    carried = [name for name in records.columns if name != "record_json"]
     return (
-        records.withColumn("tree", json.extract(json.shield_numbers(F.col("record_json")), "", "variant"))
-        .select(*carried, F.inline(F.array(*members)))
-        .where("value IS NOT NULL")
-        .withColumn("value", json.restore_numbers(F.col("value")))
-        .withColumn("found", json.json_type(F.col("value")))
-        .where(~fits.otherwise(F.col("found") == _OBJECT))
-        .drop("value")
+        records.withColumn("record", json.decode(F.col("record_json")))
+        .select(*records.drop("record_json").columns, F.inline(F.array(*checks)))
+        .where("offender IS NOT NULL")
+        .withColumn("found", variants.type_name(F.col("offender")))
+        .drop("offender")
     )
 
 
 def repair_integers(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed ``record`` for rows whose only faults are integers sent as ``"41"`` or ``41.0``; else null."""
-    repaired, whole = F.col("loose"), F.lit(True)
-    for path in (quoted(path) for path, kind in leaves(schema).items() if isinstance(kind, IntegerType)):
-        sent = F.col(f"loose.{path}")
-        meant = _meant_integer(sent)
-        repaired = repaired.withField(path, meant)
-        whole &= F.isnull(sent) | F.is_variant_null(sent) | F.isnotnull(meant)
+    repaired, is_whole = _repaired(F.col("sent"), schema)
     return (
-        records.withColumn("loose", json.parse(F.col("record_json"), _loosened(schema)))
-        .withColumn("record", F.when(whole, repaired))
-        .drop("loose")
+        records.withColumn("sent", json.parse(F.col("record_json"), _with_open_integers(schema)))
+        .withColumn("record", F.when(is_whole, repaired))
+        .drop("sent")
     )
 
 
-def _type_name(kind: DataType) -> str:
-    return _OBJECT if isinstance(kind, StructType) else kind.simpleString()
+def _with_open_integers(kind: DataType) -> DataType:
+    return with_variants(kind, instead_of=lambda leaf: isinstance(leaf, IntegerType))
 
 
-def _loosened(kind: DataType) -> DataType:
-    """``kind`` with every int field open to any JSON value."""
-    if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _loosened(field.dataType)) for field in kind])
-    return VariantType() if isinstance(kind, IntegerType) else kind
+def _repaired(sent: Column, kind: DataType) -> tuple[Column, Column]:
+    """``sent`` with the integers that its variants stand for, and whether each of them is null or stands for one."""
+    if isinstance(kind, IntegerType):
+        meant = _meant_integer(sent)
+        return meant, F.isnull(sent.try_cast("string")) | F.isnotnull(meant)
+    if isinstance(kind, ArrayType):
+        return (
+            F.transform(sent, lambda element: _repaired(element, kind.elementType)[0]),
+            F.isnull(sent) | F.forall(sent, lambda element: _repaired(element, kind.elementType)[1]),
+        )
+    repaired, is_whole = sent, F.lit(True)
+    for field in kind if isinstance(kind, StructType) else ():
+        if _with_open_integers(field.dataType) != field.dataType:
+            value, is_mended = _repaired(sent[field.name], field.dataType)
+            repaired, is_whole = repaired.withField(f"`{field.name}`", value), is_whole & is_mended
+    return repaired, is_whole
 
 
 def _meant_integer(value: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import json
-from rosterline.model import RecordModel, quoted
+from rosterline.model import RecordModel
+from rosterline.schemas import quoted
 
 MAX_ENVELOPE_BYTES = 1 << 30
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.json import restore_numbers, shield_numbers, utf8_text
+from rosterline.functions.json import NUMBER_KEY, restore_numbers, utf8_text
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -29,7 +29,7 @@ def redact(objects: DataFrame, secret_keys: Collection[str]) -> DataFrame:
         return pa.array(cleaned, pa.struct([("keys_removed", pa.int64()), ("body", pa.string())]))
 
     return (
-        objects.withColumn("cleaned", without_secrets(shield_numbers(utf8_text(F.col("payload")))))
+        objects.withColumn("cleaned", without_secrets(utf8_text(F.col("payload"))))
         .withColumns({"keys_removed": F.col("cleaned.keys_removed"), "body": restore_numbers(F.col("cleaned.body"))})
         .drop("payload", "cleaned")
     )
@@ -74,7 +74,7 @@ def _refuse(constant: str) -> None:
 
 def _without_keys(text: str | None, secrets: frozenset[str]) -> tuple[int | None, str | None]:
     try:
-        document = json.loads(text or "", parse_constant=_refuse)
+        document = json.loads(text or "", parse_constant=_refuse, parse_float=lambda number: {NUMBER_KEY: number})
     except (ValueError, RecursionError):
         return None, None
     removed, pending = 0, [[document]]

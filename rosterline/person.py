@@ -2,7 +2,8 @@
 
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
-from rosterline.model import RecordModel, leaves
+from rosterline.model import RecordModel
+from rosterline.schemas import leaves
 
 _TEXT, _INT = StringType(), IntegerType()
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.text import shape_pattern
 from rosterline.functions.time import utc_date
-from rosterline.model import RecordModel, quoted
+from rosterline.model import RecordModel
 from rosterline.operators.joins import lookup
 from rosterline.operators.latest import latest_accounts
 from rosterline.person import PERSON
+from rosterline.schemas import quoted
 
 # Each rule is true for a record that breaks it. ``postcode_pattern`` is null unless the nationality is known.
 CONTENT_RULES = {

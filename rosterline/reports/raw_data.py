@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import utc_date
-from rosterline.model import RecordModel, fields
+from rosterline.model import RecordModel
 from rosterline.operators.envelopes import valid_records
 from rosterline.operators.joins import compare_counts
 from rosterline.operators.reshape import flatten, table_rows
 from rosterline.operators.trees import path_census
 from rosterline.person import PERSON
+from rosterline.schemas import fields
 
 
 def calendar(objects: DataFrame) -> DataFrame:

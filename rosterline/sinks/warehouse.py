@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterline.filesystem import FileSystem
-from rosterline.model import quoted
+from rosterline.schemas import quoted
 from rosterline.session import concurrently, write_counted
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.functions import json
-from rosterline.model import fields
 from rosterline.person import PERSON, SECRET_KEYS
 from rosterline.plans import loading, raw_data
+from rosterline.schemas import fields
 from rosterline.sources.dataset import Dataset
 from tests import json_rules as rules
 from tests import made_up
