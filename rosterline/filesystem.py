@@ -5,30 +5,36 @@ Rows never pass through here. It serves commit records, run leases and folder li
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``, with the session's credentials and settings."""
+    """The Hadoop file system that holds ``location``, with the session's credentials and settings.
+
+    It removes nothing but the paths that its own :meth:`new_path` has named.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_paths: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def file_size(self, path: str) -> int | None:
-        """The length of a file in bytes, or None for a folder."""
-        status = self._fs.getFileStatus(self._path(path))
-        return status.getLen() if status.isFile() else None
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or under ``path``, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, folder: str) -> list[str]:
-        """The names directly inside ``folder``; none if it is missing."""
+        """The names directly inside ``folder``, sorted; none if it is missing."""
         if not self.exists(folder):
             return []
         entries = self._fs.listStatus(self._path(folder))
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -53,10 +59,21 @@ class FileSystem:
             error = FileExistsError if self._fs.exists(target) else OSError
             raise error(f"cannot move {source} to {destination}")
 
-    def remove(self, path: str) -> None:
-        """Delete a file or folder. Only for paths that the caller itself named and wrote in this run."""
-        self._fs.delete(self._path(path), True)
+    def new_path(self, folder: str, prefix: str = "", suffix: str = "") -> str:
+        """A path in ``folder`` with a random name, for a file or folder that the caller is about to write."""
+        path = f"{folder}/{prefix}{uuid.uuid4().hex}{suffix}"
+        self._own_paths.add(path)
+        return path
+
+    def owns(self, path: str) -> bool:
+        """Whether ``path``, or the folder it is in, came from :meth:`new_path`."""
+        return path in self._own_paths or path.rpartition("/")[0] in self._own_paths
 
-    def remove_at_exit(self, path: str) -> None:
-        """Like :meth:`remove`, once the application ends."""
-        self._fs.deleteOnExit(self._path(path))
+    def remove(self, path: str, at_exit: bool = False) -> None:
+        """Delete one of this object's own paths, now or once the application ends."""
+        if not self.owns(path):
+            raise PermissionError(f"{path} was not made by this run")
+        if at_exit:
+            self._fs.deleteOnExit(self._path(path))
+        else:
+            self._fs.delete(self._path(path), True)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -66,30 +67,20 @@ def extract(
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
     planned = requests.select("request_id", "url", utc_date("scheduled_at").alias("run_date"))
-    pending = _unsettled(planned, zone, failure_log)
+    requested, first, last = planned.agg(F.count("*"), F.min("run_date"), F.max("run_date")).first()
+    pending = planned
+    if settled := _settled(requests.sparkSession, zone, failure_log):
+        known = reduce(DataFrame.unionByName, settled.values()).where(F.col("run_date").between(first, last))
+        # Stored, because this job is about to change the folders that the list is derived from.
+        pending = materialize(planned.join(known, "request_id", "left_anti"))
+
+    failed = landed = 0
+    if zone not in settled or not pending.isEmpty():
+        with _fetched(pending, service, attempts) as (successes, failures):
+            # Failures are settled first, so that resuming after an error in landing does not give them another try.
+            failed = _log_failures(failures, failure_log)
+            landed = raw_zone.land(_as_objects(successes), zone, regroup=first != last)
 
-    with ExitStack() as caches:
-        successes = []
-        for attempt in range(1, attempts + 1):
-            calls = service.call(pending.select(*planned.columns), attempt)
-            calls = calls.withColumns({"attempt": F.lit(attempt), "outcome": attempt_outcome()})
-            calls = caches.enter_context(cached(calls))
-            successes.append(calls.where(F.col("outcome") == SUCCESS))
-            pending = calls.where(F.col("outcome") != SUCCESS)
-
-        # Failures are settled first, so that resuming after an error in landing does not give them another try.
-        failed = _log_failures(pending, failure_log)
-        objects = reduce(DataFrame.unionByName, successes).selectExpr(
-            "request_id AS object_id",
-            "concat('requests/', request_id, '.json') AS object_key",
-            "answered_at AS stored_at",
-            "CAST(body AS BINARY) AS payload",
-            "attempt",
-            "run_date",
-        )
-        landed = raw_zone.land(objects, zone)
-
-    requested = planned.count()
     report = ExtractReport(requested, requested - failed - landed, failed, landed)
     log.info("%s", report)
     return report
@@ -100,22 +91,43 @@ def read_failures(spark: SparkSession, failure_log: str) -> DataFrame:
     return spark.read.schema(_FAILURE_SCHEMA).parquet(failure_log)
 
 
+def _settled(spark: SparkSession, zone: str, failure_log: str | None) -> dict[str, DataFrame]:
+    """The ``request_id`` and ``run_date`` of what earlier runs have left, for each of the folders that exists."""
+    settled = {}
+    if FileSystem(spark, zone).exists(zone):
+        settled[zone] = raw_zone.read_packed(spark, zone).selectExpr("object_id AS request_id", "run_date")
+    if failure_log and FileSystem(spark, failure_log).exists(failure_log):
+        settled[failure_log] = read_failures(spark, failure_log).select("request_id", "run_date")
+    return settled
+
+
+@contextmanager
+def _fetched(requests: DataFrame, service: Service, attempts: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The last attempt of each request, with its ``outcome``: those that succeeded and those that failed."""
+    with ExitStack() as caches:
+        successes, failures = [], requests
+        for attempt in range(1, attempts + 1):
+            calls = service.call(failures.select(*requests.columns), attempt)
+            calls = calls.withColumns({"attempt": F.lit(attempt), "outcome": attempt_outcome()})
+            calls = caches.enter_context(cached(calls))
+            successes.append(calls.where(F.col("outcome") == SUCCESS))
+            failures = calls.where(F.col("outcome") != SUCCESS)
+        yield reduce(DataFrame.unionByName, successes), failures
+
+
+def _as_objects(successes: DataFrame) -> DataFrame:
+    return successes.selectExpr(
+        "request_id AS object_id",
+        "concat('requests/', request_id, '.json') AS object_key",
+        "answered_at AS stored_at",
+        "CAST(body AS BINARY) AS payload",
+        "attempt",
+        "run_date",
+    )
+
+
 def _log_failures(calls: DataFrame, failure_log: str | None) -> int:
     if failure_log is None:
         return calls.count()
     failures = calls.select("request_id", "run_date", "attempt", "outcome", "http_status").hint("rebalance")
     return write_counted(failures, lambda rows: rows.write.parquet(failure_log, "append"))
-
-
-def _unsettled(planned: DataFrame, zone: str, failure_log: str | None) -> DataFrame:
-    spark = planned.sparkSession
-    settled = []
-    if FileSystem(spark, zone).exists(zone):
-        settled.append(raw_zone.read_packed(spark, zone).selectExpr("object_id AS request_id", "run_date"))
-    if failure_log and FileSystem(spark, failure_log).exists(failure_log):
-        settled.append(read_failures(spark, failure_log).select("request_id", "run_date"))
-    if not settled:
-        return planned
-    first, last = planned.agg(F.min("run_date"), F.max("run_date")).first()
-    known = reduce(DataFrame.unionByName, settled).where(F.col("run_date").between(first, last))
-    return materialize(planned.join(known, "request_id", "left_anti"))

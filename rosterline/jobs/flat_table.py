@@ -61,6 +61,7 @@ def add_fields(
     values = valid_records(objects.select("object_id", "payload"), loose).select(
         "object_id", "pos", *(field.read(F.col("record")).alias(name) for name, field in new_columns.items())
     )
+    values = values.dropna("all", subset=list(new_columns))
     widened = warehouse.read(table).drop(*new_columns).join(values, ["object_id", "pos"], "left")
     return warehouse.commit({table: Replace(widened)})[table]
 

@@ -29,7 +29,7 @@ def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = 120)
     done = threading.Event()
 
     def announce() -> None:
-        lease = f"{folder}/{run}-until-{time.time() + lease_seconds:.3f}"
+        lease = files.new_path(folder, prefix=f"{run}-", suffix=f"-until-{time.time() + lease_seconds:.3f}")
         files.create(lease)
         held.append(lease)
 
@@ -43,9 +43,9 @@ def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = 120)
     renewal.start()
     try:
         for name in files.names(folder):
-            other, _, end = name.partition("-until-")
-            if other != run and end and float(end) > time.time():
-                raise RunInProgress(f"run {other} holds a lease in {folder}")
+            end = name.partition("-until-")[2]
+            if end and float(end) > time.time() and not name.startswith(run):
+                raise RunInProgress(f"another run holds the lease {folder}/{name}")
         yield
     finally:
         done.set()

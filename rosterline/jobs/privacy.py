@@ -1,17 +1,23 @@
-"""Erasing people on request, and exporting accounts in a form that names nobody."""
+"""Erasing people on request, from the stored tables and from the raw documents."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.profile import age_band, email_key
+from rosterline.functions import json, variants
+from rosterline.functions.profile import email_key
+from rosterline.functions.time import utc_date
 from rosterline.operators.joins import lookup
-from rosterline.operators.latest import latest_accounts
-from rosterline.session import cached
+from rosterline.operators.trees import without_elements
+from rosterline.person import PERSON
+from rosterline.session import materialize
 from rosterline.sinks.warehouse import Append, Replace, Warehouse
+from rosterline.sources import raw_zone
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +25,37 @@ RECORDS = "person_records"
 ERASURES = "erasures"
 
 
+@dataclass(frozen=True)
+class ErasureScope:
+    """What a set of requests covers: its ``emails``, the ``accounts`` that have used one, and the records of both.
+
+    All three are found from identifiers alone and stored. So the wide rows meet one join, whose other side Spark
+    broadcasts if it is small.
+    """
+
+    emails: DataFrame
+    accounts: DataFrame
+    covered: DataFrame
+
+    @classmethod
+    def find(cls, requests: DataFrame, records: DataFrame, record_key: Sequence[str]) -> ErasureScope:
+        """Both inputs have an ``email_key``; ``records`` also has an ``account`` and the ``record_key`` columns."""
+        emails = materialize(requests.select("email_key").dropna().distinct())
+        direct = lookup(records.where("email_key IS NOT NULL"), emails, ["email_key"], "left_semi")
+        accounts = materialize(direct.select("account").dropna().distinct())
+        linked = lookup(records.where("account IS NOT NULL"), accounts, ["account"], "left_semi")
+        covered = linked.unionByName(direct.where("account IS NULL")).select(*record_key, "email_key", "account")
+        return cls(emails, accounts, materialize(covered.distinct()))
+
+    def count_matches(self, rows: DataFrame) -> int:
+        """How often the ``email_key`` or the ``account`` of one of ``rows`` is in the scope."""
+        matches = [
+            lookup(rows.select(key).dropna(), wanted, [key], "left_semi")
+            for key, wanted in (("email_key", self.emails), ("account", self.accounts))
+        ]
+        return matches[0].union(matches[1]).count()
+
+
 def erase(requests: DataFrame, warehouse: Warehouse) -> list[str]:
     """Delete the people behind the requested emails from the nested person records and ``users``, both or neither.
 
@@ -28,66 +65,88 @@ def erase(requests: DataFrame, warehouse: Warehouse) -> list[str]:
     Returns the folders from earlier runs that still hold the old rows. No table refers to them any more; the erasure
     is complete once the owner of the storage has deleted them.
     """
-    email = {"_email": email_key(F.col("email"))}
-    asked = requests.withColumns(email).select("erasure_id", "_email")
-    emails = asked.select("_email").dropna().distinct()
-    record_keys = email | {"_account": F.col("login.uuid")}
-    records, users = warehouse.read(RECORDS).withColumns(record_keys), warehouse.read("users").withColumns(email)
-
-    requested = lookup(records.select("_email", "_account", "record_id"), emails, ["_email"], "left_semi")
-    with cached(requested.groupBy("_email", "_account").agg(F.count_distinct("record_id").alias("direct"))) as hits:
-        log.info("erasure touches %d pairs of email and account", hits.count())
-        accounts = hits.select("_account").dropna().distinct()
-
-        def check(tables: dict[str, DataFrame]) -> None:
-            left = tables[RECORDS].withColumns(record_keys)
-            by_email = left.select("_email").union(tables["users"].withColumns(email).select("_email"))
-            remaining = by_email.join(emails, "_email").union(left.select("_account").join(accounts, "_account"))
-            if remaining.count():
-                raise RuntimeError("rows of erased people remain")
-
-        spared = lookup(lookup(records, emails, ["_email"], "left_anti"), accounts, ["_account"], "left_anti")
-        changes = {
-            RECORDS: Replace(spared.drop(*record_keys)),
-            "users": Replace(lookup(users, emails, ["_email"], "left_anti").drop(*email)),
-            ERASURES: Append(_erasure_counts(asked, hits, records, users)),
-        }
-        warehouse.commit(changes, check=check)
-
-    left_behind = warehouse.purge()
+    asked = requests.select("erasure_id", email_key(F.col("email")).alias("email_key"))
+    records, users = warehouse.read(RECORDS), _with_email_key(warehouse.read("users"))
+    scope = ErasureScope.find(asked, _identifiers(records), ["record_id"])
+
+    def check(tables: dict[str, DataFrame]) -> None:
+        left = _identifiers(tables[RECORDS]).unionByName(_with_email_key(tables["users"]), allowMissingColumns=True)
+        if scope.count_matches(left):
+            raise RuntimeError("rows of erased people remain")
+
+    changes = {
+        RECORDS: Replace(lookup(records, scope.covered.select("record_id"), ["record_id"], "left_anti")),
+        "users": Replace(lookup(users, scope.emails, ["email_key"], "left_anti").drop("email_key")),
+        ERASURES: Append(_erasure_counts(asked, scope, users)),
+    }
+    warehouse.commit(changes, check=check)
+
+    left_behind = warehouse.purge(RECORDS, "users")
     if left_behind:
         log.warning("delete these folders to complete the erasure: %s", left_behind)
     return left_behind
 
 
-def export_masked(people: DataFrame, destination: str, secret: str, min_group: int = 5) -> DataFrame:
-    """Write one row per account to a new folder, with only a pseudonym, ``nat``, ``gender`` and ``age_band``.
+def erase_from_documents(
+    requests: DataFrame, objects: DataFrame, destination: str, records_key: str = PERSON.records_key
+) -> DataFrame:
+    """Copy raw objects to a new raw zone without the records of erased people, whom a reload would bring back.
+
+    Requests cover records as in :func:`erase`, whether or not those fit the schema. An envelope that holds none is
+    copied byte for byte, and in the others everything else keeps its value. An object that is no envelope has no
+    records to take out and can never load, so it is emptied in case it names somebody.
 
-    The pseudonym is the SHA-256 of ``secret`` and the uuid, so it is stable for as long as the secret is. Where fewer
-    than ``min_group`` accounts share the three attributes, all three are blanked. Returns what was written.
+    Returns the new zone's objects with ``records_removed``, which is null for those that were emptied.
     """
-    traits = ["nat", "gender", "age_band"]
-    accounts = latest_accounts(people.withColumn("age_band", age_band(F.col("dob_age"))), *traits)
-    with cached(accounts):
-        rare = accounts.groupBy(*traits).count().where(F.col("count") < min_group)
-        masked = lookup(accounts, rare, traits).select(
-            F.sha2(F.concat(F.lit(secret), "login_uuid"), 256).alias("pseudonym"),
-            *(F.when(F.isnull("count"), F.col(trait)).alias(trait) for trait in traits),
-            F.isnotnull("count").alias("suppressed"),
-        )
-        # Left as they are, the rows would be in the order of their uuids.
-        masked.hint("rebalance", "pseudonym").sortWithinPartitions("pseudonym").write.parquet(destination)
-    return people.sparkSession.read.schema(masked.schema).parquet(destination)
+    elements = json.decode(json.utf8_text(F.col("payload")), records_key, "array<variant>")
+    element = F.col("element")
+    identifiers = objects.select("object_id", F.posexplode(elements).alias("pos", "element")).select(
+        "object_id",
+        "pos",
+        email_key(variants.member(element, "email", "string")).alias("email_key"),
+        variants.member(element, "login.uuid", "string").alias("account"),
+    )
+    scope = ErasureScope.find(_with_email_key(requests), materialize(identifiers), ["object_id", "pos"])
+    # A document bounds its list of positions.
+    positions = scope.covered.groupBy("object_id").agg(F.collect_list("pos").alias("positions"))
+
+    is_envelope = F.isnotnull(json.array_length(json.utf8_text(F.col("payload")), records_key))
+    remainder = without_elements(F.when(F.isnotnull("positions"), F.col("payload")), F.col("positions"), records_key)
+    cleaned = (
+        objects.join(materialize(positions), "object_id", "left")
+        .withColumn("records_removed", F.coalesce(F.array_size("positions"), F.when(is_envelope, 0)))
+        .withColumn("payload", F.coalesce(remainder, F.expr("IF(records_removed IS NULL, X'', payload)")))
+        .drop("positions")
+    )
+    if "run_date" not in cleaned.columns:
+        cleaned = cleaned.withColumn("run_date", utc_date("stored_at"))
+    raw_zone.land(cleaned, destination, mode="errorifexists")
+    return objects.sparkSession.read.schema(cleaned.schema).parquet(destination)
+
+
+def _with_email_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("email_key", email_key(F.col("email")))
+
 
+def _identifiers(records: DataFrame) -> DataFrame:
+    return _with_email_key(records).select("record_id", "email_key", F.col("login.uuid").alias("account"))
 
-def _erasure_counts(asked: DataFrame, hits: DataFrame, records: DataFrame, users: DataFrame) -> DataFrame:
+
+def _erasure_counts(asked: DataFrame, scope: ErasureScope, users: DataFrame) -> DataFrame:
     """Sums per email and per account first, so that repeated requests and large accounts never multiply rows."""
-    covered = lookup(records.select("_account", "record_id").dropna(), hits, ["_account"], "left_semi")
-    sizes = covered.groupBy("_account").agg(F.count_distinct("record_id").alias("whole_account"))
+    groups = scope.covered.groupBy("email_key", "account").agg(F.count("*").alias("direct"))
+    sizes = groups.where("account IS NOT NULL").groupBy("account").agg(F.sum("direct").alias("whole_account"))
+    from_records = lookup(groups, sizes, ["account"]).selectExpr(
+        "email_key", "account", "coalesce(whole_account, direct) AS records"
+    )
     per_email = (
-        lookup(hits, sizes, ["_account"])
-        .groupBy("_email")
-        .agg(F.expr("count(_account) AS accounts"), F.expr("sum(coalesce(whole_account, direct)) AS records_deleted"))
+        from_records.unionByName(users.selectExpr("email_key", "1 AS users"), allowMissingColumns=True)
+        .where("email_key IS NOT NULL")
+        .groupBy("email_key")
+        .agg(
+            F.count("account").alias("accounts"),
+            F.sum("records").alias("records_deleted"),
+            F.count("users").alias("users_deleted"),
+        )
     )
-    user_rows = users.select("_email").dropna().groupBy("_email").agg(F.expr("count(*) AS users_deleted"))
-    return lookup(lookup(asked, per_email, ["_email"]), user_rows, ["_email"]).drop("_email").fillna(0)
+    return lookup(asked, per_email, ["email_key"]).drop("email_key").fillna(0)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.functions.time import utc_date
+from rosterline.operators.joins import lookup
 from rosterline.operators.latest import latest_per
 from rosterline.operators.reshape import table_rows
-from rosterline.operators.sequences import in_sequence
-from rosterline.operators.joins import lookup
+from rosterline.operators.sequences import Following, Previous, RunningSum, in_sequence
 from rosterline.person import PERSON
-from rosterline.session import cached, materialize
-from rosterline.sinks.warehouse import Append, Replace, Warehouse, partitions_of
+from rosterline.session import materialize
+from rosterline.sinks.warehouse import Append, Replace, Warehouse
 
 CURRENT = "current_profiles"
 HISTORY = "address_history"
@@ -37,35 +38,42 @@ def merge_address_history(people: DataFrame, warehouse: Warehouse, load_id: str
 
     A version runs from the first fetch that showed an address to the first that showed another. A late record can
     split a version, and the versions alone do not tell where the second half starts. So every sighting is kept, and
-    the history of the accounts in a delivery is derived anew from theirs. Delivering records twice changes nothing.
+    the accounts in a delivery have their versions derived anew from the date of its oldest record on. Delivering
+    records twice changes nothing.
     """
     delivered = (
         people.where("login_uuid IS NOT NULL")
         .dropna("all", subset=_ADDRESS)
-        .select(warehouse.bucket("login_uuid").alias("bucket"), "login_uuid", "fetched_at", "record_id", *_ADDRESS)
+        .select("login_uuid", F.col("fetched_at").alias("valid_from"), "record_id", *_ADDRESS)
+        .withColumn("run_date", utc_date("valid_from"))
     )
-    with cached(delivered.select("bucket", "login_uuid").distinct()) as accounts:
-        buckets = partitions_of(accounts, "bucket")
-        touched = accounts.select("login_uuid")
-        earlier = lookup(warehouse.read(SIGHTINGS, buckets, like=delivered), touched, ["login_uuid"], "left_semi")
-        versions = _versions(earlier.unionByName(delivered)).withColumn("bucket", warehouse.bucket("login_uuid"))
-        others = lookup(warehouse.read(HISTORY, buckets, like=versions), touched, ["login_uuid"], "left_anti")
-        changes = {
-            SIGHTINGS: Append(delivered, "bucket"),
-            HISTORY: Replace(others.unionByName(versions), "bucket", buckets),
-        }
-        warehouse.commit(changes, load_id)
+    if warehouse.has_table(HISTORY):
+        history = _merged(delivered, warehouse.read(HISTORY), warehouse.read(SIGHTINGS))
+    else:
+        history = _versions(delivered)
+    warehouse.commit({SIGHTINGS: Append(delivered), HISTORY: Replace(history)}, load_id)
+
+
+def _merged(delivered: DataFrame, history: DataFrame, sightings: DataFrame) -> DataFrame:
+    (oldest,) = delivered.agg(F.min("run_date")).first()
+    # Parquet's statistics skip the older sightings. The versions that they started stand in for them.
+    recent = sightings.where(F.col("run_date") >= oldest)
+    settled = history.withColumns({"record_id": F.lit(0), "run_date": utc_date("valid_from")})
+    known = recent.unionByName(settled.where(F.col("run_date") < oldest).select(*sightings.columns))
+
+    accounts = materialize(delivered.select("login_uuid").distinct())
+    earlier = materialize(lookup(known, accounts, ["login_uuid"], "left_semi"))
+    untouched = lookup(history, accounts, ["login_uuid"], "left_anti")
+    return untouched.unionByName(_versions(earlier.unionByName(delivered)))
 
 
 def _versions(sightings: DataFrame) -> DataFrame:
-    address = F.max_by(F.struct(*_ADDRESS), "record_id").alias("address")
-    timeline = materialize(sightings.groupBy("login_uuid", F.col("fetched_at").alias("valid_from")).agg(address))
-    compared = in_sequence(timeline, ["login_uuid"], ["valid_from"], previous={"before": F.col("address")})
-    moves = materialize(compared.where("NOT address <=> before").drop("before"))
-    numbered = in_sequence(
-        moves, ["login_uuid"], ["valid_from"], following={"valid_to": F.col("valid_from")}, running={"number": F.lit(1)}
-    )
-    return numbered.selectExpr(
+    account, time = ["login_uuid"], ["valid_from"]
+    timeline = sightings.groupBy(*account, *time).agg(F.max_by(F.struct(*_ADDRESS), "record_id").alias("address"))
+    compared = in_sequence(timeline, account, time, {"before": Previous(F.col("address"))}, measured_on=sightings)
+    moves = compared.where("NOT address <=> before").drop("before")
+    periods = {"number": RunningSum(F.lit(1)), "valid_to": Following(F.col("valid_from"))}
+    return in_sequence(moves, account, time, periods, measured_on=sightings).selectExpr(
         "login_uuid",
         "CAST(number AS INT) AS version_no",
         "address.*",

@@ -12,7 +12,7 @@ from rosterline.operators.joins import lookup
 from rosterline.operators.latest import latest_per
 from rosterline.operators.reshape import table_rows
 from rosterline.person import PERSON
-from rosterline.session import cached, concurrently
+from rosterline.session import cached
 from rosterline.sinks.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def remove_repeats(warehouse: Warehouse, tables: Iterable[str] = tuple(PERSON.ta
     A ``copies`` column keeps how often each row had been loaded, also over several runs.
     """
     stored = {table: warehouse.read(table) for table in tables}
-    before = concurrently(warehouse.spark, lambda table: stored[table].count(), stored)
+    before = {table: sum(warehouse.rows_per_write(table)) for table in stored}
     after = warehouse.commit({table: Replace(_counted_once(rows)) for table, rows in stored.items()})
     removed = {table: before[table] - after[table] for table in stored}
     log.info("removed %s", removed)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import json
 from rosterline.model import RecordModel
+from rosterline.operators.sequences import RunningSum, in_sequence
 from rosterline.schemas import quoted
 
 MAX_ENVELOPE_BYTES = 1 << 30
@@ -54,19 +55,16 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def to_envelopes(records: DataFrame, model: RecordModel, max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
     """One JSON ``body`` per ``batch_id``, with its number of ``records`` and their least ``fetched_at``.
 
-    Records are ordered by ``pos`` and ``record_id``, and repeated deliveries count once. A document is one value and
-    cannot be spread over tasks, so each batch is weighed first, in a window that can spill. One that is larger than
-    ``max_bytes`` fails the job with its id instead of exhausting an executor.
+    Records are ordered by ``pos`` and ``record_id``, and repeated deliveries count once. A document is one value, which
+    one task must hold. So a batch of more than ``max_bytes`` continues in further documents, numbered by ``part``.
     """
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("batch_id"))
-    too_large = F.raise_error(F.format_string(f"batch %s exceeds {max_bytes} bytes of JSON", "batch_id"))
+    order = ["pos", "record_id"]
+    encoded = records.select("batch_id", *order, "fetched_at", json.encode(F.struct(*model.schema.names)).alias("text"))
+    bytes_so_far = {"bytes_so_far": RunningSum(F.octet_length("text"))}
     texts = F.expr("array_join(sort_array(collect_list(struct(pos, record_id, text))).text, ',')")
     return (
-        records.withColumn("text", json.encode(F.struct(*model.schema.names)))
-        .select("batch_id", "pos", "record_id", "fetched_at", "text")
-        .distinct()
-        .withColumn("text", F.when(size <= max_bytes, F.col("text")).otherwise(too_large))
-        .groupBy("batch_id")
+        in_sequence(encoded.distinct(), ["batch_id"], order, bytes_so_far, measured_on=records)
+        .groupBy("batch_id", F.expr(f"(bytes_so_far - 1) DIV {max_bytes:d} AS part"))
         .agg(
             F.count("*").cast("int").alias("records"),
             F.min("fetched_at").alias("fetched_at"),

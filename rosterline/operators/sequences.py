@@ -1,97 +1,123 @@
 """Ordered window functions for keys of any size.
 
-A plain window sends all rows of a key to one task. Here a long key is cut into slices at pivots, which are rows
-drawn by hash, so slices are even whatever the distribution of keys and times. The window runs inside each slice, and
-a summary of the slices carries values over the cuts. Most keys hold no pivot and are a single slice.
+A plain window sends all rows of a key to one task. So the keys are first measured, by drawing one row in some
+thousands by its hash. If none is long, a plain window does the work. Otherwise the drawn rows of the long keys become
+pivots that cut them into slices, which are even whatever the distribution of keys and times. The window then runs
+inside each slice, and a summary of the slices carries values over the cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 16_384
-_SEARCH_STEPS = 14
-MAX_PIVOTS = 2**_SEARCH_STEPS - 1
+from rosterline.session import materialize
+
+SLICE_ROWS = 8_192
+
+_LONG_FROM_PIVOTS = 4
+_SEARCH_STEPS = 16
+_MAX_PIVOTS = 2**_SEARCH_STEPS - 1
+
+
+@dataclass(frozen=True)
+class Previous:
+    """``value`` in the row before; null in the first row."""
+
+    value: Column
+
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        return F.when(F.lag(F.lit(True)).over(window), F.lag(self.value).over(window)).otherwise(carried)
+
+    def carry(self, slices: WindowSpec) -> Column:
+        return F.lag(F.max_by(self.value, "_at")).over(slices)
+
+
+@dataclass(frozen=True)
+class Following:
+    """``value`` in the row after; null in the last row."""
+
+    value: Column
+
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        return F.when(F.lead(F.lit(True)).over(window), F.lead(self.value).over(window)).otherwise(carried)
+
+    def carry(self, slices: WindowSpec) -> Column:
+        return F.lead(F.min_by(self.value, "_at")).over(slices)
+
+
+@dataclass(frozen=True)
+class RunningSum:
+    """The non-null number ``value``, summed up to and including the row."""
+
+    value: Column
+
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0)) + F.coalesce(carried, F.lit(0))
+
+    def carry(self, slices: WindowSpec) -> Column:
+        return F.sum(F.sum(self.value)).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    columns: Mapping[str, Previous | Following | RunningSum],
     *,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-    running: Mapping[str, Column] | None = None,
-    slice_rows: int = SLICE_ROWS,
+    measured_on: DataFrame | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
-    """Add columns that depend on a row's place among the rows of its key.
-
-    ``rows`` is read three times, so it should be cheap to read again: stored, or the output of a shuffle.
+    """Add ``columns`` that depend on a row's place among the rows of its key.
 
     Args:
         keys: the columns that name a sequence. Null is a key like any other.
-        order: non-null columns that order a sequence without ties.
-        previous: new column name to a value of the row before; null in the first row.
-        following: new column name to a value of the row after; null in the last row.
-        running: new column name to a non-null number, summed up to and including the row.
-        slice_rows: the mean size of a slice, until there are ``MAX_PIVOTS`` of them and they grow instead.
+        order: non-null columns of bounded width, such as times and ids, that order a sequence without ties.
+        measured_on: rows with the same ``keys`` and ``order`` that are cheaper to read, such as those that ``rows``
+            were reduced from. Any choice gives the same result.
+        slice_rows: the mean size of a slice, by default ``SLICE_ROWS``. On very large inputs slices grow instead.
     """
-    previous, following, running = previous or {}, following or {}, running or {}
-    sliced = _sliced(rows.withColumns({"_key": F.struct(*keys), "_at": F.struct(*order)}), slice_rows)
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy("_key").orderBy("_slice")
-
-    summaries, carried, results = [], [], {}
-    for name, value in previous.items():
-        summaries.append(F.max_by(value, "_at").alias(name))
-        carried.append(F.lag(name).over(across).alias(name))
-        at_cut = F.isnull(F.lag("_slice").over(inside))
-        results[name] = F.when(at_cut, F.col(f"_carried.{name}")).otherwise(F.lag(value).over(inside))
-    for name, value in following.items():
-        summaries.append(F.min_by(value, "_at").alias(name))
-        carried.append(F.lead(name).over(across).alias(name))
-        at_cut = F.isnull(F.lead("_slice").over(inside))
-        results[name] = F.when(at_cut, F.col(f"_carried.{name}")).otherwise(F.lead(value).over(inside))
-    for name, value in running.items():
-        summaries.append(F.sum(value).alias(name))
-        carried.append(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name))
-        so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-        results[name] = so_far + F.coalesce(F.col(f"_carried.{name}"), F.lit(0))
-
-    # Only keys that were cut carry anything, which makes at most two rows per pivot.
-    cuts = (
-        sliced.where("_was_cut")
-        .groupBy("_key", "_slice")
-        .agg(*summaries)
-        .select("_key", "_slice", F.struct(*carried).alias("_carried"))
-    )
-    return (
-        sliced.join(F.broadcast(cuts), ["_key", "_slice"], "left")
-        .withColumns(results)
-        .select(*rows.columns, *results)
-    )
+    pivots = _pivots(_placed(rows if measured_on is None else measured_on, keys, order), slice_rows or SLICE_ROWS)
+    if pivots.isEmpty():
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: column.over(window, F.lit(None)) for name, column in columns.items()})
 
+    sliced = materialize(_sliced(_placed(rows, keys, order), pivots).drop("_key", "_at"))
+    sliced = _placed(sliced, keys, order)
+    slices = Window.partitionBy("_key").orderBy("_slice")
+    carried = F.struct(*(column.carry(slices).alias(name) for name, column in columns.items())).alias("_carried")
+    cuts = sliced.where("_slice >= 0").groupBy("_key", "_slice").agg(carried)
 
-def _sliced(rows: DataFrame, slice_rows: int) -> DataFrame:
-    """Add ``_slice``, the number of the key's pivots that come before the row, found by binary search."""
-    # Any choice of pivots gives the same result. The limit bounds the broadcast and drops no row.
-    pivots = (
-        rows.selectExpr("xxhash64(_key, _at) AS _draw", "_key", "_at")
+    window = Window.partitionBy("_key", "_slice").orderBy(*order)
+    results = [column.over(window, F.col(f"_carried.{name}")).alias(name) for name, column in columns.items()]
+    return sliced.join(cuts, ["_key", "_slice"], "left").select(*rows.columns, *results)
+
+
+def _placed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.withColumns({"_key": F.struct(*keys), "_at": F.struct(*order)})
+
+
+def _pivots(rows: DataFrame, slice_rows: int) -> DataFrame:
+    """The sorted ``_pivots`` of each long key, by its hash. The limit bounds their size and drops no row."""
+    return (
+        rows.selectExpr("xxhash64(_key, _at) AS _draw", "xxhash64(_key) AS _key_hash", "_at")
         .where(f"shiftrightunsigned(_draw, 1) <= {(2**63 - 1) // slice_rows}")
-        .orderBy("_draw", "_key", "_at")
-        .limit(MAX_PIVOTS)
-        .groupBy("_key")
+        .distinct()
+        .orderBy("_draw", "_key_hash", "_at")
+        .limit(_MAX_PIVOTS)
+        .groupBy("_key_hash")
         .agg(F.expr("sort_array(collect_list(_at)) AS _pivots"))
+        .where(F.array_size("_pivots") >= _LONG_FROM_PIVOTS)
     )
-    columns = rows.columns
-    steps = [
-        f"_found_{step + 1} + IF(get(_pivots, _found_{step + 1} + {2**step - 1}) < _at, {2**step}, 0) AS _found_{step}"
-        for step in reversed(range(_SEARCH_STEPS))
-    ]
-    searched = rows.join(F.broadcast(pivots), "_key", "left").selectExpr("*", f"0 AS _found_{_SEARCH_STEPS}")
-    for step in steps:
-        searched = searched.selectExpr("*", step)
-    return searched.select(*columns, F.expr("_found_0 AS _slice"), F.expr("_pivots IS NOT NULL AS _was_cut"))
+
+
+def _sliced(rows: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Add ``_slice``: the number of its key's pivots before the row, found by binary search, or -1 in a short key."""
+    searched = rows.join(F.broadcast(pivots), F.xxhash64("_key") == F.col("_key_hash"), "left")
+    searched = searched.withColumn("_slice", F.expr("IF(_pivots IS NULL, -1, 0)"))
+    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
+        searched = searched.withColumn("_slice", F.expr(f"_slice + IF(get(_pivots, _slice + {step - 1}) < _at, {step}, 0)"))
+    return searched.select(*rows.columns, "_slice")

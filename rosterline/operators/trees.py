@@ -1,4 +1,4 @@
-"""Operators that visit JSON to any depth. SQL expressions cannot recurse, so these walk Arrow batches in Python."""
+"""Operators that visit or edit JSON of any shape. SQL expressions cannot, so these walk Arrow batches in Python."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.json import NUMBER_KEY, restore_numbers, utf8_text
@@ -35,6 +35,17 @@ def redact(objects: DataFrame, secret_keys: Collection[str]) -> DataFrame:
     )
 
 
+def without_elements(payload: Column, positions: Column, records_key: str) -> Column:
+    """An envelope without the elements at the given ``positions``. Everything else in it keeps its value."""
+
+    @F.arrow_udf("string")
+    def remainder(payloads: pa.Array, unwanted: pa.Array) -> pa.Array:
+        pairs = zip(payloads.to_pylist(), unwanted.to_pylist())
+        return pa.array([text and _without_positions(text, set(at), records_key) for text, at in pairs], pa.string())
+
+    return restore_numbers(remainder(payload.cast("string"), positions)).cast("binary")
+
+
 def path_census(objects: DataFrame, records_key: str) -> DataFrame:
     """Every dotted ``path`` and ``json_type`` in the records of raw objects, descending into objects but not arrays.
 
@@ -72,9 +83,24 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _read(text: str) -> object:
+    """Strict JSON, with fractions in the form that :func:`restore_numbers` turns back into their own spelling."""
+    return json.loads(text, parse_constant=_refuse, parse_float=lambda number: {NUMBER_KEY: number})
+
+
+def _written(document: object) -> str:
+    return json.dumps(document, separators=(",", ":"))
+
+
+def _without_positions(text: str, positions: set[int], records_key: str) -> str:
+    document = _read(text)
+    document[records_key] = [element for pos, element in enumerate(document[records_key]) if pos not in positions]
+    return _written(document)
+
+
 def _without_keys(text: str | None, secrets: frozenset[str]) -> tuple[int | None, str | None]:
     try:
-        document = json.loads(text or "", parse_constant=_refuse, parse_float=lambda number: {NUMBER_KEY: number})
+        document = _read(text or "")
     except (ValueError, RecursionError):
         return None, None
     removed, pending = 0, [[document]]
@@ -86,7 +112,7 @@ def _without_keys(text: str | None, secrets: frozenset[str]) -> tuple[int | None
                 removed += 1
             node = node.values()
         pending += [child for child in node if isinstance(child, (dict, list))]
-    return removed, json.dumps(document, separators=(",", ":"))
+    return removed, _written(document)
 
 
 def _count_paths(payload: bytes, records_key: str) -> Counter[tuple[str, type]]:

@@ -53,7 +53,8 @@ def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each batch of person records as a JSON envelope that the load can read again."""
-    return raw_upkeep.write_envelopes(Dataset(spark, data_dir).table("person_records"), scratch_folder(spark, "envelopes"))
+    records = Dataset(spark, data_dir).table("person_records")
+    return raw_upkeep.write_envelopes(records, scratch_folder(spark, "envelopes")).drop("part")
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

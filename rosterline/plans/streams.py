@@ -60,7 +60,7 @@ def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
     for requests, responses in zip(replay(data.table("api_requests")), replay(data.table("api_responses").drop("body"))):
         fetches.match_answers(requests, responses, warehouse, progress)
-    return warehouse.read(fetches.MATCHES).drop("bucket")
+    return fetches.read_matches(warehouse)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.functions import json
 from rosterline.functions.time import utc_date
-from rosterline.jobs import flat_table, identity, privacy, profiles, table_upkeep
+from rosterline.jobs import exports, flat_table, identity, privacy, profiles, table_upkeep
 from rosterline.jobs.flat_table import NewField
 from rosterline.operators.joins import count_each
 from rosterline.operators.reshape import stack_tables
+from rosterline.person import PERSON
 from rosterline.plans.workspace import new_warehouse
 from rosterline.session import scratch_folder
 from rosterline.sources.dataset import Dataset
@@ -86,9 +88,17 @@ def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(privacy.ERASURES)
 
 
+def erase_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the raw zone without the records of erased people; gives the records each object has lost and kept."""
+    data = Dataset(spark, data_dir)
+    zone = privacy.erase_from_documents(data.table("erasure_requests"), data.documents(), scratch_folder(spark, "raw"))
+    kept = json.array_length(json.utf8_text(F.col("payload")), PERSON.records_key)
+    return zone.select("object_id", "records_removed", kept.alias("records_kept"))
+
+
 def masked_export(spark: SparkSession, data_dir: str, secret: str = "export-1:") -> DataFrame:
     """Export accounts under pseudonyms with coarse attributes. Pass your own ``secret`` for a real export."""
-    return privacy.export_masked(Dataset(spark, data_dir).people(), scratch_folder(spark, "export"), secret)
+    return exports.export_masked(Dataset(spark, data_dir).people(), scratch_folder(spark, "export"), secret)
 
 
 def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +115,7 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     (halfway,) = people.agg((F.min(landed) + F.max(landed)) / 2).first()
     profiles.merge_address_history(people.where(landed <= halfway), warehouse)
     profiles.merge_address_history(people.where(landed > halfway), warehouse)
-    return warehouse.read(profiles.HISTORY).drop("bucket")
+    return warehouse.read(profiles.HISTORY)
 
 
 def golden_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rosterline.functions.profile import age_band, plausible_age
 from rosterline.functions.time import utc_date
 from rosterline.operators.joins import lookup
 from rosterline.operators.latest import latest_accounts
-from rosterline.operators.sequences import in_sequence
+from rosterline.operators.sequences import Previous, RunningSum, in_sequence
 from rosterline.session import materialize
 
 # The fields whose changes are followed, with their flat columns.
@@ -24,15 +24,13 @@ _SKETCH_BITS = 15
 
 def field_changes(people: DataFrame, fields: Mapping[str, str] = TRACKED_FIELDS) -> DataFrame:
     """One row per record and field that differs from the account's record before it, with the old and new value."""
-    records = (
-        people.where("login_uuid IS NOT NULL")
-        .selectExpr("login_uuid", "fetched_at", "record_id", *(f"{source} AS {name}" for name, source in fields.items()))
-        .distinct()
-    )
+    tracked = [f"{source} AS {name}" for name, source in fields.items()]
+    records = people.where("login_uuid IS NOT NULL").selectExpr("login_uuid", "fetched_at", "record_id", *tracked)
+    before = {"before": Previous(F.struct(*fields))}
     pairs = ", ".join(f"'{name}', before.{name}, {name}" for name in fields)
     kind = "CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END"
     return (
-        in_sequence(records, ["login_uuid"], ["fetched_at", "record_id"], previous={"before": F.struct(*fields)})
+        in_sequence(records.distinct(), ["login_uuid"], ["fetched_at", "record_id"], before, measured_on=records)
         .where("before IS NOT NULL")
         .selectExpr("*", f"stack({len(fields)}, {pairs}) AS (field_name, old_value, new_value)")
         .where("NOT old_value <=> new_value")
@@ -140,7 +138,7 @@ def stratified_sample(people: DataFrame, one_in: int = 10) -> DataFrame:
         F.expr("count(*) AS stratum_size"), F.expr(f"(count(*) + {one_in - 1:d}) DIV {one_in:d} AS taken")
     )
     return (
-        lookup(in_sequence(drawn, ["nat"], ["draw"], running={"place": F.lit(1)}), strata, ["nat"])
+        lookup(in_sequence(drawn, ["nat"], ["draw"], {"place": RunningSum(F.lit(1))}), strata, ["nat"])
         .where("place <= taken")
         .selectExpr("login_uuid", "nat", "record_id", "stratum_size", "stratum_size / taken AS weight")
     )

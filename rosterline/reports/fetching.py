@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.json import array_length
 from rosterline.functions.time import utc_date
 from rosterline.functions.web import SUCCESS, TIMEOUT_MS, attempt_outcome, url_count, url_host
-from rosterline.operators.sequences import in_sequence
+from rosterline.operators.sequences import RunningSum, in_sequence
 from rosterline.session import materialize
 
 _OUTCOME_COLUMNS = {
@@ -44,7 +44,7 @@ def outages(requests: DataFrame, responses: DataFrame, min_failures: int = 3) ->
     attempts = materialize(_attempts(requests, responses, succeeded).where("host IS NOT NULL"))
     order = ["answered_at", "request_id", "attempt"]
     runs = (
-        in_sequence(attempts, ["host"], order, running={"successes": F.col("succeeded")})
+        in_sequence(attempts, ["host"], order, {"successes": RunningSum(F.col("succeeded"))})
         .groupBy("host", F.expr("successes - succeeded AS run"))
         .agg(
             F.expr("min(answered_at) AS started_at"),
@@ -54,7 +54,7 @@ def outages(requests: DataFrame, responses: DataFrame, min_failures: int = 3) ->
         )
         .where(F.col("failures") >= min_failures)
     )
-    numbered = in_sequence(materialize(runs), ["host"], ["run"], running={"outage_no": F.lit(1)})
+    numbered = in_sequence(materialize(runs), ["host"], ["run"], {"outage_no": RunningSum(F.lit(1))})
     return numbered.select("host", "outage_no", "started_at", "ended_at", "failures", "recovered_at")
 
 

@@ -25,31 +25,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them from there.
+    """Compute ``rows`` once into shared scratch space and read them from there.
 
-    The result has no lineage and outlives lost executors. Its files go when the application ends.
+    The result has no lineage and outlives lost executors. Spark also knows its true size when it decides on a
+    broadcast. Its files go when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "intermediate")
+    root = _scratch_root(spark)
+    files = FileSystem(spark, root)
+    folder = files.new_path(root, prefix="intermediate-")
     rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    files.remove(folder, at_exit=True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block that reads them several times."""
+    """Keep ``rows`` on the executors for the length of a block that reads them several times.
+
+    They keep their lineage, so what a lost executor held is computed again.
+    """
     rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
@@ -69,3 +68,14 @@ def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
     with ThreadPoolExecutor() as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in futures.items()}
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")

@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 
+@dataclass(frozen=True)
+class IncrementId:
+    """The load id of one increment of a stream. A stream commits its increments in the order of their numbers."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
+LoadId = str | IncrementId
+
+
 class Target(Protocol):
     """What a load needs of the place it writes to."""
 
-    def has_load(self, load_id: str) -> bool:
+    def has_load(self, load_id: LoadId) -> bool:
         """Whether a load was committed under this id."""
 
-    def append(self, tables: Mapping[str, DataFrame], load_id: str | None = None) -> dict[str, int]:
+    def append(self, tables: Mapping[str, DataFrame], load_id: LoadId | None = None) -> dict[str, int]:
         """Add rows to all the tables or to none, and return how many. A known ``load_id`` adds nothing."""

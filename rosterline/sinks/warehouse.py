@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
-Spark writes each change to a new folder that no reader knows of. One small commit record, which lists the folders of
-every table and the ids of all loads, then makes the change visible. No data file is moved or rewritten in place::
+Spark writes each change to a new folder that no reader knows of. One small commit record then makes the changes to
+all tables visible. No data file is moved or rewritten in place::
 
     ROOT/_commits/0000000007.json
     ROOT/users/_segment=3f9c.../part-00000.parquet
@@ -10,25 +10,24 @@ every table and the ids of all loads, then makes the change visible. No data fil
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterline.filesystem import FileSystem
 from rosterline.schemas import quoted
 from rosterline.session import concurrently, write_counted
+from rosterline.sinks import LoadId
+from rosterline.sinks.commits import Commit, CommitLog, StoredTable
 
 log = logging.getLogger(__name__)
 
 
 class CommitConflict(RuntimeError):
-    """Another writer committed first. Nothing was changed; run the job again."""
+    """Another writer has changed a table that this job depends on. Nothing was committed; run the job again."""
 
 
 @dataclass(frozen=True)
@@ -49,159 +48,157 @@ class Replace:
 
 
 class Warehouse:
-    """The tables under ``root``, as of the commit that was the last when this object was made, refreshed or used.
+    """The tables under ``root``, as of the commit that was the last when this object was made, refreshed or used."""
 
-    ``buckets`` is the number of partitions of tables that are merged by key. The first commit fixes it; the default
-    is the cluster's number of cores.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        self._version = 0
-        self._state = {"buckets": buckets or spark.sparkContext.defaultParallelism, "loads": [], "tables": {}}
-        self._own_segments: set[str] = set()
-        self._retired: list[tuple[str, str]] = []
-        self.refresh()
+        self._log = CommitLog(self._files, self.root)
+        self._current = self._log.latest(Commit())
+        self._tables_read: set[str] = set()
 
     def refresh(self) -> None:
         """Move on to the latest commit."""
-        latest = max(self._files.names(f"{self.root}/_commits"), default=None)
-        if latest:
-            self._version = int(latest.removesuffix(".json"))
-            self._state = json.loads(self._files.read_text(f"{self.root}/_commits/{latest}"))
+        self._current = self._log.latest(self._current)
 
-    def has_load(self, load_id: str) -> bool:
-        return load_id in self._state["loads"]
+    def has_load(self, load_id: LoadId) -> bool:
+        return self._current.has_load(load_id)
 
     def has_table(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._current.tables
 
     def read(self, table: str, partitions: Collection | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table, or some of its partitions. One that does not exist yet reads as no rows shaped ``like`` others."""
+        self._tables_read.add(table)
         if self.has_table(table):
-            return self._scan(table, self._state["tables"][table], partitions)
+            return self._scan(table, self._current.tables[table], partitions)
         if like is None:
             raise LookupError(f"no table {table} in {self.root}")
         return like.limit(0)
 
-    def bucket(self, key: Column | str) -> Column:
-        """The partition that holds ``key`` in a table that is merged by it."""
-        return F.pmod(F.xxhash64(key), F.lit(self._state["buckets"]))
+    def rows_per_write(self, table: str) -> list[int]:
+        """For an unpartitioned table: the rows of its last replacement or first append, then of each later append."""
+        return list(self._current.tables[table].folders.values()) if self.has_table(table) else []
 
-    def append(self, tables: Mapping[str, DataFrame], load_id: str | None = None) -> dict[str, int]:
+    def append(self, tables: Mapping[str, DataFrame], load_id: LoadId | None = None) -> dict[str, int]:
         """:meth:`commit` for changes that only add rows."""
         return self.commit({table: Append(rows) for table, rows in tables.items()}, load_id)
 
     def commit(
         self,
         changes: Mapping[str, Append | Replace],
-        load_id: str | None = None,
+        load_id: LoadId | None = None,
         check: Callable[[dict[str, DataFrame]], None] | None = None,
     ) -> dict[str, int]:
         """Apply all ``changes`` or none, and return the rows written per table.
 
         A ``load_id`` that was committed before makes this a no-op. ``check`` is shown the changed tables as they
         would be, before any reader can see them, and calls the commit off by raising.
+
+        Other writers may commit in the meantime. That raises :class:`CommitConflict` only if they used the same load
+        id, or changed a table that this object has read or is replacing.
         """
-        if load_id is not None and self.has_load(load_id):
+        if self._current.has_load(load_id):
             log.info("load %s is already committed", load_id)
             return dict.fromkeys(changes, 0)
 
-        segment = f"_segment={uuid.uuid4().hex}"
+        segments = {table: self._files.new_path(f"{self.root}/{table}", prefix="_segment=") for table in changes}
+
+        def changed_tables() -> dict[str, StoredTable]:
+            return {table: self._after(table, changes[table], segments[table], counts[table]) for table in changes}
+
         try:
-            counts = concurrently(self.spark, lambda table: self._write(table, changes[table], segment), changes)
-            entries = {table: self._entry_after(table, change, segment) for table, change in changes.items()}
+            counts = concurrently(self.spark, lambda table: _write(changes[table], segments[table]), changes)
+            tables = changed_tables()
             if check:
-                check({table: self._scan(table, entry) for table, entry in entries.items()})
+                check({table: self._scan(table, stored) for table, stored in tables.items()})
         except Exception:
-            self._discard(changes, segment)
+            self._discard(segments.values())
             raise
 
-        self._publish(entries, load_id, segment)
-        log.info("commit %d wrote %s", self._version, counts)
+        # After any other error in publishing the commit may have taken effect, so its folders must stay.
+        while not self._log.publish(commit := self._current.followed_by(tables, load_id)):
+            if not self._catch_up(changes, load_id):
+                self._discard(segments.values())
+                raise CommitConflict(f"{self.root} changed while this job ran")
+            tables = changed_tables()
+        self._current = commit
+        log.info("commit %d wrote %s", commit.version, counts)
         return counts
 
-    def purge(self) -> list[str]:
-        """Delete the folders that this object wrote and has since replaced.
+    def compact(self, table: str) -> int:
+        """Rewrite a table that many small appends have fragmented into files of even size, and return its rows."""
+        rows, partition_by = self.read(table), self._current.tables[table].partition_by
+        return self.commit({table: Replace(rows if partition_by else rows.hint("rebalance"), partition_by)})[table]
+
+    def purge(self, *tables: str) -> list[str]:
+        """Delete the folders of the named tables, or of all, that this object wrote and has since replaced.
 
-        Returns the replaced folders that earlier runs wrote. Those are never deleted here: other readers may be
-        using them, and when they go is for the owner of the storage to decide.
+        Returns the other folders that the tables do not use. Those are never deleted here: they may belong to a job
+        that is still reading or writing, and when they go is for the owner of the storage to decide.
         """
-        retired, self._retired = self._retired, []
-        left = []
-        for table, folder in retired:
-            if folder.partition("/")[0] in self._own_segments:
-                self._files.remove(f"{self.root}/{table}/{folder}")
-            else:
-                left.append(f"{self.root}/{table}/{folder}")
-        return left
-
-    def _write(self, table: str, change: Append | Replace, segment: str) -> int:
-        by = [change.partition_by] if change.partition_by else []
-        rows = change.rows.hint("rebalance", *by) if by else change.rows
-        return write_counted(rows, lambda it: it.write.partitionBy(by).parquet(f"{self.root}/{table}/{segment}"))
-
-    def _entry_after(self, table: str, change: Append | Replace, segment: str) -> dict:
-        folders = [segment]
-        if change.partition_by:
-            names = self._files.names(f"{self.root}/{table}/{segment}")
-            folders = [f"{segment}/{name}" for name in sorted(names) if name.startswith(f"{change.partition_by}=")]
-
-        stored = self._state["tables"].get(table)
+        unused = [folder for table in tables or self._current.tables for folder in self._unused_folders(table)]
+        self._discard([folder for folder in unused if self._files.owns(folder)])
+        return [folder for folder in unused if not self._files.owns(folder)]
+
+    def _after(self, table: str, change: Append | Replace, segment: str, rows: int) -> StoredTable:
+        """The table with a change that has been written to the folder ``segment``."""
+        name = segment.rpartition("/")[2]
+        folders = dict.fromkeys(self._partition_folders(table, name)) if change.partition_by else {name: rows}
+        written = StoredTable(change.rows.schema.jsonValue(), change.partition_by, folders)
+        stored = self._current.tables.get(table)
         if stored is None or (isinstance(change, Replace) and change.partitions is None):
-            return {"schema": change.rows.schema.jsonValue(), "partition_by": change.partition_by, "folders": folders}
+            return written
 
-        columns = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(stored["schema"])}
-        if not columns.issuperset(change.rows.dtypes) or change.partition_by != stored["partition_by"]:
+        columns = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(stored.schema)}
+        if not columns.issuperset(change.rows.dtypes) or change.partition_by != stored.partition_by:
             raise ValueError(f"the rows do not have the columns or the partitioning of table {table}")
-        replaced = set()
+        kept = dict(stored.folders)
         if isinstance(change, Replace):
-            replaced = set(_within(stored["folders"], change.partitions))
-            if _within(folders, change.partitions) != folders:
+            if written.folders_of(change.partitions) != list(folders):
                 raise ValueError(f"some rows for table {table} lie outside the partitions they replace")
-        return {**stored, "folders": [folder for folder in stored["folders"] if folder not in replaced] + folders}
+            for folder in stored.folders_of(change.partitions):
+                del kept[folder]
+        return replace(stored, folders=kept | folders)
+
+    def _catch_up(self, changes: Mapping[str, Append | Replace], load_id: LoadId | None) -> bool:
+        """Move on to what other writers have committed, and tell whether ``changes`` can still follow it."""
+        before = self._current.tables
+        self.refresh()
+        relied_on = self._tables_read | {table for table, change in changes.items() if isinstance(change, Replace)}
+        undisturbed = all(before.get(table) == self._current.tables.get(table) for table in relied_on)
+        return undisturbed and not self._current.has_load(load_id)
 
-    def _scan(self, table: str, entry: dict, partitions: Collection | None = None) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        folders = entry["folders"] if partitions is None else _within(entry["folders"], partitions)
+    def _scan(self, table: str, stored: StoredTable, partitions: Collection | None = None) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        paths = [f"{self.root}/{table}/{folder}" for folder in stored.folders_of(partitions)]
         reader = self.spark.read.schema(schema)
-        if not folders:
+        if not paths:
             return reader.parquet().limit(0)
-        paths = [f"{self.root}/{table}/{folder}" for folder in folders]
         return reader.option("basePath", f"{self.root}/{table}").parquet(*paths).selectExpr(*map(quoted, schema.names))
 
-    def _publish(self, entries: dict[str, dict], load_id: str | None, segment: str) -> None:
-        before = self._state["tables"]
-        loads = self._state["loads"] + ([] if load_id is None else [load_id])
-        state = {**self._state, "loads": loads, "tables": before | entries}
-        draft = f"{self.root}/_drafts/{uuid.uuid4().hex}.json"
-        self._files.create(draft, json.dumps(state))
-        try:
-            self._files.move(draft, f"{self.root}/_commits/{self._version + 1:010d}.json")
-        except FileExistsError as taken:
-            self._files.remove(draft)
-            self._discard(entries, segment)
-            self.refresh()
-            raise CommitConflict(f"{self.root} changed while this job ran") from taken
-
-        for table in entries.keys() & before.keys():
-            gone = set(before[table]["folders"]) - set(entries[table]["folders"])
-            self._retired += [(table, folder) for folder in sorted(gone)]
-        self._own_segments.add(segment)
-        self._version, self._state = self._version + 1, state
-
-    def _discard(self, tables: Collection[str], segment: str) -> None:
-        for table in tables:
-            self._files.remove(f"{self.root}/{table}/{segment}")
-
-
-def partitions_of(rows: DataFrame, column: str) -> list:
-    """The values of a partition column in ``rows``. The calendar or the number of buckets bounds them."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
-
-
-def _within(folders: list[str], partitions: Collection) -> list[str]:
-    values = set(map(str, partitions))
-    return [folder for folder in folders if folder.rpartition("=")[2] in values]
+    def _partition_folders(self, table: str, segment: str) -> list[str]:
+        return [f"{segment}/{name}" for name in self._files.names(f"{self.root}/{table}/{segment}") if "=" in name]
+
+    def _unused_folders(self, table: str) -> list[str]:
+        used = self._current.tables[table].folders
+        segments_in_use = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for segment in self._files.names(f"{self.root}/{table}"):
+            if segment not in segments_in_use:
+                unused.append(segment)
+            elif segment not in used:
+                unused += [folder for folder in self._partition_folders(table, segment) if folder not in used]
+        return [f"{self.root}/{table}/{folder}" for folder in unused]
+
+    def _discard(self, own_folders: Collection[str]) -> None:
+        for folder in own_folders:
+            self._files.remove(folder)
+
+
+def _write(change: Append | Replace, folder: str) -> int:
+    by = [change.partition_by] if change.partition_by else []
+    # Rebalancing gives each partition few files, and still splits one that is large over many tasks.
+    rows = change.rows.hint("rebalance", *by) if by else change.rows
+    return write_counted(rows, lambda counted: counted.write.partitionBy(by).parquet(folder))

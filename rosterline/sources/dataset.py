@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterline.filesystem import FileSystem
 from rosterline.operators.reshape import flatten
 from rosterline.person import PERSON
+from rosterline.sources.spreading import spread
 
 DELIVERY_COLUMNS = ("record_id", "batch_id", "pos", "fetched_at", "landed_at")
 
@@ -25,9 +25,6 @@ SCHEMAS = {
     **{f"db_{table}": ", ".join(f"{name} string" for name in columns) for table, columns in PERSON.tables.items()},
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-_WORTH_SPREADING_BYTES = 1 << 20
-
 
 class Dataset:
     """Reads the tables of one folder with their declared schemas."""
@@ -36,20 +33,15 @@ class Dataset:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def documents(self, name: str = "raw_objects") -> DataFrame:
-        """A table of JSON documents, ready to be parsed on all cores.
-
-        Parsing costs far more than reading, and a lone file of one row group would be parsed by one task. Only such
-        a file is shuffled; anything larger keeps its own splits.
-        """
-        rows, path = self.table(name), self._path(name)
-        size = FileSystem(self.spark, path).file_size(path)
-        if size is not None and _WORTH_SPREADING_BYTES < size < _ROW_GROUP_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
-        return rows
+        """A table of JSON documents, ready to be parsed on all cores."""
+        return spread(self.table(name), self.path(name))
 
     def people(self) -> DataFrame:
         """``person_records`` as the flat person table. Only the leaves that a job uses are read."""
@@ -58,6 +50,3 @@ class Dataset:
     def loaded_tables(self, *names: str) -> dict[str, DataFrame]:
         """What earlier loads left in the named target tables, by default in all four."""
         return {name: self.table(f"db_{name}") for name in names or PERSON.tables}
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"

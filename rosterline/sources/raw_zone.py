@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rosterline.filesystem import FileSystem
 from rosterline.functions.time import utc_date
 from rosterline.session import write_counted
+from rosterline.sources.spreading import spread
 
 SCHEMA = "object_id bigint, object_key string, stored_at timestamp, payload binary, attempt int, run_date date"
 
@@ -22,10 +23,13 @@ _ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 _PACKED_FILES = {"pathGlobFilter": "*.parquet", "ignoreInvalidPartitionPaths": "true", **_ANY_FILE_NAME}
 
 
-def land(objects: DataFrame, zone: str, mode: str = "append") -> int:
-    """Add raw objects, which carry their ``run_date``, to a zone in files of even size, and return how many."""
-    balanced = objects.hint("rebalance", "run_date")
-    return write_counted(balanced, lambda rows: rows.write.parquet(zone, mode, "run_date", compression="zstd"))
+def land(objects: DataFrame, zone: str, mode: str = "append", regroup: bool = True) -> int:
+    """Add raw objects, which carry their ``run_date``, to a zone, and return how many.
+
+    ``regroup`` shuffles them into files of even size. Without it each task writes one file per date that it holds.
+    """
+    objects = objects.hint("rebalance", "run_date") if regroup else objects
+    return write_counted(objects, lambda rows: rows.write.parquet(zone, mode, "run_date", compression="zstd"))
 
 
 def read_packed(spark: SparkSession, zone: str) -> DataFrame:
@@ -40,7 +44,7 @@ def read(spark: SparkSession, zone: str) -> DataFrame:
     """
     if not FileSystem(spark, zone).exists(zone):
         raise FileNotFoundError(f"no raw zone at {zone}")
-    objects = read_packed(spark, zone)
+    objects = spread(read_packed(spark, zone), zone)
 
     def loose_files(source: str, pattern: str) -> DataFrame:
         return spark.read.load(zone, source, pathGlobFilter=pattern, recursiveFileLookup=True, **_ANY_FILE_NAME)

@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep stored tables up to date, exactly once.
 
 None of them sets a watermark, because no row may be dropped for being late. What a job must remember lives in its
-stored tables, partitioned so that an increment reads only the part it can affect.
+stored tables, kept so that the work for an increment does not grow with the length of the history.
+
+Every job takes a ``progress`` folder, returns when it has caught up, and with an interval such as
+``every="1 minute"`` keeps running instead.
 """

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.time import micros_between, period_start
+from rosterline.functions.time import period_start
 from rosterline.functions.web import SUCCESS, attempt_outcome
 from rosterline.operators.joins import lookup
-from rosterline.session import cached
-from rosterline.sinks.warehouse import Append, Replace, Warehouse, partitions_of
-from rosterline.streaming.increments import EVENT_DATE, apply_increments, unseen_rows
+from rosterline.sinks import IncrementId
+from rosterline.sinks.warehouse import Append, Replace, Warehouse
+from rosterline.streaming.increments import EVENT_DATE, MergedTable, apply_increments, unseen_rows
 
-MATCHES = "request_answers"
-WAITING = "waiting_answers"
 ALERTS = "failure_windows"
 COUNTED = "counted_attempts"
 
@@ -21,6 +19,21 @@ _SLIDE_SECONDS = 15 * 60
 _SLIDES_PER_WINDOW = 4
 
 
+def _matched(events: DataFrame) -> DataFrame:
+    """Reduce rows that hold a request, an answer or both: one row per request, plus the answers that have none."""
+    periods = events.where("scheduled_at IS NOT NULL").select("request_id", "scheduled_at", "deadline").distinct()
+    placed = lookup(events.select("request_id", "answer"), periods, ["request_id"])
+    still_counts = "scheduled_at IS NULL OR answer.answered_at BETWEEN scheduled_at AND deadline"
+    return (
+        placed.groupBy("request_id", "scheduled_at", "deadline", F.expr("IF(scheduled_at IS NULL, answer, NULL)"))
+        .agg(F.expr(f"min(answer) FILTER (WHERE {still_counts}) AS answer"))
+        .select(*events.columns)
+    )
+
+
+MATCHES = MergedTable("request_answers", _matched)
+
+
 def match_answers(
     requests: DataFrame,
     responses: DataFrame,
@@ -29,34 +42,33 @@ def match_answers(
     every: str | None = None,
     deadline_minutes: int = 15,
 ) -> None:
-    """Keep each request's earliest 2xx answer within ``deadline_minutes`` of its due time, and whether there is one.
+    """Keep each request's earliest 2xx answer within ``deadline_minutes`` of its due time, for :func:`read_matches`.
 
-    Either stream may be ahead by any amount. An answer that comes before its request waits in a table of its own
-    and leaves it when the request arrives. An increment rewrites only the buckets of its requests.
+    Either stream may be ahead by any amount: an answer that comes before its request waits in the table.
     """
-    in_time = micros_between("scheduled_at", "answered_at").between(0, deadline_minutes * 60_000_000)
-
-    def match(increment: DataFrame, load_id: str) -> None:
-        with cached(increment):
-            buckets = partitions_of(increment, "bucket")
-            known = increment
-            for table in (MATCHES, WAITING):
-                known = known.unionByName(warehouse.read(table, buckets, like=increment), allowMissingColumns=True)
-            due = known.where("scheduled_at IS NOT NULL").select("request_id", "scheduled_at").distinct()
-            placed = lookup(known.select("bucket", "request_id", "attempt", "answered_at"), due, ["request_id"])
-            matches = (
-                placed.where("scheduled_at IS NOT NULL")
-                .groupBy("bucket", "request_id", "scheduled_at")
-                .agg(F.min(F.when(in_time, F.struct("answered_at", "attempt"))).alias("first"))
-                .selectExpr("* EXCEPT (first)", "first IS NOT NULL AS in_time", "first.attempt", "first.answered_at")
-            )
-            waiting = placed.where("scheduled_at IS NULL").drop("scheduled_at").distinct()
-            changes = {MATCHES: Replace(matches, "bucket", buckets), WAITING: Replace(waiting, "bucket", buckets)}
-            warehouse.commit(changes, load_id)
+    deadline = F.timestamp_micros(F.unix_micros("scheduled_at") + deadline_minutes * 60_000_000)
+    periods = requests.select("request_id", "scheduled_at", deadline.alias("deadline"))
+    answers = responses.where("http_status BETWEEN 200 AND 299").selectExpr(
+        "request_id", "struct(answered_at, attempt) AS answer"
+    )
 
-    answers = responses.where("http_status BETWEEN 200 AND 299").select("request_id", "attempt", "answered_at")
-    events = requests.select("request_id", "scheduled_at").unionByName(answers, allowMissingColumns=True)
-    apply_increments(events.withColumn("bucket", warehouse.bucket("request_id")), warehouse, progress, match, every)
+    def merge(increment: DataFrame, load_id: IncrementId) -> None:
+        MATCHES.merge(increment, warehouse, load_id)
+
+    apply_increments(periods.unionByName(answers, allowMissingColumns=True), warehouse, progress, merge, every)
+
+
+def read_matches(warehouse: Warehouse) -> DataFrame:
+    """One row per request: whether it was answered ``in_time`` and, if so, by which ``attempt`` and when."""
+    requests = MATCHES.read(warehouse).where("scheduled_at IS NOT NULL")
+    return requests.selectExpr(
+        "request_id", "scheduled_at", "answer IS NOT NULL AS in_time", "answer.attempt", "answer.answered_at"
+    )
+
+
+def read_waiting_answers(warehouse: Warehouse) -> DataFrame:
+    """The 2xx answers whose request has not arrived."""
+    return MATCHES.read(warehouse).where("scheduled_at IS NULL").select("request_id", "answer.*")
 
 
 def watch_failures(
@@ -68,9 +80,10 @@ def watch_failures(
     attempt corrects its windows, whatever their age.
     """
     starts = F.array(*(period_start("answered_at", _SLIDE_SECONDS, back) for back in range(_SLIDES_PER_WINDOW)))
+    keys = ["request_id", "attempt"]
 
-    def count(increment: DataFrame, load_id: str) -> None:
-        with unseen_rows(increment, warehouse, COUNTED, ["request_id", "attempt"], "answered_at") as unseen:
+    def count(increment: DataFrame, load_id: IncrementId) -> None:
+        with unseen_rows(increment, warehouse, COUNTED, keys, "answered_at") as unseen:
             added = unseen.select(F.explode(starts).alias("window_start"), F.expr("1L AS attempts"), "failures")
             windows = (
                 added.unionByName(warehouse.read(ALERTS, like=added).drop("alert"))
@@ -78,8 +91,8 @@ def watch_failures(
                 .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
                 .withColumn("alert", F.expr(f"failures >= {min_failures:d} AND 2 * failures >= attempts"))
             )
-            counted = Append(unseen.select("request_id", "attempt", EVENT_DATE), EVENT_DATE)
-            warehouse.commit({COUNTED: counted, ALERTS: Replace(windows)}, load_id)
+            changes = {COUNTED: Append(unseen.select(*keys, EVENT_DATE), EVENT_DATE), ALERTS: Replace(windows)}
+            warehouse.commit(changes, load_id)
 
     failures = (attempt_outcome() != SUCCESS).cast("bigint").alias("failures")
-    apply_increments(responses.select("request_id", "attempt", "answered_at", failures), warehouse, progress, count, every)
+    apply_increments(responses.select(*keys, "answered_at", failures), warehouse, progress, count, every)

@@ -1,36 +1,38 @@
-"""What the streaming jobs share: applying each increment exactly once, and telling new rows from repeated ones."""
+"""What the streaming jobs share: applying each increment once, telling new rows from repeats, and merging by key."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from rosterline.functions.time import utc_date
 from rosterline.session import cached
-from rosterline.sinks import Target
-from rosterline.sinks.warehouse import Warehouse, partitions_of
+from rosterline.sinks import IncrementId, Target
+from rosterline.sinks.warehouse import Append, Replace, Warehouse
 
 EVENT_DATE = "event_date"
 
 
 def apply_increments(
-    stream: DataFrame, target: Target, progress: str, apply: Callable[[DataFrame, str], None], every: str | None = None
+    stream: DataFrame,
+    target: Target,
+    progress: str,
+    apply: Callable[[DataFrame, IncrementId], None],
+    every: str | None = None,
 ) -> None:
     """Call ``apply`` with each increment of a stream and the load id under which it must commit to ``target``.
 
     Spark repeats an increment whose end it did not get to record in the ``progress`` folder. The id is the same the
     second time, so the repeat is passed over. It includes the stream's own id, since every stream counts from 0.
-
-    Returns when all that is available has been applied. With an interval such as ``every="1 minute"``, keeps looking
-    for more until the query is stopped.
     """
     stream_id: Future[str] = Future()
 
     def once(increment: DataFrame, number: int) -> None:
-        load_id = f"{stream_id.result()}-{number}"
+        load_id = IncrementId(stream_id.result(), number)
         if not target.has_load(load_id):
             apply(increment, load_id)
 
@@ -49,11 +51,39 @@ def unseen_rows(
 ) -> Iterator[DataFrame]:
     """The rows whose ``keys`` are not yet in ``table``, once each, with the ``EVENT_DATE`` that it is kept by.
 
-    Rows with equal keys must be copies. A copy has the same event time as its original, so only the dates that occur
-    in the increment are searched, however long the history is and however late the copy comes.
+    Rows with equal keys must be copies. A copy has the same event time as its original, so only the keys of the dates
+    that occur in the increment are read, however long the history is and however late the copy comes.
+    """
+    with cached(increment.withColumn(EVENT_DATE, utc_date(event_time)).dropDuplicates(list(keys))) as dated:
+        # The calendar bounds the number of dates.
+        dates = [row[EVENT_DATE] for row in dated.select(EVENT_DATE).distinct().collect()]
+        yield dated.join(warehouse.read(table, dates, like=dated).select(*keys), list(keys), "left_anti")
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table in which rows of one key are reduced by ``combine``, whose result can be combined again in any order.
+
+    Merging an increment rewrites the table. So that frequent small increments do not each rewrite a large one, they
+    are only appended until together they reach the share ``rewrite_at`` of it, or their number ``max_appends``.
+    :meth:`read` combines them on the way, and so gives the same rows in either case.
     """
-    with cached(increment.withColumn(EVENT_DATE, utc_date(event_time))) as dated:
-        seen = warehouse.read(table, partitions_of(dated, EVENT_DATE), like=dated).select(*keys)
-        with cached(dated.join(seen, list(keys), "left_anti").distinct()) as unseen:
-            unseen.count()
-            yield unseen
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+    rewrite_at: float = 0.1
+    max_appends: int = 1_000
+
+    def merge(self, increment: DataFrame, warehouse: Warehouse, load_id: IncrementId | None = None) -> None:
+        stored = warehouse.read(self.name, like=increment)
+        merged, *appended = warehouse.rows_per_write(self.name) or [0]
+        with cached(increment):
+            if sum(appended) + increment.count() < self.rewrite_at * merged and len(appended) < self.max_appends:
+                change = Append(self.combine(increment))
+            else:
+                change = Replace(self.combine(stored.unionByName(increment)))
+            warehouse.commit({self.name: change}, load_id)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        stored = warehouse.read(self.name)
+        return self.combine(stored) if len(warehouse.rows_per_write(self.name)) > 1 else stored

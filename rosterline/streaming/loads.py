@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rosterline.jobs.load import LoadReport, load_objects
-from rosterline.sinks import Target
+from rosterline.sinks import IncrementId, Target
 from rosterline.streaming.increments import apply_increments
 
 
@@ -18,7 +18,7 @@ def load_new_objects(
     """
     reports = []
 
-    def load(increment: DataFrame, load_id: str) -> None:
+    def load(increment: DataFrame, load_id: IncrementId) -> None:
         reports.append(load_objects(increment, target, load_id=load_id, **options))
 
     apply_increments(objects, target, progress, load, every)

@@ -10,11 +10,11 @@ from rosterline.operators.latest import dated_value
 from rosterline.operators.reshape import flatten, table_rows
 from rosterline.person import PERSON
 from rosterline.session import cached
-from rosterline.sinks.warehouse import Append, Replace, Warehouse, partitions_of
-from rosterline.streaming.increments import EVENT_DATE, apply_increments, unseen_rows
+from rosterline.sinks import IncrementId
+from rosterline.sinks.warehouse import Append, Replace, Warehouse
+from rosterline.streaming.increments import EVENT_DATE, MergedTable, apply_increments, unseen_rows
 
 USERS = "user_records"
-CONTACTS = "account_contacts"
 INTAKE = "hourly_intake"
 LATE = "late_records"
 COUNTED = "counted_records"
@@ -25,7 +25,7 @@ _CONTACT_VALUES = ["email", "phone", "cell"]
 def append_users_once(records: DataFrame, warehouse: Warehouse, progress: str, every: str | None = None) -> None:
     """Keep one row of the ``users`` columns per ``record_id``, however often and whenever the feed repeats it."""
 
-    def append(increment: DataFrame, load_id: str) -> None:
+    def append(increment: DataFrame, load_id: IncrementId) -> None:
         with unseen_rows(increment, warehouse, USERS, ["record_id"], "fetched_at") as unseen:
             warehouse.commit({USERS: Append(unseen, EVENT_DATE)}, load_id)
 
@@ -34,42 +34,41 @@ def append_users_once(records: DataFrame, warehouse: Warehouse, progress: str, e
     apply_increments(users, warehouse, progress, append, every)
 
 
+def _newest_contacts(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("login_uuid").agg(
+        *(F.max(name).alias(name) for name in _CONTACT_VALUES),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+CONTACTS = MergedTable("account_contacts", _newest_contacts)
+
+
 def track_contacts(records: DataFrame, warehouse: Warehouse, progress: str, every: str | None = None) -> None:
     """Keep each account's latest non-empty email, phone and cell. :func:`read_contacts` gives the result.
 
     Each value is stored with the time and id of its record, so a late record fills a gap but never overwrites a newer
-    value. An increment rewrites only the buckets of its accounts.
+    value.
     """
-
-    def merge(increment: DataFrame, load_id: str) -> None:
-        with cached(increment):
-            buckets = partitions_of(increment, "bucket")
-            merged = (
-                increment.unionByName(warehouse.read(CONTACTS, buckets, like=increment))
-                .groupBy("bucket", "login_uuid")
-                .agg(
-                    *(F.max(name).alias(name) for name in _CONTACT_VALUES),
-                    F.min("first_seen").alias("first_seen"),
-                    F.max("last_seen").alias("last_seen"),
-                )
-            )
-            warehouse.commit({CONTACTS: Replace(merged, "bucket", buckets)}, load_id)
-
     people = flatten(records, PERSON, ["record_id", "fetched_at"]).where("login_uuid IS NOT NULL")
     sightings = people.select(
-        warehouse.bucket("login_uuid").alias("bucket"),
         "login_uuid",
         *(dated_value(name).alias(name) for name in _CONTACT_VALUES),
         F.col("fetched_at").alias("first_seen"),
         F.col("fetched_at").alias("last_seen"),
     )
+
+    def merge(increment: DataFrame, load_id: IncrementId) -> None:
+        CONTACTS.merge(increment, warehouse, load_id)
+
     apply_increments(sightings, warehouse, progress, merge, every)
 
 
 def read_contacts(warehouse: Warehouse) -> DataFrame:
     """One row per account, as :func:`track_contacts` has left it."""
     values = [f"{name}.value AS {name}" for name in _CONTACT_VALUES]
-    return warehouse.read(CONTACTS).selectExpr("login_uuid", *values, "first_seen", "last_seen")
+    return CONTACTS.read(warehouse).selectExpr("login_uuid", *values, "first_seen", "last_seen")
 
 
 def monitor_intake(
@@ -81,15 +80,16 @@ def monitor_intake(
     """
     delay = micros_between("fetched_at", "landed_at")
     is_late = delay > late_minutes * 60_000_000
-
-    def count(increment: DataFrame, load_id: str) -> None:
-        with unseen_rows(increment, warehouse, COUNTED, ["record_id"], "fetched_at") as unseen:
-            added = unseen.select(
-                period_start("fetched_at", 3600).alias("window_start"),
-                (~is_late).cast("bigint").alias("on_time_records"),
-                is_late.cast("bigint").alias("late_records"),
-                F.floor(delay.cast("decimal(20, 0)") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
-            )
+    measures = [
+        period_start("fetched_at", 3600).alias("window_start"),
+        (~is_late).cast("bigint").alias("on_time_records"),
+        is_late.cast("bigint").alias("late_records"),
+        F.floor(delay.cast("decimal(20, 0)") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
+    ]
+
+    def count(increment: DataFrame, load_id: IncrementId) -> None:
+        with unseen_rows(increment, warehouse, COUNTED, ["record_id"], "fetched_at") as unseen, cached(unseen):
+            added = unseen.select(*measures)
             hours = (
                 added.unionByName(warehouse.read(INTAKE, like=added))
                 .groupBy("window_start")
@@ -108,4 +108,5 @@ def monitor_intake(
 
     # Only the late records take their content through the shuffle that removes repeats.
     late_record = F.when(is_late, F.struct(*records.columns)).alias("late_record")
-    apply_increments(records.select("record_id", "fetched_at", "landed_at", late_record), warehouse, progress, count, every)
+    timed = records.select("record_id", "fetched_at", "landed_at", late_record)
+    apply_increments(timed, warehouse, progress, count, every)

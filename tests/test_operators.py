@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.operators import sequences, similarity
+from rosterline.operators import similarity
 from rosterline.operators.components import connected_components
 from rosterline.operators.joins import lookup
 from rosterline.operators.membership import BloomFilter
+from rosterline.operators.sequences import Following, Previous, RunningSum, in_sequence
 from rosterline.plans import analysis
 from rosterline.session import scratch_folder
 from tests.support import assert_same_rows, executed_plan, latest_records, rows_of
@@ -27,15 +28,15 @@ def skewed(spark):
 @pytest.mark.parametrize("slice_rows", [1, 50, 10**9])
 def test_sequences_equal_plain_windows(skewed, as_if_large, slice_rows):
     value = F.col("value")
-    wanted = {"previous": {"before": value}, "following": {"after": value}, "running": {"total": F.col("id")}}
+    wanted = {"before": Previous(value), "after": Following(value), "total": RunningSum(F.col("id"))}
     window = "OVER (PARTITION BY key ORDER BY day, id)"
     plain = skewed.selectExpr("*", f"lag(value) {window} AS before", f"lead(value) {window} AS after", f"sum(id) {window} AS total")
-    sliced = sequences.in_sequence(skewed, ["key"], ["day", "id"], slice_rows=slice_rows, **wanted)
+    sliced = in_sequence(skewed, ["key"], ["day", "id"], wanted, slice_rows=slice_rows)
     assert_same_rows(rows_of(sliced), rows_of(plain))
 
 
 def test_no_task_gets_the_whole_of_a_hot_sequence(skewed, as_if_large):
-    numbered = sequences.in_sequence(skewed, ["key"], ["day", "id"], running={"place": F.lit(1)}, slice_rows=50)
+    numbered = in_sequence(skewed, ["key"], ["day", "id"], {"place": RunningSum(F.lit(1))}, slice_rows=50)
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("place")).collect()
     assert max(task.rows for task in tasks) < 30_000 / 5
 

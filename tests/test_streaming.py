@@ -88,7 +88,7 @@ def test_an_early_answer_waits_until_its_request_arrives(spark, tmp_path, wareho
             frame(spark, table, deliveries.get(table, [])).write.parquet(str(tmp_path / table), "append")
         feeds = [spark.readStream.schema(SCHEMAS[it]).parquet(str(tmp_path / it)) for it in ("api_requests", "api_responses")]
         fetches.match_answers(*feeds, warehouse, str(tmp_path / "progress"))
-        return values_of(warehouse.read(fetches.MATCHES), "attempt"), warehouse.read(fetches.WAITING).count()
+        return values_of(fetches.read_matches(warehouse), "attempt"), fetches.read_waiting_answers(warehouse).count()
 
     def answer(attempt, minutes):
         return [{"request_id": 1, "attempt": attempt, "answered_at": at(minutes=minutes), "http_status": 200}]
