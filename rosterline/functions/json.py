@@ -60,12 +60,17 @@ def encode(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def decode(text: Column, path: str = "", data_type: str = "variant") -> Column:
-    """A document, or the value at a dotted ``path`` in it, as a variant or cast to ``data_type``.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a session decode documents with repeated keys, which Spark refuses by default.
 
-    Switches on ``spark.sql.variant.allowDuplicateKeys``, without which Spark refuses repeated keys.
+    :func:`decode` does this for the active session, and the sources for theirs, from which a stream inherits it.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def decode(text: Column, path: str = "", data_type: str = "variant") -> Column:
+    """A document, or the value at a dotted ``path`` in it, as a variant or cast to ``data_type``."""
+    allow_repeated_keys(SparkSession.active())
 
     def document(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
@@ -118,15 +123,23 @@ def array_length(text: Column, key: str) -> Column:
 def array_elements(text: Column, key: str) -> Column:
     """The JSON text of each element of the array under a document's top-level ``key``; null without one."""
 
-    def element_text(copy: Column, value: Column) -> Column:
-        # The copy keeps an object's keys in order, but loses a null and the quotes around a string.
-        return F.when(variants.type_name(value).isin("string", "null"), F.to_json(value)).otherwise(copy)
+    def copies(document: Column) -> Column:
+        """Each element as it was written, but without the quotes around a string, and null for null."""
+        return F.from_json(document, StructType().add(key, ArrayType(StringType())), _STRICT)[key]
 
-    def elements(document: Column) -> Column:
-        copies = F.from_json(document, StructType().add(key, ArrayType(StringType())), _STRICT)[key]
-        return F.transform(F.zip_with(copies, decode(document, key, "array<variant>"), element_text), restore_numbers)
+    def mended(copy: Column, value: Column) -> Column:
+        is_damaged = variants.type_name(value).isin("string", "null")
+        return F.when(is_damaged, F.to_json(value)).otherwise(restore_numbers(copy))
 
-    return let(let(text, lambda it: F.when(it.rlike(_RESPELLED), _shield_numbers(it)).otherwise(it)), elements)
+    def exactly(shielded: Column) -> Column:
+        return F.zip_with(copies(shielded), decode(shielded, key, "array<variant>"), mended)
+
+    def read(document: Column) -> Column:
+        objects = _one_pass(document, StructType().add(key, ArrayType(StructType())))[key]
+        is_plain = F.forall(objects, F.isnotnull) & ~document.rlike(_RESPELLED)
+        return F.when(is_plain, copies(document)).otherwise(let(_shield_numbers(document), exactly))
+
+    return let(text, read)
 
 
 def restore_numbers(text: Column) -> Column:

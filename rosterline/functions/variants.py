@@ -22,6 +22,11 @@ def is_object(value: Column, path: str = "") -> Column:
     return F.isnotnull(member(value, path, "struct<>"))
 
 
+def is_null(value: Column) -> Column:
+    """Whether ``value`` is missing or JSON's null."""
+    return F.nvl2(value, F.is_variant_null(value), F.lit(True))
+
+
 def type_name(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for a missing value."""
     inferred = F.schema_of_variant(value)
@@ -58,15 +63,8 @@ def _is_right(value: Column, path: str, kind: DataType) -> Column:
         right = is_literal & F.isnotnull(member(value, path, kind.simpleString()))
     else:
         right = F.isnotnull(F.get(F.from_json(F.to_json(F.array(member(value, path))), ArrayType(kind)), 0))
-    return F.when(right, True).otherwise(_is_null(value, path))
+    return F.when(right, True).otherwise(is_null(member(value, path)))
 
 
 def _fits(element: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return is_record(element, kind) | _is_null(element, "")
-    return _is_right(element, "", kind)
-
-
-def _is_null(value: Column, path: str) -> Column:
-    """Every value has a text but a missing one and JSON's null."""
-    return F.isnull(member(value, path, "string"))
+    return is_record(element, kind) | is_null(element) if isinstance(kind, StructType) else _is_right(element, "", kind)

@@ -22,11 +22,11 @@ def url_count(url: Column, parameter: str) -> Column:
     return F.regexp_extract(query, rf"(?:\A|&){re.escape(parameter)}=(\d{{1,9}})(?:&|\z)", 1).try_cast("int")
 
 
-def with_url_count(url: Column, parameter: str, count: int) -> Column:
+def with_url_count(url: Column, parameter: str, count: Column | int) -> Column:
     """``url`` with a query parameter set to ``count``, its other parameters kept and its fragment dropped."""
     pairs = F.split(F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1), "&")
     others = F.filter(pairs, lambda pair: ~F.substring_index(pair, "=", 1).isin("", parameter))
-    query = F.concat_ws("&", others, F.lit(f"{parameter}={count}"))
+    query = F.concat_ws("&", others, F.concat(F.lit(f"{parameter}="), F.lit(count)))
     return F.concat(F.regexp_extract(url, r"\A[^?#]*+", 0), F.lit("?"), query)
 
 

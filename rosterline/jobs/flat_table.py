@@ -39,7 +39,9 @@ class NewField:
         return F.when(F.schema_of_variant(value) == self.kind.upper(), value.try_cast(self.kind))
 
 
-def append_objects(objects: DataFrame, warehouse: Warehouse, model: RecordModel = PERSON, table: str = BY_OBJECT) -> int:
+def append_objects(
+    objects: DataFrame, warehouse: Warehouse, model: RecordModel = PERSON, table: str = BY_OBJECT
+) -> int:
     """Append every leaf of each record of the valid objects, under its ``object_id`` and ``pos``."""
     records = valid_records(objects.select("object_id", "payload"), model)
     return warehouse.append({table: flatten(records, model, ["object_id", "pos"], within="record")})[table]

@@ -16,7 +16,15 @@ MASTER = "golden_people"
 MEMBERS = "record_clusters"
 
 _IDENTIFIERS = ["login_uuid", "email_key", "cell_key"]
-_MASTER_VALUES = {"first_name": "name_first", "last_name": "name_last", "email": "email", "phone": "phone", "cell": "cell"}
+
+# The columns of the master table that are chosen value by value, with their flat columns.
+_MASTER_VALUES = {
+    "first_name": "name_first",
+    "last_name": "name_last",
+    "email": "email",
+    "phone": "phone",
+    "cell": "cell",
+}
 
 
 def with_clusters(people: DataFrame, *columns: str) -> DataFrame:

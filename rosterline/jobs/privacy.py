@@ -41,16 +41,17 @@ class ErasureScope:
     def find(cls, requests: DataFrame, records: DataFrame, record_key: Sequence[str]) -> ErasureScope:
         """Both inputs have an ``email_key``; ``records`` also has an ``account`` and the ``record_key`` columns."""
         emails = materialize(requests.select("email_key").dropna().distinct())
-        direct = lookup(records.where("email_key IS NOT NULL"), emails, ["email_key"], "left_semi")
-        accounts = materialize(direct.select("account").dropna().distinct())
-        linked = lookup(records.where("account IS NOT NULL"), accounts, ["account"], "left_semi")
-        covered = linked.unionByName(direct.where("account IS NULL")).select(*record_key, "email_key", "account")
-        return cls(emails, accounts, materialize(covered.distinct()))
+        holders = records.select("email_key", "account").dropna().distinct()
+        accounts = materialize(lookup(holders, emails, ["email_key"], "left_semi").select("account").distinct())
+        once = records.select(*record_key, "email_key", "account").distinct()
+        linked = lookup(once.where("account IS NOT NULL"), accounts, ["account"], "left_semi")
+        anonymous = lookup(once.where("account IS NULL"), emails, ["email_key"], "left_semi")
+        return cls(emails, accounts, materialize(linked.unionByName(anonymous)))
 
     def count_matches(self, rows: DataFrame) -> int:
         """How often the ``email_key`` or the ``account`` of one of ``rows`` is in the scope."""
         matches = [
-            lookup(rows.select(key).dropna(), wanted, [key], "left_semi")
+            lookup(rows.select(key).dropna().distinct(), wanted, [key], "left_semi")
             for key, wanted in (("email_key", self.emails), ("account", self.accounts))
         ]
         return matches[0].union(matches[1]).count()

@@ -38,7 +38,8 @@ def mend_street_numbers(warehouse: Warehouse) -> int:
     """
     number = F.col("street_number")
     mended = F.regexp_replace(F.nullif(number, F.lit("nan")), r"\A(-?\d++)\.0\z", "$1")
-    addresses = warehouse.read("addresses").withColumns({"street_number": mended, "repaired": ~mended.eqNullSafe(number)})
+    columns = {"street_number": mended, "repaired": ~mended.eqNullSafe(number)}
+    addresses = warehouse.read("addresses").withColumns(columns)
     return warehouse.commit({"addresses": Replace(addresses)})["addresses"]
 
 

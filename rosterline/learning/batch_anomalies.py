@@ -53,13 +53,14 @@ def learn(described: DataFrame) -> DataFrame:
     total = described.where("signal = 'batch'").agg(F.sum("records")).scalar()
     shares = described.where("signal <> 'batch'").groupBy("signal", "value").agg(F.sum("show").alias("show"))
     shares = shares.select("signal", "value", (F.col("show") / (total + 1)).alias("usual"))
+    wider_tail = "greatest(p[2] - p[1], p[1] - p[0], 0.5)"
     measures = (
         _measures(described)
         .groupBy("signal", "value", "measured")
         .count()
         .groupBy("signal", "value")
         .agg(F.expr("percentile(measured, array(0.01, 0.5, 0.99), count) AS p"))
-        .selectExpr("signal", "value", "p[1] AS usual", f"greatest(p[2] - p[1], p[1] - p[0], 0.5) / {_NORMAL_P99} AS spread")
+        .selectExpr("signal", "value", "p[1] AS usual", f"{wider_tail} / {_NORMAL_P99} AS spread")
     )
     return shares.unionByName(measures, allowMissingColumns=True)
 

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.casts import to_degrees, to_offset_minutes
 from rosterline.functions.text import non_empty, shape
+from rosterline.operators.joins import lookup
 
 INPUTS = ("latitude", "longitude", "postcode", "timezone_offset", "phone", "cell")
 
 # The share of a country's addresses assumed to show a clue that was never seen there.
 _UNSEEN_SHARE = 0.002
-_ANY_ADDRESS = 0
+
+# A clue speaks only for the countries that make up this share of its examples. Stray spellings of a country would
+# otherwise fit their few addresses perfectly, and each address would have to be weighed against all of them.
+_LEAST_SUPPORT = 0.01
+
+# The clue that every address shows. It sends one without any other to the largest country.
+_ANY_ADDRESS = "0L"
 
 
 def learn(addresses: DataFrame) -> DataFrame:
@@ -27,11 +34,12 @@ def learn(addresses: DataFrame) -> DataFrame:
     known = addresses.where("country IS NOT NULL").withColumnRenamed("country", "candidate")
     sizes = known.groupBy("candidate").agg(F.count("*").alias("size"))
     seen = known.select("candidate", F.explode(_clues()).alias("clue")).groupBy("candidate", "clue").count()
-    # An address without any known clue goes to the largest country.
-    fallback = sizes.orderBy(F.desc("size"), "candidate").limit(1).selectExpr("*", f"{_ANY_ADDRESS}L AS clue", "0L AS count")
+    examples = seen.groupBy("clue").agg(F.sum("count").alias("examples"))
+    supported = lookup(seen, examples, ["clue"]).where(f"count >= {_LEAST_SUPPORT} * examples").drop("examples")
+    largest = sizes.orderBy(F.desc("size"), "candidate").limit(1)
     return (
-        seen.join(sizes, "candidate")
-        .unionByName(fallback)
+        lookup(supported, sizes, ["candidate"])
+        .unionByName(largest.selectExpr("*", f"{_ANY_ADDRESS} AS clue", "0L AS count"))
         .selectExpr(
             "clue",
             "candidate",
@@ -43,7 +51,7 @@ def learn(addresses: DataFrame) -> DataFrame:
 
 def predict(addresses: DataFrame, model: DataFrame, *identity: str) -> DataFrame:
     """Each address's ``identity`` columns, which must tell it apart, ``predicted_country`` and ``confidence``."""
-    clues = addresses.select(*identity, F.explode(F.array_append(_clues(), F.lit(_ANY_ADDRESS).cast("bigint"))).alias("clue"))
+    clues = addresses.select(*identity, F.explode(F.array_append(_clues(), F.expr(_ANY_ADDRESS))).alias("clue"))
     return (
         clues.join(model, "clue", "left")
         .groupBy(*identity, "candidate")

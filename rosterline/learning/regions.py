@@ -93,24 +93,28 @@ def _lloyd_step(places: DataFrame, centres: list[Point]) -> tuple[list[Point], f
 
 
 def _draw(places: DataFrame, size: int) -> np.ndarray:
-    """Up to ``size`` rows of latitude, longitude and weight that stand for all places. Remote ones are favoured."""
-    total, latitude, longitude, power = places.withColumn("power", F.expr(_squared_distance((0.0, 0.0)))).agg(
-        F.sum("weight"), _mean("latitude"), _mean("longitude"), _mean("power")
-    ).first()
+    """Up to ``size`` rows of latitude, longitude and weight that stand for all places. Remote ones are favoured.
+
+    This is priority sampling: a place is drawn if its chance, divided by a uniform number, is among the highest. Its
+    weight is then raised by the inverse of the probability of that.
+    """
+    from_origin = places.withColumn("power", F.expr(_squared_distance((0.0, 0.0))))
+    moments = from_origin.agg(F.sum("weight"), _mean("latitude"), _mean("longitude"), _mean("power"))
+    total, latitude, longitude, power = moments.first()
     if not total:
         return np.empty((0, 3))
     variance = max(power - latitude**2 - longitude**2, 1e-12)
-    rows = (
-        places.withColumn("chance", F.expr(f"weight * (1 + ({_squared_distance((latitude, longitude))}) / {variance!r}D)"))
-        .withColumn("priority", F.expr("chance / ((shiftrightunsigned(xxhash64(latitude, longitude), 11) + 1) / pow(2, 53))"))
+    chance = f"weight * (1 + ({_squared_distance((latitude, longitude))}) / {variance!r}D)"
+    uniform = "(shiftrightunsigned(xxhash64(latitude, longitude), 11) + 1) / pow(2, 53)"
+    drawn = (
+        places.selectExpr("latitude", "longitude", "weight", f"{chance} AS chance", f"chance / ({uniform}) AS priority")
         .orderBy(F.desc("priority"), "latitude", "longitude")
         .limit(size)
         .collect()
     )
-    drawn = np.array(rows, dtype=float)
-    cut_off = drawn[-1, 4] if len(drawn) == size else 0
-    drawn[:, 2] *= np.maximum(1, cut_off / drawn[:, 3])
-    return drawn[:, :3]
+    latitudes, longitudes, weights, chances, priorities = np.array(drawn, dtype=float).T
+    cut_off = priorities[-1] if len(drawn) == size else 0
+    return np.column_stack([latitudes, longitudes, weights * np.maximum(1, cut_off / chances)])
 
 
 def _seeds(points: np.ndarray, weights: np.ndarray, count: int) -> list[Point]:

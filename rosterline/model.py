@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
-from rosterline.schemas import leaves, quoted
+from rosterline.schemas import constraints, leaves, quoted
 
 
 @dataclass(frozen=True)
@@ -31,3 +31,9 @@ class RecordModel:
         """A model that loads ``columns``, by default every leaf under its path joined by ``_``, into one table."""
         columns = columns or {path.replace(".", "_"): path for path in leaves(schema)}
         return cls(schema, columns, {table: {name: quoted(name) for name in columns}})
+
+    def for_tables(self) -> RecordModel:
+        """A model that accepts the same records and gives the same tables, but reads no text that they leave out."""
+        sources = " ".join(source for columns in self.tables.values() for source in columns.values()).lower()
+        columns = {name: path for name, path in self.columns.items() if name.lower() in sources}
+        return replace(self, schema=constraints(self.schema, keep=columns.values()), columns=columns)

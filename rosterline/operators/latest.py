@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 def latest_per(records: DataFrame, key: str, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per non-null ``key``: the ``columns`` of its latest record, and ``aggregates`` over all its records."""
     latest = F.max_by(F.struct(*columns), F.struct("fetched_at", "record_id")).alias("_latest")
-    return records.where(F.isnotnull(key)).groupBy(key).agg(latest, *aggregates).select("*", "_latest.*").drop("_latest")
+    reduced = records.where(F.isnotnull(key)).groupBy(key).agg(latest, *aggregates)
+    return reduced.select("*", "_latest.*").drop("_latest")
 
 
 def latest_accounts(people: DataFrame, *columns: str) -> DataFrame:

@@ -51,7 +51,7 @@ def _repaired(sent: Column, kind: DataType) -> tuple[Column, Column]:
     """``sent`` with the integers that its variants stand for, and whether each of them is null or stands for one."""
     if isinstance(kind, IntegerType):
         meant = _meant_integer(sent)
-        return meant, F.isnull(sent.try_cast("string")) | F.isnotnull(meant)
+        return meant, variants.is_null(sent) | F.isnotnull(meant)
     if isinstance(kind, ArrayType):
         return (
             F.transform(sent, lambda element: _repaired(element, kind.elementType)[0]),

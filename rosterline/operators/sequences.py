@@ -119,5 +119,6 @@ def _sliced(rows: DataFrame, pivots: DataFrame) -> DataFrame:
     searched = rows.join(F.broadcast(pivots), F.xxhash64("_key") == F.col("_key_hash"), "left")
     searched = searched.withColumn("_slice", F.expr("IF(_pivots IS NULL, -1, 0)"))
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        searched = searched.withColumn("_slice", F.expr(f"_slice + IF(get(_pivots, _slice + {step - 1}) < _at, {step}, 0)"))
+        advanced = F.expr(f"_slice + IF(get(_pivots, _slice + {step - 1}) < _at, {step}, 0)")
+        searched = searched.withColumn("_slice", advanced)
     return searched.select(*rows.columns, "_slice")

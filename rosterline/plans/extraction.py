@@ -1,4 +1,4 @@
-"""Plans that fetch requests, or report on the fetching. Except in the live one, ``api_responses`` plays the service."""
+"""Plans that fetch requests or report on the fetching. In all but the live one, ``api_responses`` is the service."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from rosterline.jobs.load import REJECTED_OBJECTS
 from rosterline.operators.joins import count_each
 from rosterline.person import PERSON
 from rosterline.plans.workspace import new_warehouse
-from rosterline.reports import fetching
+from rosterline.reports import fetching, losses
 from rosterline.session import scratch_folder
 from rosterline.sources import raw_zone
 from rosterline.sources.dataset import Dataset
@@ -93,6 +93,18 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.wait_quantiles(data.table("api_requests"), data.table("api_responses"))
 
 
+def record_losses_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and host, the records lost to failed calls, short answers and refused documents."""
+    data = Dataset(spark, data_dir)
+    return losses.daily_losses(losses.request_yields(data.table("api_requests"), data.documents("api_responses")))
+
+
+def make_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that would fetch exactly the records that earlier requests failed to bring into the tables."""
+    data = Dataset(spark, data_dir)
+    return losses.make_up_requests(losses.request_yields(data.table("api_requests"), data.documents("api_responses")))
+
+
 def _extracted(requests: DataFrame, service: Service, attempts: int) -> DataFrame:
     """Run an extract into a new raw zone, and read back one row per request from the zone and the failure log."""
     spark = requests.sparkSession

@@ -30,8 +30,8 @@ def impute_country(spark: SparkSession, data_dir: str) -> DataFrame:
     people = Dataset(spark, data_dir).people()
     accounts = materialize(latest_accounts(people, "country", *country.INPUTS).withColumn("held_out", held_out))
     model = new_warehouse(spark, {"country_model": country.learn(accounts.where("NOT held_out"))}).read("country_model")
-    predictions = country.predict(accounts.where("held_out OR country IS NULL"), model, "login_uuid", "held_out", "country")
-    predictions = materialize(predictions)
+    wanted = accounts.where("held_out OR country IS NULL")
+    predictions = materialize(country.predict(wanted, model, "login_uuid", "held_out", "country"))
     report_accuracy(predictions, "country", "predicted_country")
     return predictions
 

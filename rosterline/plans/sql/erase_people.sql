@@ -1,6 +1,8 @@
 WITH
 -- include people
-, asked AS (SELECT erasure_id, IF(contains(email, '@'), lower(trim(email, ' ')), NULL) AS address FROM erasure_requests),
+, asked AS (
+    SELECT erasure_id, IF(contains(email, '@'), lower(trim(email, ' ')), NULL) AS address FROM erasure_requests
+),
 direct AS (SELECT erasure_id, record_id, login_uuid FROM asked JOIN people ON address = lower(trim(email, ' '))),
 covered AS (
     FROM direct

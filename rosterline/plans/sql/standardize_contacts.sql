@@ -2,7 +2,8 @@ WITH
 -- include people
 , dialled AS (
     SELECT record_id, lower(trim(email, ' ')) AS address,
-           [CASE WHEN bare LIKE '00%' THEN '+' || bare[3:] WHEN bare LIKE '0%' THEN '+' || dial_code || bare[2:] ELSE bare END
+           [CASE WHEN bare LIKE '00%' THEN '+' || bare[3:] WHEN bare LIKE '0%' THEN '+' || dial_code || bare[2:]
+                 ELSE bare END
             FOR bare IN [regexp_replace(number, '[ ().-]', '', 'g') FOR number IN [phone, cell]]] AS numbers
     FROM people LEFT JOIN nat_codes ON nat_codes.nat = upper(people.nat)
 )

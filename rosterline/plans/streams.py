@@ -58,7 +58,8 @@ def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with their answers, and flag those without a good one within 15 minutes."""
     data = Dataset(spark, data_dir)
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for requests, responses in zip(replay(data.table("api_requests")), replay(data.table("api_responses").drop("body"))):
+    feeds = replay(data.table("api_requests")), replay(data.table("api_responses").drop("body"))
+    for requests, responses in zip(*feeds):
         fetches.match_answers(requests, responses, warehouse, progress)
     return fetches.read_matches(warehouse)
 

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.model import RecordModel
-from rosterline.session import scratch_folder
+from rosterline.session import is_single_process, scratch_folder
 from rosterline.sinks.database import Database
 from rosterline.sinks.warehouse import Warehouse
 
@@ -32,6 +32,8 @@ def embedded_database(spark: SparkSession, model: RecordModel) -> Iterator[Datab
     Only this process can see it, so it suits single-machine sessions. On a cluster, give :class:`Database` the URL
     of a server.
     """
+    if not is_single_process(spark):
+        raise RuntimeError("executors cannot reach an embedded database; load into a Database with a server's URL")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"

@@ -16,7 +16,13 @@ from rosterline.operators.sequences import Previous, RunningSum, in_sequence
 from rosterline.session import materialize
 
 # The fields whose changes are followed, with their flat columns.
-TRACKED_FIELDS = {"email": "email", "phone": "phone", "cell": "cell", "last_name": "name_last", "username": "login_username"}
+TRACKED_FIELDS = {
+    "email": "email",
+    "phone": "phone",
+    "cell": "cell",
+    "last_name": "name_last",
+    "username": "login_username",
+}
 
 # 2^15 registers give a standard error of 0.6% in 16 KB.
 _SKETCH_BITS = 15

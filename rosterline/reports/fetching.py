@@ -89,4 +89,5 @@ def wait_quantiles(requests: DataFrame, responses: DataFrame, accuracy: int = 2_
 def _attempts(requests: DataFrame, responses: DataFrame, *measures: Column | str) -> DataFrame:
     """Each attempt once, with ``measures`` and its request's ``host``. Bodies stay behind and are never shuffled."""
     hosts = requests.select("request_id", url_host(F.col("url")).alias("host"))
-    return responses.select("request_id", "attempt", "answered_at", *measures).distinct().join(hosts, "request_id", "left")
+    attempts = responses.select("request_id", "attempt", "answered_at", *measures).distinct()
+    return attempts.join(hosts, "request_id", "left")

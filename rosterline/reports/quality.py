@@ -26,7 +26,13 @@ CONTENT_RULES = {
 }
 
 # Fields in which any frequent value is suspect, with their flat columns.
-NEARLY_UNIQUE = {"username": "login_username", "email": "email", "phone": "phone", "cell": "cell", "dob_date": "dob_date"}
+NEARLY_UNIQUE = {
+    "username": "login_username",
+    "email": "email",
+    "phone": "phone",
+    "cell": "cell",
+    "dob_date": "dob_date",
+}
 
 _SKETCH_GROUPS = 256
 
@@ -34,6 +40,7 @@ _SKETCH_GROUPS = 256
 def column_profile(people: DataFrame, model: RecordModel = PERSON) -> DataFrame:
     """Nulls, empties, distinct values, lengths and the count of the commonest value, per leaf. No value is shown."""
     values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in model.columns)
+    paths = people.sparkSession.tvf.posexplode(F.lit(list(model.columns.values()))).toDF("leaf", "path")
     return (
         people.select("record_id", *model.columns)
         .distinct()
@@ -50,7 +57,7 @@ def column_profile(people: DataFrame, model: RecordModel = PERSON) -> DataFrame:
             F.expr("max(length(value)) AS max_length"),
             F.expr("max(IF(value IS NULL, 0, count)) AS top_count"),
         )
-        .join(people.sparkSession.tvf.posexplode(F.lit(list(model.columns.values()))).toDF("leaf", "path"), "leaf", "right")
+        .join(paths, "leaf", "right")
         .fillna(0, ["records", "null_count", "empty_count", "distinct_count", "top_count"])
         .selectExpr("path", "* EXCEPT (leaf, path)")
     )
@@ -83,7 +90,8 @@ def mix_drift(people: DataFrame) -> DataFrame:
     """
     features = "stack(3, 'nat', nat, 'gender', gender, 'has_cell', CAST(has_cell AS STRING)) AS (feature, value)"
     counts = (
-        people.select("record_id", utc_date("fetched_at").alias("run_date"), "nat", "gender", F.isnotnull("cell").alias("has_cell"))
+        people.withColumns({"run_date": utc_date("fetched_at"), "has_cell": F.isnotnull("cell")})
+        .select("record_id", "run_date", "nat", "gender", "has_cell")
         .distinct()
         .selectExpr("run_date", features)
         .groupBy("run_date", "feature", "value")
@@ -132,7 +140,7 @@ def credential_checks(people: DataFrame) -> DataFrame:
     """
     secret = F.concat("login_password", "login_salt")
     digests = {"md5": F.md5(secret), "sha1": F.sha1(secret), "sha256": F.sha2(secret, 256)}
-    checks = {f"{name}_ok": F.translate(f"login_{name}", "ABCDEF", "abcdef") == digest for name, digest in digests.items()}
+    checks = {f"{name}_ok": F.lower(f"login_{name}") == digest for name, digest in digests.items()}
     checked = people.withColumns({**checks, "password_digest": F.unhex(F.sha2("login_password", 256))})
     accounts = latest_accounts(checked, *checks, "password_digest")
     sharing = (

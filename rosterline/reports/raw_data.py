@@ -38,7 +38,7 @@ def calendar(objects: DataFrame) -> DataFrame:
 
 
 def schema_drift(objects: DataFrame, model: RecordModel = PERSON) -> DataFrame:
-    """Every path and JSON type that records really have, and since when. ``declared`` is false for those a load drops."""
+    """Every path and JSON type that records really have, and since when. A load drops those not ``declared``."""
     declared = F.col("path").isin([path for path, _ in fields(model.schema)]).alias("declared")
     census = path_census(objects, model.records_key)
     return census.select("path", "json_type", declared, "occurrences", "objects", "first_seen", "last_seen")
@@ -46,6 +46,7 @@ def schema_drift(objects: DataFrame, model: RecordModel = PERSON) -> DataFrame:
 
 def reconcile(objects: DataFrame, loaded: DataFrame, table: str, model: RecordModel = PERSON) -> DataFrame:
     """The rows that a table does not hold as often as loading the raw objects would put them there."""
+    model = model.for_tables()
     flat = flatten(valid_records(objects.select("payload"), model), model, within="record")
     verdict = "CASE WHEN table_count = 0 THEN 'not_loaded' WHEN raw_count = 0 THEN 'no_source' ELSE 'count_differs' END"
     differences = compare_counts({"raw_count": table_rows(flat, model, table), "table_count": loaded})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
@@ -20,12 +20,23 @@ def leaves(schema: StructType) -> dict[str, DataType]:
     return {path: kind for path, kind in fields(schema) if not isinstance(kind, StructType)}
 
 
-def constraints(kind: DataType) -> DataType:
-    """``kind`` without its string and variant fields. They take any value, so the same records fit what is left."""
-    if isinstance(kind, StructType):
-        strict = [field for field in kind if not isinstance(field.dataType, (StringType, VariantType))]
-        return StructType([StructField(field.name, constraints(field.dataType)) for field in strict])
-    return ArrayType(constraints(kind.elementType)) if isinstance(kind, ArrayType) else kind
+def constraints(kind: DataType, keep: Collection[str] = ()) -> DataType:
+    """``kind`` without its string and variant fields, except at the dotted paths in ``keep``.
+
+    Such fields take any value, so exactly the same records fit what is left.
+    """
+    if isinstance(kind, ArrayType):
+        return ArrayType(constraints(kind.elementType, keep))
+    if not isinstance(kind, StructType):
+        return kind
+    kept = StructType()
+    for field in kind:
+        if field.name in keep:
+            kept.add(field)
+        elif not isinstance(field.dataType, (StringType, VariantType)):
+            below = [path.partition(".")[2] for path in keep if path.startswith(f"{field.name}.")]
+            kept.add(field.name, constraints(field.dataType, below))
+    return kept
 
 
 def with_variants(kind: DataType, instead_of: Callable[[DataType], bool]) -> DataType:

@@ -20,6 +20,11 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -74,7 +79,7 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
         root = context.getCheckpointDir()

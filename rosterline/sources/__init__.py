@@ -1 +1,5 @@
 """Where data comes from: web services, the raw zone and stored input tables."""
+
+# Options for file streams. By default they ignore a file that is a week older than the newest, and take any backlog
+# in one increment.
+EVERY_FILE_IN_STEPS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(1 << 40)}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterline.functions.json import allow_repeated_keys
 from rosterline.operators.reshape import flatten
 from rosterline.person import PERSON
+from rosterline.sources import EVERY_FILE_IN_STEPS
 from rosterline.sources.spreading import spread
 
 DELIVERY_COLUMNS = ("record_id", "batch_id", "pos", "fetched_at", "landed_at")
@@ -30,6 +32,7 @@ class Dataset:
     """Reads the tables of one folder with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        allow_repeated_keys(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
@@ -39,6 +42,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """The rows of a table that is a folder, as its files arrive."""
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE_IN_STEPS).parquet(self.path(name))
+
     def documents(self, name: str = "raw_objects") -> DataFrame:
         """A table of JSON documents, ready to be parsed on all cores."""
         return spread(self.table(name), self.path(name))

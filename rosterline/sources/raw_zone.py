@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.filesystem import FileSystem
+from rosterline.functions.json import allow_repeated_keys
 from rosterline.functions.time import utc_date
 from rosterline.session import write_counted
+from rosterline.sources import EVERY_FILE_IN_STEPS
 from rosterline.sources.spreading import spread
 
 SCHEMA = "object_id bigint, object_key string, stored_at timestamp, payload binary, attempt int, run_date date"
@@ -34,6 +36,7 @@ def land(objects: DataFrame, zone: str, mode: str = "append", regroup: bool = Tr
 
 def read_packed(spark: SparkSession, zone: str) -> DataFrame:
     """The objects that :func:`land` has put in a zone. A filter on ``run_date`` skips whole folders."""
+    allow_repeated_keys(spark)
     return spark.read.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
 
 
@@ -65,12 +68,10 @@ def read(spark: SparkSession, zone: str) -> DataFrame:
     return objects
 
 
-def stream(spark: SparkSession, zone: str, loose: bool = False, increment_bytes: int = 1 << 40) -> DataFrame:
-    """The packed objects of a zone as they land, or with ``loose`` its non-empty ``.json`` files.
-
-    ``increment_bytes`` cuts a large backlog into increments that are committed one by one.
-    """
-    reader = spark.readStream.options(maxBytesPerTrigger=increment_bytes, maxFileAge="36500d")
+def stream(spark: SparkSession, zone: str, loose: bool = False) -> DataFrame:
+    """The packed objects of a zone as they land, or with ``loose`` its non-empty ``.json`` files."""
+    allow_repeated_keys(spark)
+    reader = spark.readStream.options(**EVERY_FILE_IN_STEPS)
     if not loose:
         return reader.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
     options = {"pathGlobFilter": "*.json", "recursiveFileLookup": True, **_ANY_FILE_NAME}

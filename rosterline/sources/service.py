@@ -87,7 +87,8 @@ class LiveService:
             for batch in batches:
                 for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                     asked = batch.slice(start, _ANSWERS_IN_MEMORY)
-                    answers = pa.RecordBatch.from_pylist(list(pool.map(self._answer, asked["url"].to_pylist())), _ANSWER)
+                    replies = list(pool.map(self._answer, asked["url"].to_pylist()))
+                    answers = pa.RecordBatch.from_pylist(replies, _ANSWER)
                     yield pa.record_batch(asked.columns + answers.columns, names=asked.column_names + _ANSWER.names)
 
     def _answer(self, url: str) -> dict:

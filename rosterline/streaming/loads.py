@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rosterline.functions.json import allow_repeated_keys
 from rosterline.jobs.load import LoadReport, load_objects
 from rosterline.sinks import IncrementId, Target
 from rosterline.streaming.increments import apply_increments
@@ -16,6 +17,7 @@ def load_new_objects(
 
     Invalid objects are reported and do not stop the stream. ``options`` are those of ``load_objects``.
     """
+    allow_repeated_keys(objects.sparkSession)
     reports = []
 
     def load(increment: DataFrame, load_id: IncrementId) -> None:

@@ -10,9 +10,9 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any use of the session time zone shows."""
+    """A session far from UTC, so that any use of the session time zone shows. A task may fail once."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
@@ -40,6 +40,11 @@ def data_dir(request, data_dirs):
     return data_dirs[request.param]
 
 
+@pytest.fixture(scope="session")
+def feed(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("feed"), **made_up.small_feed())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -40,7 +40,15 @@ _SCHEMAS = {
 }
 
 _WORDS = ["Ada", "ada", " Ada ", "Adda", "Ad", "Zoë", "Zoë", "ЖЕНЯ", "женя", "明", "😀a", 'Sam "J"', "a\tb\n", " "]
-_NUMBERS = ["(0174) 644-7967", "0174.644.7967", "00801 1746447967", "+8011746447967", "000-000-0000", "12", "0174 6447967 x2"]
+_NUMBERS = [
+    "(0174) 644-7967",
+    "0174.644.7967",
+    "00801 1746447967",
+    "+8011746447967",
+    "000-000-0000",
+    "12",
+    "0174 6447967 x2",
+]
 _TIMES = [
     "1977-02-03T17:41:56.271Z",
     "1977-02-03T00:00:00Z",
@@ -83,7 +91,10 @@ _DOCUMENTS = [
     '{"results": [{"location": null, "Gender": "x", "consent": {"mail": true, "channels": []}}]}',
     '{"results": [{"location": {"postcode": 12345, "district": 7}, "cell": false, "consent": "no"}]}',
     '{"results": [{"location": {"postcode": "01234", "district": "North"}, "consent": {"mail": "true"}}]}',
-    *(f'{{"results": [{{"dob": {{"age": {age}}}}}, {{"email": "ok@x"}}]}}' for age in ('"7"', "7.0", "7.5", "true", '""')),
+    *(
+        f'{{"results": [{{"dob": {{"age": {age}}}}}, {{"email": "ok@x"}}]}}'
+        for age in ('"7"', "7.0", "7.5", "true", '""')
+    ),
     '{"results": [{"dob": {"age": 2147483648}}, {"registered": {"age": "-3"}}, {"dob": {"age": "12B"}}]}',
     '{"results": [{"id": 1, "name": "Test User", "dob": {"age": "7"}, "location": {"street": [1, "a"]}}]}',
     '{"results": [null, 5, "", "{}", [], true, {"gender": "male"}]}',
@@ -121,7 +132,9 @@ def nested(flat: dict) -> dict:
     return record
 
 
-def person(record_id: int, fetched_at: datetime = START, landed_at: datetime | None = None, batch_id=0, **columns) -> dict:
+def person(
+    record_id: int, fetched_at: datetime = START, landed_at: datetime | None = None, batch_id: int = 0, **columns
+) -> dict:
     """A row of ``person_records`` from flat column values."""
     delivery = {"record_id": record_id, "batch_id": batch_id, "pos": 0, "fetched_at": fetched_at}
     values = nested({PERSON.columns[name]: value for name, value in columns.items()})
@@ -130,7 +143,8 @@ def person(record_id: int, fetched_at: datetime = START, landed_at: datetime | N
 
 def raw_object(object_id: int, payload: str | bytes, stored_at: datetime = START) -> dict:
     content = payload.encode() if isinstance(payload, str) else payload
-    return {"object_id": object_id, "object_key": f"objects/{object_id}.json", "stored_at": stored_at, "payload": content}
+    key = f"objects/{object_id}.json"
+    return {"object_id": object_id, "object_key": key, "stored_at": stored_at, "payload": content}
 
 
 def envelope(*emails: str) -> str:
@@ -152,6 +166,21 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def small_feed() -> dict[str, list[dict]]:
+    """Three requests: one that loads, one that succeeds only at its second attempt, and one without records."""
+    answers = [(1, 1, 200, envelope("a@x")), (2, 1, 500, None), (2, 2, 200, envelope("retry@x")), (3, 1, 200, "{}")]
+    return {
+        "api_requests": [{"request_id": n, "url": "https://service.test", "scheduled_at": START} for n in (1, 2, 3)],
+        "api_responses": [
+            {"request_id": number, "attempt": attempt, "answered_at": START, "http_status": status, "body": body}
+            for number, attempt, status, body in answers
+        ],
+        "person_records": [person(1, email="gone@x"), person(2, at(days=1))],
+        "db_users": [{"email": email} for email in ("gone@x", "twice@x", "twice@x")],
+        "erasure_requests": [{"erasure_id": 1, "email": "gone@x", "received_at": START}],
+    }
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables, small and thick with nulls, repeats, ties, boundary values and dangling ids."""
     rng = random.Random(seed)
@@ -167,7 +196,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         rows = rows + rng.choices(rows, k=len(rows) // 5) + [rows[0]] * 20
         return rng.sample(rows, len(rows))
 
-    emails = ["n/a", "a@b@c", "@x", "a b@c"] + [form.format(n) for n in range(150) for form in ("p{}@x.test", " P{}@X.test")]
+    emails = ["n/a", "a@b@c", "@x", "a b@c"]
+    emails += [form.format(n) for n in range(150) for form in ("p{}@x.test", " P{}@X.test")]
     pools = _VALUES | {
         "email": emails,
         "cell": _NUMBERS + [f"0{n:03}-555-0199" for n in range(300)],
@@ -178,7 +208,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         record = nested({path: pick(pools.get(path, _WORDS)) for path in PERSON.columns.values()})
         return {key: None if rng.random() < 0.05 else value for key, value in record.items()}
 
-    records = [person(-1), person(2**40, name_first="x" * 50_000, name_last="y", dob_date="1900-01-01", login_uuid="long")]
+    long_name = {"name_first": "x" * 50_000, "name_last": "y"}
+    records = [person(-1), person(2**40, dob_date="1900-01-01", login_uuid="long", state="a\0b", **long_name)]
     for record_id in range(400):
         fetched_at = moment()
         delay = timedelta(microseconds=rng.choice([-1, 0, 3_600_000_000, 3_600_000_001, 400_000_000_000]))
@@ -197,15 +228,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         stored["object_key"] = f"raw_data/people_data{stamp}.json"
 
     hosts = ["https://a.test/v1/", "HTTPS://A.test", "http://b.test:80/", "no-scheme/", "https:///"]
-    queries = ["?results=1", "?page=2&results=002", "?max_results=1", "?results=x&results=3&results=4", "?results=1234567890", ""]
+    queries = ["?results=1", "?page=2&results=002", "?max_results=1", "?results=x&results=3&results=4"]
+    queries += ["?results=1234567890", ""]
     requests = [
-        {"request_id": number, "url": rng.choice(hosts) + rng.choice(queries), "scheduled_at": moment()} for number in range(150)
+        {"request_id": number, "url": rng.choice(hosts) + rng.choice(queries), "scheduled_at": moment()}
+        for number in range(150)
     ]
+    around_deadline = [-1, 0, 900_000_000, 900_000_001]
     responses = [
         {
             "request_id": request["request_id"],
             "attempt": attempt,
-            "answered_at": request["scheduled_at"] + timedelta(microseconds=rng.choice([-1, 0, 900_000_000, 900_000_001])),
+            "answered_at": request["scheduled_at"] + timedelta(microseconds=rng.choice(around_deadline)),
             "wait_ms": rng.choice([None, 10_001, 10_000, *range(0, 900, 100)]),
             "http_status": rng.choice([None, 400, 599, 199, 299, 399, 600, *[200] * 8]),
             "body": pick(documents),
@@ -219,14 +253,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         columns = PERSON.tables[table]
         return with_repeats([{name: pick(special.get(name, _WORDS)) for name in columns} for _ in range(120)] + [{}])
 
-    props = ['{"k": 7}', '{ "k" : -2147483648 }', '{"k": null}', '{"K": "x"}', '{"k": "7"}', '{"k": 7.0}', "[]", "null", '{"k": 7']
+    props = ['{"k": 7}', '{ "k" : -2147483648 }', '{"k": null}', '{"K": "x"}', '{"k": "7"}', '{"k": 7.0}']
+    props += ["[]", "null", '{"k": 7']
+    street_numbers = ["12", "12.0", "-3.0", "nan", "NaN", "1.00", " 1.0", "1.0\n"]
     return {
         "person_records": with_repeats(records),
         "raw_objects": objects,
         "api_requests": requests,
         "api_responses": with_repeats(responses),
         "db_users": loaded("users", email=emails),
-        "db_addresses": loaded("addresses", street_number=["12", "12.0", "-3.0", "nan", "NaN", "1.00", " 1.0", "1.0\n"]),
+        "db_addresses": loaded("addresses", street_number=street_numbers),
         "db_logins": loaded("logins"),
         "db_contacts": loaded("contacts", phone=_NUMBERS, cell=pools["cell"][:12]),
         "nat_codes": [
@@ -242,6 +278,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             }
             for number in range(-5, 60)
         ],
-        "erasure_requests": [{"erasure_id": number, "email": pick(emails[:80]), "received_at": START} for number in range(40)],
+        "erasure_requests": [{"erasure_id": n, "email": pick(emails[:80]), "received_at": START} for n in range(40)],
         "events": with_repeats([{"event_id": n, "event_type": pick(_WORDS), "props": pick(props)} for n in range(60)]),
     }

@@ -43,7 +43,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_matches_sql(frame: DataFrame, query: str, data_dir: str) -> None:
     actual, expected = frame.toArrow(), run_sql(query, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

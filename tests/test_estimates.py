@@ -41,8 +41,8 @@ def test_distinct_accounts_are_within_five_percent(spark, data_dir):
 
 def test_sketches_of_large_and_late_deliveries_add_up(spark):
     def delivery(first, last, account="string(id)", day=0):
-        people = spark.range(first, last).selectExpr(f"{account} AS login_uuid", f"timestamp_seconds({day} * 86400) AS fetched_at")
-        return accounts.daily_sketches(people)
+        columns = [f"{account} AS login_uuid", f"timestamp_seconds({day} * 86400) AS fetched_at"]
+        return accounts.daily_sketches(spark.range(first, last).selectExpr(*columns))
 
     sketches = delivery(0, 600_000).union(delivery(400_000, 1_000_000)).union(delivery(0, 5, "string(NULL)", day=7))
     first, later = accounts.estimated_accounts(sketches).sort("run_date").collect()

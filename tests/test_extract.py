@@ -62,7 +62,8 @@ def test_payloads_land_whole_and_failures_are_counted(spark, tmp_path, service,
     assert extract(requests_for(spark, *paths), zone, service, failure_log=failures) == ExtractReport(7, 0, 5, 2)
 
     assert called(calls) == Counter(paths)
-    assert [(row.run_date, bytes(row.payload).decode()) for row in raw_zone.read(spark, zone).sort("object_id").collect()] == [
+    landed = raw_zone.read(spark, zone).sort("object_id").collect()
+    assert [(row.run_date, bytes(row.payload).decode()) for row in landed] == [
         (date(2025, 6, 5), '{ "unknown": "é good" }'),
         (date(2025, 6, 6), '{"results": [{"id": 1, "name": "Test User"}]}'),
     ]
@@ -80,7 +81,8 @@ def test_a_second_run_keeps_earlier_files_and_calls_only_new_requests(spark, tmp
     zone, failures = str(tmp_path / "raw"), str(tmp_path / "failed")
     extract(requests_for(spark, "good", "down"), zone, service, failure_log=failures)
     earlier = data_files(zone)
-    assert extract(requests_for(spark, "good", "down", "new"), zone, service, failure_log=failures) == ExtractReport(3, 2, 0, 1)
+    report = extract(requests_for(spark, "good", "down", "new"), zone, service, failure_log=failures)
+    assert report == ExtractReport(3, 2, 0, 1)
     assert called(calls) == {"good": 1, "down": 1, "new": 1}
     assert earlier < data_files(zone)
     assert values_of(raw_zone.read(spark, zone), "object_id") == [0, 2]
@@ -119,7 +121,11 @@ def test_planned_requests_have_the_same_ids_only_on_the_same_date(spark):
 
 @pytest.mark.parametrize(
     ("content", "content_type", "body"),
-    [("é".encode(), "application/json", "é"), (b"\xe9", "text/json; charset=latin-1", "é"), (b"\xe9", "text/json", None)],
+    [
+        ("é".encode(), "application/json", "é"),
+        (b"\xe9", "text/json; charset=latin-1", "é"),
+        (b"\xe9", "text/json", None),
+    ],
 )
 def test_get_decodes_the_answer(monkeypatch, content, content_type, body):
     def urlopen(request, timeout):

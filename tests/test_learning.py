@@ -13,18 +13,20 @@ from tests.support import assert_same_rows, latest_records, rows_of, stored_rows
 
 def test_matching_scores_every_pair_of_existing_records(spark, data_dir):
     known = {record["record_id"] for record in stored_rows(data_dir, "person_records")}
-    pairs = [pair for pair in stored_rows(data_dir, "match_labels") if {pair["left_record_id"], pair["right_record_id"]} <= known]
+    labels = stored_rows(data_dir, "match_labels")
+    pairs = [pair for pair in labels if {pair["left_record_id"], pair["right_record_id"]} <= known]
     rows = {row["pair_id"]: row for row in rows_of(models.learned_record_matching(spark, data_dir))}
     assert sorted(rows) == sorted(pair["pair_id"] for pair in pairs)
     for number, row in rows.items():
-        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) and row["held_out"] == (number % 5 == 0)
+        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
+        assert row["held_out"] == (number % 5 == 0)
 
 
 def test_matching_is_accurate_symmetric_and_blind_to_held_out_labels(spark, data_dirs, tmp_path):
     sample = data_dirs["sample"]
     pairs, rows = stored_rows(sample, "match_labels"), rows_of(models.learned_record_matching(spark, sample))
-    labels = {pair["pair_id"]: pair["is_match"] for pair in pairs}
-    judged = [row["predicted"] == labels[row["pair_id"]] for row in rows if row["held_out"] and labels[row["pair_id"]] is not None]
+    labels = {pair["pair_id"]: pair["is_match"] for pair in pairs if pair["is_match"] is not None}
+    judged = [it["predicted"] == labels[it["pair_id"]] for it in rows if it["held_out"] and it["pair_id"] in labels]
     assert np.mean(judged) >= 0.9
 
     for pair in pairs:
@@ -37,7 +39,11 @@ def test_matching_is_accurate_symmetric_and_blind_to_held_out_labels(spark, data
 
 def test_a_country_is_predicted_for_each_account_that_needs_one(spark, data_dir):
     accounts = latest_records(data_dir)
-    wanted = {it["login_uuid"]: it["country"] for it in accounts if it["country"] is None or it["login_uuid"].endswith(tuple("012"))}
+    wanted = {
+        it["login_uuid"]: it["country"]
+        for it in accounts
+        if it["country"] is None or it["login_uuid"].endswith(tuple("012"))
+    }
     seen = {it["country"] for it in accounts if it["login_uuid"] not in wanted}
     rows = rows_of(models.impute_country(spark, data_dir))
     assert len(rows) == len(wanted) and {row["login_uuid"]: row["country"] for row in rows} == wanted
@@ -96,7 +102,8 @@ def test_odd_batches_stand_out_with_their_reason(spark, tmp_path):
     def batch(batch_id, size, delay_minutes=None, **fixed):
         landed = at(minutes=delay_minutes or rng.uniform(1, 10))
         for _ in range(size):
-            values = {"nat": rng.choice("ABCDEF"), "gender": rng.choice("fm"), "cell": "1" if rng.random() < 0.95 else None}
+            values = {"nat": rng.choice("ABCDEF"), "gender": rng.choice("fm")}
+            values["cell"] = "1" if rng.random() < 0.95 else None
             records.append(person(len(records), at(), landed, batch_id, **values | fixed))
 
     for number in range(400):

@@ -5,14 +5,15 @@ import logging
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rosterline.jobs import load
 from rosterline.model import RecordModel
 from rosterline.operators.envelopes import valid_records
-from rosterline.operators.misfits import violations
+from rosterline.operators.misfits import repair_integers, violations
 from rosterline.operators.reshape import flatten, table_rows
-from rosterline.person import PERSON
+from rosterline.person import PERSON, SECRET_KEYS
+from rosterline.schemas import fields
 from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
 from rosterline.sources.dataset import Dataset
@@ -60,7 +61,8 @@ def test_a_zone_may_mix_packed_files_documents_and_lines(spark, tmp_path):
     zone = tmp_path / "raw zone"
     raw_zone.land(objects_of(spark, envelope("packed@x")).withColumn("run_date", F.current_date()), str(zone))
     (zone / "old").mkdir()
-    (zone / "old" / "people 2025-06-02 02:42:14.817700.json").write_text(json.dumps(json.loads(envelope("loose@x")), indent=2))
+    pretty = json.dumps(json.loads(envelope("loose@x")), indent=2)
+    (zone / "old" / "people 2025-06-02 02:42:14.817700.json").write_text(pretty)
     (zone / "old" / "empty 100%+é 02:42.json").touch()
     (zone / "latin.json").write_bytes(b'{"results": [{"email": "\xe9"}]}')
     (zone / "many.jsonl").write_text(f"{envelope('line@x')}\n\n{envelope('line@x')}\n")
@@ -105,7 +107,8 @@ def test_the_quarantine_holds_origin_reason_and_content(spark, warehouse):
 
 def test_a_failed_day_loads_once_mended_and_a_committed_day_never_again(spark, warehouse):
     sound = [raw_object(1, envelope("monday@x")), raw_object(2, envelope("tuesday@x"), at(days=1))]
-    first = load.load_daily_batches(frame(spark, "raw_objects", [*sound, raw_object(3, BAD_AGE, at(days=1))]), warehouse)
+    spoiled = [*sound, raw_object(3, BAD_AGE, at(days=1))]
+    first = load.load_daily_batches(frame(spark, "raw_objects", spoiled), warehouse)
     assert first.rejected == {"2025-06-06": 1}
     assert values_of(warehouse.read("users"), "email") == ["monday@x"]
 
@@ -115,7 +118,8 @@ def test_a_failed_day_loads_once_mended_and_a_committed_day_never_again(spark, w
 
 def test_content_of_an_earlier_run_is_not_loaded_again(spark, warehouse):
     load.load_new_content(frame(spark, "raw_objects", [raw_object(5, envelope("a@x"))]), warehouse)
-    later = [raw_object(5, envelope("a@x")), raw_object(1, envelope("a@x"), at(days=-1)), raw_object(2, envelope("b@x"))]
+    older_copy = raw_object(1, envelope("a@x"), at(days=-1))
+    later = [raw_object(5, envelope("a@x")), older_copy, raw_object(2, envelope("b@x"))]
     load.load_new_content(frame(spark, "raw_objects", later), warehouse)
     assert values_of(warehouse.read("users"), "email") == ["a@x", "b@x"]
     assert dict(warehouse.read(load.CONTENT_LEDGER).select("object_id", "original_id").collect()) == {5: 5, 1: 5, 2: 2}
@@ -126,7 +130,8 @@ def test_any_schema_can_be_loaded(spark, warehouse):
         "`from` string, total struct<value: double, paid: boolean>, tags array<string>, `placed-at` timestamp"
     )
     orders = [
-        '{"from": 1.50, "total": {"value": 2.50, "paid": true}, "tags": ["a"], "placed-at": "2025-06-05T00:00:00.000007Z"}',
+        '{"from": 1.50, "total": {"value": 2.50, "paid": true}, "tags": ["a"],'
+        ' "placed-at": "2025-06-05T00:00:00.000007Z"}',
         '{"total": {"value": [], "paid": "yes"}, "tags": 1}',
     ]
     rows = spark.createDataFrame(enumerate(orders), "line int, record_json string")
@@ -134,8 +139,9 @@ def test_any_schema_can_be_loaded(spark, warehouse):
     report = load.load_json_records(rows, "record_json", warehouse, RecordModel.single_table("orders", schema))
 
     assert report == load.LoadReport({"orders": 1}, {"bad_record": 1})
+    placed_at = at(microseconds=7)
     assert rows_of(warehouse.read("orders")) == [
-        {"line": 0, "from": "1.50", "total_value": 2.5, "total_paid": True, "tags": ["a"], "placed-at": at(microseconds=7)}
+        {"line": 0, "from": "1.50", "total_value": 2.5, "total_paid": True, "tags": ["a"], "placed-at": placed_at}
     ]
     assert sorted(map(tuple, violations(rows, schema).collect())) == [
         (1, "tags", "array<string>", "number"),
@@ -149,3 +155,21 @@ def test_parsing_and_splitting_need_no_shuffle_and_no_python(spark, data_dirs):
     plan = executed_plan(table_rows(flatten(records, PERSON, within="record"), PERSON, "users"))
     assert "Exchange" not in plan and "Python" not in plan and "Filter " not in plan
     assert "ReadSchema: struct<payload:binary>" in plan
+
+
+def test_a_load_checks_every_typed_field_but_never_reads_a_secret():
+    read = dict(fields(PERSON.for_tables().schema))
+    assert {path for path, kind in fields(PERSON.schema) if not isinstance(kind, StringType)} <= set(read)
+    assert not {path.rpartition(".")[2] for path in read} & SECRET_KEYS
+
+
+def test_integers_are_checked_and_repaired_inside_arrays(spark):
+    schema = StructType.fromDDL("lines array<struct<count: int>>")
+    texts = ['{"lines": [{"count": "2"}, null, {"count": 3.0}]}', '{"lines": [{"count": "x"}]}', '{"lines": [{}]}']
+    rows = spark.createDataFrame(enumerate(texts), "line int, record_json string")
+    assert values_of(violations(rows, schema), "line") == [0, 1]
+    assert [row["record"] for row in rows_of(repair_integers(rows, schema).sort("line"))] == [
+        {"lines": [{"count": 2}, None, {"count": 3}]},
+        None,
+        {"lines": [{"count": None}]},
+    ]

@@ -30,7 +30,9 @@ def test_sequences_equal_plain_windows(skewed, as_if_large, slice_rows):
     value = F.col("value")
     wanted = {"before": Previous(value), "after": Following(value), "total": RunningSum(F.col("id"))}
     window = "OVER (PARTITION BY key ORDER BY day, id)"
-    plain = skewed.selectExpr("*", f"lag(value) {window} AS before", f"lead(value) {window} AS after", f"sum(id) {window} AS total")
+    plain = skewed.selectExpr(
+        "*", f"lag(value) {window} AS before", f"lead(value) {window} AS after", f"sum(id) {window} AS total"
+    )
     sliced = in_sequence(skewed, ["key"], ["day", "id"], wanted, slice_rows=slice_rows)
     assert_same_rows(rows_of(sliced), rows_of(plain))
 

@@ -1,13 +1,37 @@
+"""Each plan against the DuckDB query that states its result."""
+
 from importlib import resources
 
 import pytest
 
 from rosterline import plans
+from rosterline.jobs import load
+from rosterline.operators import sequences
 from tests.support import assert_matches_sql
 
-WITH_SQL = sorted(file.name.removesuffix(".sql") for file in (resources.files(plans) / "sql").iterdir() if file.is_file())
+WITH_SQL = sorted(
+    file.name.removesuffix(".sql") for file in (resources.files(plans) / "sql").iterdir() if file.is_file()
+)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_returns_what_its_sql_states(spark, data_dir, name):
     assert_matches_sql(plans.catalog()[name](spark, data_dir), plans.expected_sql(name), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["address_history", "fetch_outages", "profile_change_feed", "stratified_account_sample"]
+)
+def test_results_are_the_same_when_long_keys_are_sliced(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 2)
+    data_dir = data_dirs["awkward"]
+    assert_matches_sql(plans.catalog()[name](spark, data_dir), plans.expected_sql(name), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["erase_people", "erase_from_raw_zone", "identity_clusters", "load_once_per_content", "upsert_users"]
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dirs, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(load, "MAX_BROADCAST_IDS", 0)
+    data_dir = data_dirs["awkward"]
+    assert_matches_sql(plans.catalog()[name](spark, data_dir), plans.expected_sql(name), data_dir)

@@ -42,12 +42,14 @@ TRAPS = [
     '{"results": [{"name": {"first": "a"}, "name": {"last": "b"}}]}',
     '{"results": [{"name": {"first": "a"}, "name": "b"}]}',
     '{"r\\u0065sults": [{"dob": {"\\u0061ge": 7.0}}]}',
-    '{"results": [{"phone": 0.0005, "cell": 1E2, "nat": 12345678.50, "email": 123456789012345678901234567890123456789012}]}',
+    '{"results": [{"phone": 0.0005, "cell": 1E2, "nat": 12345678.50, "email": ' + "1234567890" * 4 + "12}]}",
     '{"results": [{"phone": ":1.50", "cell": "\\"cell\\":1.50,", "nat": {"w": 1.5, "x": [true, null]}}]}',
     '{"results": [{"dob": {"age": 41.0}, "extra": [1e999, 0.12345678901234567890123456789012345678901, -0.0]}, 2.0]}',
     '{"results": [{"dob": {"age": 4.1e1}}, {"dob": {"age": 1e-40}}, {"dob": {"age": 2147483648.0}}]}',
-    '{"results": [{"dob": {"age": "41.0"}}, {"dob": {"age": "007"}}, {"dob": {"age": "7\\n"}}, {"dob": {"age": -3.0}}]}',
-    '{"results": [{"dob": {"age": -2147483648}, "nat": "\\ud83d\\ude00 \\u0000", "name.first": "dotted", "": {"": 1}}]}',
+    '{"results": [{"dob": {"age": "41.0"}}, {"dob": {"age": "007"}},'
+    ' {"dob": {"age": "7\\n"}}, {"dob": {"age": -3.0}}]}',
+    '{"results": [{"dob": {"age": -2147483648}, "nat": "\\ud83d\\ude00 \\u0000",'
+    ' "name.first": "dotted", "": {"": 1}}]}',
     '{"PassWord": {"salt": 1}, "list": [[{"MD5": null, "keep": "password"}]], "ſalt": 1, "results": [{"corrupt": 1}]}',
     '"password"',
     '{"results": [{"extra": ' + '{"sha1": 1, "deep": ' * 200 + "1" + "}" * 200 + "}]}",
@@ -59,7 +61,8 @@ def _random_documents(count: int) -> list[str]:
     """Made up for the test: envelopes of random shape with repeated keys, a third of them damaged in one place."""
     rng = random.Random(11)
     keys = ["name", "first", "location", "street", "number", "dob", "age", "email", "login", "Salt", "x"]
-    scalars = ["null", "null", "7", "7", "-1.50", "7.0", "2147483648", "true", '"7"', '""', '"{}"', '"é\\n"', "[]", "[1, {}]"]
+    scalars = ["null", "null", "7", "7", "-1.50", "7.0", "2147483648", "true"]
+    scalars += ['"7"', '""', '"{}"', '"é\\n"', "[]", "[1, {}]"]
 
     def value(depth):
         if depth and (depth > 2 or rng.random() < 0.4):
@@ -109,7 +112,8 @@ def test_validation_gives_status_and_counts(spark, zone):
 def test_json_is_recognised_and_its_array_measured(spark, zone):
     text = json.utf8_text(F.col("payload"))
     objects = Dataset(spark, zone).table("raw_objects")
-    for payload, is_json, length in objects.select("payload", json.is_json(text), json.array_length(text, "results")).collect():
+    measured = objects.select("payload", json.is_json(text), json.array_length(text, "results"))
+    for payload, is_json, length in measured.collect():
         elements = rules.elements(bytes(payload))
         assert is_json == (rules.parse(bytes(payload)) is not rules.NOT_JSON), payload
         assert length == (None if elements is None else len(elements)), payload
@@ -158,7 +162,7 @@ def test_numbers_in_string_fields_keep_their_spelling(spark):
 
 def test_quarantine_loses_and_doubles_nothing(spark, zone):
     expected = [(*origin, "bad_record" if rules.violations(it) else "loaded") for origin, it in _elements(zone).items()]
-    expected += [(number, -1, "bad_object") for number, payload in _payloads(zone).items() if rules.elements(payload) is None]
+    expected += [(number, -1, "bad_object") for number, it in _payloads(zone).items() if rules.elements(it) is None]
     assert sorted(tuple(row[:3]) for row in loading.quarantine_load(spark, zone).collect()) == sorted(expected)
 
 
@@ -171,9 +175,10 @@ def test_only_misspelled_integers_are_repaired(spark, zone):
     expected = []
     for origin, element in _elements(zone).items():
         if faults := rules.violations(element):
-            repaired = all(kind == "int" and meant(rules.value_at(element, path)) is not None for path, kind, _ in faults)
-            numbers = [rules.value_at(element, path) for path in ("location.street.number", "dob.age", "registered.age")]
-            expected.append((*origin, repaired, *(meant(number) if repaired else None for number in numbers)))
+            paths = ("location.street.number", "dob.age", "registered.age")
+            numbers = {path: meant(rules.value_at(element, path)) for path in paths}
+            repaired = all(numbers.get(path) is not None for path, _, _ in faults)
+            expected.append((*origin, repaired, *(number if repaired else None for number in numbers.values())))
     assert sorted(map(tuple, raw_data.repair_rejected_records(spark, zone).collect())) == sorted(expected)
 
 
@@ -233,5 +238,6 @@ def test_envelopes_give_back_every_record_in_order(spark, data_dir):
     assert sorted(row["batch_id"] for row in rows) == sorted(batches)
     for row in rows:
         batch = [record for _, record in sorted(batches[row["batch_id"]].items())]
-        assert rules.parse(row["body"]) == {"results": [{name: it[name] for name in PERSON.schema.names} for it in batch]}
+        records = [{name: record[name] for name in PERSON.schema.names} for record in batch]
+        assert rules.parse(row["body"]) == {"results": records}
         assert (row["records"], row["fetched_at"]) == (len(batch), min(record["fetched_at"] for record in batch))

@@ -1,5 +1,7 @@
 """Streaming jobs under restarts, replayed increments and other cuts of the feed. All rows are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from rosterline import plans
 from rosterline.plans import streams
 from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
-from rosterline.sources.dataset import SCHEMAS, Dataset
+from rosterline.sources.dataset import Dataset
 from rosterline.streaming import fetches, increments, loads, records
 from rosterline.streaming.loads import load_new_objects
 from rosterline.streaming.replay import replay
@@ -60,7 +62,8 @@ def test_loose_documents_stream_and_two_streams_share_a_target(spark, tmp_path,
     for name in ("east", "west"):
         (tmp_path / name).mkdir()
         (tmp_path / name / "people 2025-06-02 02:42:14.json").write_text(envelope(f"{name}@x"))
-        load_new_objects(raw_zone.stream(spark, str(tmp_path / name), loose=True), warehouse, str(tmp_path / f"{name}-progress"))
+        documents = raw_zone.stream(spark, str(tmp_path / name), loose=True)
+        load_new_objects(documents, warehouse, str(tmp_path / f"{name}-progress"))
     assert values_of(warehouse.read("users"), "email") == ["east@x", "west@x"]
 
 
@@ -79,14 +82,15 @@ def test_each_late_record_is_set_aside_once_even_if_the_progress_is_lost(spark,
     for number, stream in enumerate(replay(feed)):
         records.monitor_intake(stream, warehouse, str(tmp_path / f"progress-{number}"))
     late = feed.where("unix_micros(landed_at) - unix_micros(fetched_at) > 3600e6").distinct()
-    assert_same_rows(*(rows_of(rows.selectExpr("to_json(struct(*)) AS row")) for rows in (warehouse.read(records.LATE), late)))
+    whole = "to_json(struct(*)) AS row"
+    assert_same_rows(rows_of(warehouse.read(records.LATE).selectExpr(whole)), rows_of(late.selectExpr(whole)))
 
 
 def test_an_early_answer_waits_until_its_request_arrives(spark, tmp_path, warehouse):
     def run(**deliveries):
         for table in ("api_requests", "api_responses"):
-            frame(spark, table, deliveries.get(table, [])).write.parquet(str(tmp_path / table), "append")
-        feeds = [spark.readStream.schema(SCHEMAS[it]).parquet(str(tmp_path / it)) for it in ("api_requests", "api_responses")]
+            frame(spark, table, deliveries.get(table, [])).write.parquet(f"{tmp_path}/{table}.parquet", "append")
+        feeds = [Dataset(spark, str(tmp_path)).stream(table) for table in ("api_requests", "api_responses")]
         fetches.match_answers(*feeds, warehouse, str(tmp_path / "progress"))
         return values_of(fetches.read_matches(warehouse), "attempt"), fetches.read_waiting_answers(warehouse).count()
 
@@ -96,3 +100,35 @@ def test_an_early_answer_waits_until_its_request_arrives(spark, tmp_path, wareho
     assert run(api_responses=answer(2, 6)) == ([], 1)
     assert run(api_requests=[{"request_id": 1, "url": "https://service.test", "scheduled_at": START}]) == ([2], 0)
     assert run(api_responses=answer(1, 1)) == ([1], 0)
+
+
+def test_small_increments_do_not_rewrite_a_large_table(spark, warehouse):
+    table = increments.MergedTable("highest", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")))
+
+    def merge(first, last, value):
+        table.merge(spark.range(first, last).withColumn("value", F.lit(value)), warehouse)
+        return warehouse.rows_per_write(table.name), dict(table.read(warehouse).groupBy("value").count().collect())
+
+    assert merge(0, 1000, 1) == ([1000], {1: 1000})
+    assert merge(0, 40, 3) == ([1000, 40], {1: 960, 3: 40})
+    assert merge(20, 60, 2) == ([1000, 40, 40], {1: 940, 2: 20, 3: 40})
+    assert merge(980, 1020, 0) == ([1020], {0: 20, 1: 940, 2: 20, 3: 40})
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "table"),
+    [("stream_contact_upsert", records, "CONTACTS"), ("stream_request_answers", fetches, "MATCHES")],
+)
+def test_increments_that_are_only_appended_read_the_same(spark, data_dirs, monkeypatch, name, module, table):
+    monkeypatch.setattr(module, table, replace(getattr(module, table), rewrite_at=100))
+    monkeypatch.setattr(streams, "replay", lambda rows: replay(rows, deliveries=3))
+    data_dir = data_dirs["awkward"]
+    assert_matches_sql(plans.catalog()[name](spark, data_dir), plans.expected_sql(name), data_dir)
+
+
+def test_a_stream_reads_repeated_keys_like_a_batch(spark, tmp_path, warehouse):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    text = '{"results": [{"dob": "overruled", "dob": null, "email": "a@x"}]}'
+    for stream in replay(frame(spark, "raw_objects", [raw_object(1, text)]), deliveries=1):
+        load_new_objects(stream, warehouse, str(tmp_path / "progress"))
+    assert values_of(warehouse.read("users"), "email") == ["a@x"]

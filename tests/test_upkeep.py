@@ -1,18 +1,22 @@
 """What upkeep jobs leave in storage, and what running them again does. All people and passwords are made up."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.jobs import flat_table, identity, load, privacy, profiles, raw_upkeep, table_upkeep
+from rosterline.functions.time import utc_date
+from rosterline.jobs import flat_table, identity, load, profiles, raw_upkeep, table_upkeep
+from rosterline.operators import sequences
 from rosterline.operators.reshape import to_envelopes
 from rosterline.person import PERSON
+from rosterline.plans import expected_sql
 from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
 from rosterline.sources.dataset import Dataset
 from tests.made_up import START, at, envelope, flat_people, frame, person, raw_object
-from tests.support import assert_same_rows, data_files, rows_of, values_of
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, values_of
 
 
 @pytest.fixture
@@ -48,7 +52,7 @@ def test_street_numbers_need_mending_only_once(data, warehouse):
 def test_a_backfill_touches_only_its_dates_and_can_be_repeated(spark, warehouse):
     flat_table.append_by_date(flat_people(spark, [person(day, at(days=day)) for day in range(3)]), warehouse)
     untouched = warehouse.read(flat_table.BY_DATE, [date(2025, 6, 5)]).inputFiles()
-    edges = [person(10, at(days=1, microseconds=-1)), person(11, at(days=1)), person(11, at(days=1)), person(12, at(days=3))]
+    edges = [person(10, at(days=1, microseconds=-1)), *[person(11, at(days=1))] * 2, person(12, at(days=3))]
     for _ in range(2):
         assert flat_table.backfill(flat_people(spark, edges), warehouse, date(2025, 6, 6), date(2025, 6, 7)) == 1
         assert values_of(warehouse.read(flat_table.BY_DATE), "record_id") == [0, 11]
@@ -59,7 +63,8 @@ def test_new_fields_leave_the_rows_and_old_columns_as_they_were(data, warehouse)
     objects = data.table("raw_objects")
     flat_table.append_objects(objects, warehouse)
     before = rows_of(warehouse.read(flat_table.BY_OBJECT))
-    flat_table.add_fields(objects.where("object_id < 5"), warehouse, {"mail": flat_table.NewField("consent.mail", "boolean")})
+    new_columns = {"mail": flat_table.NewField("consent.mail", "boolean")}
+    flat_table.add_fields(objects.where("object_id < 5"), warehouse, new_columns)
     assert_same_rows(rows_of(warehouse.read(flat_table.BY_OBJECT).drop("mail")), before)
     assert values_of(warehouse.read(flat_table.BY_OBJECT).where("mail"), "object_id") == [2]
 
@@ -76,38 +81,11 @@ def test_a_late_record_splits_an_address_version(spark, warehouse):
         assert deliver(("a", 4, "New")) == [("Old", 0, False), ("New", 4, False), ("Old", 9, True), ("Far", 1, True)]
 
 
-@pytest.fixture
-def people_to_erase(spark):
-    records = [
-        person(1, email=" Gone@x", login_uuid="a"),
-        person(2, email="other@x", login_uuid="a"),
-        person(3, email="other@x", login_uuid="b"),
-        person(4, email="gone@x"),
-        person(5, email="n/a"),
-        person(6),
-        person(6),
-    ]
-    users = [{"email": email} for email in ("GONE@x", "other@x", "n/a", None)]
-    asked = [{"erasure_id": number, "email": email} for number, email in enumerate(["gone@x ", "n/a", None])]
-    tables = {privacy.RECORDS: frame(spark, "person_records", records), "users": frame(spark, "db_users", users)}
-    return tables, frame(spark, "erasure_requests", asked)
-
-
-def test_erasure_leaves_the_email_in_no_file(spark, warehouse, people_to_erase):
-    tables, requests = people_to_erase
-    warehouse.append(tables)
-    assert privacy.erase(requests, warehouse) == []
-    assert values_of(warehouse.read(privacy.RECORDS), "record_id") == [3, 5, 6, 6]
-    assert values_of(warehouse.read("users"), "email") == ["n/a", "other@x", None]
-    on_disk = spark.read.schema("email string").parquet(*map(str, data_files(warehouse.root)))
-    assert on_disk.where("lower(email) LIKE '%gone%'").isEmpty()
-
-
-def test_erasure_names_the_folders_of_earlier_runs_that_must_go(spark, warehouse, people_to_erase):
-    tables, requests = people_to_erase
-    warehouse.append(tables)
-    earlier = {str(file.parent) for file in data_files(warehouse.root)}
-    assert set(privacy.erase(requests, Warehouse(spark, warehouse.root))) == earlier
+def test_the_address_history_is_the_same_for_any_order_of_deliveries(data, warehouse):
+    people = data.people().withColumn("day", F.dayofmonth(utc_date("fetched_at")))
+    for delivery in ("day < 17 AND pos > 0", "day > 21", "day < 10 AND pos = 0", "day BETWEEN 10 AND 21", "false"):
+        profiles.merge_address_history(people.where(delivery), warehouse)
+    assert_matches_sql(warehouse.read(profiles.HISTORY), expected_sql("address_history"), data.folder)
 
 
 def test_the_master_table_and_its_mapping_agree(data, warehouse):
@@ -122,8 +100,11 @@ def test_compaction_packs_many_objects_into_each_file(data, tmp_path):
 
 
 def test_compaction_notices_a_doubled_object(data, tmp_path, monkeypatch):
+    def land_one_twice(rows, zone, **options):
+        return land(rows.union(rows.limit(1)), zone, **options)
+
     land = raw_zone.land
-    monkeypatch.setattr(raw_zone, "land", lambda rows, zone, **options: land(rows.union(rows.limit(1)), zone, **options))
+    monkeypatch.setattr(raw_zone, "land", land_one_twice)
     with pytest.raises(RuntimeError, match="same objects"):
         raw_upkeep.compact(data.table("raw_objects"), str(tmp_path / "packed"))
 
@@ -134,7 +115,8 @@ def test_the_shareable_copy_loads_and_has_nothing_left_to_remove(spark, tmp_path
     copy = raw_upkeep.write_shareable_copy(objects, str(tmp_path / "copy"))
     assert "hunter" not in str(rows_of(copy))
     assert load.load_raw_zone(spark, str(tmp_path / "copy" / "shared=true"), warehouse).rows_added["users"] == 1
-    assert values_of(raw_upkeep.write_shareable_copy(copy.where("shared"), str(tmp_path / "again")), "keys_removed") == [0]
+    again = raw_upkeep.write_shareable_copy(copy.where("shared"), str(tmp_path / "again"))
+    assert values_of(again, "keys_removed") == [0]
 
 
 def test_repaired_records_are_ready_to_load(spark, warehouse):
@@ -155,7 +137,12 @@ def test_written_envelopes_load_to_the_same_rows_as_their_records(spark, data, t
         assert_same_rows(rows_of(warehouse.read(table)), rows_of(direct.read(table)))
 
 
-def test_a_batch_too_large_for_one_document_is_named(spark):
-    records = frame(spark, "person_records", [person(1, batch_id=1), person(2, batch_id=77, email="x" * 2000)])
-    with pytest.raises(Exception, match="batch 77 exceeds"):
-        to_envelopes(records, PERSON, max_bytes=1000).collect()
+def test_a_batch_too_large_for_one_document_continues_in_others(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 10)
+    rows = [person(-1, batch_id=1), *(person(number, batch_id=77, email=str(number)) for number in range(300))]
+    documents = to_envelopes(frame(spark, "person_records", rows), PERSON, max_bytes=5000)
+    small, *parts = documents.sort("batch_id", "part").collect()
+    assert (small.batch_id, small.part, small.records) == (1, 0, 1)
+    assert len(parts) > 5 and max(len(part.body) for part in parts) < 5500
+    emails = [record["email"] for part in parts for record in json.loads(part.body)["results"]]
+    assert emails == [str(number) for number in range(300)]

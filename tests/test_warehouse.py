@@ -1,8 +1,12 @@
+"""Parquet tables that change together: commits, replays, conflicts and clean-up."""
+
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterline.filesystem import FileSystem
+from rosterline.sinks import IncrementId
 from rosterline.sinks.warehouse import Append, CommitConflict, Replace, Warehouse
 from tests.support import data_files, executed_plan, values_of
 
@@ -27,8 +31,9 @@ def test_a_failed_write_is_raised_and_leaves_no_trace(spark, warehouse):
     warehouse.append(tables)
     files = data_files(warehouse.root)
 
+    failing = spark.range(2).selectExpr("IF(id = 1, raise_error('disk full'), id) AS id")
     with pytest.raises(Exception, match="disk full"):
-        warehouse.append(tables | {"d": spark.range(2).selectExpr("IF(id = 1, raise_error('disk full'), id) AS id")}, "x")
+        warehouse.append(tables | {"d": failing}, "x")
 
     assert data_files(warehouse.root) == files
     assert [reopened(warehouse).read(table).count() for table in tables] == [2, 2, 2, 2]
@@ -112,10 +117,58 @@ def test_purge_deletes_only_what_this_run_wrote(spark, warehouse):
     assert values_of(warehouse.read("a"), "id") == [7]
 
 
-def test_the_number_of_buckets_outlasts_the_cluster(spark, tmp_path):
-    Warehouse(spark, str(tmp_path), buckets=3).append({"a": spark.range(1)})
-    bucket = Warehouse(spark, str(tmp_path), buckets=50).bucket("id").alias("bucket")
-    assert values_of(spark.range(100).select(bucket).distinct(), "bucket") == [0, 1, 2]
+def test_purge_deletes_a_replaced_partition_but_not_its_neighbours(spark, warehouse):
+    warehouse.commit({"a": Append(by_parity(spark.range(4)), "parity")})
+    warehouse.commit({"a": Replace(by_parity(spark.range(9, 10)), "parity", [1])})
+    assert warehouse.purge() == []
+    assert values_of(spark.read.parquet(*map(str, data_files(warehouse.root))), "id") == [0, 2, 9]
+
+
+def test_a_path_that_was_passed_in_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        FileSystem(spark, str(tmp_path)).remove(str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_two_loads_at_the_same_time_both_commit(spark, warehouse):
+    reopened(warehouse).append({"a": spark.range(1)}, "east")
+    warehouse.append({"a": spark.range(5, 6)}, "west")
+    assert values_of(reopened(warehouse).read("a"), "id") == [0, 5]
+    assert reopened(warehouse).has_load("east") and reopened(warehouse).has_load("west")
+
+
+def test_of_two_loads_under_one_id_only_the_first_commits(spark, warehouse):
+    reopened(warehouse).append({"a": spark.range(1)}, "monday")
+    files = data_files(warehouse.root)
+    with pytest.raises(CommitConflict):
+        warehouse.append({"a": spark.range(1)}, "monday")
+    assert data_files(warehouse.root) == files
+
+
+def test_an_append_that_relied_on_a_table_does_not_follow_a_change_to_it(spark, warehouse):
+    unseen = spark.range(3).subtract(warehouse.read("a", like=spark.range(0)))
+    reopened(warehouse).append({"a": spark.range(1)})
+    with pytest.raises(CommitConflict):
+        warehouse.append({"a": unseen})
+
+
+def test_commit_records_do_not_grow_with_the_increments_of_a_stream(warehouse):
+    for number in range(10, 50):
+        warehouse.commit({}, IncrementId("feed", number))
+        assert reopened(warehouse).has_load(IncrementId("feed", number))
+    assert reopened(warehouse).has_load(IncrementId("feed", 20))
+    assert not reopened(warehouse).has_load(IncrementId("feed", 50))
+    assert not reopened(warehouse).has_load(IncrementId("other", 0))
+    records = sorted(Path(warehouse.root, "_commits").glob("[0-9]*.json"))
+    assert records[-1].stat().st_size == records[10].stat().st_size
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for number in range(3):
+        warehouse.append({"a": spark.range(2 * number, 2 * number + 2)})
+    assert (warehouse.rows_per_write("a"), warehouse.compact("a")) == ([2, 2, 2], 6)
+    assert values_of(warehouse.read("a"), "id") == list(range(6))
+    assert len(warehouse.read("a").inputFiles()) == 1
 
 
 def test_a_missing_table_is_an_error(warehouse):
