@@ -31,14 +31,13 @@ def with_url_count(url: Column, parameter: str, count: Column | int) -> Column:
 
 
 def attempt_outcome(timeout_ms: int = TIMEOUT_MS) -> Column:
-    """How an attempt ended, from its ``answered_at``, ``wait_ms``, ``http_status`` and ``body``.
+    """How an attempt ended, from its ``wait_ms``, ``http_status`` and ``body``.
 
     Any JSON but ``null`` is a success, error documents included: judging content is the load's task.
     """
     body = F.col("body")
     return (
-        F.when(F.isnull("answered_at"), "no_answer")
-        .when(F.col("wait_ms") > timeout_ms, "timeout")
+        F.when(F.col("wait_ms") > timeout_ms, "timeout")
         .when(F.isnull("http_status"), "connection_error")
         .when(F.col("http_status").between(400, 599), "http_error")
         .when(is_json(body) & (json_type(body) != "null"), SUCCESS)

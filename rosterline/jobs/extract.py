@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -14,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rosterline.filesystem import FileSystem
 from rosterline.functions.time import utc_date
-from rosterline.functions.web import SUCCESS, attempt_outcome, with_url_count
-from rosterline.session import cached, materialize, write_counted
+from rosterline.functions.web import SUCCESS, with_url_count
+from rosterline.session import materialize, write_counted
 from rosterline.sources import raw_zone
 from rosterline.sources.service import Service
 
@@ -76,10 +74,10 @@ def extract(
 
     failed = landed = 0
     if zone not in settled or not pending.isEmpty():
-        with _fetched(pending, service, attempts) as (successes, failures):
-            # Failures are settled first, so that resuming after an error in landing does not give them another try.
-            failed = _log_failures(failures, failure_log)
-            landed = raw_zone.land(_as_objects(successes), zone, regroup=first != last)
+        successes, failures = _fetch(pending, service, attempts)
+        # Failures are settled first, so that resuming after an error in landing does not give them another try.
+        failed = _log_failures(failures, failure_log)
+        landed = raw_zone.land(_as_objects(successes), zone, regroup=first != last)
 
     report = ExtractReport(requested, requested - failed - landed, failed, landed)
     log.info("%s", report)
@@ -101,18 +99,15 @@ def _settled(spark: SparkSession, zone: str, failure_log: str | None) -> dict[st
     return settled
 
 
-@contextmanager
-def _fetched(requests: DataFrame, service: Service, attempts: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The last attempt of each request, with its ``outcome``: those that succeeded and those that failed."""
-    with ExitStack() as caches:
-        successes, failures = [], requests
-        for attempt in range(1, attempts + 1):
-            calls = service.call(failures.select(*requests.columns), attempt)
-            calls = calls.withColumns({"attempt": F.lit(attempt), "outcome": attempt_outcome()})
-            calls = caches.enter_context(cached(calls))
-            successes.append(calls.where(F.col("outcome") == SUCCESS))
-            failures = calls.where(F.col("outcome") != SUCCESS)
-        yield reduce(DataFrame.unionByName, successes), failures
+def _fetch(requests: DataFrame, service: Service, attempts: int) -> tuple[DataFrame, DataFrame]:
+    """The last attempt of each request: those that succeeded and those that failed."""
+    successes, failures = [], requests
+    for attempt in range(1, attempts + 1):
+        due = requests if attempt == 1 else materialize(failures.select(*requests.columns))
+        calls = service.call(due, attempt).withColumn("attempt", F.lit(attempt))
+        successes.append(calls.where(F.col("outcome") == SUCCESS))
+        failures = calls.where(F.col("outcome") != SUCCESS)
+    return reduce(DataFrame.unionByName, successes), failures
 
 
 def _as_objects(successes: DataFrame) -> DataFrame:

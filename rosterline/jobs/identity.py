@@ -46,7 +46,7 @@ def with_clusters(people: DataFrame, *columns: str) -> DataFrame:
 
     holders = nodes.unpivot("node", _IDENTIFIERS, "kind", "value").where("value IS NOT NULL")
     firsts = holders.groupBy("kind", "value").agg(F.min("node").alias("target"), F.count("*").alias("holders"))
-    edges = lookup(holders, firsts.where("holders > 1"), ["kind", "value"], "inner").where("node <> target")
+    edges = lookup(holders, firsts.where("holders > 1"), ["value", "kind"], "inner").where("node <> target")
     components = connected_components(edges.withColumnRenamed("node", "source"))
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

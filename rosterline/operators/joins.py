@@ -13,11 +13,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows`` to a ``table`` with few rows per key, with null equal to null.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle, and a table
-    that was just grouped by the same keys does not. Joining on the keys packed into a struct gives it that shuffle.
-    A table that Spark finds small enough is still broadcast.
+    that was just grouped by the same keys does not. A null-safe join partitions differently, which gives it that
+    shuffle. A table that Spark finds small enough is still broadcast. Put the most varied key first, for sorting.
     """
-    packed = F.struct(*keys)
-    return rows.join(table.withColumn("_key", packed).drop(*keys), packed == F.col("_key"), how).drop("_key")
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def count_each(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

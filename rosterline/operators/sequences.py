@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,16 @@ _SEARCH_STEPS = 16
 _MAX_PIVOTS = 2**_SEARCH_STEPS - 1
 
 
+class SequenceColumn(Protocol):
+    """A window function that can be resumed where a slice begins."""
+
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        """The result for a row, from the rows of its slice and what was ``carried`` into that."""
+
+    def carry(self, slices: WindowSpec) -> Column:
+        """What a slice needs of the others: a window function over an aggregate of each slice."""
+
+
 @dataclass(frozen=True)
 class Previous:
     """``value`` in the row before; null in the first row."""
@@ -66,7 +77,7 @@ def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    columns: Mapping[str, Previous | Following | RunningSum],
+    columns: Mapping[str, SequenceColumn],
     *,
     measured_on: DataFrame | None = None,
     slice_rows: int | None = None,
@@ -85,25 +96,26 @@ def in_sequence(
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: column.over(window, F.lit(None)) for name, column in columns.items()})
 
-    sliced = materialize(_sliced(_placed(rows, keys, order), pivots).drop("_key", "_at"))
-    sliced = _placed(sliced, keys, order)
+    sliced = _placed(materialize(_sliced(rows, keys, order, pivots)), keys, order)
     slices = Window.partitionBy("_key").orderBy("_slice")
     carried = F.struct(*(column.carry(slices).alias(name) for name, column in columns.items())).alias("_carried")
-    cuts = sliced.where("_slice >= 0").groupBy("_key", "_slice").agg(carried)
+    # The hash comes first because Spark sorts much faster by a number than by a struct.
+    one_slice = ["_key_hash", "_slice", "_key"]
+    cuts = sliced.where("_slice >= 0").groupBy(*one_slice).agg(carried)
 
-    window = Window.partitionBy("_key", "_slice").orderBy(*order)
+    window = Window.partitionBy(*one_slice).orderBy(*order)
     results = [column.over(window, F.col(f"_carried.{name}")).alias(name) for name, column in columns.items()]
-    return sliced.join(cuts, ["_key", "_slice"], "left").select(*rows.columns, *results)
+    return sliced.join(cuts, one_slice, "left").select(*rows.columns, *results)
 
 
 def _placed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.withColumns({"_key": F.struct(*keys), "_at": F.struct(*order)})
+    return rows.withColumns({"_key": F.struct(*keys), "_key_hash": F.xxhash64(*keys), "_at": F.struct(*order)})
 
 
 def _pivots(rows: DataFrame, slice_rows: int) -> DataFrame:
     """The sorted ``_pivots`` of each long key, by its hash. The limit bounds their size and drops no row."""
     return (
-        rows.selectExpr("xxhash64(_key, _at) AS _draw", "xxhash64(_key) AS _key_hash", "_at")
+        rows.selectExpr("xxhash64(_key, _at) AS _draw", "_key_hash", "_at")
         .where(f"shiftrightunsigned(_draw, 1) <= {(2**63 - 1) // slice_rows}")
         .distinct()
         .orderBy("_draw", "_key_hash", "_at")
@@ -114,9 +126,9 @@ def _pivots(rows: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def _sliced(rows: DataFrame, pivots: DataFrame) -> DataFrame:
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pivots: DataFrame) -> DataFrame:
     """Add ``_slice``: the number of its key's pivots before the row, found by binary search, or -1 in a short key."""
-    searched = rows.join(F.broadcast(pivots), F.xxhash64("_key") == F.col("_key_hash"), "left")
+    searched = _placed(rows, keys, order).join(F.broadcast(pivots), "_key_hash", "left")
     searched = searched.withColumn("_slice", F.expr("IF(_pivots IS NULL, -1, 0)"))
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
         advanced = F.expr(f"_slice + IF(get(_pivots, _slice + {step - 1}) < _at, {step}, 0)")

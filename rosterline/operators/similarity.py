@@ -40,14 +40,14 @@ def similar_pairs(items: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     equal = texts.selectExpr("block", "text", "tiles", "text AS other_text", "0 AS edits")
     matches = equal.unionByName(_similar_texts(texts))
 
-    tiled = lookup(items, texts, ["block", "text"], "inner").selectExpr(
+    tiled = lookup(items, texts, ["text", "block"], "inner").selectExpr(
         "id", "block", "text", "pmod(hash(id), tiles) AS tile"
     )
-    partners = matches.join(items.toDF("other_id", "block", "other_text"), ["block", "other_text"]).selectExpr(
+    partners = matches.join(items.toDF("other_id", "block", "other_text"), ["other_text", "block"]).selectExpr(
         "other_id", "block", "text", "edits", "explode(sequence(0, tiles - 1)) AS tile"
     )
     return (
-        tiled.join(partners, ["block", "text", "tile"])
+        tiled.join(partners, ["text", "block", "tile"])
         .where("edits > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS left_id", "greatest(id, other_id) AS right_id", "block", "edits")
     )
@@ -60,7 +60,7 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
     shorter = _keyed(texts, [(0, 0)])
     longer = _keyed(texts, _ALIGNMENTS).selectExpr("block", "key", "text AS other_text")
     return (
-        shorter.join(longer, ["block", "key"])
+        shorter.join(longer, ["key", "block"])
         .where("length(text) < length(other_text) OR (length(text) = length(other_text) AND text < other_text)")
         .selectExpr("block", "text", "tiles", "other_text", f"levenshtein(text, other_text, {MAX_EDITS}) AS edits")
         .where("edits > 0")
@@ -77,11 +77,12 @@ def _keyed(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
     before = f"left(text, {cut('first')})"
     between = f"substring(text, {cut('first + 1')} + shift + 1, {cut('second')} - {cut('first + 1')})"
     after = f"right(text, size - {cut('second + 1')})"
+    remainder = f"block, size, first, second, {before}, {between}, {after}"
     choices = ", ".join(f"({growth} AS growth, {shift} AS shift)" for growth, shift in alignments)
     return (
         texts.selectExpr("*", f"inline(array({choices}))")
         .selectExpr("*", "length(text) - growth AS size", "explode(sequence(1, segments - 1)) AS second")
         .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
         .where("size >= 0 AND (shift = 0 OR second > first + 1)")
-        .selectExpr("block", "text", "tiles", f"xxhash64(size, first, second, {before}, {between}, {after}) AS key")
+        .selectExpr("block", "text", "tiles", f"xxhash64({remainder}) AS key")
     )

@@ -54,7 +54,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They keep their lineage, so what a lost executor held is computed again.
     """
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # By default a cache keeps every partition of a shuffle, however small, and each would become a file.
+    with _setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:
@@ -75,6 +77,16 @@ def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
     return {key: future.result() for key, future in futures.items()}
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.web import TIMEOUT_MS
+from rosterline.functions.web import TIMEOUT_MS, attempt_outcome
 from rosterline.session import materialize
 
 _ANSWER_DDL = "answered_at timestamp, wait_ms int, http_status int, body string"
@@ -29,7 +29,7 @@ _ANSWERS_IN_MEMORY = 256
 
 class Service(Protocol):
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """Each request once, with ``answered_at``, ``wait_ms``, ``http_status`` and ``body`` added.
+        """Each request once, with ``answered_at``, ``wait_ms``, ``http_status``, ``body`` and ``outcome`` added.
 
         Reading the result again gives the same answers. A failure is an answer with nulls, never an error.
         """
@@ -79,8 +79,9 @@ class LiveService:
         if attempt > 1 and not requests.isEmpty():
             time.sleep(self.retry_pause_seconds)
         schema = f"{requests.schema.toDDL()}, {_ANSWER_DDL}"
+        answers = requests.repartition(self.tasks, "request_id").mapInArrow(self._answer_batches, schema)
         # A second call would return other people, so the answers go to shared storage before anything reads them.
-        return materialize(requests.repartition(self.tasks, "request_id").mapInArrow(self._answer_batches, schema))
+        return materialize(answers.withColumn("outcome", attempt_outcome()))
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.calls_per_task) as pool:
@@ -109,7 +110,9 @@ class RecordedService:
 
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
         answers = self.responses.where(F.col("attempt") == attempt).select("request_id", *_ANSWER.names)
-        return requests.join(answers.dropDuplicates(["request_id"]), "request_id", "left")
+        # Judged before the shuffle, so that a reader of outcomes alone moves no bodies.
+        judged = answers.withColumn("outcome", attempt_outcome()).dropDuplicates(["request_id"])
+        return requests.join(judged, "request_id", "left").fillna("no_answer", "outcome")
 
 
 def _millis_since(started: float) -> int:

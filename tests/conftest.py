@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
