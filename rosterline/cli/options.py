@@ -54,7 +54,7 @@ def fetching(parser: ArgumentParser) -> None:
     parser.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="run date of --url")
     parser.add_argument("--calls", type=int, default=1, help="calls to --url on that date")
     parser.add_argument("--records", type=int, help=f"records per call ({RECORDS_PER_REQUEST} for --url)")
-    parser.add_argument("--tasks", type=int, default=LiveService.tasks, help="tasks that call at the same time")
+    parser.add_argument("--tasks", type=int, help="tasks that call at the same time; by default all cores do")
     parser.add_argument("--recorded", help="Parquet log of answers to replay in place of the service")
 
 

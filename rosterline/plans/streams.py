@@ -1,4 +1,4 @@
-"""Plans that replay a table through a streaming job, stopping and restarting the job between deliveries."""
+"""Plans that replay tables through a streaming job, stopping and restarting the job between deliveries."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.plans.workspace import new_warehouse
 from rosterline.session import scratch_folder
+from rosterline.sources import raw_zone
 from rosterline.sources.dataset import Dataset
 from rosterline.streaming import fetches, records
+from rosterline.streaming.increments import EVENT_DATE
 from rosterline.streaming.loads import load_new_objects
 from rosterline.streaming.replay import replay
 
@@ -16,7 +18,8 @@ def incremental_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw objects as they land, each once; gives each record as joined again from the four tables."""
     keys = ["object_id", "pos"]
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for objects in replay(Dataset(spark, data_dir).documents()):
+    for inbox in replay(raw_objects=Dataset(spark, data_dir).documents()):
+        objects = raw_zone.stream(spark, inbox.path("raw_objects"))
         load_new_objects(objects, warehouse, progress, keys=keys)
     # A run that finds no new files adds nothing.
     load_new_objects(objects, warehouse, progress, keys=keys)
@@ -29,28 +32,25 @@ def incremental_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each record of a feed to a users table once, although the feed repeats some."""
-    feed = Dataset(spark, data_dir).table("person_records")
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for stream in replay(feed):
-        records.append_users_once(stream, warehouse, progress)
-    return warehouse.read(records.USERS).drop(records.EVENT_DATE)
+    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records")):
+        records.append_users_once(inbox.stream("person_records"), warehouse, progress)
+    return warehouse.read(records.USERS).drop(EVENT_DATE)
 
 
 def stream_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's last known email and numbers, from a feed with gaps, repeats and late records."""
-    feed = Dataset(spark, data_dir).table("person_records")
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for stream in replay(feed):
-        records.track_contacts(stream, warehouse, progress)
+    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records")):
+        records.track_contacts(inbox.stream("person_records"), warehouse, progress)
     return records.read_contacts(warehouse)
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records and their landing delay per hour, and set the late ones aside."""
-    feed = Dataset(spark, data_dir).table("person_records")
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for stream in replay(feed):
-        records.monitor_intake(stream, warehouse, progress)
+    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records")):
+        records.monitor_intake(inbox.stream("person_records"), warehouse, progress)
     return warehouse.read(records.INTAKE)
 
 
@@ -58,15 +58,14 @@ def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with their answers, and flag those without a good one within 15 minutes."""
     data = Dataset(spark, data_dir)
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    feeds = replay(data.table("api_requests")), replay(data.table("api_responses").drop("body"))
-    for requests, responses in zip(*feeds):
-        fetches.match_answers(requests, responses, warehouse, progress)
+    for inbox in replay(api_requests=data.table("api_requests"), api_responses=data.table("api_responses")):
+        fetches.match_answers(inbox.stream("api_requests"), inbox.stream("api_responses"), warehouse, progress)
     return fetches.read_matches(warehouse)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each sliding hour in which at least half of the fetch attempts failed."""
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for responses in replay(Dataset(spark, data_dir).documents("api_responses")):
-        fetches.watch_failures(responses, warehouse, progress)
+    for inbox in replay(api_responses=Dataset(spark, data_dir).documents("api_responses")):
+        fetches.watch_failures(inbox.stream("api_responses"), warehouse, progress)
     return warehouse.read(fetches.ALERTS)

@@ -43,8 +43,9 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """The rows of a table that is a folder, as its files arrive."""
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE_IN_STEPS).parquet(self.path(name))
+        """The rows of a table that is a folder, as files arrive anywhere below it."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE_IN_STEPS)
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
 
     def documents(self, name: str = "raw_objects") -> DataFrame:
         """A table of JSON documents, ready to be parsed on all cores."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import http.client
 import math
 import time
 import urllib.error
 import urllib.request
+import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.message import Message
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -25,6 +28,8 @@ _ANSWER = pa.schema(
     {"answered_at": pa.timestamp("us", "UTC"), "wait_ms": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
 )
 _ANSWERS_IN_MEMORY = 256
+_REQUESTS_PER_TASK = 2_000
+_HEADERS = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "rosterline"}
 
 
 class Service(Protocol):
@@ -45,7 +50,7 @@ def http_get(url: str, timeout_seconds: float) -> Reply:
     """One GET request. The body is null if the status is an error or the bytes are not text."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("only http and https URLs are fetched")
-    request = urllib.request.Request(url, headers={"Accept": "application/json", "User-Agent": "rosterline"})
+    request = urllib.request.Request(url, headers=_HEADERS)
     started = time.monotonic()
     try:
         response = urllib.request.urlopen(request, timeout=timeout_seconds)
@@ -54,32 +59,32 @@ def http_get(url: str, timeout_seconds: float) -> Reply:
             return Reply(refusal.code, None, _millis_since(started))
     wait_ms = _millis_since(started)
     with response:
-        try:
-            body = response.read().decode(response.headers.get_content_charset("utf-8"))
-        except (UnicodeError, LookupError):
-            body = None
-        return Reply(response.status, body, wait_ms)
+        return Reply(response.status, _text_of(response.read(), response.headers), wait_ms)
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Calls each request's ``url``, with at most ``tasks`` times ``calls_per_task`` calls under way.
+    """Calls each request's ``url`` from the executors.
 
     Attributes:
+        tasks: how many tasks share the calls, to limit the load on the service. By default the whole cluster calls,
+            in tasks that are small enough to be repeated cheaply.
+        calls_per_task: how many calls a task has under way at a time.
         retry_pause_seconds: how long to wait before the failed requests are tried again.
         transport: makes one call, given the URL and the timeout in seconds.
     """
 
-    tasks: int = 8
+    tasks: int | None = None
     calls_per_task: int = 8
     retry_pause_seconds: float = 300
     transport: Callable[[str, float], Reply] = http_get
 
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
-        if attempt > 1 and not requests.isEmpty():
+        calls, cores = requests.count(), requests.sparkSession.sparkContext.defaultParallelism
+        if attempt > 1 and calls:
             time.sleep(self.retry_pause_seconds)
-        schema = f"{requests.schema.toDDL()}, {_ANSWER_DDL}"
-        answers = requests.repartition(self.tasks, "request_id").mapInArrow(self._answer_batches, schema)
+        shares = requests.repartition(self.tasks or max(cores, calls // _REQUESTS_PER_TASK), "request_id")
+        answers = shares.mapInArrow(self._answer_batches, f"{requests.schema.toDDL()}, {_ANSWER_DDL}")
         # A second call would return other people, so the answers go to shared storage before anything reads them.
         return materialize(answers.withColumn("outcome", attempt_outcome()))
 
@@ -115,5 +120,13 @@ class RecordedService:
         return requests.join(judged, "request_id", "left").fillna("no_answer", "outcome")
 
 
+def _text_of(content: bytes, headers: Message) -> str | None:
+    try:
+        plain = gzip.decompress(content) if headers.get("Content-Encoding", "").lower() == "gzip" else content
+        return plain.decode(headers.get_content_charset("utf-8"))
+    except (UnicodeError, LookupError, gzip.BadGzipFile, zlib.error, EOFError):
+        return None
+
+
 def _millis_since(started: float) -> int:
     return math.ceil((time.monotonic() - started) * 1000)

@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job, to rebuild the job's tables from history or to rehearse it."""
+"""Feeding stored tables to a streaming job, to rebuild the job's tables from history or to rehearse it."""
 
 from __future__ import annotations
 
@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.filesystem import FileSystem
-from rosterline.session import scratch_folder
+from rosterline.session import concurrently, scratch_folder
+from rosterline.sources.dataset import Dataset
 
 
-def replay(rows: DataFrame, deliveries: int = 2) -> Iterator[DataFrame]:
-    """Deal ``rows`` into deliveries and put them in an inbox one by one, yielding a stream of the inbox after each.
+def replay(deliveries: int = 2, **tables: DataFrame) -> Iterator[Dataset]:
+    """Let input tables arrive, unchanged, in a new folder in several deliveries, and yield that folder after each.
 
-    Run the job on each stream with the same progress folder, and it reads only the new delivery, as after a restart.
-    Rows are dealt in turn, so every delivery spans all times and copies of a row can end up in different ones.
+    Run the job on its streams each time with the same progress folder, and it reads only the new delivery, as after a
+    restart. Rows are dealt in turn, so every delivery spans all times and copies of a row can end up in different ones.
     """
-    spark = rows.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     folder = scratch_folder(spark, "replay")
-    files = FileSystem(spark, folder)
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.parquet(f"{folder}/pending", partitionBy="delivery")
+    files, inbox = FileSystem(spark, folder), Dataset(spark, f"{folder}/inbox")
+
+    def deal(name: str) -> None:
+        dealt = tables[name].withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt.write.parquet(f"{folder}/pending/{name}", partitionBy="delivery")
+
+    concurrently(spark, deal, tables)
     for number in range(deliveries):
-        delivery = f"{folder}/pending/delivery={number}"
-        if not files.exists(delivery):
-            rows.limit(0).write.parquet(delivery)
-        files.move(delivery, f"{folder}/inbox/{number}")
-        yield spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+        for name, rows in tables.items():
+            delivery = f"{folder}/pending/{name}/delivery={number}"
+            if not files.exists(delivery):
+                rows.limit(0).write.parquet(delivery)
+            files.move(delivery, f"{inbox.path(name)}/delivery={number}")
+        yield inbox

@@ -1,6 +1,7 @@
 """The extract and the service behind it. No test opens a connection; all hosts and answers are made up."""
 
 import email.message
+import gzip
 import io
 import urllib.error
 import urllib.request
@@ -125,6 +126,8 @@ def test_planned_requests_have_the_same_ids_only_on_the_same_date(spark):
         ("é".encode(), "application/json", "é"),
         (b"\xe9", "text/json; charset=latin-1", "é"),
         (b"\xe9", "text/json", None),
+        (gzip.compress(b"{}", mtime=0), "text/json\nContent-Encoding: gzip", "{}"),
+        (gzip.compress(b"{}", mtime=0)[:-3], "text/json\nContent-Encoding: gzip", None),
     ],
 )
 def test_get_decodes_the_answer(monkeypatch, content, content_type, body):

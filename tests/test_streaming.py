@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, replayed increments and other cuts of the feed. All rows are made up."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,7 +37,7 @@ def test_a_crash_after_each_commit_and_another_cut_change_nothing(spark, data_di
     crashes = []
     for module in (fetches, loads, records):
         monkeypatch.setattr(module, "apply_increments", with_crash)
-    monkeypatch.setattr(streams, "replay", lambda rows: replay(rows, deliveries=3))
+    monkeypatch.setattr(streams, "replay", partial(replay, deliveries=3))
     data_dir = data_dirs["awkward"]
     assert_matches_sql(plans.catalog()[name](spark, data_dir), plans.expected_sql(name), data_dir)
     assert len(crashes) == 3
@@ -72,15 +73,15 @@ def test_increments_are_planned_adaptively(spark, data_dirs, tmp_path, warehouse
         settings.append(increment.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
     settings = []
-    for stream in replay(Dataset(spark, data_dirs["awkward"]).table("api_requests")):
-        increments.apply_increments(stream, warehouse, str(tmp_path / "progress"), note)
+    for inbox in replay(api_requests=Dataset(spark, data_dirs["awkward"]).table("api_requests")):
+        increments.apply_increments(inbox.stream("api_requests"), warehouse, str(tmp_path / "progress"), note)
     assert settings == ["true", "true"]
 
 
 def test_each_late_record_is_set_aside_once_even_if_the_progress_is_lost(spark, data_dirs, tmp_path, warehouse):
     feed = Dataset(spark, data_dirs["awkward"]).table("person_records")
-    for number, stream in enumerate(replay(feed)):
-        records.monitor_intake(stream, warehouse, str(tmp_path / f"progress-{number}"))
+    for number, inbox in enumerate(replay(person_records=feed)):
+        records.monitor_intake(inbox.stream("person_records"), warehouse, str(tmp_path / f"progress-{number}"))
     late = feed.where("unix_micros(landed_at) - unix_micros(fetched_at) > 3600e6").distinct()
     whole = "to_json(struct(*)) AS row"
     assert_same_rows(rows_of(warehouse.read(records.LATE).selectExpr(whole)), rows_of(late.selectExpr(whole)))
@@ -121,14 +122,14 @@ def test_small_increments_do_not_rewrite_a_large_table(spark, warehouse):
 )
 def test_increments_that_are_only_appended_read_the_same(spark, data_dirs, monkeypatch, name, module, table):
     monkeypatch.setattr(module, table, replace(getattr(module, table), rewrite_at=100))
-    monkeypatch.setattr(streams, "replay", lambda rows: replay(rows, deliveries=3))
+    monkeypatch.setattr(streams, "replay", partial(replay, deliveries=3))
     data_dir = data_dirs["awkward"]
     assert_matches_sql(plans.catalog()[name](spark, data_dir), plans.expected_sql(name), data_dir)
 
 
 def test_a_stream_reads_repeated_keys_like_a_batch(spark, tmp_path, warehouse):
-    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     text = '{"results": [{"dob": "overruled", "dob": null, "email": "a@x"}]}'
-    for stream in replay(frame(spark, "raw_objects", [raw_object(1, text)]), deliveries=1):
-        load_new_objects(stream, warehouse, str(tmp_path / "progress"))
+    (inbox,) = replay(deliveries=1, raw_objects=frame(spark, "raw_objects", [raw_object(1, text)]))
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    load_new_objects(inbox.stream("raw_objects"), warehouse, str(tmp_path / "progress"))
     assert values_of(warehouse.read("users"), "email") == ["a@x"]
