@@ -44,24 +44,23 @@ def with_clusters(people: DataFrame, *columns: str) -> DataFrame:
         .dropna("all", subset=_IDENTIFIERS)
     )
 
-    holders = nodes.unpivot("node", _IDENTIFIERS, "kind", "value").where("value IS NOT NULL")
-    firsts = holders.groupBy("kind", "value").agg(F.min("node").alias("target"), F.count("*").alias("holders"))
-    edges = lookup(holders, firsts.where("holders > 1"), ["value", "kind"], "inner").where("node <> target")
-    components = connected_components(edges.withColumnRenamed("node", "source"))
-
-    placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    components = connected_components(_links(nodes))
+    own_if_unlinked = F.coalesce("component", "node")
+    placed = materialize(nodes.join(components, "node", "left").withColumn("component", own_if_unlinked))
     clusters = placed.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.sum("records").alias("cluster_records"),
         F.count_distinct("login_uuid").alias("cluster_accounts"),
     )
-    known = lookup(placed.select(*_IDENTIFIERS, "component"), clusters, ["component"])
+    # A record that is alone in its cluster needs no lookup.
+    shared = materialize(clusters.where("cluster_records > 1"))
+    known = lookup(placed.select(*_IDENTIFIERS, "component"), shared, ["component"], "inner")
     return lookup(records, known, _IDENTIFIERS).selectExpr(
         "record_id",
         *columns,
         "coalesce(cluster_id, record_id) AS cluster_id",
         "coalesce(cluster_records, 1) AS cluster_records",
-        "coalesce(cluster_accounts, 0) AS cluster_accounts",
+        "coalesce(cluster_accounts, IF(login_uuid IS NULL, 0, 1)) AS cluster_accounts",
     )
 
 
@@ -80,3 +79,11 @@ def write_master_records(people: DataFrame, warehouse: Warehouse) -> dict[str, i
         )
         members = records.select("record_id", "cluster_id").distinct()
         return warehouse.commit({MASTER: Replace(master), MEMBERS: Replace(members)})
+
+
+def _links(nodes: DataFrame) -> DataFrame:
+    """An edge from each node to the first other node with each of its identifiers."""
+    holders = nodes.unpivot("node", _IDENTIFIERS, "kind", "value").where("value IS NOT NULL")
+    firsts = holders.groupBy("kind", "value").agg(F.min("node").alias("target"), F.count("*").alias("holders"))
+    shared = lookup(holders, firsts.where("holders > 1"), ["value", "kind"], "inner")
+    return shared.where("node <> target").selectExpr("node AS source", "target")
