@@ -58,9 +58,8 @@ def add_commands(commands: Action) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Extract, then load whatever is new in the raw zone."""
-    target, reject_table = shared.chosen_target(spark, options)
-    service = shared.chosen_service(spark, options)
-    ingest = Ingest(service, options.zone, target, options.state, reject_table=reject_table)
+    service, target = shared.chosen_service(spark, options), shared.chosen_target(spark, options)
+    ingest = Ingest(service, options.zone, target, options.state)
     extracted, loads = ingest.run(shared.chosen_requests(spark, options))
     print(extracted, *loads, sep="\n")
 
@@ -73,9 +72,8 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load a whole raw zone into the four tables."""
-    target, reject_table = shared.chosen_target(spark, options)
-    settings = {"load_id": options.load_id, "strict": options.strict, "reject_table": reject_table}
-    print(load.load_raw_zone(spark, options.zone, target, **settings))
+    target = shared.chosen_target(spark, options)
+    print(load.load_raw_zone(spark, options.zone, target, load_id=options.load_id, strict=options.strict))
 
 
 def _load_with(spark: SparkSession, options: Namespace) -> None:

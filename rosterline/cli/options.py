@@ -10,7 +10,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.jobs.extract import RECORDS_PER_REQUEST, ask_for, plan_requests
-from rosterline.jobs.load import REJECTED_OBJECTS
 from rosterline.sinks import Target
 from rosterline.sinks.database import Database
 from rosterline.sinks.warehouse import Warehouse
@@ -78,10 +77,9 @@ def chosen_service(spark: SparkSession, options: Namespace) -> Service:
     return LiveService(tasks=options.tasks)
 
 
-def chosen_target(spark: SparkSession, options: Namespace) -> tuple[Target, str | None]:
-    """Where to load, and the table there for rejected objects. A database has none; they are only logged."""
+def chosen_target(spark: SparkSession, options: Namespace) -> Target:
     if options.warehouse:
-        return Warehouse(spark, options.warehouse), REJECTED_OBJECTS
+        return Warehouse(spark, options.warehouse)
     # The environment variables that hold the connection settings.
     host, name, user, password = (os.environ[f"POSTGRES_{key}"] for key in ("HOST", "DBNAME", "USER", "PASSWORD"))
-    return Database.postgres(spark, host, int(os.environ.get("POSTGRES_PORT", 5432)), name, user, password), None
+    return Database.postgres(spark, host, int(os.environ.get("POSTGRES_PORT", 5432)), name, user, password)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.jobs.extract import ExtractReport, extract
 from rosterline.jobs.lease import exclusive_run
-from rosterline.jobs.load import REJECTED_OBJECTS, LoadReport
+from rosterline.jobs.load import LoadReport
 from rosterline.model import RecordModel
 from rosterline.person import PERSON
 from rosterline.sinks import Target
@@ -44,7 +44,6 @@ class Ingest:
     state: str
     model: RecordModel = PERSON
     keys: Sequence[str] = ()
-    reject_table: str | None = REJECTED_OBJECTS
     retry_pause_seconds: float = 300
 
     @property
@@ -63,8 +62,8 @@ class Ingest:
 
     def load(self, spark: SparkSession) -> list[LoadReport]:
         """The second step alone, with one report per increment."""
-        options = {"model": self.model, "keys": self.keys, "reject_table": self.reject_table}
-        return load_new_objects(raw_zone.stream(spark, self.zone), self.target, f"{self.state}/progress", **options)
+        landed = raw_zone.stream(spark, self.zone)
+        return load_new_objects(landed, self.target, f"{self.state}/progress", model=self.model, keys=self.keys)
 
     def _with_retry(self, step: Callable[[], Result]) -> Result:
         try:

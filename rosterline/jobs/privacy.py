@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import json, variants
 from rosterline.functions.profile import email_key
-from rosterline.functions.time import utc_date
 from rosterline.operators.joins import lookup
 from rosterline.operators.trees import without_elements
 from rosterline.person import PERSON
@@ -114,13 +113,12 @@ def erase_from_documents(
     is_envelope = F.isnotnull(json.array_length(json.utf8_text(F.col("payload")), records_key))
     remainder = without_elements(F.when(F.isnotnull("positions"), F.col("payload")), F.col("positions"), records_key)
     cleaned = (
-        objects.join(materialize(positions), "object_id", "left")
+        raw_zone.with_run_date(objects)
+        .join(materialize(positions), "object_id", "left")
         .withColumn("records_removed", F.coalesce(F.array_size("positions"), F.when(is_envelope, 0)))
         .withColumn("payload", F.coalesce(remainder, F.expr("IF(records_removed IS NULL, X'', payload)")))
         .drop("positions")
     )
-    if "run_date" not in cleaned.columns:
-        cleaned = cleaned.withColumn("run_date", utc_date("stored_at"))
     raw_zone.land(cleaned, destination, mode="errorifexists")
     return objects.sparkSession.read.schema(cleaned.schema).parquet(destination)
 

@@ -35,13 +35,13 @@ def compact(objects: DataFrame, destination: str, key_prefix: str = KEY_PREFIX)
     """Pack raw objects, byte for byte, into the large files of a new zone, and return that zone's rows.
 
     ``key_time`` is the UTC time in a key of the form ``PREFIX2025-06-02 02:42:14.817700.json``, where the fraction may
-    be absent. An object is kept under the date of that time or, without one, of ``stored_at``. Raises unless the
-    copy holds every id, key and payload exactly as often as the source.
+    be absent. An object is kept under the date of that time or, without one, under the run date it has or the date of
+    ``stored_at``. Raises unless the copy holds every id, key and payload exactly as often as the source.
     """
     stamped = rf"\A{re.escape(key_prefix)}(\d{{4}}-\d\d-\d\d) (\d\d:\d\d:\d\d(?:\.\d{{6}})?)\.json\z"
     iso_time = F.regexp_replace(F.regexp_extract("object_key", stamped, 0), stamped, "$1T$2Z")
-    dated = objects.withColumn("key_time", to_instant(iso_time))
-    dated = dated.withColumn("run_date", utc_date(F.coalesce("key_time", "stored_at")))
+    dated = raw_zone.with_run_date(objects).withColumn("key_time", to_instant(iso_time))
+    dated = dated.withColumn("run_date", F.coalesce(utc_date("key_time"), "run_date"))
     count = raw_zone.land(dated, destination, mode="errorifexists")
 
     copy = objects.sparkSession.read.schema(dated.schema).parquet(destination)

@@ -17,13 +17,16 @@ from rosterline.sinks.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Columns that tell what the last run of a job did to a row. They are no part of its content.
+_MARKS = ("action", "repaired")
+
 
 def remove_repeats(warehouse: Warehouse, tables: Iterable[str] = tuple(PERSON.tables)) -> dict[str, int]:
     """Replace the tables, all or none, by their distinct rows, and return the rows removed from each.
 
     A ``copies`` column keeps how often each row had been loaded, also over several runs.
     """
-    stored = {table: warehouse.read(table) for table in tables}
+    stored = {table: warehouse.read(table).drop(*_MARKS) for table in tables}
     before = {table: sum(warehouse.rows_per_write(table)) for table in stored}
     after = warehouse.commit({table: Replace(_counted_once(rows)) for table, rows in stored.items()})
     removed = {table: before[table] - after[table] for table in stored}

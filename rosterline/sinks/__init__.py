@@ -26,6 +26,9 @@ LoadId = str | IncrementId
 class Target(Protocol):
     """What a load needs of the place it writes to."""
 
+    def accepts(self, table: str) -> bool:
+        """Whether rows can be appended to a table of this name."""
+
     def has_load(self, load_id: LoadId) -> bool:
         """Whether a load was committed under this id."""
 

@@ -62,6 +62,10 @@ class Warehouse:
         """Move on to the latest commit."""
         self._current = self._log.latest(self._current)
 
+    def accepts(self, table: str) -> bool:
+        """Always, since a table is made by its first commit."""
+        return True
+
     def has_load(self, load_id: LoadId) -> bool:
         return self._current.has_load(load_id)
 

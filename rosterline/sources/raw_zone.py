@@ -25,6 +25,12 @@ _ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 _PACKED_FILES = {"pathGlobFilter": "*.parquet", "ignoreInvalidPartitionPaths": "true", **_ANY_FILE_NAME}
 
 
+def with_run_date(objects: DataFrame) -> DataFrame:
+    """Objects that have no ``run_date`` yet get the UTC date on which they were stored."""
+    given = ["run_date"] if "run_date" in objects.columns else []
+    return objects.withColumn("run_date", F.coalesce(*given, utc_date("stored_at")))
+
+
 def land(objects: DataFrame, zone: str, mode: str = "append", regroup: bool = True) -> int:
     """Add raw objects, which carry their ``run_date``, to a zone, and return how many.
 

@@ -4,9 +4,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from rosterline.jobs.ingest import Ingest
 from rosterline.jobs.load import load_objects, load_records
 from rosterline.person import PERSON
 from rosterline.plans.workspace import ROW_ID, embedded_database
+from rosterline.sources.dataset import Dataset
+from rosterline.sources.service import RecordedService
 from tests import made_up
 from tests.support import values_of
 
@@ -80,11 +83,22 @@ def test_rows_that_a_repeated_task_staged_twice_are_loaded_once(spark, database,
 
 def test_raw_objects_load_into_a_database(spark, database):
     objects = [made_up.raw_object(1, made_up.envelope("a@x", "b@x")), made_up.raw_object(2, "{}")]
-    report = load_objects(made_up.frame(spark, "raw_objects", objects), database, reject_table=None)
+    report = load_objects(made_up.frame(spark, "raw_objects", objects), database)
     assert report.rejected == {"no_results": 1}
     assert values_of(database.read("users"), "email") == ["a@x", "b@x"]
 
 
+def test_the_recurring_workflow_fills_a_database_and_its_table_of_rejects(spark, database, feed, tmp_path):
+    database.execute("CREATE TABLE rejected_objects (object_id BIGINT, object_key CLOB, status CLOB)")
+    data = Dataset(spark, feed)
+    service = RecordedService(data.table("api_responses"))
+    ingest = Ingest(service, f"{tmp_path}/raw", database, f"{tmp_path}/state", retry_pause_seconds=0)
+    for _ in range(2):
+        ingest.run(data.table("api_requests"))
+    assert sizes(database) == [1, 1, 1, 1]
+    assert database.read("rejected_objects").collect() == [(3, "requests/3.json", "no_results")]
+
+
 def test_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError):
         database.append({"users; DROP TABLE logins": spark.range(1)})

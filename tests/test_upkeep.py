@@ -43,6 +43,14 @@ def test_removing_repeats_reports_them_and_finds_none_the_second_time(data, ware
     assert_same_rows(rows_of(warehouse.read("logins")), cleaned)
 
 
+def test_a_row_loaded_again_after_a_merge_is_still_a_repeat(spark, warehouse):
+    users = {"users": frame(spark, "db_users", [{"email": "a@x"}])}
+    warehouse.append(users)
+    table_upkeep.merge_users(flat_people(spark, []), warehouse)
+    warehouse.append(users)
+    assert table_upkeep.remove_repeats(warehouse, users) == {"users": 1}
+
+
 def test_street_numbers_need_mending_only_once(data, warehouse):
     (size,) = warehouse.append(data.loaded_tables("addresses")).values()
     assert [table_upkeep.mend_street_numbers(warehouse) for _ in range(2)] == [size, size]
@@ -99,6 +107,12 @@ def test_compaction_packs_many_objects_into_each_file(data, tmp_path):
     assert len(data_files(tmp_path)) == packed.select("run_date").distinct().count()
 
 
+def test_compaction_keeps_an_answer_from_after_midnight_under_its_run_date(spark, tmp_path):
+    objects = frame(spark, "raw_objects", [raw_object(1, "{}", at(days=1))])
+    packed = raw_upkeep.compact(objects.withColumn("run_date", F.lit(START.date())), str(tmp_path / "packed"))
+    assert values_of(packed, "run_date") == [START.date()]
+
+
 def test_compaction_notices_a_doubled_object(data, tmp_path, monkeypatch):
     def land_one_twice(rows, zone, **options):
         return land(rows.union(rows.limit(1)), zone, **options)
