@@ -52,10 +52,15 @@ class FileSystem:
             stream.close()
 
     def move(self, source: str, destination: str) -> None:
-        """Rename a file or folder. Raises ``FileExistsError`` if ``destination`` is taken."""
-        target = self._path(destination)
+        """Rename a folder that holds files. Raises ``FileExistsError`` if ``destination`` is taken.
+
+        Of several callers at the same moment exactly one succeeds. Unlike a file, a folder never replaces another:
+        Hadoop puts a latecomer inside the first.
+        """
+        origin, target = self._path(source), self._path(destination)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
+        moved = not self._fs.exists(target) and self._fs.rename(origin, target)
+        if not moved or self.exists(f"{destination}/{origin.getName()}"):
             error = FileExistsError if self._fs.exists(target) else OSError
             raise error(f"cannot move {source} to {destination}")
 

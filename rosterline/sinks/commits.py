@@ -1,4 +1,4 @@
-"""The commit records of a warehouse: numbered JSON files, each naming the folders of all tables and all loads."""
+"""The commit records of a warehouse: one JSON file per version, naming the folders of all tables and all loads."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from dataclasses import asdict, dataclass, field
 from rosterline.filesystem import FileSystem
 from rosterline.sinks import IncrementId, LoadId
 
+_RECORD = "commit.json"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -60,25 +62,25 @@ class CommitLog:
         """The last commit, searched for from one that is ``known``. Versions have no gaps, so nothing is listed."""
         version, step = known.version, 1
         while step:
-            if self._files.exists(self._path(version + step)):
+            if self._files.exists(f"{self._folder(version + step)}/{_RECORD}"):
                 version, step = version + step, step * 2
             else:
                 step //= 2
         if version == known.version:
             return known
-        record = json.loads(self._files.read_text(self._path(version)))
+        record = json.loads(self._files.read_text(f"{self._folder(version)}/{_RECORD}"))
         return Commit(**record | {"tables": {name: StoredTable(**it) for name, it in record["tables"].items()}})
 
     def publish(self, commit: Commit) -> bool:
         """Make ``commit`` visible with one rename. Returns false if another writer has taken its version."""
-        draft = self._files.new_path(f"{self._root}/_drafts", suffix=".json")
-        self._files.create(draft, json.dumps(asdict(commit)))
+        draft = self._files.new_path(f"{self._root}/_drafts")
+        self._files.create(f"{draft}/{_RECORD}", json.dumps(asdict(commit)))
         try:
-            self._files.move(draft, self._path(commit.version))
+            self._files.move(draft, self._folder(commit.version))
         except FileExistsError:
             self._files.remove(draft)
             return False
         return True
 
-    def _path(self, version: int) -> str:
-        return f"{self._root}/_commits/{version:010d}.json"
+    def _folder(self, version: int) -> str:
+        return f"{self._root}/_commits/{version:010d}"

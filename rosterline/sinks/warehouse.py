@@ -3,7 +3,7 @@
 Spark writes each change to a new folder that no reader knows of. One small commit record then makes the changes to
 all tables visible. No data file is moved or rewritten in place::
 
-    ROOT/_commits/0000000007.json
+    ROOT/_commits/0000000007/commit.json
     ROOT/users/_segment=3f9c.../part-00000.parquet
     ROOT/people/_segment=81d2.../run_date=2025-06-08/part-00000.parquet
 """

@@ -14,7 +14,7 @@ from rosterline.functions.json import allow_repeated_keys
 from rosterline.functions.time import utc_date
 from rosterline.session import write_counted
 from rosterline.sources import EVERY_FILE_IN_STEPS
-from rosterline.sources.spreading import spread
+from rosterline.sources.spreading import gather, spread
 
 SCHEMA = "object_id bigint, object_key string, stored_at timestamp, payload binary, attempt int, run_date date"
 
@@ -49,7 +49,8 @@ def read_packed(spark: SparkSession, zone: str) -> DataFrame:
 def read(spark: SparkSession, zone: str) -> DataFrame:
     """Every object of a zone, however it is stored. Raises ``FileNotFoundError`` if the zone is missing.
 
-    A loose document has its path as its key, a hash of that as its id, and its file's time as ``stored_at``.
+    A loose document has its path as its key, a hash of that as its id, and its file's time as ``stored_at``. Spark
+    does not tell the time of an empty file, so that has the time of reading.
     """
     if not FileSystem(spark, zone).exists(zone):
         raise FileNotFoundError(f"no raw zone at {zone}")
@@ -58,19 +59,12 @@ def read(spark: SparkSession, zone: str) -> DataFrame:
     def loose_files(source: str, pattern: str) -> DataFrame:
         return spark.read.load(zone, source, pathGlobFilter=pattern, recursiveFileLookup=True, **_ANY_FILE_NAME)
 
-    files = loose_files("binaryFile", "*.json")
-    if listed := files.inputFiles():
-        # A scan passes over files of zero bytes, which must be reported like any other broken object.
-        scanned = files.select(_decoded(F.col("_metadata.file_path")).alias("key"))
-        empty = spark.createDataFrame(listed, "string").select(_decoded(F.col("value")).alias("key")).subtract(scanned)
-        empty = _as_objects(empty, F.col("key"), F.lit(b""), stored_at=F.current_timestamp())
-        objects = objects.unionByName(_file_objects(files)).unionByName(empty)
-
-    lines = loose_files("text", "*.{jsonl,txt}")
-    if lines.inputFiles():
-        key = F.concat(_decoded(F.col("_metadata.file_path")), F.lit("#"), F.md5("value"))
-        stored_at = F.col("_metadata.file_modification_time")
-        objects = objects.unionByName(_as_objects(lines.where("value <> ''"), key, F.col("value"), stored_at))
+    files, lines = loose_files("binaryFile", "*.json"), loose_files("text", "*.{jsonl,txt}")
+    if listed := _listed(files):
+        documents = gather(_file_objects(files), zone)
+        objects = objects.unionByName(documents).unionByName(_empty_files(listed, documents))
+    if _listed(lines):
+        objects = objects.unionByName(_line_objects(lines))
     return objects
 
 
@@ -81,13 +75,32 @@ def stream(spark: SparkSession, zone: str, loose: bool = False) -> DataFrame:
     if not loose:
         return reader.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
     options = {"pathGlobFilter": "*.json", "recursiveFileLookup": True, **_ANY_FILE_NAME}
-    return _file_objects(reader.load(zone, "binaryFile", _FILE_SCHEMA, **options))
+    documents = _file_objects(reader.load(zone, "binaryFile", _FILE_SCHEMA, **options))
+    return documents.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _listed(files: DataFrame) -> list[str]:
+    """``files.inputFiles()``, with one call to the JVM instead of one per file."""
+    uris = files.sparkSession._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n")
+    return uris.split("\n") if uris else []
 
 
 def _file_objects(files: DataFrame) -> DataFrame:
     return _as_objects(files, _decoded(F.col("_metadata.file_path")), F.col("content"), F.col("modificationTime"))
 
 
+def _empty_files(listed: list[str], documents: DataFrame) -> DataFrame:
+    """A scan passes over files of zero bytes, which must be reported like any other broken object."""
+    uris = documents.sparkSession.createDataFrame(listed, "string")
+    unread = uris.select(_decoded(F.col("value")).alias("key")).exceptAll(documents.select("object_key"))
+    return _as_objects(unread, F.col("key"), F.lit(b""), stored_at=F.current_timestamp())
+
+
+def _line_objects(lines: DataFrame) -> DataFrame:
+    key = F.concat(_decoded(F.col("_metadata.file_path")), F.lit("#"), F.md5("value"))
+    return _as_objects(lines.where("value <> ''"), key, F.col("value"), F.col("_metadata.file_modification_time"))
+
+
 def _as_objects(rows: DataFrame, key: Column, payload: Column, stored_at: Column) -> DataFrame:
     return rows.select(
         F.xxhash64(key).alias("object_id"),

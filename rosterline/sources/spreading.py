@@ -1,11 +1,12 @@
-"""Getting all cores to parse an input that is stored in too few pieces."""
+"""Giving tasks a fair amount to parse when documents are stored in too few files or too many."""
 
 from pyspark.sql import DataFrame
 
 from rosterline.filesystem import FileSystem
 
 _WORTH_SPREADING_BYTES = 1 << 20
-_ROW_GROUP_BYTES = 128 << 20
+_TASK_BYTES = 128 << 20
+_TASK_FILES = 5_000
 
 
 def spread(documents: DataFrame, path: str) -> DataFrame:
@@ -16,5 +17,15 @@ def spread(documents: DataFrame, path: str) -> DataFrame:
     spark = documents.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files, size = FileSystem(spark, path).usage(path)
-    too_few_pieces = files < cores and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
+    too_few_pieces = files < cores and _WORTH_SPREADING_BYTES < size < cores * _TASK_BYTES
     return documents.repartition(cores) if too_few_pieces else documents
+
+
+def gather(documents: DataFrame, path: str) -> DataFrame:
+    """``documents``, read from the small files under ``path``, in tasks of thousands of files, without a shuffle.
+
+    Spark counts each file as 4 MB more than it has. That would make a task, and an output file, of every 32.
+    """
+    spark = documents.sparkSession
+    files, size = FileSystem(spark, path).usage(path)
+    return documents.coalesce(max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES, files // _TASK_FILES))

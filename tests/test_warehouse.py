@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.filesystem import FileSystem
+from rosterline.session import concurrently
 from rosterline.sinks import IncrementId
 from rosterline.sinks.warehouse import Append, CommitConflict, Replace, Warehouse
 from tests.support import data_files, executed_plan, values_of
@@ -137,6 +138,17 @@ def test_two_loads_at_the_same_time_both_commit(spark, warehouse):
     assert reopened(warehouse).has_load("east") and reopened(warehouse).has_load("west")
 
 
+def test_no_commit_is_lost_when_many_writers_race(spark, warehouse):
+    def commit_often(writer):
+        own = reopened(warehouse)
+        for number in range(15):
+            own.commit({}, f"{writer}-{number}")
+
+    concurrently(spark, commit_often, range(8))
+    warehouse.refresh()
+    assert all(warehouse.has_load(f"{writer}-{number}") for writer in range(8) for number in range(15))
+
+
 def test_of_two_loads_under_one_id_only_the_first_commits(spark, warehouse):
     reopened(warehouse).append({"a": spark.range(1)}, "monday")
     files = data_files(warehouse.root)
@@ -159,7 +171,7 @@ def test_commit_records_do_not_grow_with_the_increments_of_a_stream(warehouse):
     assert reopened(warehouse).has_load(IncrementId("feed", 20))
     assert not reopened(warehouse).has_load(IncrementId("feed", 50))
     assert not reopened(warehouse).has_load(IncrementId("other", 0))
-    records = sorted(Path(warehouse.root, "_commits").glob("[0-9]*.json"))
+    records = sorted(Path(warehouse.root, "_commits").glob("*/commit.json"))
     assert records[-1].stat().st_size == records[10].stat().st_size
 
 
