@@ -65,25 +65,34 @@ class MergedTable:
     """A table in which rows of one key are reduced by ``combine``, whose result can be combined again in any order.
 
     Merging an increment rewrites the table. So that frequent small increments do not each rewrite a large one, they
-    are only appended until together they reach the share ``rewrite_at`` of it, or their number ``max_appends``.
+    wait in a side table until together they reach the share ``rewrite_at`` of it, or the number ``max_waiting``.
     :meth:`read` combines them on the way, and so gives the same rows in either case.
     """
 
     name: str
     combine: Callable[[DataFrame], DataFrame]
     rewrite_at: float = 0.1
-    max_appends: int = 1_000
+    max_waiting: int = 1_000
+
+    @property
+    def side_table(self) -> str:
+        return f"{self.name}_waiting"
 
     def merge(self, increment: DataFrame, warehouse: Warehouse, load_id: IncrementId | None = None) -> None:
-        stored = warehouse.read(self.name, like=increment)
-        merged, *appended = warehouse.rows_per_write(self.name) or [0]
+        merged, waiting = (warehouse.read(table, like=increment) for table in (self.name, self.side_table))
+        waiting_sizes = warehouse.rows_per_write(self.side_table)
+        room = self.rewrite_at * sum(warehouse.rows_per_write(self.name)) - sum(waiting_sizes)
         with cached(increment):
-            if sum(appended) + increment.count() < self.rewrite_at * merged and len(appended) < self.max_appends:
-                change = Append(self.combine(increment))
+            if room > 0 and len(waiting_sizes) < self.max_waiting and increment.count() < room:
+                changes = {self.side_table: Append(self.combine(increment))}
             else:
-                change = Replace(self.combine(stored.unionByName(increment)))
-            warehouse.commit({self.name: change}, load_id)
+                changes = {self.name: Replace(self.combine(merged.unionByName(waiting).unionByName(increment)))}
+                if waiting_sizes:
+                    changes[self.side_table] = Replace(waiting.limit(0))
+            warehouse.commit(changes, load_id)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        stored = warehouse.read(self.name)
-        return self.combine(stored) if len(warehouse.rows_per_write(self.name)) > 1 else stored
+        merged = warehouse.read(self.name)
+        if not any(warehouse.rows_per_write(self.side_table)):
+            return merged
+        return self.combine(merged.unionByName(warehouse.read(self.side_table)))

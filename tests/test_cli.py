@@ -1,10 +1,12 @@
 """Every command, from its arguments to what it stores. All people, passwords and answers are made up."""
 
+from argparse import Namespace
 from datetime import date
 
 import pytest
 
 from rosterline import cli
+from rosterline.cli.options import chosen_target
 from rosterline.jobs import flat_table
 from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
@@ -70,3 +72,10 @@ def test_command_stream_takes_up_where_it_stopped(spark, feed, tmp_path, warehou
         Dataset(spark, feed).table("person_records").write.parquet(f"{tmp_path}/person_records.parquet", "append")
         cli.main(f"stream users --data {tmp_path} --warehouse {warehouse.root} --progress {tmp_path}/progress".split())
     assert values_of(Warehouse(spark, warehouse.root).read(records.USERS), "record_id") == [1, 2]
+
+
+def test_the_database_is_named_by_the_environment(spark, monkeypatch):
+    for key, value in {"HOST": "db.test", "DBNAME": "people", "USER": "loader", "PASSWORD": "hunter"}.items():
+        monkeypatch.setenv(f"POSTGRES_{key}", value)
+    monkeypatch.delenv("POSTGRES_PORT", raising=False)
+    assert chosen_target(spark, Namespace(warehouse=None)).url == "jdbc:postgresql://db.test:5432/people"

@@ -8,6 +8,7 @@ from rosterline.jobs.ingest import Ingest
 from rosterline.jobs.load import load_objects, load_records
 from rosterline.person import PERSON
 from rosterline.plans.workspace import ROW_ID, embedded_database
+from rosterline.sinks.database import Database
 from rosterline.sources.dataset import Dataset
 from rosterline.sources.service import RecordedService
 from tests import made_up
@@ -102,3 +103,13 @@ def test_the_recurring_workflow_fills_a_database_and_its_table_of_rejects(spark,
 def test_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError):
         database.append({"users; DROP TABLE logins": spark.range(1)})
+
+
+def test_connection_settings_reach_both_the_tasks_and_the_transaction(spark, database):
+    # The login is made up for the test. Derby gives each user a schema of their own.
+    settings = {"user": "loader", "password": "hunter", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    own = Database(spark, database.url, settings)
+    own.execute("CREATE TABLE logins (username CLOB)")
+    own.append({"logins": spark.range(2).selectExpr("string(id) AS username")}, "monday")
+    assert (database.read("loader.logins").count(), database.read("logins").count()) == (2, 0)
+    assert own.has_load("monday") and not database.has_load("monday")

@@ -116,6 +116,28 @@ def test_a_failed_day_loads_once_mended_and_a_committed_day_never_again(spark, w
     assert values_of(warehouse.read("users"), "email") == ["monday@x", "tuesday@x"]
 
 
+def test_objects_stored_after_their_day_was_committed_are_not_lost(spark, warehouse):
+    objects = [raw_object(1, envelope("morning@x")), raw_object(2, envelope("evening@x"), at(hours=20))]
+    for stored_so_far in (objects[:1], objects, objects):
+        load.load_daily_batches(frame(spark, "raw_objects", stored_so_far), warehouse)
+    assert values_of(warehouse.read("users"), "email") == ["evening@x", "morning@x"]
+
+
+def test_equal_lines_of_a_file_are_one_content(spark, tmp_path, warehouse):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "many.jsonl").write_text(f"{envelope('a@x', 'a@x')}\n" * 3)
+    assert load.load_new_content(raw_zone.read(spark, str(tmp_path / "raw")), warehouse).rows_added["users"] == 2
+
+
+def test_many_small_documents_do_not_make_many_small_files(spark, tmp_path, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    (tmp_path / "raw").mkdir()
+    for number in range(100 * cores):
+        (tmp_path / "raw" / f"{number}.json").write_text(envelope("a@x"))
+    assert load.load_raw_zone(spark, str(tmp_path / "raw"), warehouse).rows_added["users"] == 100 * cores
+    assert len(warehouse.read("users").inputFiles()) <= cores + 1
+
+
 def test_content_of_an_earlier_run_is_not_loaded_again(spark, warehouse):
     load.load_new_content(frame(spark, "raw_objects", [raw_object(5, envelope("a@x"))]), warehouse)
     older_copy = raw_object(1, envelope("a@x"), at(days=-1))

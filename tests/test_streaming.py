@@ -1,7 +1,9 @@
 """Streaming jobs under restarts, replayed increments and other cuts of the feed. All rows are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -108,12 +110,16 @@ def test_small_increments_do_not_rewrite_a_large_table(spark, warehouse):
 
     def merge(first, last, value):
         table.merge(spark.range(first, last).withColumn("value", F.lit(value)), warehouse)
-        return warehouse.rows_per_write(table.name), dict(table.read(warehouse).groupBy("value").count().collect())
+        sizes = [sum(warehouse.rows_per_write(name)) for name in (table.name, table.side_table)]
+        return sizes, dict(table.read(warehouse).groupBy("value").count().collect())
 
-    assert merge(0, 1000, 1) == ([1000], {1: 1000})
+    assert merge(0, 1000, 1) == ([1000, 0], {1: 1000})
+    files = warehouse.read(table.name).inputFiles()
     assert merge(0, 40, 3) == ([1000, 40], {1: 960, 3: 40})
-    assert merge(20, 60, 2) == ([1000, 40, 40], {1: 940, 2: 20, 3: 40})
-    assert merge(980, 1020, 0) == ([1020], {0: 20, 1: 940, 2: 20, 3: 40})
+    warehouse.compact(table.side_table)
+    assert merge(20, 60, 2) == ([1000, 80], {1: 940, 2: 20, 3: 40})
+    assert warehouse.read(table.name).inputFiles() == files
+    assert merge(980, 1020, 0) == ([1020, 0], {0: 20, 1: 940, 2: 20, 3: 40})
 
 
 @pytest.mark.parametrize(
@@ -133,3 +139,23 @@ def test_a_stream_reads_repeated_keys_like_a_batch(spark, tmp_path, warehouse):
     spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     load_new_objects(inbox.stream("raw_objects"), warehouse, str(tmp_path / "progress"))
     assert values_of(warehouse.read("users"), "email") == ["a@x"]
+
+
+def test_a_continuous_job_takes_new_files_until_it_is_stopped(spark, tmp_path, warehouse):
+    inboxes = replay(api_requests=frame(spark, "api_requests", [{"request_id": n} for n in range(4)]).coalesce(1))
+    stream, sizes = next(inboxes).stream("api_requests"), Queue()
+
+    def note(increment, _):
+        sizes.put(increment.count())
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(increments.apply_increments, stream, warehouse, str(tmp_path / "progress"), note, "1 second")
+        try:
+            assert sizes.get(timeout=120) == 2
+            next(inboxes)
+            assert sizes.get(timeout=120) == 2 and not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result() is None
