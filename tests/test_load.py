@@ -172,6 +172,14 @@ def test_any_schema_can_be_loaded(spark, warehouse):
     ]
 
 
+def test_leaves_may_be_named_like_the_columns_that_a_load_keeps(spark, warehouse):
+    model = RecordModel.single_table("tickets", StructType.fromDDL("status string, reason string, payload int"))
+    objects = objects_of(spark, '{"results": [{"status": "open", "reason": "late", "payload": 7}]}')
+    load.load_with_quarantine(objects, warehouse, model=model)
+    load.load_objects(objects, warehouse, model=model, keys=["object_id", "pos"])
+    assert warehouse.read("tickets").collect() == [(0, 0, "open", "late", 7)] * 2
+
+
 def test_parsing_and_splitting_need_no_shuffle_and_no_python(spark, data_dirs):
     records = valid_records(Dataset(spark, data_dirs["sample"]).table("raw_objects"), PERSON)
     plan = executed_plan(table_rows(flatten(records, PERSON, within="record"), PERSON, "users"))

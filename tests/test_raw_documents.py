@@ -3,6 +3,8 @@
 import random
 import re
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +162,24 @@ def test_numbers_in_string_fields_keep_their_spelling(spark):
     assert spark.createDataFrame(numbers, "string").where(~record["phone"].eqNullSafe(F.col("value"))).collect() == []
 
 
+@pytest.mark.parametrize("neighbour", ["1", "1.50"], ids=["in one pass", "read exactly"])
+@pytest.mark.parametrize(
+    ("kind", "fitting", "value", "misfit"),
+    [
+        ("bigint", "1234567890123", 1234567890123, "1.0"),
+        ("decimal(4, 1)", "12.5", Decimal("12.5"), "12345.5"),
+        ("date", '"2025-01-02"', date(2025, 1, 2), '"soon"'),
+        ("map<string, int>", '{"a": 1}', {"a": 1}, '{"a": "x"}'),
+        ("array<array<double>>", "[[1.5], [2], null]", [[1.5], [2.0], None], '[["x"]]'),
+    ],
+)
+def test_fields_of_other_types_take_only_what_fits(spark, neighbour, kind, fitting, value, misfit):
+    texts = [f'{{"field": {sent}, "other": {neighbour}}}' for sent in (fitting, "null", misfit)]
+    record = json.parse(F.col("value"), StructType.fromDDL(f"field {kind}"))
+    parsed = spark.createDataFrame(texts, "string").coalesce(1).select(record)
+    assert [row[0] for row in parsed.collect()] == [(value,), (None,), None]
+
+
 def test_quarantine_loses_and_doubles_nothing(spark, zone):
     expected = [(*origin, "bad_record" if rules.violations(it) else "loaded") for origin, it in _elements(zone).items()]
     expected += [(number, -1, "bad_object") for number, it in _payloads(zone).items() if rules.elements(it) is None]
