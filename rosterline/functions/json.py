@@ -87,7 +87,7 @@ def is_json(text: Column) -> Column:
 def json_type(text: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null', for text that is known to be JSON."""
     kinds = """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    first = F.substring(F.btrim(text, F.lit(" \t\r\n")), 1, 1)
     return F.when(F.isnotnull(text), F.coalesce(F.try_element_at(F.expr(kinds), first), F.lit("number")))
 
 

@@ -203,6 +203,7 @@ class Warehouse:
 
 def _write(change: Append | Replace, folder: str) -> int:
     by = [change.partition_by] if change.partition_by else []
-    # Rebalancing gives each partition few files, and still splits one that is large over many tasks.
-    rows = change.rows.hint("rebalance", *by) if by else change.rows
+    one_partition = isinstance(change, Replace) and len(change.partitions or ()) == 1
+    # Rebalancing gives each of several partitions few files, and still splits a large one over many tasks.
+    rows = change.rows.hint("rebalance", *by) if by and not one_partition else change.rows
     return write_counted(rows, lambda counted: counted.write.partitionBy(by).parquet(folder))
