@@ -1,4 +1,7 @@
-"""Plans that replay tables through a streaming job, stopping and restarting the job between deliveries."""
+"""Plans that replay tables through a streaming job, stopping and restarting the job between deliveries.
+
+A replay copies its tables, so it is given only the columns that the job reads.
+"""
 
 from __future__ import annotations
 
@@ -32,16 +35,18 @@ def incremental_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each record of a feed to a users table once, although the feed repeats some."""
+    columns = ["record_id", "fetched_at", "gender", "name", "email", "struct(login.username) AS login"]
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records")):
+    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records").selectExpr(*columns)):
         records.append_users_once(inbox.stream("person_records"), warehouse, progress)
     return warehouse.read(records.USERS).drop(EVENT_DATE)
 
 
 def stream_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's last known email and numbers, from a feed with gaps, repeats and late records."""
+    columns = ["record_id", "fetched_at", "email", "phone", "cell", "struct(login.uuid) AS login"]
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records")):
+    for inbox in replay(person_records=Dataset(spark, data_dir).table("person_records").selectExpr(*columns)):
         records.track_contacts(inbox.stream("person_records"), warehouse, progress)
     return records.read_contacts(warehouse)
 
@@ -58,7 +63,7 @@ def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with their answers, and flag those without a good one within 15 minutes."""
     data = Dataset(spark, data_dir)
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for inbox in replay(api_requests=data.table("api_requests"), api_responses=data.table("api_responses")):
+    for inbox in replay(api_requests=data.table("api_requests"), api_responses=data.table("api_responses").drop("body")):
         fetches.match_answers(inbox.stream("api_requests"), inbox.stream("api_responses"), warehouse, progress)
     return fetches.read_matches(warehouse)
 
