@@ -63,7 +63,8 @@ def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match requests with their answers, and flag those without a good one within 15 minutes."""
     data = Dataset(spark, data_dir)
     warehouse, progress = new_warehouse(spark), scratch_folder(spark, "progress")
-    for inbox in replay(api_requests=data.table("api_requests"), api_responses=data.table("api_responses").drop("body")):
+    requests, responses = data.table("api_requests"), data.table("api_responses").drop("body")
+    for inbox in replay(api_requests=requests, api_responses=responses):
         fetches.match_answers(inbox.stream("api_requests"), inbox.stream("api_responses"), warehouse, progress)
     return fetches.read_matches(warehouse)
 
