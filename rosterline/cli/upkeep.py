@@ -28,6 +28,9 @@ def add_commands(commands: Action) -> None:
     parser = shared.add_command(commands, "compact", _compact, shared.zone, shared.destination)
     parser.add_argument("--key-prefix", default=raw_upkeep.KEY_PREFIX, help="what precedes the time in an object's key")
 
+    parser = shared.add_command(commands, "tidy", _tidy, shared.warehouse)
+    parser.add_argument("tables", nargs="+", metavar="TABLE")
+
     parser = shared.add_command(commands, "run", _run, shared.data)
     parser.add_argument("plan", choices=plans.catalog(), metavar="PLAN")
     parser.add_argument("--output", help="new folder for the result; without it the first rows are shown")
@@ -68,6 +71,14 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     raw_upkeep.compact(raw_zone.read(spark, options.zone), options.to, options.key_prefix)
 
 
+def _tidy(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite tables that many appends have fragmented, and list the folders that they no longer use."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in options.tables:
+        warehouse.compact(table)
+    print(*warehouse.purge(*options.tables), sep="\n")
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a named plan over a folder of input tables."""
     result = plans.catalog()[options.plan](spark, options.data)

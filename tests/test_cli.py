@@ -12,7 +12,7 @@ from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
 from rosterline.sources.dataset import Dataset
 from rosterline.streaming import records
-from tests.support import values_of
+from tests.support import data_files, values_of
 
 
 def test_commands_extract_load_and_ingest(spark, feed, tmp_path, capsys):
@@ -67,6 +67,16 @@ def test_commands_that_change_the_tables(spark, feed, warehouse, capsys):
     assert f"{warehouse.root}/person_records/_segment=" in capsys.readouterr().out
 
 
+def test_command_tidy_lists_the_old_folders_and_deletes_none(spark, warehouse, capsys):
+    for _ in range(2):
+        warehouse.append({"numbers": spark.range(2)})
+    old_files = data_files(warehouse.root)
+    cli.main(f"tidy numbers --warehouse {warehouse.root}".split())
+    assert set(capsys.readouterr().out.split()) == {str(file.parent) for file in old_files}
+    assert old_files < data_files(warehouse.root)
+    assert values_of(Warehouse(spark, warehouse.root).read("numbers"), "id") == [0, 0, 1, 1]
+
+
 def test_command_stream_takes_up_where_it_stopped(spark, feed, tmp_path, warehouse):
     for _ in range(2):
         Dataset(spark, feed).table("person_records").write.parquet(f"{tmp_path}/person_records.parquet", "append")

@@ -203,3 +203,10 @@ def test_integers_are_checked_and_repaired_inside_arrays(spark):
         None,
         {"lines": [{"count": None}]},
     ]
+
+
+def test_choosing_many_objects_by_id_shuffles_no_payload(spark, data_dirs, as_if_large, monkeypatch):
+    monkeypatch.setattr(load, "MAX_BROADCAST_IDS", 0)
+    objects = Dataset(spark, data_dirs["awkward"]).table("raw_objects").select("object_id", "payload")
+    plan = executed_plan(load._checked_rows_of(spark.range(20).toDF("object_id"), objects, PERSON))
+    assert "Exchange" in plan and "Exchange" not in plan[plan.index("Generate") : plan.index("FileScan")]
