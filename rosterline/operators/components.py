@@ -9,7 +9,7 @@ and Todor, "In-database connected component analysis", 2020), however long the c
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,27 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.operators.joins import lookup
-from rosterline.session import materialize
+from rosterline.session import Intermediates, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Label each ``node`` of a graph with its ``component``, the id of one of the nodes it is connected to.
 
     ``edges`` has the non-null bigint columns ``source`` and ``target``; direction and repeats do not matter.
+    ``store`` keeps the result; everything else that is written on the way is deleted.
     """
-    levels = []
-    edges = materialize(edges.select("source", "target"))
-    for seed in itertools.count():
-        levels.append(materialize(_representatives(edges, seed)))
-        edges = materialize(_contracted(edges, levels[-1]))
-        if edges.isEmpty():
-            break
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        above = labels.selectExpr("node AS component", "component AS merged")
-        labels = lookup(level, above, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
-    return labels
+    with Intermediates(edges.sparkSession) as scratch:
+        levels = []
+        edges = scratch.store(edges.select("source", "target"))
+        for seed in itertools.count():
+            levels.append(scratch.store(_representatives(edges, seed)))
+            before, edges = edges, scratch.store(_contracted(edges, levels[-1]))
+            scratch.release(before)
+            if edges.isEmpty():
+                break
+
+        labels = levels.pop()
+        for level in reversed(levels):
+            above = labels.selectExpr("node AS component", "component AS merged")
+            labels = lookup(level, above, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
+        return store(labels)
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

@@ -33,19 +33,48 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them from there.
+class Intermediates:
+    """The intermediate results of one job, kept in shared scratch space until the job leaves its ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = _scratch_root(spark)
+        self._files = FileSystem(spark, self._root)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Intermediates:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them from their files, which replace the shuffle files that led to them.
+
+        The result has no lineage and outlives lost executors. Spark also knows its true size when it decides on a
+        broadcast.
+        """
+        spark = rows.sparkSession
+        folder = self._files.new_path(self._root, prefix="intermediate-")
+        try:
+            with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+                rows.write.parquet(folder)
+        except BaseException:
+            self._files.remove(folder)
+            raise
+        self._files.remove(folder, at_exit=True)
+        stored = spark.read.schema(rows.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Delete results of :meth:`store` whose last reader has finished."""
+        for rows in stored:
+            self._files.remove(self._folders.pop(rows))
 
-    The result has no lineage and outlives lost executors. Spark also knows its true size when it decides on a
-    broadcast. Its files go when the application ends.
-    """
-    spark = rows.sparkSession
-    root = _scratch_root(spark)
-    files = FileSystem(spark, root)
-    folder = files.new_path(root, prefix="intermediate-")
-    rows.write.parquet(folder)
-    files.remove(folder, at_exit=True)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` like :class:`Intermediates`, for a result that the caller reads. It lasts as the session does."""
+    return Intermediates(rows.sparkSession).store(rows)
 
 
 @contextmanager
