@@ -37,6 +37,7 @@ _PUNCTUATION = string.punctuation.encode()
 _IS_PUNCTUATION = bytes(byte in _PUNCTUATION for byte in range(256))
 _CHUNK_BYTES = 4 << 20
 _MAX_EVIDENCE_NEEDED = 8
+_LONGEST_DISGUISED = 40
 
 
 @dataclass(frozen=True)
@@ -190,8 +191,17 @@ def _heaviest(examples: DataFrame, limit: int) -> list[dict[str, int]]:
 
 
 def _fit(toxic: dict[str, int], clean: dict[str, int], training: Training) -> ToxicityModel:
-    words = pa.array([*toxic, *clean])
-    signs = np.repeat([1, -1], [len(toxic), len(clean)])
-    costs = training.cost * np.array([*toxic.values(), *clean.values()])
-    landmarks = pa.array([*list(toxic)[: training.landmarks // 2], *clean]).unique()[: training.landmarks]
+    insults = list(toxic)[: training.landmarks // 2]
+    # Each recurring insult is also shown with a foreign character at each place. That teaches the machine to rely on
+    # the subsequences that bridge one.
+    disguised = {
+        f"{word[:place]}*{word[place:]}": toxic[word] / len(word)
+        for word in insults
+        if toxic[word] > 1 and len(word) <= _LONGEST_DISGUISED
+        for place in range(1, len(word))
+    }
+    words = pa.array([*toxic, *disguised, *clean])
+    signs = np.repeat([1, -1], [len(toxic) + len(disguised), len(clean)])
+    costs = training.cost * np.array([*toxic.values(), *disguised.values(), *clean.values()])
+    landmarks = pa.array([*insults, *clean]).unique()[: training.landmarks]
     return ToxicityModel(training.kernel, landmarks, *fit_svm(training.kernel, words, signs, costs, landmarks))
