@@ -6,9 +6,12 @@ import logging
 import re
 from collections.abc import Collection
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.functions import json
 from rosterline.functions.casts import to_instant
 from rosterline.functions.time import utc_date
 from rosterline.model import RecordModel
@@ -30,6 +33,9 @@ BEYOND_REPAIR = "quarantined_records"
 # What stands before the time in the key of a time-stamped object.
 KEY_PREFIX = "raw_data/people_data"
 
+# The most that one value holds in Spark.
+MAX_VALUE_BYTES = 2**31 - 16
+
 
 def compact(objects: DataFrame, destination: str, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Pack raw objects, byte for byte, into the large files of a new zone, and return that zone's rows.
@@ -83,8 +89,16 @@ def repair_records(objects: DataFrame, warehouse: Warehouse, model: RecordModel
 def write_envelopes(records: DataFrame, destination: str, model: RecordModel = PERSON) -> DataFrame:
     """Write each batch of typed records as one line of UTF-8 JSON, and return the documents by ``batch_id``.
 
-    The new folder is a raw zone that the load can read.
+    The new folder is a raw zone that the load can read. A batch is never split: if one is too large for a single
+    value, nothing is written and the error names it.
     """
-    envelopes = materialize(to_envelopes(records, model))
+    try:
+        envelopes = materialize(to_envelopes(records, model))
+    except (Py4JJavaError, PySparkException) as error:
+        sizes = records.select("batch_id", "record_id", F.octet_length(json.encode(F.struct(*model.schema.names))))
+        per_batch = sizes.toDF("batch_id", "record_id", "size").distinct().groupBy("batch_id")
+        if too_large := per_batch.agg(F.sum("size").alias("size")).where(F.col("size") > MAX_VALUE_BYTES).first():
+            raise ValueError("batch {} has {} bytes, too many for one document".format(*too_large)) from error
+        raise
     envelopes.select("body").write.text(destination)
     return envelopes

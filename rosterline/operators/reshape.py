@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import json
 from rosterline.model import RecordModel
-from rosterline.operators.sequences import RunningSum, in_sequence
 from rosterline.schemas import quoted
 
-MAX_ENVELOPE_BYTES = 1 << 30
-
 
 def flatten(records: DataFrame, model: RecordModel, keep: Sequence[str] = (), within: str | None = None) -> DataFrame:
     """The ``keep`` columns and the model's flat columns. A null struct gives nulls in all its leaves.
@@ -39,38 +36,36 @@ def table_inputs(flat: DataFrame, model: RecordModel, keep: Sequence[str] = ())
 
 def split_inputs(inputs: DataFrame, model: RecordModel, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The model's tables from the result of :func:`table_inputs`. Each starts with ``keys``, which link them."""
-    slots = _slots(model)
     return {
-        table: inputs.selectExpr(*keys, *(f"{slots[source]} AS {quoted(name)}" for name, source in columns.items()))
-        for table, columns in model.tables.items()
+        table: inputs.selectExpr(*keys, *(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+        for table, columns in input_columns(model).items()
     }
 
 
+def input_columns(model: RecordModel) -> dict[str, dict[str, str]]:
+    """For each column of each table, the column of :func:`table_inputs` that holds its value."""
+    slots = _slots(model)
+    return {table: {name: slots[it] for name, it in columns.items()} for table, columns in model.tables.items()}
+
+
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of several tables under their ``table_name``, with null in the columns that a table lacks."""
     named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
 
 
-def to_envelopes(records: DataFrame, model: RecordModel, max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
+def to_envelopes(records: DataFrame, model: RecordModel) -> DataFrame:
     """One JSON ``body`` per ``batch_id``, with its number of ``records`` and their least ``fetched_at``.
 
-    Records are ordered by ``pos`` and ``record_id``, and repeated deliveries count once. A document is one value, which
-    one task must hold. So a batch of more than ``max_bytes`` continues in further documents, numbered by ``part``.
+    Records are ordered by ``pos`` and ``record_id``, and repeated deliveries count once. They are shuffled once, still
+    typed, and encoded afterwards. A document is one value, so one task must hold its batch.
     """
-    order = ["pos", "record_id"]
-    encoded = records.select("batch_id", *order, "fetched_at", json.encode(F.struct(*model.schema.names)).alias("text"))
-    bytes_so_far = {"bytes_so_far": RunningSum(F.octet_length("text"))}
-    texts = F.expr("array_join(sort_array(collect_list(struct(pos, record_id, text))).text, ',')")
-    return (
-        in_sequence(encoded.distinct(), ["batch_id"], order, bytes_so_far, measured_on=records)
-        .groupBy("batch_id", F.expr(f"(bytes_so_far - 1) DIV {max_bytes:d} AS part"))
-        .agg(
-            F.count("*").cast("int").alias("records"),
-            F.min("fetched_at").alias("fetched_at"),
-            F.concat(F.lit(f'{{"{model.records_key}":['), texts, F.lit("]}")).alias("body"),
-        )
+    delivered = F.struct("pos", "record_id", F.struct(*model.schema.names).alias("record"))
+    batches = records.groupBy("batch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.collect_set(delivered).alias("deliveries")
     )
+    body = json.encode(F.struct(F.sort_array("deliveries").record.alias(model.records_key)))
+    return batches.select("batch_id", F.array_size("deliveries").alias("records"), "fetched_at", body.alias("body"))
 
 
 def _slots(model: RecordModel) -> dict[str, str]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.time import utc_date
 from rosterline.jobs import flat_table, identity, load, profiles, raw_upkeep, table_upkeep
-from rosterline.operators import sequences
 from rosterline.operators.reshape import to_envelopes
 from rosterline.person import PERSON
 from rosterline.plans import expected_sql
@@ -16,7 +15,7 @@ from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
 from rosterline.sources.dataset import Dataset
 from tests.made_up import START, at, envelope, flat_people, frame, person, raw_object
-from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, values_of
+from tests.support import assert_matches_sql, assert_same_rows, data_files, executed_plan, rows_of, values_of
 
 
 @pytest.fixture
@@ -151,12 +150,24 @@ def test_written_envelopes_load_to_the_same_rows_as_their_records(spark, data, t
         assert_same_rows(rows_of(warehouse.read(table)), rows_of(direct.read(table)))
 
 
-def test_a_batch_too_large_for_one_document_continues_in_others(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "SLICE_ROWS", 10)
-    rows = [person(-1, batch_id=1), *(person(number, batch_id=77, email=str(number)) for number in range(300))]
-    documents = to_envelopes(frame(spark, "person_records", rows), PERSON, max_bytes=5000)
-    small, *parts = documents.sort("batch_id", "part").collect()
-    assert (small.batch_id, small.part, small.records) == (1, 0, 1)
-    assert len(parts) > 5 and max(len(part.body) for part in parts) < 5500
-    emails = [record["email"] for part in parts for record in json.loads(part.body)["results"]]
-    assert emails == [str(number) for number in range(300)]
+def test_each_batch_is_one_document_after_one_shuffle(spark):
+    rows = [person(-1, batch_id=1), *(person(number, batch_id=77, email=str(number)) for number in range(3_000))]
+    documents = to_envelopes(frame(spark, "person_records", rows * 2), PERSON)
+
+    plan = executed_plan(documents)
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+    small, large = sorted(documents.collect())
+    assert (small.batch_id, small.records, large.records) == (1, 1, 3_000)
+    assert [record["email"] for record in json.loads(large.body)["results"]] == list(map(str, range(3_000)))
+
+
+def test_a_batch_too_large_for_one_value_fails_by_name(spark, tmp_path, monkeypatch):
+    def overflowing(records, model):
+        return records.select(F.raise_error("cannot grow the buffer").cast("string").alias("body"))
+
+    monkeypatch.setattr(raw_upkeep, "to_envelopes", overflowing)
+    monkeypatch.setattr(raw_upkeep, "MAX_VALUE_BYTES", 5_000)
+    records = frame(spark, "person_records", [person(1, batch_id=1), person(2, batch_id=77, email="x" * 5_000)])
+    with pytest.raises(ValueError, match="batch 77"):
+        raw_upkeep.write_envelopes(records, str(tmp_path / "envelopes"))
+    assert not (tmp_path / "envelopes").exists()
