@@ -1,12 +1,14 @@
 """Geographic regions by k-means, with latitude and longitude as a plane.
 
-Centres are seeded from a weighted draw of fixed size (Bachem, Lucic and Krause, "Scalable k-means clustering via
-lightweight coresets", 2018) and then moved by Lloyd steps over all points, one aggregation each. The draw is by hash
-and sums are decimal, so the regions depend on neither the partitioning nor the order of the rows.
+Centres are seeded by k-means|| (Bahmani, Moseley, Vattani, Kumar and Vassilvitskii, "Scalable k-means++", 2012) and
+then moved by Lloyd steps. Every pass of both reads all points. Draws are by hash and sums are decimal, so the regions
+depend on neither the partitioning nor the order of the rows.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from rosterline.session import cached
 
 Point = tuple[float, float]
 
-_SEED_POINTS = 512
+_SEEDING_PASSES = 5
 _SEEDINGS = 8
 
 
@@ -34,10 +36,12 @@ def learn_centres(points: DataFrame, regions: int = 12, tolerance: float = 0.002
     the share ``tolerance``.
     """
     with cached(points.groupBy("latitude", "longitude").agg(F.count("*").alias("weight"))) as places:
-        drawn = _draw(places, max(_SEED_POINTS, 2 * regions))
-        if len(drawn) <= regions:
-            return sorted(map(tuple, drawn[:, :2].tolist()))
-        centres = _seeds(drawn[:, :2], drawn[:, 2], regions)
+        candidates = _candidates(places, per_pass=2 * regions)
+        if len(candidates) <= regions:
+            return sorted(candidates)
+        served = dict(places.groupBy(_closest(candidates).index).sum("weight").collect())
+        weights = [served.get(index, 0) for index in range(len(candidates))]
+        centres = _seeds(np.array(candidates), np.array(weights), regions)
         while True:
             moved, gain, cost = _lloyd_step(places, centres)
             if gain <= tolerance * cost:
@@ -92,29 +96,31 @@ def _lloyd_step(places: DataFrame, centres: list[Point]) -> tuple[list[Point], f
     return moved, gain, sum(sorted(group.cost for group in groups))
 
 
-def _draw(places: DataFrame, size: int) -> np.ndarray:
-    """Up to ``size`` rows of latitude, longitude and weight that stand for all places. Remote ones are favoured.
+def _candidates(places: DataFrame, per_pass: int) -> list[Point]:
+    """Each pass draws places in proportion to their weight and their squared distance from those drawn before.
 
-    This is priority sampling: a place is drawn if its chance, divided by a uniform number, is among the highest. Its
-    weight is then raised by the inverse of the probability of that.
+    A pass is a race: every place takes an exponentially distributed time at that rate, and the first to finish win.
     """
-    from_origin = places.withColumn("power", F.expr(_squared_distance((0.0, 0.0))))
-    moments = from_origin.agg(F.sum("weight"), _mean("latitude"), _mean("longitude"), _mean("power"))
-    total, latitude, longitude, power = moments.first()
-    if not total:
-        return np.empty((0, 3))
-    variance = max(power - latitude**2 - longitude**2, 1e-12)
-    chance = f"weight * (1 + ({_squared_distance((latitude, longitude))}) / {variance!r}D)"
-    uniform = "(shiftrightunsigned(xxhash64(latitude, longitude), 11) + 1) / pow(2, 53)"
-    drawn = (
-        places.selectExpr("latitude", "longitude", "weight", f"{chance} AS chance", f"chance / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"), "latitude", "longitude")
-        .limit(size)
-        .collect()
-    )
-    latitudes, longitudes, weights, chances, priorities = np.array(drawn, dtype=float).T
-    cut_off = priorities[-1] if len(drawn) == size else 0
-    return np.column_stack([latitudes, longitudes, weights * np.maximum(1, cut_off / chances)])
+    candidates: list[Point] = []
+    for turn in range(_SEEDING_PASSES):
+        rate = F.col("weight") * (_closest(candidates).distance if candidates else 1)
+        uniform = F.expr(f"(shiftrightunsigned(xxhash64(latitude, longitude, {turn}), 12) + 0.5D) / pow(2, 52)")
+        racing = places.withColumn("time", F.try_divide(-F.log(uniform), rate)).dropna()
+        winners = racing.orderBy("time", "latitude", "longitude").limit(per_pass).collect()
+        candidates += [(place.latitude, place.longitude) for place in winners]
+        if len(winners) < per_pass:
+            break
+    return candidates
+
+
+def _closest(candidates: list[Point]) -> Column:
+    """The squared ``distance`` to the nearest of many points, and its ``index``."""
+
+    def measured(point: Column, index: Column) -> Column:
+        distance = (F.col("latitude") - point[0]) ** 2 + (F.col("longitude") - point[1]) ** 2
+        return F.struct(distance.alias("distance"), index.alias("index"))
+
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(candidates)), "array<array<double>>"), measured))
 
 
 def _seeds(points: np.ndarray, weights: np.ndarray, count: int) -> list[Point]:

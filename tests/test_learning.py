@@ -96,6 +96,14 @@ def test_regions_find_remote_points_whatever_the_partitioning(spark, crowd, remo
     assert_good_regions(rows_of(regions.assign(points, centres)))
 
 
+def test_seeding_reaches_every_small_group_among_many_points(spark):
+    rng = random.Random(2)
+    villages = [(-80.0 + 15 * step, 170.0) for step in range(11)]
+    city = [(rng.gauss(10, 0.001), rng.gauss(10, 0.001)) for _ in range(30_000)]
+    points = spark.createDataFrame(city + villages, "latitude double, longitude double")
+    assert set(villages) < set(regions.learn_centres(points))
+
+
 def test_odd_batches_stand_out_with_their_reason(spark, tmp_path):
     rng, records = random.Random(4), []
 
