@@ -26,8 +26,16 @@ def shape(text: Column | str) -> Column:
     return F.translate(text, string.digits + string.ascii_letters, "9" * 10 + "A" * 52)
 
 
-def shape_pattern(template: Column | str) -> Column:
-    """The regular expression for a template in which ``9`` is a digit and ``A`` an upper-case letter."""
-    literal = F.regexp_replace(template, r"\p{Punct}", r"\\$0")
-    classes = F.replace(F.replace(literal, F.lit("9"), F.lit("[0-9]")), F.lit("A"), F.lit("[A-Z]"))
-    return F.concat(F.lit(r"\A"), classes, F.lit(r"\z"))
+def fits_template(text: Column, template: Column) -> Column:
+    """Whether ``text`` has a digit where ``template`` has ``9``, a capital for ``A``, and elsewhere the same."""
+
+    def fits(character: Column, wanted: Column) -> Column:
+        return (
+            F.when(wanted == "9", character.between("0", "9"))
+            .when(wanted == "A", character.between("A", "Z"))
+            .otherwise(character == wanted)
+        )
+
+    places = F.sequence(F.lit(1), F.length(template))
+    each_fits = F.forall(places, lambda at: fits(F.substring(text, at, 1), F.substring(template, at, 1)))
+    return (F.length(text) == F.length(template)) & each_fits

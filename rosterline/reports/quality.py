@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.text import shape_pattern
+from rosterline.functions.text import fits_template
 from rosterline.functions.time import utc_date
 from rosterline.model import RecordModel
 from rosterline.operators.joins import lookup
@@ -15,14 +15,14 @@ from rosterline.operators.latest import latest_accounts
 from rosterline.person import PERSON
 from rosterline.schemas import quoted
 
-# Each rule is true for a record that breaks it. ``postcode_pattern`` is null unless the nationality is known.
+# Each rule is true for a record that breaks it. ``postcode_template`` is null unless the nationality is known.
 CONTENT_RULES = {
     "uuid_missing": "coalesce(login_uuid, '') = ''",
     "email_malformed": "NOT regexp_count(email, '@') <=> 1",
     "no_number": "coalesce(phone, '') = '' AND coalesce(cell, '') = ''",
     "age_range": "dob_age IS NULL OR dob_age NOT BETWEEN 0 AND 120",
-    "nat_unknown": "postcode_pattern IS NULL",
-    "postcode_shape": "postcode_pattern IS NOT NULL AND (postcode IS NULL OR NOT postcode RLIKE postcode_pattern)",
+    "nat_unknown": "postcode_template IS NULL",
+    "postcode_shape": "postcode_template IS NOT NULL AND NOT postcode_fits <=> true",
 }
 
 # Fields in which any frequent value is suspect, with their flat columns.
@@ -65,14 +65,15 @@ def column_profile(people: DataFrame, model: RecordModel = PERSON) -> DataFrame:
 
 def broken_rules(people: DataFrame, nationalities: DataFrame, rules: Mapping[str, str] = CONTENT_RULES) -> DataFrame:
     """Per UTC date of the fetch and rule: the records, how many break the rule, and the first of those."""
-    patterns = nationalities.select("nat", shape_pattern("postcode_shape").alias("postcode_pattern"))
+    templates = nationalities.selectExpr("nat", "postcode_shape AS postcode_template")
     totals = [
         f"struct('{name}' AS rule_name, count(*) AS records, count_if({name}) AS violations,"
         f" min(record_id) FILTER (WHERE {name}) AS first_record_id)"
         for name in rules
     ]
     return (
-        people.join(patterns, "nat", "left")
+        people.join(templates, "nat", "left")
+        .withColumn("postcode_fits", fits_template(F.col("postcode"), F.col("postcode_template")))
         .withColumn("run_date", utc_date("fetched_at"))
         .selectExpr("record_id", "run_date", *(f"{broken} AS {name}" for name, broken in rules.items()))
         .distinct()
