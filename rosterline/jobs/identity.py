@@ -9,7 +9,7 @@ from rosterline.functions.profile import email_key, number_key
 from rosterline.operators.components import connected_components
 from rosterline.operators.joins import lookup
 from rosterline.operators.latest import dated_value
-from rosterline.session import cached, materialize
+from rosterline.session import Intermediates, cached, materialize
 from rosterline.sinks.warehouse import Replace, Warehouse
 
 MASTER = "golden_people"
@@ -38,23 +38,23 @@ def with_clusters(people: DataFrame, *columns: str) -> DataFrame:
     """
     records = people.withColumns({"email_key": email_key(F.col("email")), "cell_key": number_key(F.col("cell"))})
     records = records.select("record_id", *_IDENTIFIERS, *columns)
-    nodes = materialize(
-        records.groupBy(*_IDENTIFIERS)
-        .agg(F.min("record_id").alias("node"), F.count_distinct("record_id").alias("records"))
-        .dropna("all", subset=_IDENTIFIERS)
-    )
-
-    components = connected_components(_links(nodes))
-    own_if_unlinked = F.coalesce("component", "node")
-    placed = materialize(nodes.join(components, "node", "left").withColumn("component", own_if_unlinked))
-    clusters = placed.groupBy("component").agg(
-        F.min("node").alias("cluster_id"),
-        F.sum("records").alias("cluster_records"),
-        F.count_distinct("login_uuid").alias("cluster_accounts"),
-    )
-    # A record that is alone in its cluster needs no lookup.
-    shared = materialize(clusters.where("cluster_records > 1"))
-    known = lookup(placed.select(*_IDENTIFIERS, "component"), shared, ["component"], "inner")
+    with Intermediates(people.sparkSession) as scratch:
+        nodes = scratch.store(
+            records.groupBy(*_IDENTIFIERS)
+            .agg(F.min("record_id").alias("node"), F.count_distinct("record_id").alias("records"))
+            .dropna("all", subset=_IDENTIFIERS)
+        )
+        components = connected_components(_links(nodes), scratch.store)
+        own_if_unlinked = F.coalesce("component", "node")
+        placed = scratch.store(nodes.join(components, "node", "left").withColumn("component", own_if_unlinked))
+        clusters = placed.groupBy("component").agg(
+            F.min("node").alias("cluster_id"),
+            F.sum("records").alias("cluster_records"),
+            F.count_distinct("login_uuid").alias("cluster_accounts"),
+        )
+        # A record that is alone in its cluster needs no lookup.
+        shared = clusters.where("cluster_records > 1")
+        known = materialize(lookup(placed.select(*_IDENTIFIERS, "component"), shared, ["component"], "inner"))
     return lookup(records, known, _IDENTIFIERS).selectExpr(
         "record_id",
         *columns,

@@ -11,7 +11,7 @@ from rosterline.operators.latest import latest_per
 from rosterline.operators.reshape import table_rows
 from rosterline.operators.sequences import Following, Previous, RunningSum, in_sequence
 from rosterline.person import PERSON
-from rosterline.session import materialize
+from rosterline.session import Intermediates
 from rosterline.sinks.warehouse import Append, Replace, Warehouse
 
 CURRENT = "current_profiles"
@@ -47,22 +47,23 @@ def merge_address_history(people: DataFrame, warehouse: Warehouse, load_id: str
         .select("login_uuid", F.col("fetched_at").alias("valid_from"), "record_id", *_ADDRESS)
         .withColumn("run_date", utc_date("valid_from"))
     )
-    if warehouse.has_table(HISTORY):
-        history = _merged(delivered, warehouse.read(HISTORY), warehouse.read(SIGHTINGS))
-    else:
-        history = _versions(delivered)
-    warehouse.commit({SIGHTINGS: Append(delivered), HISTORY: Replace(history)}, load_id)
+    with Intermediates(people.sparkSession) as scratch:
+        if warehouse.has_table(HISTORY):
+            history = _merged(delivered, warehouse.read(HISTORY), warehouse.read(SIGHTINGS), scratch)
+        else:
+            history = _versions(delivered)
+        warehouse.commit({SIGHTINGS: Append(delivered), HISTORY: Replace(history)}, load_id)
 
 
-def _merged(delivered: DataFrame, history: DataFrame, sightings: DataFrame) -> DataFrame:
+def _merged(delivered: DataFrame, history: DataFrame, sightings: DataFrame, scratch: Intermediates) -> DataFrame:
     (oldest,) = delivered.agg(F.min("run_date")).first()
     # Parquet's statistics skip the older sightings. The versions that they started stand in for them.
     recent = sightings.where(F.col("run_date") >= oldest)
     settled = history.withColumns({"record_id": F.lit(0), "run_date": utc_date("valid_from")})
     known = recent.unionByName(settled.where(F.col("run_date") < oldest).select(*sightings.columns))
 
-    accounts = materialize(delivered.select("login_uuid").distinct())
-    earlier = materialize(lookup(known, accounts, ["login_uuid"], "left_semi"))
+    accounts = scratch.store(delivered.select("login_uuid").distinct())
+    earlier = scratch.store(lookup(known, accounts, ["login_uuid"], "left_semi"))
     untouched = lookup(history, accounts, ["login_uuid"], "left_anti")
     return untouched.unionByName(_versions(earlier.unionByName(delivered)))
 

@@ -56,7 +56,7 @@ class Intermediates:
         spark = rows.sparkSession
         folder = self._files.new_path(self._root, prefix="intermediate-")
         try:
-            with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
                 rows.write.parquet(folder)
         except BaseException:
             self._files.remove(folder)
@@ -84,7 +84,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     They keep their lineage, so what a lost executor held is computed again.
     """
     # By default a cache keeps every partition of a shuffle, however small, and each would become a file.
-    with _setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
@@ -107,7 +107,8 @@ def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:

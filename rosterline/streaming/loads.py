@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+
 from pyspark.sql import DataFrame
 
 from rosterline.functions.json import allow_repeated_keys
@@ -9,19 +11,22 @@ from rosterline.jobs.load import LoadReport, load_objects
 from rosterline.sinks import IncrementId, Target
 from rosterline.streaming.increments import apply_increments
 
+_REPORTS_KEPT = 1_000
+
 
 def load_new_objects(
     objects: DataFrame, target: Target, progress: str, every: str | None = None, **options
 ) -> list[LoadReport]:
     """Load each object of a stream exactly once, with one commit and one report per increment.
 
-    Invalid objects are reported and do not stop the stream. ``options`` are those of ``load_objects``.
+    Invalid objects are reported and do not stop the stream. ``options`` are those of ``load_objects``. Every
+    report is logged; a stream that runs on, at the interval ``every``, returns only the latest.
     """
     allow_repeated_keys(objects.sparkSession)
-    reports = []
+    reports = deque(maxlen=_REPORTS_KEPT if every else None)
 
     def load(increment: DataFrame, load_id: IncrementId) -> None:
         reports.append(load_objects(increment, target, load_id=load_id, **options))
 
     apply_increments(objects, target, progress, load, every)
-    return reports
+    return list(reports)
