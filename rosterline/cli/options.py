@@ -54,6 +54,7 @@ def fetching(parser: ArgumentParser) -> None:
     parser.add_argument("--calls", type=int, default=1, help="calls to --url on that date")
     parser.add_argument("--records", type=int, help=f"records per call ({RECORDS_PER_REQUEST} for --url)")
     parser.add_argument("--tasks", type=int, help="tasks that call at the same time; by default all cores do")
+    parser.add_argument("--rate", type=float, help="most calls per second to one host; by default there is no limit")
     parser.add_argument("--recorded", help="Parquet log of answers to replay in place of the service")
 
 
@@ -74,7 +75,7 @@ def chosen_requests(spark: SparkSession, options: Namespace) -> DataFrame:
 def chosen_service(spark: SparkSession, options: Namespace) -> Service:
     if options.recorded:
         return RecordedService(spark.read.schema(SCHEMAS["api_responses"]).parquet(options.recorded))
-    return LiveService(tasks=options.tasks)
+    return LiveService(tasks=options.tasks, calls_per_second=options.rate)
 
 
 def chosen_target(spark: SparkSession, options: Namespace) -> Target:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterline.filesystem import FileSystem
 from rosterline.functions.time import utc_date
 from rosterline.functions.web import SUCCESS, with_url_count
-from rosterline.session import materialize, write_counted
+from rosterline.session import Intermediates, write_counted
 from rosterline.sources import raw_zone
 from rosterline.sources.service import Service
 
@@ -56,6 +56,9 @@ def extract(
     A failed request lands nothing and stops nothing, while an error in writing is raised. Requests that are already
     in the zone or in the failure log are not called again, so an interrupted extract is resumed by running it again.
 
+    Each body is judged once and not regrouped, so every task writes a file for each date that it holds. After
+    extracting many dates at once, ``compact`` packs those.
+
     Args:
         requests: ``request_id``, which becomes the id of the landed object, ``url`` and ``scheduled_at``.
         zone: the folder of the raw zone. Its earlier files are kept.
@@ -66,18 +69,18 @@ def extract(
         raise ValueError("attempts must be at least 1")
     planned = requests.select("request_id", "url", utc_date("scheduled_at").alias("run_date"))
     requested, first, last = planned.agg(F.count("*"), F.min("run_date"), F.max("run_date")).first()
-    pending = planned
-    if settled := _settled(requests.sparkSession, zone, failure_log):
-        known = reduce(DataFrame.unionByName, settled.values()).where(F.col("run_date").between(first, last))
-        # Stored, because this job is about to change the folders that the list is derived from.
-        pending = materialize(planned.join(known, "request_id", "left_anti"))
-
-    failed = landed = 0
-    if zone not in settled or not pending.isEmpty():
-        successes, failures = _fetch(pending, service, attempts)
-        # Failures are settled first, so that resuming after an error in landing does not give them another try.
-        failed = _log_failures(failures, failure_log)
-        landed = raw_zone.land(_as_objects(successes), zone, regroup=first != last)
+    pending, failed, landed = planned, 0, 0
+    with Intermediates(requests.sparkSession) as scratch:
+        if settled := _settled(requests.sparkSession, zone, failure_log):
+            known = reduce(DataFrame.unionByName, settled.values()).where(F.col("run_date").between(first, last))
+            # Stored, because this job is about to change the folders that the list is derived from.
+            pending = scratch.store(planned.join(known, "request_id", "left_anti"))
+
+        if zone not in settled or not pending.isEmpty():
+            successes, failures = _fetch(pending, service, attempts, scratch)
+            # Failures are settled first, so that resuming after an error in landing does not give them another try.
+            failed = _log_failures(failures, failure_log)
+            landed = raw_zone.land(_as_objects(successes), zone, regroup=False)
 
     report = ExtractReport(requested, requested - failed - landed, failed, landed)
     log.info("%s", report)
@@ -99,12 +102,12 @@ def _settled(spark: SparkSession, zone: str, failure_log: str | None) -> dict[st
     return settled
 
 
-def _fetch(requests: DataFrame, service: Service, attempts: int) -> tuple[DataFrame, DataFrame]:
+def _fetch(requests: DataFrame, service: Service, attempts: int, scratch: Intermediates) -> tuple[DataFrame, DataFrame]:
     """The last attempt of each request: those that succeeded and those that failed."""
     successes, failures = [], requests
     for attempt in range(1, attempts + 1):
-        due = requests if attempt == 1 else materialize(failures.select(*requests.columns))
-        calls = service.call(due, attempt).withColumn("attempt", F.lit(attempt))
+        calls = service.call(failures.select(*requests.columns), attempt)
+        calls = scratch.store(calls).withColumn("attempt", F.lit(attempt))
         successes.append(calls.where(F.col("outcome") == SUCCESS))
         failures = calls.where(F.col("outcome") != SUCCESS)
     return reduce(DataFrame.unionByName, successes), failures

@@ -22,14 +22,14 @@ from rosterline.sources.service import LiveService, RecordedService, Service
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each request once and land the payloads by run date; gives each request's outcome."""
     data = Dataset(spark, data_dir)
-    settled = _extracted(data.table("api_requests"), RecordedService(data.documents("api_responses")), attempts=1)
+    settled = _extracted(data.table("api_requests"), RecordedService(data.table("api_responses")), attempts=1)
     return settled.select("request_id", "outcome", "fetched_at", "run_date", "body_sha256")
 
 
 def extract_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract with a second try for the requests that fail; gives the attempts made and what landed."""
     data = Dataset(spark, data_dir)
-    settled = _extracted(data.table("api_requests"), RecordedService(data.documents("api_responses")), attempts=2)
+    settled = _extracted(data.table("api_requests"), RecordedService(data.table("api_responses")), attempts=2)
     return settled.selectExpr(
         "request_id", "attempt AS attempts_made", "outcome = 'landed' AS landed", "fetched_at", "body_sha256"
     )
@@ -46,7 +46,7 @@ def daily_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     requests = data.table("api_requests").withColumn("run_date", utc_date("scheduled_at"))
     warehouse, folder = new_warehouse(spark), scratch_folder(spark, "ingest")
-    service = RecordedService(data.documents("api_responses"))
+    service = RecordedService(data.table("api_responses"))
     ingest = Ingest(service, f"{folder}/raw", warehouse, f"{folder}/state", keys=["run_date"], retry_pause_seconds=0)
 
     (middle,) = requests.selectExpr("min(run_date) + CAST(datediff(max(run_date), min(run_date)) / 2 AS INT)").first()

@@ -5,6 +5,8 @@ Nothing in the workflow raises for a failed call, a short answer or a refused do
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,17 @@ def daily_losses(yields: DataFrame) -> DataFrame:
     )
 
 
-def make_up_requests(yields: DataFrame, model: RecordModel = PERSON) -> DataFrame:
-    """For each request that yields less than it asked for: the records ``missing`` and a ``url`` that asks for them."""
+def make_up_requests(yields: DataFrame, delay: timedelta = timedelta(days=1), model: RecordModel = PERSON) -> DataFrame:
+    """For each request that yields less than it asked for, a new request for the ``missing`` records.
+
+    The result can go straight into the extract. A new request is due ``delay`` after the one that it ``makes_up_for``.
+    Its id is a negative digest of that one's, so planning twice calls nothing twice.
+    """
     short = yields.withColumn("missing", F.expr("asked - loadable")).where("missing > 0")
-    url = with_url_count(F.col("url"), model.records_key, F.col("missing"))
-    return short.select("request_id", "missing", url.alias("url"))
+    return short.select(
+        F.expr("-1 - CAST(conv(left(md5(CAST(request_id AS STRING)), 15), 16, 10) AS BIGINT) AS request_id"),
+        with_url_count(F.col("url"), model.records_key, F.col("missing")).alias("url"),
+        F.timestamp_micros(F.unix_micros("scheduled_at") + delay // timedelta(microseconds=1)).alias("scheduled_at"),
+        F.col("request_id").alias("makes_up_for"),
+        "missing",
+    )

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import gzip
-import http.client
 import math
 import time
-import urllib.error
-import urllib.request
-import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from email.message import Message
-from typing import NamedTuple, Protocol
+from functools import partial
+from http.client import HTTPException
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.web import TIMEOUT_MS, attempt_outcome
-from rosterline.session import materialize
+from rosterline.sources.http import Client, Pace, Reply, millis_since
+
+Transport = Callable[[str, float], Reply]
 
 _ANSWER_DDL = "answered_at timestamp, wait_ms int, http_status int, body string"
 _ANSWER = pa.schema(
@@ -29,83 +28,58 @@ _ANSWER = pa.schema(
 )
 _ANSWERS_IN_MEMORY = 256
 _REQUESTS_PER_TASK = 2_000
-_HEADERS = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "rosterline"}
 
 
 class Service(Protocol):
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Each request once, with ``answered_at``, ``wait_ms``, ``http_status``, ``body`` and ``outcome`` added.
 
-        Reading the result again gives the same answers. A failure is an answer with nulls, never an error.
+        A failure is an answer with nulls, never an error. Store the result before using it: reading it a second time
+        may call again, and bring other people.
         """
 
 
-class Reply(NamedTuple):
-    http_status: int | None
-    body: str | None
-    wait_ms: int | None = None
-
-
-def http_get(url: str, timeout_seconds: float) -> Reply:
-    """One GET request. The body is null if the status is an error or the bytes are not text."""
-    if not url.lower().startswith(("http://", "https://")):
-        raise ValueError("only http and https URLs are fetched")
-    request = urllib.request.Request(url, headers=_HEADERS)
-    started = time.monotonic()
-    try:
-        response = urllib.request.urlopen(request, timeout=timeout_seconds)
-    except urllib.error.HTTPError as refusal:
-        with refusal:
-            return Reply(refusal.code, None, _millis_since(started))
-    wait_ms = _millis_since(started)
-    with response:
-        return Reply(response.status, _text_of(response.read(), response.headers), wait_ms)
-
-
 @dataclass(frozen=True)
 class LiveService:
-    """Calls each request's ``url`` from the executors.
+    """Calls each request's ``url`` from the executors. Each task keeps its connections open.
 
     Attributes:
         tasks: how many tasks share the calls, to limit the load on the service. By default the whole cluster calls,
             in tasks that are small enough to be repeated cheaply.
         calls_per_task: how many calls a task has under way at a time.
+        calls_per_second: the most that one host gets from all tasks together. By default there is no limit.
+        body_seconds: how long a body may take to arrive. A slower one is a timeout, and nothing of it lands.
         retry_pause_seconds: how long to wait before the failed requests are tried again.
-        transport: makes one call, given the URL and the timeout in seconds.
+        transport: makes one call in place of the HTTP client, given the URL and the timeout in seconds.
     """
 
     tasks: int | None = None
     calls_per_task: int = 8
+    calls_per_second: float | None = None
+    body_seconds: float = 60
     retry_pause_seconds: float = 300
-    transport: Callable[[str, float], Reply] = http_get
+    transport: Transport | None = None
 
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
         calls, cores = requests.count(), requests.sparkSession.sparkContext.defaultParallelism
         if attempt > 1 and calls:
             time.sleep(self.retry_pause_seconds)
-        shares = requests.repartition(self.tasks or max(cores, calls // _REQUESTS_PER_TASK), "request_id")
-        answers = shares.mapInArrow(self._answer_batches, f"{requests.schema.toDDL()}, {_ANSWER_DDL}")
-        # A second call would return other people, so the answers go to shared storage before anything reads them.
-        return materialize(answers.withColumn("outcome", attempt_outcome()))
-
-    def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(self.calls_per_task) as pool:
+        # Tasks divide a limit among them, so there must be no more of them than run at once.
+        tasks = self.tasks or (cores if self.calls_per_second else max(cores, calls // _REQUESTS_PER_TASK))
+        answer = partial(self._answer_batches, calls_per_second=(self.calls_per_second or math.inf) / tasks)
+        shares = requests.repartition(tasks, "request_id")
+        answers = shares.mapInArrow(answer, f"{requests.schema.toDDL()}, {_ANSWER_DDL}")
+        return answers.withColumn("outcome", attempt_outcome())
+
+    def _answer_batches(self, batches: Iterator[pa.RecordBatch], calls_per_second: float) -> Iterator[pa.RecordBatch]:
+        with closing(Client(self.body_seconds)) as client, ThreadPoolExecutor(self.calls_per_task) as pool:
+            answer = partial(_answer, transport=self.transport or client.get, pace=Pace(calls_per_second))
             for batch in batches:
                 for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                     asked = batch.slice(start, _ANSWERS_IN_MEMORY)
-                    replies = list(pool.map(self._answer, asked["url"].to_pylist()))
-                    answers = pa.RecordBatch.from_pylist(replies, _ANSWER)
+                    answers = pa.RecordBatch.from_pylist(list(pool.map(answer, asked["url"].to_pylist())), _ANSWER)
                     yield pa.record_batch(asked.columns + answers.columns, names=asked.column_names + _ANSWER.names)
 
-    def _answer(self, url: str) -> dict:
-        started = time.monotonic()
-        try:
-            reply = self.transport(url, TIMEOUT_MS / 1000)
-        except (OSError, ValueError, http.client.HTTPException) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            reply = Reply(None, None, max(_millis_since(started), TIMEOUT_MS + 1) if timed_out else None)
-        return {"answered_at": datetime.now(UTC), **reply._asdict()}
-
 
 @dataclass(frozen=True)
 class RecordedService:
@@ -115,18 +89,17 @@ class RecordedService:
 
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
         answers = self.responses.where(F.col("attempt") == attempt).select("request_id", *_ANSWER.names)
-        # Judged before the shuffle, so that a reader of outcomes alone moves no bodies.
-        judged = answers.withColumn("outcome", attempt_outcome()).dropDuplicates(["request_id"])
+        # One shuffle by request serves both to drop repeats and to join. Only the bodies that are left are judged.
+        judged = answers.dropDuplicates(["request_id"]).withColumn("outcome", attempt_outcome())
         return requests.join(judged, "request_id", "left").fillna("no_answer", "outcome")
 
 
-def _text_of(content: bytes, headers: Message) -> str | None:
+def _answer(url: str, transport: Transport, pace: Pace) -> dict:
     try:
-        plain = gzip.decompress(content) if headers.get("Content-Encoding", "").lower() == "gzip" else content
-        return plain.decode(headers.get_content_charset("utf-8"))
-    except (UnicodeError, LookupError, gzip.BadGzipFile, zlib.error, EOFError):
-        return None
-
-
-def _millis_since(started: float) -> int:
-    return math.ceil((time.monotonic() - started) * 1000)
+        pace.wait(url)
+        started = time.monotonic()
+        reply = transport(url, TIMEOUT_MS / 1000)
+    except (OSError, ValueError, HTTPException) as error:
+        timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+        reply = Reply(None, None, max(millis_since(started), TIMEOUT_MS + 1) if timed_out else None)
+    return {"answered_at": datetime.now(UTC), **reply._asdict()}

@@ -1,24 +1,24 @@
 """The extract and the service behind it. No test opens a connection; all hosts and answers are made up."""
 
-import email.message
-import gzip
-import io
+import time
 import urllib.error
-import urllib.request
-import urllib.response
 import uuid
 from collections import Counter
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from rosterline.jobs.extract import ExtractReport, ask_for, extract, plan_requests, read_failures
 from rosterline.plans import extraction
+from rosterline.reports import losses
 from rosterline.sources import raw_zone
-from rosterline.sources.service import LiveService, Reply, http_get
+from rosterline.sources.dataset import Dataset
+from rosterline.sources.http import Reply
+from rosterline.sources.service import LiveService, RecordedService
 from tests import made_up
-from tests.support import data_files, stored_rows, values_of
+from tests.support import data_files, executed_plan, stored_rows, values_of
 
 
 def requests_for(spark, *paths, first_id=0):
@@ -46,7 +46,7 @@ def service(calls):
             raise urllib.error.URLError(TimeoutError())
         if path == "down" or (path == "flaky" and len(list(calls.glob("flaky.*"))) == 1):
             raise ConnectionRefusedError()
-        bodies = {"html": "<html>", "null": "null", "misfit": '{"results": [{"id": 1, "name": "Test User"}]}'}
+        bodies = {"html": "<html>", "null": "null", "misfit": '{"results": [{"picture": 404, "login": "guest"}]}'}
         return Reply(404, None) if path == "gone" else Reply(200, bodies.get(path, f'{{ "unknown": "é {path}" }}'))
 
     return LiveService(tasks=2, retry_pause_seconds=0, transport=transport)
@@ -66,7 +66,7 @@ def test_payloads_land_whole_and_failures_are_counted(spark, tmp_path, service,
     landed = raw_zone.read(spark, zone).sort("object_id").collect()
     assert [(row.run_date, bytes(row.payload).decode()) for row in landed] == [
         (date(2025, 6, 5), '{ "unknown": "é good" }'),
-        (date(2025, 6, 6), '{"results": [{"id": 1, "name": "Test User"}]}'),
+        (date(2025, 6, 6), '{"results": [{"picture": 404, "login": "guest"}]}'),
     ]
     outcomes = [row.outcome for row in read_failures(spark, failures).sort("request_id").collect()]
     assert outcomes == ["http_error", "connection_error", "timeout", "no_payload", "no_payload"]
@@ -120,34 +120,41 @@ def test_planned_requests_have_the_same_ids_only_on_the_same_date(spark):
     assert ids(1) == ids(1) and len(ids(1) | ids(2)) == 6
 
 
-@pytest.mark.parametrize(
-    ("content", "content_type", "body"),
-    [
-        ("é".encode(), "application/json", "é"),
-        (b"\xe9", "text/json; charset=latin-1", "é"),
-        (b"\xe9", "text/json", None),
-        (gzip.compress(b"{}", mtime=0), "text/json\nContent-Encoding: gzip", "{}"),
-        (gzip.compress(b"{}", mtime=0)[:-3], "text/json\nContent-Encoding: gzip", None),
-    ],
-)
-def test_get_decodes_the_answer(monkeypatch, content, content_type, body):
-    def urlopen(request, timeout):
-        assert (request.get_method(), request.full_url, timeout) == ("GET", "https://service.test/", 10)
-        headers = email.message_from_string(f"Content-Type: {content_type}")
-        return urllib.response.addinfourl(io.BytesIO(content), headers, request.full_url, 200)
+def test_each_recorded_body_is_read_once_and_shuffled_once(spark, feed, tmp_path, as_if_large):
+    data, reads = Dataset(spark, feed), spark.sparkContext.accumulator(0)
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_get("https://service.test/", 10)[:2] == (200, body)
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
 
+    service = RecordedService(data.table("api_responses").withColumn("body", counted("body")))
+    extract(data.table("api_requests"), str(tmp_path / "raw"), service, failure_log=str(tmp_path / "failed"))
+    assert reads.value == 3
 
-def test_get_reports_an_error_status(monkeypatch):
-    def urlopen(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, 503, "busy", email.message.Message(), io.BytesIO())
+    plan = executed_plan(service.call(data.table("api_requests"), 1))
+    assert plan.count("Exchange") == 2 and plan.count("FileScan") == 2
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_get("https://service.test/", 10)[:2] == (503, None)
 
-
-def test_a_url_cannot_read_local_files():
-    with pytest.raises(ValueError):
-        http_get(f"file://{__file__}", 10)
+def test_all_tasks_together_keep_to_the_rate_of_a_host(spark, tmp_path, calls):
+    def transport(url, _):
+        (calls / f"{time.time()}").touch()
+        return Reply(200, "{}")
+
+    paced = LiveService(tasks=2, calls_per_second=20, transport=transport)
+    assert extract(requests_for(spark, *"abcdefghijklmnopqrstuv"), str(tmp_path / "raw"), paced).landed == 22
+    times = [float(file.name) for file in calls.iterdir()]
+    assert max(times) - min(times) > 0.9
+
+
+def test_make_up_requests_go_straight_into_the_extract_of_the_same_zone(spark, feed, tmp_path):
+    data, places = Dataset(spark, feed), {"zone": str(tmp_path / "raw"), "failure_log": str(tmp_path / "failed")}
+    requests, responses = ask_for(data.table("api_requests"), 3), data.table("api_responses")
+    extract(requests, service=RecordedService(responses), **places)
+
+    make_ups = losses.make_up_requests(losses.request_yields(requests, responses))
+    echo = LiveService(tasks=1, transport=lambda url, _: Reply(200, url.rpartition("=")[2]))
+    assert extract(make_ups, service=echo, **places) == ExtractReport(3, 0, 0, 3)
+    assert extract(make_ups, service=echo, **places) == ExtractReport(3, 3, 0, 0)
+    next_day = raw_zone.read(spark, places["zone"]).where(F.col("run_date") == date(2025, 6, 6))
+    assert values_of(next_day, "payload") == [b"2", b"2", b"3"]
