@@ -44,6 +44,13 @@ _PLAIN_FRACTION = r"-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,7}[1-9])(?![\deE])"
 # Any other number in the place of a value. A match inside a string costs time but changes nothing.
 _RESPELLED = rf"[:,\[][ \t\r\n]*(?=[-0-9][-+.eE0-9]*+[ \t\r\n,}}\]])(?!{_SHORT_INTEGER}|{_PLAIN_FRACTION})"
 
+# Spark's parser takes at most 20 million characters in a string, 50,000 in a key and 1,000 in a number, and 1,000
+# levels of nesting, of which the functions here use up to three.
+_HUGE_BYTES = 20_000_000
+_LONG_KEY = 50_000
+_LONG_NUMBER = r"(?<![-+.eE0-9])[-+.eE0-9]{1000}"
+_DEEP = 997
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
@@ -84,6 +91,27 @@ def is_json(text: Column) -> Column:
     return F.isnotnull(_one_pass(text, StructType())) | F.isnotnull(decode(text))
 
 
+def may_exceed_limits(text: Column) -> Column:
+    """Whether the functions here might refuse ``text`` only for its size or shape. Never null.
+
+    A document that is smaller than the longest string, and that one pass accepts, is within all limits.
+    """
+
+    def is_suspect(document: Column) -> Column:
+        openings = F.regexp_count(document, F.lit(r"[\[{]"))
+        is_extreme = (F.octet_length(document) > _LONG_KEY) | (openings > _DEEP) | document.rlike(_LONG_NUMBER)
+        bare = F.regexp_replace(document, _STRING, "")
+        is_balanced = F.regexp_count(bare, F.lit(r"[\[{]")) == F.regexp_count(bare, F.lit(r"[\]}]"))
+        return F.isnull(_one_pass(document, StructType())) & is_extreme & is_balanced
+
+    return F.coalesce(let(text, lambda it: (F.octet_length(it) > _HUGE_BYTES) | is_suspect(it)), F.lit(False))
+
+
+def modest_text(payload: Column) -> Column:
+    """Like :func:`utf8_text`, but also null for a document so large that one of its strings may be too long to read."""
+    return F.when(F.length(payload) <= _HUGE_BYTES, utf8_text(payload))
+
+
 def json_type(text: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null', for text that is known to be JSON."""
     kinds = """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
@@ -137,7 +165,8 @@ def array_elements(text: Column, key: str) -> Column:
     def read(document: Column) -> Column:
         objects = _one_pass(document, StructType().add(key, ArrayType(StructType())))[key]
         is_plain = F.forall(objects, F.isnotnull) & ~document.rlike(_RESPELLED)
-        return F.when(is_plain, copies(document)).otherwise(let(_shield_numbers(document), exactly))
+        slowly = F.when(~may_exceed_limits(document), let(_shield_numbers(document), exactly))
+        return F.when(is_plain, copies(document)).otherwise(slowly)
 
     return let(text, read)
 

@@ -1,7 +1,11 @@
 """From stored JSON envelopes to checked records.
 
 Every operator takes raw objects, that is rows with a binary ``payload``, and passes their other columns on. None of
-them shuffles. A sound envelope is parsed once; only one that fails is taken apart to find out why.
+them shuffles. A sound envelope is parsed once, in the JVM; only one that fails is taken apart to find out why.
+
+A document beyond the limits of Spark's parser goes to a second, exact reader, so every operator gives it the same
+verdict. Jobs that keep their rows learn of such documents on the way, through :func:`fully_read`. The lazy operators
+look for them in a quick pass beforehand. Where there are none, no plan holds any Python.
 
 Parsing goes straight into ``posexplode``. Given a named column instead, Spark would push a filter for empty arrays
 below it and parse everything again.
@@ -9,72 +13,126 @@ below it and parse everything again.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rosterline.functions import json
 from rosterline.model import RecordModel
+from rosterline.operators import outsized
+from rosterline.schemas import constraints
+from rosterline.session import cached, materialize
 
 VALID = "valid"
 BAD_RECORDS = "bad_records"
 BAD_RECORD = "bad_record"
 WHOLE_OBJECT = -1
 
+_OUTSIZED = "outsized"
 
-def check_objects(objects: DataFrame, model: RecordModel) -> DataFrame:
-    """Add ``status`` and, for valid objects, the array of typed ``records``.
 
-    The status is the first that applies of 'empty', 'not_utf8', 'not_json', 'no_results' (no array under the records
-    key), 'bad_records' (an element does not fit the schema) and 'valid'.
-    """
-    status = (
-        F.when(F.isnotnull("records"), VALID)
-        .when(F.isnotnull(json.array_length(_text(), model.records_key)), BAD_RECORDS)
-        .otherwise(_why_unreadable())
-    )
-    return objects.withColumn("records", _typed_records(model)).withColumn("status", status)
+class Reader:
+    """Column expressions over ``objects``. Each array is null for an object that has no array of records."""
 
+    def __init__(self, objects: DataFrame, records_key: str, schema: StructType):
+        self.objects, self.records_key, self.schema = objects, records_key, schema
+        self.carried = [name for name in objects.columns if name != "payload"]
 
-def diagnose(objects: DataFrame, model: RecordModel) -> DataFrame:
-    """Per object, without reading any value: its ``status``, ``records``, ``bad_records`` and ``first_bad_pos``."""
-    status = (
-        F.when(F.isnull("fits"), _why_unreadable()).when(F.array_contains("fits", False), BAD_RECORDS).otherwise(VALID)
-    )
-    return objects.withColumn("fits", _verdicts(model)).select(
-        *_carried(objects),
-        status.alias("status"),
-        F.expr("array_size(fits) AS records"),
-        F.expr("array_size(array_remove(fits, true)) AS bad_records"),
-        F.expr("CAST(nullif(array_position(fits, false), 0) - 1 AS INT) AS first_bad_pos"),
-    )
+    def records(self) -> Column:
+        """The typed records, or null unless each one fits."""
+        envelope = json.parse(_modest_text(), StructType().add(self.records_key, ArrayType(self.schema)))
+        return _if_all_fit(envelope[self.records_key])
 
+    def verdicts(self) -> Column:
+        """Whether each element fits."""
+        return json.array_verdicts(_modest_text(), self.records_key, self.schema)
 
-def valid_records(objects: DataFrame, model: RecordModel) -> DataFrame:
-    """One row per ``record`` of a valid object, with its index ``pos``. Other objects give no rows."""
-    return objects.select(*_carried(objects), F.posexplode(_typed_records(model)).alias("pos", "record"))
+    def elements(self) -> Column:
+        """Each element's JSON ``text``, in a struct that :meth:`record` and :meth:`key_count` take."""
+        texts = json.array_elements(_modest_text(), self.records_key)
+        return F.transform(texts, lambda text: F.struct(text.alias("text")))
 
+    def record(self, element: Column) -> Column:
+        return json.parse(element.text, self.schema)
 
-def unnest(objects: DataFrame, records_key: str) -> DataFrame:
-    """One row per element of each envelope, whatever it holds: its index ``pos`` and its text ``record_json``."""
-    elements = json.array_elements(_text(), records_key)
-    return objects.select(*_carried(objects), F.posexplode(elements).alias("pos", "record_json"))
+    def key_count(self, element: Column) -> Column:
+        return F.array_size(F.array_distinct(F.json_object_keys(element.text)))
 
+    def why_unreadable(self) -> Column:
+        return (
+            F.when(F.length("payload") == 0, "empty")
+            .when(F.isnull(_text()), "not_utf8")
+            .when(json.may_exceed_limits(_text()), _OUTSIZED)
+            .when(F.isnull(json.decode(_text())), "not_json")
+            .otherwise("no_results")
+        )
+
+
+class ExactReader(Reader):
+    """The same for documents of any size and shape, which must be UTF-8."""
+
+    def __init__(self, objects: DataFrame, records_key: str, schema: StructType):
+        super().__init__(objects, records_key, schema)
+        self.objects = objects.withColumn("_read", F.explode(F.array(outsized.reading(_text(), records_key, schema))))
+
+    def records(self) -> Column:
+        return _if_all_fit(F.transform(self.elements(), self.record))
+
+    def verdicts(self) -> Column:
+        return F.transform(self.elements(), lambda element: F.isnotnull(self.record(element)))
+
+    def elements(self) -> Column:
+        return F.col("_read.elements")
+
+    def record(self, element: Column) -> Column:
+        return outsized.typed_record(element, self.schema)
+
+    def key_count(self, element: Column) -> Column:
+        return element.key_count
+
+    def why_unreadable(self) -> Column:
+        return F.when(F.col("_read.is_json"), "no_results").otherwise("not_json")
+
+
+Operator = Callable[[Reader], DataFrame]
+
+
+@contextmanager
+def fully_read(objects: DataFrame, records_key: str, schema: StructType, operator: Operator) -> Iterator[DataFrame]:
+    """The cached rows of ``operator`` for all objects, from one scan.
+
+    For an object that its reader cannot judge, the operator gives one row with the payload in the column ``outsized``.
+    """
+    reader = Reader(objects, records_key, schema)
+    with cached(operator(reader)) as rows:
+        left_over = rows.where(F.isnotnull(_OUTSIZED)).select(*reader.carried, F.col(_OUTSIZED).alias("payload"))
+        if not left_over.count():
+            yield rows.drop(_OUTSIZED)
+            return
+        with cached(operator(ExactReader(left_over, records_key, schema))) as others:
+            yield rows.where(F.isnull(_OUTSIZED)).unionByName(others).drop(_OUTSIZED)
 
-def misfits(objects: DataFrame, model: RecordModel) -> DataFrame:
-    """The rows of :func:`unnest` that do not fit the schema."""
 
-    def refused_texts(verdicts: Column) -> Column:
-        texts = json.array_elements(_text(), model.records_key)
-        refused = F.zip_with(verdicts, texts, lambda fits, text: F.when(~fits, text))
-        return F.when(F.array_contains(verdicts, False), refused)
+def check_objects(reader: Reader) -> DataFrame:
+    """An operator for :func:`fully_read`: each object's ``status`` and, if that is 'valid', its typed ``records``.
 
-    elements = F.posexplode(json.let(_verdicts(model), refused_texts)).alias("pos", "record_json")
-    return objects.select(*_carried(objects), elements).where("record_json IS NOT NULL")
+    The status is the first that applies of 'empty', 'not_utf8', 'not_json', 'no_results' (no array under the records
+    key), 'bad_records' (an element does not fit the schema) and 'valid'.
+    """
+    status = (
+        F.when(F.isnotnull("records"), VALID)
+        .when(F.isnotnull(reader.verdicts()), BAD_RECORDS)
+        .otherwise(reader.why_unreadable())
+    )
+    checked = reader.objects.withColumn("records", reader.records()).withColumn("status", status)
+    return checked.select(*reader.carried, "status", "records", _if_outsized("status", "payload"))
 
 
-def sort_out(objects: DataFrame, model: RecordModel) -> DataFrame:
-    """Judge each element on its own, so that a bad one does not take its neighbours with it.
+def sort_out(reader: Reader) -> DataFrame:
+    """An operator for :func:`fully_read` that judges each element on its own, so a bad one spares its neighbours.
 
     An element that fits has a ``record``. Any other has a ``reason`` and its JSON text as binary ``content``. An
     object without an array of elements gives one row at ``pos`` -1, with its status and its payload.
@@ -84,46 +142,98 @@ def sort_out(objects: DataFrame, model: RecordModel) -> DataFrame:
     def entry(record: Column, reason: Column, content: Column) -> Column:
         return F.struct(record.alias("record"), reason.alias("reason"), content.alias("content"))
 
-    def judge(text: Column) -> Column:
-        refused = entry(nothing, F.lit(BAD_RECORD), text.cast("binary"))
+    def judge(element: Column) -> Column:
+        refused = entry(nothing, F.lit(BAD_RECORD), element.text.cast("binary"))
         return json.let(
-            json.parse(text, model.schema),
+            reader.record(element),
             lambda record: F.when(F.isnull(record), refused).otherwise(entry(record, nothing, nothing)),
         )
 
     entries = F.coalesce(
-        F.transform(_typed_records(model), lambda record: entry(record, nothing, nothing)),
-        F.transform(json.array_elements(_text(), model.records_key), judge),
-        F.array(entry(nothing, _why_unreadable(), F.col("payload"))),
+        F.transform(reader.records(), lambda record: entry(record, nothing, nothing)),
+        F.transform(reader.elements(), judge),
+        F.array(entry(nothing, reader.why_unreadable(), F.col("payload"))),
     )
-    carried = _carried(objects)
-    return objects.select(*carried, F.posexplode(entries).alias("pos", "entry")).selectExpr(
-        *carried, f"IF(entry.reason <> '{BAD_RECORD}', {WHOLE_OBJECT}, pos) AS pos", "entry.*"
+    return (
+        reader.objects.select(*reader.carried, F.posexplode(entries).alias("pos", "entry"))
+        .selectExpr(*reader.carried, f"IF(entry.reason <> '{BAD_RECORD}', {WHOLE_OBJECT}, pos) AS pos", "entry.*")
+        .select("*", _if_outsized("reason", "content"))
     )
 
 
-def _carried(objects: DataFrame) -> list[str]:
-    return [name for name in objects.columns if name != "payload"]
+def diagnose(objects: DataFrame, model: RecordModel) -> DataFrame:
+    """Per object, without reading any value: its ``status``, ``records``, ``bad_records`` and ``first_bad_pos``."""
+
+    def summarise(reader: Reader) -> DataFrame:
+        status = F.when(F.isnull("fits"), reader.why_unreadable())
+        status = status.when(F.array_contains("fits", False), BAD_RECORDS).otherwise(VALID)
+        judged = reader.objects.withColumn("fits", reader.verdicts()).withColumn("status", status)
+        return judged.select(
+            *reader.carried,
+            "status",
+            F.expr("array_size(fits) AS records"),
+            F.expr("array_size(array_remove(fits, true)) AS bad_records"),
+            F.expr("CAST(nullif(array_position(fits, false), 0) - 1 AS INT) AS first_bad_pos"),
+            _if_outsized("status", "payload"),
+        )
+
+    with fully_read(objects, model.records_key, constraints(model.schema), summarise) as summaries:
+        return materialize(summaries)
+
+
+def valid_records(objects: DataFrame, model: RecordModel) -> DataFrame:
+    """One row per ``record`` of a valid object, with its index ``pos``. Other objects give no rows."""
+
+    def records(reader: Reader) -> DataFrame:
+        return reader.objects.select(*reader.carried, F.posexplode(reader.records()).alias("pos", "record"))
+
+    return _lazily_read(objects, model.records_key, model.schema, records)
+
+
+def unnest(objects: DataFrame, records_key: str) -> DataFrame:
+    """One row per element of each envelope, whatever it holds: ``pos``, ``key_count`` and its text ``record_json``."""
+
+    def elements(reader: Reader) -> DataFrame:
+        each = reader.objects.select(*reader.carried, F.posexplode(reader.elements()).alias("pos", "element"))
+        described = {"key_count": reader.key_count(F.col("element")), "record_json": F.col("element.text")}
+        return each.withColumns(described).drop("element")
+
+    return _lazily_read(objects, records_key, StructType(), elements)
+
+
+def misfits(objects: DataFrame, model: RecordModel) -> DataFrame:
+    """The ``pos`` and ``record_json`` of each element that does not fit the schema."""
+
+    def refused(reader: Reader) -> DataFrame:
+        def texts(verdicts: Column) -> Column:
+            unfit = F.zip_with(verdicts, reader.elements(), lambda fits, element: F.when(~fits, element.text))
+            return F.when(F.array_contains(verdicts, False), unfit)
+
+        elements = F.posexplode(json.let(reader.verdicts(), texts)).alias("pos", "record_json")
+        return reader.objects.select(*reader.carried, elements).where("record_json IS NOT NULL")
+
+    return _lazily_read(objects, model.records_key, constraints(model.schema), refused)
+
+
+def _lazily_read(objects: DataFrame, records_key: str, schema: StructType, operator: Operator) -> DataFrame:
+    is_outsized = json.may_exceed_limits(_text())
+    if not objects.where(is_outsized).count():
+        return operator(Reader(objects, records_key, schema))
+    ordinary = operator(Reader(objects.where(~is_outsized), records_key, schema))
+    return ordinary.unionByName(operator(ExactReader(objects.where(is_outsized), records_key, schema)))
 
 
 def _text() -> Column:
     return json.utf8_text(F.col("payload"))
 
 
-def _verdicts(model: RecordModel) -> Column:
-    return json.array_verdicts(_text(), model.records_key, model.schema)
+def _modest_text() -> Column:
+    return json.modest_text(F.col("payload"))
 
 
-def _typed_records(model: RecordModel) -> Column:
-    """The envelope's records, or null unless there is an array of them and each one fits."""
-    envelope = json.parse(_text(), StructType().add(model.records_key, ArrayType(model.schema)))
-    return json.let(envelope[model.records_key], lambda records: F.when(F.forall(records, F.isnotnull), records))
+def _if_all_fit(records: Column) -> Column:
+    return json.let(records, lambda it: F.when(F.forall(it, F.isnotnull), it))
 
 
-def _why_unreadable() -> Column:
-    return (
-        F.when(F.length("payload") == 0, "empty")
-        .when(F.isnull(_text()), "not_utf8")
-        .when(F.isnull(json.decode(_text())), "not_json")
-        .otherwise("no_results")
-    )
+def _if_outsized(status: str, payload: str) -> Column:
+    return F.when(F.col(status) == _OUTSIZED, F.col(payload)).alias(_OUTSIZED)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.json import NUMBER_KEY, restore_numbers, utf8_text
+from rosterline.operators import outsized
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -93,7 +94,10 @@ def _written(document: object) -> str:
 
 
 def _without_positions(text: str, positions: set[int], records_key: str) -> str:
-    document = _read(text)
+    try:
+        document = _read(text)
+    except (ValueError, RecursionError):
+        return outsized.without_elements(text, records_key, positions)
     document[records_key] = [element for pos, element in enumerate(document[records_key]) if pos not in positions]
     return _written(document)
 

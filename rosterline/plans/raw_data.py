@@ -25,13 +25,8 @@ def validate_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every envelope as JSON text, with its type and number of keys, whatever its schema."""
     elements = envelopes.unnest(Dataset(spark, data_dir).documents(), PERSON.records_key)
-    return elements.select(
-        "object_id",
-        "pos",
-        json_type(F.col("record_json")).alias("json_type"),
-        F.expr("array_size(array_distinct(json_object_keys(record_json))) AS key_count"),
-        "record_json",
-    )
+    kind = json_type(F.col("record_json")).alias("json_type")
+    return elements.select("object_id", "pos", kind, "key_count", "record_json")
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +49,7 @@ def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each batch of person records as a JSON envelope that the load can read again."""
     records = Dataset(spark, data_dir).table("person_records")
-    return raw_upkeep.write_envelopes(records, scratch_folder(spark, "envelopes")).drop("part")
+    return raw_upkeep.write_envelopes(records, scratch_folder(spark, "envelopes"))
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

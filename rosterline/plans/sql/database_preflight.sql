@@ -9,11 +9,16 @@ WITH
            ('contacts', 'phone', 'phone'), ('contacts', 'cell', 'cell')
 ),
 cells AS (
-    UNPIVOT (SELECT record_id, COLUMNS(* EXCLUDE (record_id))::VARCHAR FROM deliveries)
-    ON COLUMNS(* EXCLUDE (record_id)) INTO NAME source VALUE text
+    FROM (SELECT record_id, COLUMNS(* EXCLUDE (record_id))::VARCHAR FROM deliveries)
+    UNPIVOT INCLUDE NULLS (text FOR source IN (COLUMNS(* EXCLUDE (record_id))))
+),
+checked AS (
+    SELECT *, source = 'login_username' AND text IS NULL AS is_missing, contains(text, chr(0)) AS has_nul,
+           length(regexp_replace(text, '[\x{10000}-\x{10FFFF}]', '..', 'g')) > 255 AS is_too_long
+    FROM cells
 )
-SELECT table_name, column_name, max(length(text))::INT AS longest, count(*) FILTER (length(text) > 255) AS too_long,
-       count(*) FILTER (contains(text, chr(0))) AS with_nul,
-       min(record_id) FILTER (length(text) > 255 OR contains(text, chr(0))) AS first_record_id
-FROM targets LEFT JOIN cells USING (source)
-GROUP BY ALL
+SELECT table_name, column_name, max(length(text))::INT AS longest, count(*) FILTER (is_missing) AS missing,
+       count(*) FILTER (is_too_long) AS too_long, count(*) FILTER (has_nul) AS with_nul, 0::BIGINT AS wrong_type,
+       min(record_id) FILTER (is_missing OR is_too_long OR has_nul) AS first_record_id
+FROM targets LEFT JOIN checked USING (source)
+GROUP BY table_name, column_name

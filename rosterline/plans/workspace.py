@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
@@ -25,22 +25,33 @@ def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None =
     return warehouse
 
 
+def require_single_process(spark: SparkSession) -> None:
+    """Refuse to let tasks write to an embedded database that they cannot reach."""
+    if not is_single_process(spark):
+        raise RuntimeError("executors cannot reach an embedded database; load into a Database with a server's URL")
+
+
+def typed_column(name: str) -> str:
+    """The definition of a column in tables with an integer street number, bounded texts and a required username."""
+    return {"street_number": "INTEGER", "username": "VARCHAR(255) NOT NULL"}.get(name, "VARCHAR(255)")
+
+
 @contextmanager
-def embedded_database(spark: SparkSession, model: RecordModel) -> Iterator[Database]:
+def embedded_database(
+    spark: SparkSession, model: RecordModel, define: Callable[[str], str] | None = None, keys: Sequence[str] = ()
+) -> Iterator[Database]:
     """An in-memory Derby database with the model's tables, empty and each with a generated ``ROW_ID``.
 
-    Only this process can see it, so it suits single-machine sessions. On a cluster, give :class:`Database` the URL
-    of a server.
+    ``define`` gives the SQL type of each column, by default text of any length; ``keys`` defines further columns. Only
+    this process can see the database. On a cluster, give :class:`Database` the URL of a server.
     """
-    if not is_single_process(spark):
-        raise RuntimeError("executors cannot reach an embedded database; load into a Database with a server's URL")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     database = Database(spark, f"{url};create=true")
     for table, columns in model.tables.items():
-        texts = ", ".join(f"{name} CLOB" for name in columns)
-        database.execute(f"CREATE TABLE {table} ({ROW_ID} BIGINT GENERATED ALWAYS AS IDENTITY, {texts})")
+        defined = ", ".join([*keys, *(f"{name} {define(name) if define else 'CLOB'}" for name in columns)])
+        database.execute(f"CREATE TABLE {table} ({ROW_ID} BIGINT GENERATED ALWAYS AS IDENTITY, {defined})")
     try:
         yield database
     finally:

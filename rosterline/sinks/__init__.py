@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -32,5 +32,10 @@ class Target(Protocol):
     def has_load(self, load_id: LoadId) -> bool:
         """Whether a load was committed under this id."""
 
-    def append(self, tables: Mapping[str, DataFrame], load_id: LoadId | None = None) -> dict[str, int]:
-        """Add rows to all the tables or to none, and return how many. A known ``load_id`` adds nothing."""
+    def append(
+        self, tables: Mapping[str, DataFrame], load_id: LoadId | None = None, same_size: Collection[str] = ()
+    ) -> dict[str, int]:
+        """Add rows to all the tables or to none, and return how many. A known ``load_id`` adds nothing.
+
+        ``same_size`` names tables that get equally many rows, so that a target which counts them does so only once.
+        """

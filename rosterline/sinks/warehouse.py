@@ -58,6 +58,11 @@ class Warehouse:
         self._current = self._log.latest(Commit())
         self._tables_read: set[str] = set()
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._current.version
+
     def refresh(self) -> None:
         """Move on to the latest commit."""
         self._current = self._log.latest(self._current)
@@ -85,8 +90,10 @@ class Warehouse:
         """For an unpartitioned table: the rows of its last replacement or first append, then of each later append."""
         return list(self._current.tables[table].folders.values()) if self.has_table(table) else []
 
-    def append(self, tables: Mapping[str, DataFrame], load_id: LoadId | None = None) -> dict[str, int]:
-        """:meth:`commit` for changes that only add rows."""
+    def append(
+        self, tables: Mapping[str, DataFrame], load_id: LoadId | None = None, same_size: Collection[str] = ()
+    ) -> dict[str, int]:
+        """:meth:`commit` for changes that only add rows. They are counted as they are written, at no cost."""
         return self.commit({table: Append(rows) for table, rows in tables.items()}, load_id)
 
     def commit(

@@ -1,13 +1,18 @@
 """The JDBC target, against the in-process Derby that comes with Spark."""
 
+import json
+from contextlib import nullcontext
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from rosterline.jobs.ingest import Ingest
-from rosterline.jobs.load import load_objects, load_records
+from rosterline.jobs.load import load_objects, load_records, load_storable_objects
 from rosterline.person import PERSON
-from rosterline.plans.workspace import ROW_ID, embedded_database
+from rosterline.plans.workspace import ROW_ID, embedded_database, typed_column
+from rosterline.reports.loaded_tables import unstorable_values
+from rosterline.sinks.columns import ColumnRules
 from rosterline.sinks.database import Database
 from rosterline.sources.dataset import Dataset
 from rosterline.sources.service import RecordedService
@@ -100,6 +105,58 @@ def test_the_recurring_workflow_fills_a_database_and_its_table_of_rejects(spark,
     assert database.read("rejected_objects").collect() == [(3, "requests/3.json", "no_results")]
 
 
+@pytest.fixture
+def typed_database(spark):
+    with embedded_database(spark, PERSON, typed_column) as empty:
+        yield empty
+
+
+def test_values_are_converted_to_the_types_of_their_columns(spark, typed_database):
+    assert typed_database.columns("logins")["username"] == ColumnRules("string", 255, True, counts_utf16=True)
+    rows = [made_up.person(1, login_username="a", street_number=-7), made_up.person(2, login_username="")]
+    load_records(made_up.frame(spark, "person_records", rows), typed_database)
+    assert values_of(typed_database.read("addresses"), "street_number") == [-7, None]
+
+
+@pytest.mark.parametrize(
+    ("values", "flagged"),
+    [
+        ({"city": "é" * 255}, []),
+        ({"city": "é" * 256}, [("city", 0, 1)]),
+        ({"cell": "😀" * 128}, [("cell", 0, 1)]),
+        ({"login_username": None}, [("username", 1, 0)] * 2),
+    ],
+)
+def test_the_preflight_flags_exactly_what_rolls_a_load_back(spark, typed_database, values, flagged):
+    rows = [made_up.person(1, **{"login_username": "a"} | values)]
+    rules = {table: typed_database.columns(table) for table in PERSON.tables}
+    report = unstorable_values(made_up.flat_people(spark, rows), rules)
+    assert report.where("first_record_id = 1").select("column_name", "missing", "too_long").collect() == flagged
+
+    with pytest.raises(Py4JJavaError) if flagged else nullcontext():
+        load_records(made_up.frame(spark, "person_records", rows), typed_database)
+
+
+def test_an_object_that_a_column_refuses_is_reported_and_stops_no_other(spark, typed_database):
+    def record(username, **others):
+        return {"login": {"username": username}, **others}
+
+    typed_database.execute("ALTER TABLE contacts DROP COLUMN cell", "ALTER TABLE contacts ADD COLUMN cell BIGINT")
+    batches = [[record("a", cell="12")], [record("b"), record(None)], [record("c", cell="n/a", email="\0")], [7]]
+    objects = [made_up.raw_object(number, json.dumps({"results": batch})) for number, batch in enumerate(batches)]
+    report = load_storable_objects(made_up.frame(spark, "raw_objects", objects), typed_database)
+
+    assert report.rows_added == dict.fromkeys(PERSON.tables, 1)
+    assert list(report.rejected) == [
+        "bad_records",
+        "contacts.cell wrong_type",
+        "logins.username missing",
+        "users.email with_nul",
+        "users.username missing",
+    ]
+    assert values_of(typed_database.read("contacts"), "cell") == [12]
+
+
 def test_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError):
         database.append({"users; DROP TABLE logins": spark.range(1)})

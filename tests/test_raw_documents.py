@@ -60,7 +60,7 @@ TRAPS = [
 ]
 
 
-def _random_documents(count: int) -> list[str]:
+def random_documents(count: int) -> list[str]:
     """Made up for the test: envelopes of random shape with repeated keys, a third of them damaged in one place."""
     rng = random.Random(11)
     keys = ["name", "first", "location", "street", "number", "dob", "age", "email", "login", "Salt", "x"]
@@ -84,7 +84,7 @@ def _random_documents(count: int) -> list[str]:
 def zone(request, data_dirs, tmp_path_factory):
     if request.param != "traps":
         return data_dirs[request.param]
-    texts = TRAPS + _random_documents(3000)
+    texts = TRAPS + random_documents(3000)
     objects = [made_up.raw_object(number, text, made_up.at(minutes=number)) for number, text in enumerate(texts)]
     return made_up.write_tables(tmp_path_factory.mktemp("traps"), raw_objects=objects)
 
