@@ -22,9 +22,11 @@ def add_commands(commands: Action) -> None:
 
     shared.add_command(commands, "dedupe", _dedupe, shared.warehouse)
     shared.add_command(commands, "erase", _erase, shared.data, shared.warehouse)
-    shared.add_command(commands, "erase-raw", _erase_raw, shared.data, shared.zone, shared.destination)
     shared.add_command(commands, "redact", _redact, shared.zone, shared.destination)
 
+    parser = shared.add_command(commands, "erase-raw", _erase_raw, shared.data, shared.zone, shared.destination)
+    parser.add_argument("--review", help="new folder for the objects that cannot be cleaned; by default TO-review")
+
     parser = shared.add_command(commands, "compact", _compact, shared.zone, shared.destination)
     parser.add_argument("--key-prefix", default=raw_upkeep.KEY_PREFIX, help="what precedes the time in an object's key")
 
@@ -58,7 +60,8 @@ def _erase(spark: SparkSession, options: Namespace) -> None:
 def _erase_raw(spark: SparkSession, options: Namespace) -> None:
     """Copy a raw zone without the records of the people in erasure_requests."""
     requests = Dataset(spark, options.data).table("erasure_requests")
-    privacy.erase_from_documents(requests, raw_zone.read(spark, options.zone), options.to)
+    review = options.review or f"{options.to.rstrip('/')}-review"
+    privacy.erase_from_documents(requests, raw_zone.read(spark, options.zone), options.to, review)
 
 
 def _redact(spark: SparkSession, options: Namespace) -> None:

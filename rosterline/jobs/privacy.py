@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import json, variants
 from rosterline.functions.profile import email_key
+from rosterline.operators import outsized
+from rosterline.operators.envelopes import WHOLE_OBJECT
 from rosterline.operators.joins import lookup
 from rosterline.operators.trees import without_elements
 from rosterline.person import PERSON
-from rosterline.session import materialize
+from rosterline.session import Intermediates
 from rosterline.sinks.warehouse import Append, Replace, Warehouse
 from rosterline.sources import raw_zone
 
@@ -28,8 +32,8 @@ ERASURES = "erasures"
 class ErasureScope:
     """What a set of requests covers: its ``emails``, the ``accounts`` that have used one, and the records of both.
 
-    All three are found from identifiers alone and stored. So the wide rows meet one join, whose other side Spark
-    broadcasts if it is small.
+    All three are found from identifiers alone, and stored until the job ends. So the wide rows meet one join, whose
+    other side Spark broadcasts if it is small.
     """
 
     emails: DataFrame
@@ -37,15 +41,17 @@ class ErasureScope:
     covered: DataFrame
 
     @classmethod
-    def find(cls, requests: DataFrame, records: DataFrame, record_key: Sequence[str]) -> ErasureScope:
+    def find(
+        cls, requests: DataFrame, records: DataFrame, record_key: Sequence[str], scratch: Intermediates
+    ) -> ErasureScope:
         """Both inputs have an ``email_key``; ``records`` also has an ``account`` and the ``record_key`` columns."""
-        emails = materialize(requests.select("email_key").dropna().distinct())
+        emails = scratch.store(requests.select("email_key").dropna().distinct())
         holders = records.select("email_key", "account").dropna().distinct()
-        accounts = materialize(lookup(holders, emails, ["email_key"], "left_semi").select("account").distinct())
+        accounts = scratch.store(lookup(holders, emails, ["email_key"], "left_semi").select("account").distinct())
         once = records.select(*record_key, "email_key", "account").distinct()
         linked = lookup(once.where("account IS NOT NULL"), accounts, ["account"], "left_semi")
         anonymous = lookup(once.where("account IS NULL"), emails, ["email_key"], "left_semi")
-        return cls(emails, accounts, materialize(linked.unionByName(anonymous)))
+        return cls(emails, accounts, scratch.store(linked.unionByName(anonymous)))
 
     def count_matches(self, rows: DataFrame) -> int:
         """How often the ``email_key`` or the ``account`` of one of ``rows`` is in the scope."""
@@ -67,19 +73,20 @@ def erase(requests: DataFrame, warehouse: Warehouse) -> list[str]:
     """
     asked = requests.select("erasure_id", email_key(F.col("email")).alias("email_key"))
     records, users = warehouse.read(RECORDS), _with_email_key(warehouse.read("users"))
-    scope = ErasureScope.find(asked, _identifiers(records), ["record_id"])
 
     def check(tables: dict[str, DataFrame]) -> None:
         left = _identifiers(tables[RECORDS]).unionByName(_with_email_key(tables["users"]), allowMissingColumns=True)
         if scope.count_matches(left):
             raise RuntimeError("rows of erased people remain")
 
-    changes = {
-        RECORDS: Replace(lookup(records, scope.covered.select("record_id"), ["record_id"], "left_anti")),
-        "users": Replace(lookup(users, scope.emails, ["email_key"], "left_anti").drop("email_key")),
-        ERASURES: Append(_erasure_counts(asked, scope, users)),
-    }
-    warehouse.commit(changes, check=check)
+    with Intermediates(warehouse.spark) as scratch:
+        scope = ErasureScope.find(asked, _identifiers(records), ["record_id"], scratch)
+        changes = {
+            RECORDS: Replace(lookup(records, scope.covered.select("record_id"), ["record_id"], "left_anti")),
+            "users": Replace(lookup(users, scope.emails, ["email_key"], "left_anti").drop("email_key")),
+            ERASURES: Append(_erasure_counts(asked, scope, users)),
+        }
+        warehouse.commit(changes, check=check)
 
     left_behind = warehouse.purge(RECORDS, "users")
     if left_behind:
@@ -88,39 +95,77 @@ def erase(requests: DataFrame, warehouse: Warehouse) -> list[str]:
 
 
 def erase_from_documents(
-    requests: DataFrame, objects: DataFrame, destination: str, records_key: str = PERSON.records_key
+    requests: DataFrame, objects: DataFrame, destination: str, review: str, records_key: str = PERSON.records_key
 ) -> DataFrame:
     """Copy raw objects to a new raw zone without the records of erased people, whom a reload would bring back.
 
-    Requests cover records as in :func:`erase`, whether or not those fit the schema. An envelope that holds none is
-    copied byte for byte, and in the others everything else keeps its value. An object that is no envelope has no
-    records to take out and can never load, so it is emptied in case it names somebody.
+    Requests cover records as in :func:`erase`, whether or not those fit the schema. JSON that names nobody covered is
+    copied byte for byte. An envelope that does loses those records, and everything else in it keeps its value.
 
-    Returns the new zone's objects with ``records_removed``, which is null for those that were emptied.
+    Two kinds of object cannot be cleaned: those that are not UTF-8 JSON, and other JSON in which some string is a
+    covered email or account. They go, unchanged, to the new raw zone ``review``, for a person to decide on.
+
+    Returns the objects of both zones with ``records_removed``, which is null for those under review.
     """
-    elements = json.decode(json.utf8_text(F.col("payload")), records_key, "array<variant>")
-    element = F.col("element")
-    identifiers = objects.select("object_id", F.posexplode(elements).alias("pos", "element")).select(
-        "object_id",
-        "pos",
-        email_key(variants.member(element, "email", "string")).alias("email_key"),
-        variants.member(element, "login.uuid", "string").alias("account"),
-    )
-    scope = ErasureScope.find(_with_email_key(requests), materialize(identifiers), ["object_id", "pos"])
-    # A document bounds its list of positions.
-    positions = scope.covered.groupBy("object_id").agg(F.collect_list("pos").alias("positions"))
-
-    is_envelope = F.isnotnull(json.array_length(json.utf8_text(F.col("payload")), records_key))
-    remainder = without_elements(F.when(F.isnotnull("positions"), F.col("payload")), F.col("positions"), records_key)
-    cleaned = (
-        raw_zone.with_run_date(objects)
-        .join(materialize(positions), "object_id", "left")
-        .withColumn("records_removed", F.coalesce(F.array_size("positions"), F.when(is_envelope, 0)))
-        .withColumn("payload", F.coalesce(remainder, F.expr("IF(records_removed IS NULL, X'', payload)")))
-        .drop("positions")
-    )
-    raw_zone.land(cleaned, destination, mode="errorifexists")
-    return objects.sparkSession.read.schema(cleaned.schema).parquet(destination)
+    spark, objects = objects.sparkSession, raw_zone.with_run_date(objects)
+    with Intermediates(spark) as scratch:
+        mentions = _mentions(objects, records_key, scratch)
+        scope = ErasureScope.find(_with_email_key(requests), mentions, ["object_id", "pos"], scratch)
+        affected = scope.covered.unionByName(mentions.where("unreadable"), allowMissingColumns=True)
+        # A document bounds its list of positions.
+        positions = scratch.store(affected.groupBy("object_id").agg(F.collect_set("pos").alias("positions")))
+
+        is_doubtful = F.coalesce(F.array_contains("positions", WHOLE_OBJECT), F.lit(False))
+        changed = F.when(F.isnotnull("positions"), F.col("payload"))
+        cleaned = (
+            objects.join(positions, "object_id", "left")
+            .where(~is_doubtful)
+            .withColumn("records_removed", F.zeroifnull(F.array_size("positions")))
+            .withColumn("payload", F.coalesce(without_elements(changed, F.col("positions"), records_key), "payload"))
+            .drop("positions")
+        )
+        raw_zone.land(cleaned, destination, mode="errorifexists")
+        doubtful = objects.join(positions.where(is_doubtful), "object_id", "left_semi")
+        if set_aside := raw_zone.land(doubtful, review, mode="errorifexists"):
+            log.warning("%d objects could not be cleaned and wait in %s", set_aside, review)
+    copy, held_back = (spark.read.schema(cleaned.schema).parquet(zone) for zone in (destination, review))
+    return copy.unionByName(held_back)
+
+
+def _mentions(objects: DataFrame, records_key: str, scratch: Intermediates) -> DataFrame:
+    """The ``email_key`` and ``account`` at each ``pos`` of each object, and whether the object is ``unreadable``.
+
+    Only the objects in which Spark finds no array of records are read again, exactly, in Python.
+    """
+
+    def mention(element: Column, pos: Column) -> Column:
+        email, account = (variants.member(element, path, "string") for path in ("email", "login.uuid"))
+        return F.struct(pos.alias("pos"), email.alias("email"), account.alias("account"))
+
+    @F.arrow_udf("array<struct<pos: int, email: string, account: string>>")
+    def read_exactly(documents: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct({"pos": pa.int32(), "email": pa.string(), "account": pa.string()}))
+        return pa.array([_mentions_in(text or "", records_key) for text in documents.to_pylist()], kind)
+
+    elements = json.decode(json.modest_text(F.col("payload")), records_key, "array<variant>")
+    read = objects.withColumn("found", F.transform(elements, mention))
+    read = scratch.store(read.selectExpr("object_id", "found", "IF(found IS NULL, payload, NULL) AS payload"))
+    others = read.where("found IS NULL").withColumn("found", read_exactly(json.utf8_text(F.col("payload"))))
+    both = read.where("found IS NOT NULL").drop("payload").union(scratch.store(others.drop("payload")))
+    each = both.selectExpr("object_id", "found IS NULL AS unreadable", "inline_outer(found)")
+    return _with_email_key(each.fillna(WHOLE_OBJECT, "pos"))
+
+
+def _mentions_in(document: str, records_key: str) -> list[tuple[int, str | None, str | None]] | None:
+    """The email and account of each record. In JSON that is no envelope, every string could be either."""
+    root = outsized.read(document)
+    if root is None:
+        return None
+    if (records := root.elements(records_key)) is not None:
+        found = [(record.at("email"), record.at("login", "uuid")) for record in records]
+        return [(pos, *(node and node.as_string() for node in nodes)) for pos, nodes in enumerate(found)]
+    strings = set(map(outsized.unquoted, re.findall(outsized.STRING, document)))
+    return [mention for text in strings for mention in ((WHOLE_OBJECT, text, None), (WHOLE_OBJECT, None, text))]
 
 
 def _with_email_key(rows: DataFrame) -> DataFrame:

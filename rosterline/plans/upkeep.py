@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.functions import json
 from rosterline.functions.time import utc_date
 from rosterline.jobs import exports, flat_table, identity, privacy, profiles, table_upkeep
 from rosterline.jobs.flat_table import NewField
+from rosterline.operators.envelopes import diagnose
 from rosterline.operators.joins import count_each
 from rosterline.operators.reshape import stack_tables
 from rosterline.person import PERSON
@@ -90,10 +90,13 @@ def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw zone without the records of erased people; gives the records each object has lost and kept."""
-    data = Dataset(spark, data_dir)
-    zone = privacy.erase_from_documents(data.table("erasure_requests"), data.documents(), scratch_folder(spark, "raw"))
-    kept = json.array_length(json.utf8_text(F.col("payload")), PERSON.records_key)
-    return zone.select("object_id", "records_removed", kept.alias("records_kept"))
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "erased")
+    requests = data.table("erasure_requests")
+    objects = privacy.erase_from_documents(requests, data.documents(), f"{folder}/raw", f"{folder}/review")
+    counted = diagnose(objects.select("object_id", "records_removed", "payload"), PERSON)
+    return counted.selectExpr(
+        "object_id", "records_removed", "records AS records_kept", "records_removed IS NULL AS under_review"
+    )
 
 
 def masked_export(spark: SparkSession, data_dir: str, secret: str = "export-1:") -> DataFrame:
