@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.jobs.extract import ExtractReport, extract
+from rosterline.jobs.folder_load import FolderLoad
 from rosterline.jobs.lease import exclusive_run
 from rosterline.jobs.load import LoadReport
 from rosterline.model import RecordModel
@@ -61,9 +62,13 @@ class Ingest:
         return extract(requests, self.zone, self.service, failure_log=self.failure_log)
 
     def load(self, spark: SparkSession) -> list[LoadReport]:
-        """The second step alone, with one report per increment."""
-        landed = raw_zone.stream(spark, self.zone)
-        return load_new_objects(landed, self.target, f"{self.state}/progress", model=self.model, keys=self.keys)
+        """The second step alone: new packed files, then new loose ones, with one report per commit."""
+        options = {"model": self.model, "keys": self.keys}
+        has_loose_files = bool(raw_zone.loose_files(spark, self.zone))
+        reports = load_new_objects(raw_zone.stream(spark, self.zone), self.target, f"{self.state}/progress", **options)
+        if has_loose_files:
+            reports += FolderLoad(spark, self.zone, self.target, f"{self.state}/loose_files", **options).run()
+        return reports
 
     def _with_retry(self, step: Callable[[], Result]) -> Result:
         try:

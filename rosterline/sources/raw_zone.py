@@ -1,11 +1,15 @@
 """The raw zone: payloads exactly as they arrived, with their id, key and time.
 
-This library packs many objects into each Parquet file, under ``run_date=YYYY-MM-DD`` folders. It also reads zones
-that hold one document per ``.json`` file, or one per line of ``.jsonl`` and ``.txt`` files, and any mix of the three.
+This library packs many objects into each Parquet file, under ``run_date=YYYY-MM-DD`` folders. It also reads loose
+files, in any mix with those: one document per line of ``.jsonl`` and ``.txt`` files, and one per file of any other
+name. Only names that begin with ``_`` or ``.`` are passed over, as Spark's own marks and unfinished files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +18,14 @@ from rosterline.functions.json import allow_repeated_keys
 from rosterline.functions.time import utc_date
 from rosterline.session import write_counted
 from rosterline.sources import EVERY_FILE_IN_STEPS
-from rosterline.sources.spreading import gather, spread
+from rosterline.sources.listing import ANY_FILE_NAME, Listing, decoded, scan, scan_each
+from rosterline.sources.spreading import spread, task_count
 
 SCHEMA = "object_id bigint, object_key string, stored_at timestamp, payload binary, attempt int, run_date date"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Hadoop's checksummed local file system cannot open a name with a colon, which a time-stamped key has.
-_ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-_PACKED_FILES = {"pathGlobFilter": "*.parquet", "ignoreInvalidPartitionPaths": "true", **_ANY_FILE_NAME}
+_PACKED_FILES = {"pathGlobFilter": "*.parquet", "ignoreInvalidPartitionPaths": "true", **ANY_FILE_NAME}
+_PACKED_NAME = r"\.parquet\z"
+_LINES_NAME = r"(?i)\.(jsonl|txt)\z"
 
 
 def with_run_date(objects: DataFrame) -> DataFrame:
@@ -52,53 +55,59 @@ def read(spark: SparkSession, zone: str) -> DataFrame:
     A loose document has its path as its key, a hash of that as its id, and its file's time as ``stored_at``. Spark
     does not tell the time of an empty file, so that has the time of reading.
     """
-    if not FileSystem(spark, zone).exists(zone):
-        raise FileNotFoundError(f"no raw zone at {zone}")
-    objects = spread(read_packed(spark, zone), zone)
-
-    def loose_files(source: str, pattern: str) -> DataFrame:
-        return spark.read.load(zone, source, pathGlobFilter=pattern, recursiveFileLookup=True, **_ANY_FILE_NAME)
+    everything = _everything(spark, zone)
+    listed = Listing.of_scan(everything)
+    loose = listed.without(_PACKED_NAME)
+    if not loose:
+        return spread(read_packed(spark, zone), zone)
+    objects = _loose_objects(loose.rows(), everything, partial(scan, spark, zone, "text"))
+    return objects if len(loose) == len(listed) else objects.unionByName(read_packed(spark, zone))
 
-    files, lines = loose_files("binaryFile", "*.json"), loose_files("text", "*.{jsonl,txt}")
-    if listed := _listed(files):
-        documents = gather(_file_objects(files), zone)
-        objects = objects.unionByName(documents).unionByName(_empty_files(listed, documents))
-    if _listed(lines):
-        objects = objects.unionByName(_line_objects(lines))
-    return objects
 
+def loose_files(spark: SparkSession, zone: str) -> Listing:
+    """All files of a zone but the packed ones. Raises ``FileNotFoundError`` if the zone is missing."""
+    return Listing.of_scan(_everything(spark, zone)).without(_PACKED_NAME)
 
-def stream(spark: SparkSession, zone: str, loose: bool = False) -> DataFrame:
-    """The packed objects of a zone as they land, or with ``loose`` its non-empty ``.json`` files."""
-    allow_repeated_keys(spark)
-    reader = spark.readStream.options(**EVERY_FILE_IN_STEPS)
-    if not loose:
-        return reader.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
-    options = {"pathGlobFilter": "*.json", "recursiveFileLookup": True, **_ANY_FILE_NAME}
-    documents = _file_objects(reader.load(zone, "binaryFile", _FILE_SCHEMA, **options))
-    return documents.coalesce(spark.sparkContext.defaultParallelism)
 
+def read_loose(files: DataFrame) -> DataFrame:
+    """The objects in some of the :func:`loose_files`, whose paths are in the column ``object_key``."""
+    lines = partial(scan_each, files.where(F.col("object_key").rlike(_LINES_NAME)), "text")
+    return _loose_objects(files, scan_each(files, "binaryFile"), lines)
 
-def _listed(files: DataFrame) -> list[str]:
-    """``files.inputFiles()``, with one call to the JVM instead of one per file."""
-    uris = files.sparkSession._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n")
-    return uris.split("\n") if uris else []
 
+def stream(spark: SparkSession, zone: str) -> DataFrame:
+    """The packed objects of a zone as they land. ``jobs.folder_load`` follows its loose files."""
+    allow_repeated_keys(spark)
+    return spark.readStream.options(**EVERY_FILE_IN_STEPS).load(zone, "parquet", SCHEMA, **_PACKED_FILES)
 
-def _file_objects(files: DataFrame) -> DataFrame:
-    return _as_objects(files, _decoded(F.col("_metadata.file_path")), F.col("content"), F.col("modificationTime"))
 
+def _everything(spark: SparkSession, zone: str) -> DataFrame:
+    if not FileSystem(spark, zone).exists(zone):
+        raise FileNotFoundError(f"no raw zone at {zone}")
+    return scan(spark, zone, "binaryFile")
 
-def _empty_files(listed: list[str], documents: DataFrame) -> DataFrame:
-    """A scan passes over files of zero bytes, which must be reported like any other broken object."""
-    uris = documents.sparkSession.createDataFrame(listed, "string")
-    unread = uris.select(_decoded(F.col("value")).alias("key")).exceptAll(documents.select("object_key"))
-    return _as_objects(unread, F.col("key"), F.lit(b""), stored_at=F.current_timestamp())
 
+def _loose_objects(names: DataFrame, files: DataFrame, as_text: Callable[[], DataFrame]) -> DataFrame:
+    """The objects in the files with these ``names``, from a binary scan and, if needed, a text scan that has them all.
 
-def _line_objects(lines: DataFrame) -> DataFrame:
-    key = F.concat(_decoded(F.col("_metadata.file_path")), F.lit("#"), F.md5("value"))
-    return _as_objects(lines.where("value <> ''"), key, F.col("value"), F.col("_metadata.file_modification_time"))
+    Filters on a file's name act on the scan's list of files, so no file is opened for the wrong format.
+    """
+    allow_repeated_keys(files.sparkSession)
+    name, path = F.col("_metadata.file_name"), decoded(F.col("_metadata.file_path"))
+    count, line_files = names.agg(F.count("*"), F.count_if(F.col("object_key").rlike(_LINES_NAME))).first()
+    tasks = task_count(files, count)
+    files = files.where(~name.rlike(_PACKED_NAME))
+    documents = files.where(~name.rlike(_LINES_NAME))
+    objects = _as_objects(documents, path, F.col("content"), F.col("modificationTime")).coalesce(tasks)
+
+    # A scan passes over files of zero bytes, which must be reported like any other broken object. This opens no file.
+    empty = names.join(files.select(path.alias("object_key")).coalesce(tasks), "object_key", "left_anti")
+    objects = objects.unionByName(_as_objects(empty, F.col("object_key"), F.lit(b""), F.current_timestamp()))
+    if not line_files:
+        return objects
+    lines = as_text().where(name.rlike(_LINES_NAME) & (F.col("value") != ""))
+    key = F.concat(path, F.lit("#"), F.md5("value"))
+    return objects.unionByName(_as_objects(lines, key, F.col("value"), F.col("_metadata.file_modification_time")))
 
 
 def _as_objects(rows: DataFrame, key: Column, payload: Column, stored_at: Column) -> DataFrame:
@@ -110,8 +119,3 @@ def _as_objects(rows: DataFrame, key: Column, payload: Column, stored_at: Column
         F.lit(None).cast("int").alias("attempt"),
         utc_date(stored_at).alias("run_date"),
     )
-
-
-def _decoded(uri: Column) -> Column:
-    """A file's URI without percent escapes, in one spelling for ``file:/`` and ``file:///``."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))

@@ -21,11 +21,11 @@ def spread(documents: DataFrame, path: str) -> DataFrame:
     return documents.repartition(cores) if too_few_pieces else documents
 
 
-def gather(documents: DataFrame, path: str) -> DataFrame:
-    """``documents``, read from the small files under ``path``, in tasks of thousands of files, without a shuffle.
+def task_count(files: DataFrame, count: int) -> int:
+    """The tasks to coalesce a scan of ``count`` small files into, so that each has thousands, or many megabytes.
 
     Spark counts each file as 4 MB more than it has. That would make a task, and an output file, of every 32.
     """
-    spark = documents.sparkSession
-    files, size = FileSystem(spark, path).usage(path)
-    return documents.coalesce(max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES, files // _TASK_FILES))
+    size = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(cores, size // _TASK_BYTES, count // _TASK_FILES)

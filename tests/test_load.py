@@ -78,6 +78,15 @@ def test_a_zone_may_mix_packed_files_documents_and_lines(spark, tmp_path):
     ]
 
 
+def test_a_file_of_any_name_is_loaded_or_reported(spark, tmp_path, warehouse):
+    (tmp_path / "raw").mkdir()
+    files = {"b.JSON": envelope("b@x"), "c": envelope("c@x"), "d.JSONL": envelope("d@x"), "e.csv": "a,b", "f.txt": ""}
+    for name, text in files.items():
+        (tmp_path / "raw" / name).write_text(text)
+    assert load.load_raw_zone(spark, str(tmp_path / "raw"), warehouse).rejected == {"empty": 1, "not_json": 1}
+    assert values_of(warehouse.read("users"), "email") == ["b@x", "c@x", "d@x"]
+
+
 def test_a_missing_zone_fails_the_load(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         load.load_raw_zone(spark, str(tmp_path / "nowhere"), warehouse)
@@ -123,6 +132,19 @@ def test_objects_stored_after_their_day_was_committed_are_not_lost(spark, wareho
     assert values_of(warehouse.read("users"), "email") == ["evening@x", "morning@x"]
 
 
+def test_objects_that_turn_up_with_an_earlier_time_are_loaded_once_or_reported(spark, warehouse):
+    def run(objects):
+        report = load.load_daily_batches(frame(spark, "raw_objects", objects), Warehouse(spark, warehouse.root))
+        return report.rows_added["users"], report.rejected
+
+    first = [raw_object(1, envelope("a@x"), at(hours=10)), raw_object(2, envelope("b@x"), at(days=1, hours=10))]
+    late = [raw_object(3, envelope("c@x"), at(hours=9)), raw_object(4, envelope("d@x"), at(hours=10))]
+    late.append(raw_object(5, BAD_AGE, at(days=1, hours=8)))
+    assert run(first) == (2, {})
+    assert run(first + late) == (2, {"2025-06-06": 1})
+    assert run(first + late) == (0, {"2025-06-06": 1})
+
+
 def test_equal_lines_of_a_file_are_one_content(spark, tmp_path, warehouse):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "many.jsonl").write_text(f"{envelope('a@x', 'a@x')}\n" * 3)
@@ -208,5 +230,6 @@ def test_integers_are_checked_and_repaired_inside_arrays(spark):
 def test_choosing_many_objects_by_id_shuffles_no_payload(spark, data_dirs, as_if_large, monkeypatch):
     monkeypatch.setattr(load, "MAX_BROADCAST_IDS", 0)
     objects = Dataset(spark, data_dirs["awkward"]).table("raw_objects").select("object_id", "payload")
-    plan = executed_plan(load._checked_rows_of(spark.range(20).toDF("object_id"), objects, PERSON))
+    with load._checked_rows_of(spark.range(20).toDF("object_id"), objects, PERSON) as rows:
+        plan = executed_plan(rows)
     assert "Exchange" in plan and "Exchange" not in plan[plan.index("Generate") : plan.index("FileScan")]

@@ -61,12 +61,11 @@ def test_only_new_files_of_a_zone_are_loaded(spark, tmp_path, warehouse):
     assert values_of(warehouse.read("users"), "email") == ["a@x", "b@x", "b@x"]
 
 
-def test_loose_documents_stream_and_two_streams_share_a_target(spark, tmp_path, warehouse):
+def test_two_streams_share_a_target(spark, tmp_path, warehouse):
     for name in ("east", "west"):
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "people 2025-06-02 02:42:14.json").write_text(envelope(f"{name}@x"))
-        documents = raw_zone.stream(spark, str(tmp_path / name), loose=True)
-        load_new_objects(documents, warehouse, str(tmp_path / f"{name}-progress"))
+        objects = frame(spark, "raw_objects", [raw_object(1, envelope(f"{name}@x"))])
+        raw_zone.land(raw_zone.with_run_date(objects), str(tmp_path / name))
+        load_new_objects(raw_zone.stream(spark, str(tmp_path / name)), warehouse, str(tmp_path / f"{name}-progress"))
     assert values_of(warehouse.read("users"), "email") == ["east@x", "west@x"]
 
 
