@@ -27,14 +27,22 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Looks for the given sample only when a test asks for it, so that all other tests run without one."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of input tables by name: the given sample, hand-made awkward rows, and no rows at all."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables()),
-        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        awkward=made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables()),
+        empty=made_up.write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

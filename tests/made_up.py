@@ -96,7 +96,7 @@ _DOCUMENTS = [
         for age in ('"7"', "7.0", "7.5", "true", '""')
     ),
     '{"results": [{"dob": {"age": 2147483648}}, {"registered": {"age": "-3"}}, {"dob": {"age": "12B"}}]}',
-    '{"results": [{"id": 1, "name": "Test User", "dob": {"age": "7"}, "location": {"street": [1, "a"]}}]}',
+    '{"results": [{"picture": 404, "login": "guest", "dob": {"age": "7"}, "location": {"street": [1, "a"]}}]}',
     '{"results": [null, 5, "", "{}", [], true, {"gender": "male"}]}',
     '{"results": null}',
     '{"results": "[]"}',
