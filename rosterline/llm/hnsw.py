@@ -8,7 +8,6 @@ results are merged. Equal vectors of a shard share a node, so that copies cannot
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np

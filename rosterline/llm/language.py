@@ -102,7 +102,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
-    """The rows, unchanged, to which :func:`identify` gives a language with a score of at least ``min_score``."""
+    """The rows, unchanged, to which :func:`identify` gives a language with a score of at least ``min_score``.
+
+    A model that knows no language has nothing to hold against a text, and keeps all that have a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(docs, "prediction")
     judged = with_computed(docs, name, _prediction(docs, model))
     return judged.where((F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)).drop(name)

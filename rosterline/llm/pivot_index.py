@@ -100,10 +100,10 @@ class PivotIndex:
         The row with the query's own id is no candidate. Ties go to the smaller id, and with fewer than ``k`` candidates
         all are returned. An index of integers takes integer queries and scores them exactly, within 64 bits.
         """
-        embedding = self.entries.schema["embedding"].dataType
-        asked = usable(queries)
-        if asked.schema["embedding"].dataType.elementType != embedding.elementType:
+        asked = materialize(usable(queries))
+        if dict(asked.dtypes)["embedding"] != dict(self.entries.dtypes)["embedding"]:
             raise TypeError("queries and index must both hold integers, or both fractions")
+        count = asked.count()
         route = partial(_route, zones=self.zones, first_part=self.first_part, last_part=self.last_part)
         search = partial(_search_part, pivots=self.zones.pivots, k=k)
 
@@ -111,8 +111,6 @@ class PivotIndex:
             routed = rows.mapInArrow(partial(route, at_home=at_home), f"{rows.schema.toDDL()}, part bigint")
             return search_parts(self.entries, routed, count, search)
 
-        asked = materialize(asked)
-        count = asked.count()
         at_home = materialize(visit(asked.withColumn("floor", F.lit(-math.inf)), at_home=True))
         floors = best(at_home, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
         elsewhere = visit(asked.join(floors, "vec_id", "left").fillna({"floor": -math.inf}), at_home=False)
@@ -128,7 +126,8 @@ def _centres(sample: np.ndarray, count: int, steps: int = 6) -> np.ndarray:
     """Lloyd's k-means, from the first vectors of a sample that is in random order."""
     centres = sample[:count]
     for _ in range(steps if count else 0):
-        _, nearest, sizes = np.unique(_distances(sample, centres).argmin(axis=1), return_inverse=True, return_counts=True)
+        nearest = _distances(sample, centres).argmin(axis=1)
+        _, sizes = np.unique(nearest, return_counts=True)
         centres = np.add.reduceat(sample[nearest.argsort()], np.cumsum(sizes) - sizes) / sizes[:, None]
     return centres
 
@@ -184,6 +183,9 @@ def _expand_annuli(
     top_scores, top_ids = np.full((len(block), k), nothing), np.zeros((len(block), k), np.int64)
 
     ceilings = annuli.ceilings(queries)
+    # Doubles multiply much faster than integers, and as exactly while no sum passes 2**53.
+    if np.linalg.norm(queries, axis=1).max() * annuli.longest.max() < 2**52:
+        queries = queries.astype(float)
     turn = np.argsort(np.argsort(-ceilings, axis=1), axis=1)
     step = np.log2(turn + 1).astype(int)
     for current in range(step.max() + 1):
@@ -193,7 +195,8 @@ def _expand_annuli(
         for annulus in np.flatnonzero(is_due.any(axis=0)):
             ids, vectors = contents[annulus]
             asking = np.flatnonzero(is_due[:, annulus])
-            scores = np.where(query_ids[asking, None] == ids, nothing, queries[asking] @ vectors.T)
+            scores = (queries[asking] @ vectors.T).astype(top_scores.dtype)
+            scores[query_ids[asking, None] == ids] = nothing
             gains = scores.max(axis=1) >= top_scores[asking, -1]
             asking, scores = asking[gains], np.hstack([top_scores[asking[gains]], scores[gains]])
             candidates = np.hstack([top_ids[asking], np.broadcast_to(ids, (len(asking), len(ids)))])

@@ -69,11 +69,13 @@ REPEATED_PASSAGES_SQL = r"""
 WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM docs),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
-    FROM words
+    SELECT *, string_agg(word, ' ') OVER ahead AS run
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ),
 judged AS (SELECT *, place + 12 <= n AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeated FROM windows),
-marked AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged)
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM docs LEFT JOIN marked USING (doc_id)
@@ -89,7 +91,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, by the stored slot map. ``slot`` counts in the shard."""
+    """Each document's shard, of 16 with nearly equal bytes, by a stored slot map. ``slot`` is its place there."""
     docs, maps = table(spark, data_dir, "documents"), scratch_folder(spark, "slot-maps")
     sharding.plan_shards(docs, shards=16).save(spark, maps)
     slot_map = sharding.SlotMap.load(spark, maps)
@@ -136,7 +138,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a held-out third."""
     docs, held_out = documents(spark, data_dir), _in_fold(1, of=3)
-    return language.identify(docs, language.train(docs.where(~held_out))).select("doc_id", held_out, "lang_pred", "score")
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out, "lang_pred", "score")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ so scoring a string costs the same however many landmarks there are.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -93,11 +94,10 @@ class SubsequenceKernel:
                 prefixes.append(((state + following) * _HASH_FACTOR, length + 1, total))
 
     def _scale(self, sizes: np.ndarray) -> np.ndarray:
-        squares = sum(
-            math.comb(length - 2 + skipped, skipped) * self.decay ** (2 * skipped) * (sizes - length - skipped + 1).clip(0)
-            for length in self.lengths
-            for skipped in range(self.max_skipped + 1)
-        )
+        squares = np.zeros(len(sizes))
+        for length, skipped in itertools.product(self.lengths, range(self.max_skipped + 1)):
+            occurrences = math.comb(length - 2 + skipped, skipped) * np.maximum(sizes - length - skipped + 1, 0)
+            squares += occurrences * self.decay ** (2 * skipped)
         return 1 / np.sqrt(np.maximum(squares, 1))
 
 
@@ -125,7 +125,7 @@ def fit_svm(
     normal = np.zeros(features.shape[1])
     for _ in range(50):
         is_support = shortfall(normal) > 0
-        root_cost = np.sqrt(2 * costs[is_support])
+        root_cost = np.sqrt(2 * costs[is_support], dtype=np.float32)
         support = features[is_support] * root_cost[:, None]
         aim = np.linalg.solve(np.eye(len(normal)) + support.T @ support, support.T @ root_cost)
         before, normal = normal, min((normal + (aim - normal) / 2**halvings for halvings in range(6)), key=objective)

@@ -37,7 +37,8 @@ _PUNCTUATION = string.punctuation.encode()
 _IS_PUNCTUATION = bytes(byte in _PUNCTUATION for byte in range(256))
 _CHUNK_BYTES = 4 << 20
 _MAX_EVIDENCE_NEEDED = 8
-_LONGEST_DISGUISED = 40
+# The kernel of two strings can cost the product of their lengths. Longer words are scored, but not learned from.
+_LONGEST_EXAMPLE = 40
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,9 @@ class Training:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts_per_label: int = MAX_TEXTS_PER_LABEL) -> DataFrame:
     """``text`` and ``toxic`` for a bounded sample of the ids that ``labels`` marks 0 or 1. Any 1 makes an id toxic."""
-    verdicts = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    clean, toxic = (bounded_sample(verdicts.where(F.col("toxic") == it), "doc_id", max_texts_per_label) for it in (0, 1))
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    clean, toxic = (bounded_sample(verdicts.where(f"toxic = {it}"), "doc_id", max_texts_per_label) for it in (0, 1))
     return docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id")
 
 
@@ -185,9 +187,9 @@ def _witnesses(sentences: DataFrame, model: ToxicityModel) -> DataFrame:
 def _heaviest(examples: DataFrame, limit: int) -> list[dict[str, int]]:
     """The ``limit`` toxic and clean words of the highest priority, in that order, with the number of their texts."""
     with Intermediates(examples.sparkSession) as scratch:
-        stored = scratch.store(examples)
-        tops = (stored.where(F.col("toxic") == it).orderBy(F.desc("priority"), "word").limit(limit) for it in (True, False))
-        return [dict(top.select("word", "texts").collect()) for top in tops]
+        stored = scratch.store(examples.where(F.length("word") <= _LONGEST_EXAMPLE))
+        ranked = (stored.where(label).orderBy(F.desc("priority"), "word") for label in ("toxic", "NOT toxic"))
+        return [dict(words.limit(limit).select("word", "texts").collect()) for words in ranked]
 
 
 def _fit(toxic: dict[str, int], clean: dict[str, int], training: Training) -> ToxicityModel:
@@ -197,7 +199,7 @@ def _fit(toxic: dict[str, int], clean: dict[str, int], training: Training) -> To
     disguised = {
         f"{word[:place]}*{word[place:]}": toxic[word] / len(word)
         for word in insults
-        if toxic[word] > 1 and len(word) <= _LONGEST_DISGUISED
+        if toxic[word] > 1
         for place in range(1, len(word))
     }
     words = pa.array([*toxic, *disguised, *clean])

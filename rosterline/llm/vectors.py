@@ -53,7 +53,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def search_parts(
     index: DataFrame, routed: DataFrame, queries: int, search: Callable[[pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
-    """Run ``search`` on each ``part`` of the index with the queries routed to it, of which there are ``queries`` at most.
+    """Run ``search`` on each ``part`` of the index with its ``routed`` queries, at most ``queries`` in number.
 
     ``search`` gives ``query_id``, ``vec_id`` and ``score``. No task holds more than one part and one wave of queries.
     """

@@ -1,14 +1,11 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from rosterline.llm import plans
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(data_dirs):
+    return data_dirs["sample"]
 
 
 @pytest.fixture(scope="session")

@@ -21,8 +21,8 @@ def words_of(text):
 
 def prose(seed, words):
     """Words that no other seed gives."""
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzäé", k=chance.randint(4, 11))) for _ in range(words))
+    chance, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyzäé"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(4, 11))) for _ in range(words))
 
 
 def edited(text, *positions):

@@ -86,7 +86,8 @@ def test_awkward_rows_survive_encoding_and_decoding(spark, tokenizer, expected_i
 
     assert bag([row[:4] for row in rows]) == bag(awkward_rows())
     for row in rows:
-        assert (row.token_ids, row.decoded, row.result) == (expected_ids(row.text or ""), (row.text or "").encode(), "mine")
+        text = row.text or ""
+        assert (row.token_ids, row.decoded, row.result) == (expected_ids(text), text.encode(), "mine")
 
 
 def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(tokenizer):

@@ -76,13 +76,15 @@ def test_awkward_rows_can_be_learned_from_and_are_all_judged(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = frame(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert {(row.lang_pred, row.score) for row in language.identify(docs, language.train(docs)).collect()} == {("a", 0.5)}
+    rows = language.identify(docs, language.train(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in rows} == {("a", 0.5)}
 
 
 def test_an_empty_table_teaches_no_language(spark):
     learned = language.train(frame(spark, []))
     assert language.identify(frame(spark, []), learned).collect() == []
     assert language.identify(frame(spark, [(1, "words")]), learned).first().lang_pred == "und"
+    assert language.keep_identified(frame(spark, [(1, "words"), (2, "42"), (3, None)]), learned).count() == 1
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):

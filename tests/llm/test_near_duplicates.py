@@ -68,7 +68,8 @@ def test_classes_of_the_sample_are_those_of_all_pairs(spark, corpus_dir):
 def test_no_link_is_lost_in_large_and_mixed_buckets(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2_000)
     chance = random.Random(3)
-    original, lost_original, boilerplate, long = prose("a", 150), prose("b", 100), prose("c", 80), prose("d", 400).split()
+    original, lost_original, boilerplate = prose("a", 150), prose("b", 100), prose("c", 80)
+    long = prose("d", 400).split()
     texts = [
         *[original] * 100,
         *(edited(original, *chance.sample(range(150), chance.randint(1, 5))) for _ in range(80)),

@@ -58,7 +58,8 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_large)
 
 
 def test_the_rest_of_a_text_keeps_its_bytes(spark):
-    rows = [(1, "a b c d"), (2, " x\ty\na  b\r\nc z\n"), (3, "q b c d"), (4, "a b c"), (5, "u v w u v w"), (6, " "), (7, None)]
+    rows = [(1, "a b c d"), (2, " x\ty\na  b\r\nc z\n"), (3, "q b c d"), (4, "a b c"), (5, "u v w u v w")]
+    rows += [(6, " "), (7, None)]
     found = {row.doc_id: (row.text, row.removed_spans) for row in remove_repeats(frame(spark, rows), 3).collect()}
     assert found == {
         1: ("a b c d", []),
@@ -77,7 +78,7 @@ def test_awkward_rows_each_get_their_result(spark):
 
     kept = without_repeats(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text", "lang", "source", "n_words")) == bag([(*r, "mine") for r in awkward_rows()[:-1]])
+    assert bag(kept.select(*docs.columns[:4], "n_words")) == bag([(*row, "mine") for row in awkward_rows()[:-1]])
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -28,5 +28,6 @@ def test_punctuation_can_stand_apart():
 
 def test_chunks_cover_every_row_and_never_split_a_text():
     texts = pa.array(["a" * 5_000, None, "", "b" * 1_500, "c"])
-    assert [texts[chunk].to_pylist() for chunk in chunks(texts, 2_048)] == [["a" * 5_000], [None, ""], ["b" * 1_500], ["c"]]
+    pieces = [texts[chunk].to_pylist() for chunk in chunks(texts, 2_048)]
+    assert pieces == [["a" * 5_000], [None, ""], ["b" * 1_500], ["c"]]
     assert not list(chunks(texts[:0]))
