@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 from rosterline.cli import options as shared
 from rosterline.jobs import load
 from rosterline.jobs.extract import extract
+from rosterline.jobs.folder_load import FolderLoad
 from rosterline.jobs.ingest import Ingest
+from rosterline.sinks.database import Database
 from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
 from rosterline.sources.dataset import SCHEMAS, Dataset
@@ -42,7 +44,12 @@ def add_commands(commands: Action) -> None:
 
     parser = shared.add_command(commands, "load", _load, shared.zone, shared.target)
     parser.add_argument("--load-id", help="a second load under this id adds nothing")
-    parser.add_argument("--strict", action="store_true", help="fail and write nothing if any object is invalid")
+    policy = parser.add_mutually_exclusive_group()
+    policy.add_argument("--strict", action="store_true", help="fail and write nothing if any object is invalid")
+    policy.add_argument("--skip-unstorable", action="store_true", help="leave out objects that the database refuses")
+
+    parser = shared.add_command(commands, "load-folder", _load_folder, shared.zone, shared.target)
+    parser.add_argument("--progress", required=True, help="folder for the list of handled files")
 
     parser = shared.add_command(commands, "load-with", _load_with, shared.zone, shared.warehouse)
     parser.add_argument("policy", choices=_TRACKED_LOADS)
@@ -73,7 +80,15 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load a whole raw zone into the four tables."""
     target = shared.chosen_target(spark, options)
-    print(load.load_raw_zone(spark, options.zone, target, load_id=options.load_id, strict=options.strict))
+    if options.skip_unstorable and isinstance(target, Database):
+        print(load.load_storable_objects(raw_zone.read(spark, options.zone), target, load_id=options.load_id))
+    else:
+        print(load.load_raw_zone(spark, options.zone, target, load_id=options.load_id, strict=options.strict))
+
+
+def _load_folder(spark: SparkSession, options: Namespace) -> None:
+    """Load the loose files of a raw zone that no earlier run has handled."""
+    print(*FolderLoad(spark, options.zone, shared.chosen_target(spark, options), options.progress).run(), sep="\n")
 
 
 def _load_with(spark: SparkSession, options: Namespace) -> None:

@@ -133,13 +133,14 @@ def without_elements(document: str, records_key: str, positions: Collection[int]
 
 
 def _stub(node: Node, kind: DataType, strings: list[str | None]) -> str:
-    """``node`` with only the fields of ``kind``. The value of a string field moves to ``strings``, leaving its index."""
+    """``node`` with only the fields of ``kind``. A string field's value moves to ``strings``, leaving its index."""
     if isinstance(kind, StringType):
         strings.append(node.as_string())
         return str(len(strings) - 1)
     if isinstance(kind, StructType) and isinstance(node.members, dict):
-        known = [(field, node.members[field.name]) for field in kind if field.name in node.members]
-        return "{" + ",".join(f"{json.dumps(it.name)}:{_stub(value, it.dataType, strings)}" for it, value in known) + "}"
+        known = [field for field in kind if field.name in node.members]
+        pairs = (f"{json.dumps(it.name)}:{_stub(node.members[it.name], it.dataType, strings)}" for it in known)
+        return "{" + ",".join(pairs) + "}"
     if isinstance(kind, ArrayType) and isinstance(node.members, list):
         return "[" + ",".join(_stub(element, kind.elementType, strings) for element in node.members) + "]"
     return node.text()

@@ -49,6 +49,12 @@ def test_command_load_with(spark, zone, warehouse, policy, rows):
     assert Warehouse(spark, warehouse.root).read("users").count() == rows
 
 
+def test_command_load_folder_takes_each_file_once(spark, zone, warehouse, tmp_path):
+    for _ in range(2):
+        cli.main(f"load-folder --zone {zone} --warehouse {warehouse.root} --progress {tmp_path}/progress".split())
+    assert Warehouse(spark, warehouse.root).read("users").count() == 4
+
+
 def test_commands_that_copy_a_zone(spark, feed, zone, tmp_path):
     cli.main(f"compact --zone {zone} --to {tmp_path}/packed --key-prefix file:{zone}/people".split())
     cli.main(f"erase-raw --data {feed} --zone {tmp_path}/packed --to {tmp_path}/erased".split())
