@@ -4,11 +4,11 @@ In each pass every node picks a representative that it is connected to, and the
 representatives. A task sees whole neighbourhoods and picks, for each piece of the graph that it holds, the node that
 comes first in a random order. That removes at least a quarter of the nodes per pass in expectation (Bögeholz, Brand
 and Todor, "In-database connected component analysis", 2020), however long the chains are, and never adds an edge.
+Each pass costs several shuffles however few edges are left, so a remainder of bounded size is finished in one task.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from rosterline.operators.joins import lookup
 from rosterline.session import Intermediates, materialize
 
+ONE_TASK_EDGES = 100_000
+
+_LABELS = "node bigint, component bigint"
+
 
 def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Label each ``node`` of a graph with its ``component``, the id of one of the nodes it is connected to.
@@ -30,26 +34,28 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
     with Intermediates(edges.sparkSession) as scratch:
         levels = []
         edges = scratch.store(edges.select("source", "target"))
-        for seed in itertools.count():
-            levels.append(scratch.store(_representatives(edges, seed)))
+        while edges.count() > ONE_TASK_EDGES:
+            levels.append(scratch.store(_representatives(edges, seed=len(levels))))
             before, edges = edges, scratch.store(_contracted(edges, levels[-1]))
             scratch.release(before)
-            if edges.isEmpty():
-                break
 
-        labels = levels.pop()
+        labels = _both_ways(edges).coalesce(1).mapInArrow(partial(_label_partition, seed=0), _LABELS)
         for level in reversed(levels):
             above = labels.selectExpr("node AS component", "component AS merged")
             labels = lookup(level, above, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
         return store(labels)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+
+
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     # Rebalancing bounds the size of a task: it keeps neighbourhoods together, but splits that of a hub.
     return (
-        edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+        _both_ways(edges)
         .hint("rebalance", "source")
-        .mapInArrow(partial(_label_partition, seed=seed), "node bigint, component bigint")
+        .mapInArrow(partial(_label_partition, seed=seed), _LABELS)
         .groupBy("node")
         .agg(F.min("component").alias("component"))
     )

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.operators import similarity
+from rosterline.operators import components, similarity
 from rosterline.operators.components import connected_components
 from rosterline.operators.joins import lookup
 from rosterline.operators.membership import BloomFilter
@@ -50,7 +50,8 @@ def test_lookup_matches_nulls_and_splits_a_hot_key(skewed, as_if_large, how):
     assert found.count() == (0 if how == "left_anti" else 30_000)
 
 
-def test_components_equal_a_graph_search(spark, as_if_large):
+@pytest.mark.parametrize("one_task_edges", [0, 500, 100_000])
+def test_components_equal_a_graph_search(spark, as_if_large, monkeypatch, one_task_edges):
     rng = random.Random(5)
     edges = [(node, node + 1) for node in range(3000)]
     edges += [(-(2**63), -node) for node in range(1, 3000)]
@@ -69,6 +70,7 @@ def test_components_equal_a_graph_search(spark, as_if_large):
         unvisited -= members
         expected.add(tuple(sorted(members)))
 
+    monkeypatch.setattr(components, "ONE_TASK_EDGES", one_task_edges)
     labels = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert {tuple(nodes) for _, nodes in found} == expected
