@@ -33,7 +33,9 @@ from rosterline.operators.components import connected_components
 from rosterline.operators.joins import lookup
 from rosterline.session import Intermediates, materialize
 
+# The mean size of a block, two of which make a tile.
 TILE_SHINGLES = 100_000
+TILE_NODES = 128
 
 _LINKS = "source bigint, target bigint"
 
@@ -184,9 +186,10 @@ def _without_hopeless_guests(contested: DataFrame, texts: DataFrame, similarity:
 
 def _links_in_tiles(entrants: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each host's guests, and then its own nodes, into blocks. A tile is a block of guests with any block."""
+    fill = F.greatest(F.col("weight") / TILE_SHINGLES, F.lit(1 / TILE_NODES))
     blocks = entrants.groupBy("host").agg(
-        F.ceil(F.expr("sum(IF(is_guest, weight, 0))") / TILE_SHINGLES).alias("guest_blocks"),
-        F.ceil(F.expr("sum(IF(is_guest, 0, weight))") / TILE_SHINGLES).alias("own_blocks"),
+        F.ceil(F.sum(F.when(F.col("is_guest"), fill))).alias("guest_blocks"),
+        F.ceil(F.sum(F.when(~F.col("is_guest"), fill))).alias("own_blocks"),
     )
     block = "IF(is_guest, pmod(xxhash64(node), guest_blocks), guest_blocks + pmod(xxhash64(node), own_blocks))"
     tiles = (
