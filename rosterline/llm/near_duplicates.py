@@ -37,6 +37,8 @@ from rosterline.session import Intermediates, materialize
 TILE_SHINGLES = 100_000
 TILE_NODES = 128
 
+_SKETCH = "weight bigint, bands array<bigint>"
+_SKETCH_BYTES = 1 << 17
 _LINKS = "source bigint, target bigint"
 
 
@@ -65,9 +67,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity | None = None) ->
     """
     similarity = similarity or Similarity()
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
-    sketch = per_text(
-        partial(_sketch, similarity=similarity), "weight bigint, bands array<bigint>", F.col("text"), chunk_bytes=1 << 17
-    )
+    sketch = per_text(partial(_sketch, similarity=similarity), _SKETCH, F.col("text"), chunk_bytes=_SKETCH_BYTES)
     with Intermediates(docs.sparkSession) as scratch:
         rows = scratch.store(with_fields(docs.select("doc_id", "text", row_key(), digest), sketch).drop("text"))
         nodes = scratch.store(_one_per_text(rows))
@@ -101,12 +101,13 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
 
 def _one_per_text(rows: DataFrame) -> DataFrame:
     """The nodes. Their numbers hold only once they are stored."""
-    return rows.groupBy("digest").agg(
+    texts = rows.groupBy("digest").agg(
         F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")).alias("first"),
         F.count("*").alias("copies"),
         F.first("weight").alias("weight"),
         F.first("bands").alias("bands"),
-    ).withColumn("node", F.monotonically_increasing_id())
+    )
+    return texts.withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -197,7 +198,8 @@ def _links_in_tiles(entrants: DataFrame, texts: DataFrame, similarity: Similarit
         .join(texts.select("node", "text"), "node")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, guest_blocks + IF(is_guest, own_blocks, 0) - 1))"))
-        .selectExpr("host", "least(block, other) AS low", "greatest(block, other) AS high", "block", "component", "text")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("host", "low", "high", "block", "component", "text")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
