@@ -62,14 +62,16 @@ def _repeats(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """The repeated ``spans`` of each text that has some, by ``doc_id`` and ``text_hash``."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     stretches = _stretches(_seeds(texts.mapInArrow(winnowing.anchors, ANCHORS)))
-    # Both joins read one shuffle of the texts. The lists are bounded by the length of one document.
+    # Both joins take the texts in exactly the same form, so Spark shuffles them only once.
+    by_id = texts.selectExpr("doc_id AS holder", "text")
+    # The lists are bounded by the length of one document.
     quotes = (
-        stretches.join(texts.withColumnRenamed("doc_id", "source"), "source")
+        stretches.join(by_id, F.expr("holder = source"))
         .mapInArrow(winnowing.quotes, QUOTES)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("first", "last", "at", "quote")).alias("quotes"))
     )
-    compared = texts.join(quotes, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    compared = quotes.join(by_id, F.expr("holder = doc_id")).withColumn("text_hash", F.xxhash64("text"))
 
     with Intermediates(docs.sparkSession) as scratch:
         findings = scratch.store(compared.mapInArrow(winnowing.findings, FINDINGS))
