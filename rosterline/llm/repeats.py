@@ -75,11 +75,16 @@ def _repeats(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
 
     with Intermediates(docs.sparkSession) as scratch:
         findings = scratch.store(compared.mapInArrow(winnowing.findings, FINDINGS))
-        opened = findings.where("high IS NOT NULL")
-        holders = opened.groupBy("high", "low").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-        repeated = lookup(opened, holders.where("earliest < latest"), ["high", "low"], "inner").where("doc_id > earliest")
-        spans = findings.where("high IS NULL").union(repeated.select(*findings.columns))
-        return materialize(spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        spans = findings.where("high IS NULL").union(_held_earlier(findings.where("high IS NOT NULL")))
+        gathered = F.collect_set(F.struct("start", "end")).alias("spans")
+        return materialize(spans.groupBy("doc_id", "text_hash").agg(gathered))
+
+
+def _held_earlier(opened: DataFrame) -> DataFrame:
+    """The open windows that a document with a smaller id has opened too."""
+    holders = opened.groupBy("high", "low").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    shared = lookup(opened, holders.where("earliest < latest"), ["high", "low"], "inner")
+    return shared.where("doc_id > earliest").select(*opened.columns)
 
 
 def _seeds(anchors: DataFrame) -> DataFrame:
