@@ -64,12 +64,12 @@ def _repeats(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     stretches = _stretches(_seeds(texts.mapInArrow(winnowing.anchors, ANCHORS)))
     # Both joins take the texts in exactly the same form, so Spark shuffles them only once.
     by_id = texts.selectExpr("doc_id AS holder", "text")
-    # The lists are bounded by the length of one document.
+    # A document's length bounds its quotes, however often a source's row is repeated.
     quotes = (
         stretches.join(by_id, F.expr("holder = source"))
         .mapInArrow(winnowing.quotes, QUOTES)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last", "at", "quote")).alias("quotes"))
+        .agg(F.collect_set(F.struct("first", "last", "at", "quote")).alias("quotes"))
     )
     compared = quotes.join(by_id, F.expr("holder = doc_id")).withColumn("text_hash", F.xxhash64("text"))
 

@@ -27,7 +27,7 @@ from rosterline.llm.arrays import (
 from rosterline.llm.texts import Words, chunks, from_bytes, sequence_hashes
 
 ANCHORS = "anchor bigint, doc_id bigint, at bigint, several boolean, source bigint, source_at bigint"
-QUOTES = "doc_id bigint, first bigint, last bigint, at bigint, quote binary"
+QUOTES = "doc_id bigint, first bigint, last bigint, at bigint, quote string"
 FINDINGS = "doc_id bigint, text_hash bigint, start bigint, end bigint, high bigint, low bigint"
 CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
@@ -92,7 +92,7 @@ class Winnowing:
                 ranges = zip((words.bounds[text] + start).tolist(), (words.bounds[text] + end).tolist(), strict=True)
                 quotes = [words.data[words.starts[a] : words.ends[b - 1]] if a < b else b"" for a, b in ranges]
                 placed = {"doc_id": doc_id, "first": first, "last": last, "at": start + shift}
-                yield pa.record_batch(placed | {"quote": pa.array(quotes, pa.binary())})
+                yield pa.record_batch(placed | {"quote": pa.array(quotes, pa.binary()).view(pa.string())})
 
     def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hold each ``text`` against its ``quotes``.

@@ -57,6 +57,12 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_large)
     assert_exact(frame(spark, rows, 6), rows, 13)
 
 
+def test_a_row_that_comes_thousands_of_times_is_quoted_once(spark):
+    rows = [(1, prose(1, 300))] * 5_000 + [(2, f"{prose(1, 200)} {prose(2, 20)}")] * 5_000
+    found = remove_repeats(frame(spark, rows), 13).groupBy("doc_id", "n_removed").count()
+    assert sorted(found.collect()) == [(1, 0, 5_000), (2, 200, 5_000)]
+
+
 def test_the_rest_of_a_text_keeps_its_bytes(spark):
     rows = [(1, "a b c d"), (2, " x\ty\na  b\r\nc z\n"), (3, "q b c d"), (4, "a b c"), (5, "u v w u v w")]
     rows += [(6, " "), (7, None)]
