@@ -36,7 +36,11 @@ _SENTENCE_END = r"[.!?]\s+|\n"
 _PUNCTUATION = string.punctuation.encode()
 _IS_PUNCTUATION = bytes(byte in _PUNCTUATION for byte in range(256))
 _CHUNK_BYTES = 4 << 20
-_MAX_EVIDENCE_NEEDED = 8
+
+# A word is first suspected if its texts fit far better to this share of its uses being toxic than to the usual share.
+_SUSPECT_SHARE = 0.95
+_MAX_EVIDENCE_NEEDED = 9
+
 # The kernel of two strings can cost the product of their lengths. Longer words are scored, but not learned from.
 _LONGEST_EXAMPLE = 40
 
@@ -156,16 +160,20 @@ def _judge(texts: pa.Array, kernel: SubsequenceKernel, weights: Broadcast, bias:
 
 
 def _suspects(sentences: DataFrame) -> DataFrame:
-    """The first examples: as toxic, words that chance cannot explain being in toxic texts only; as clean, the rest."""
+    """The first examples: words that keep to toxic texts too closely for chance, and words that lean to clean ones."""
     texts, toxic_share = sentences.agg(F.count_distinct("origin"), F.avg(F.col("toxic").cast("double"))).first()
-    words = sentences.select("origin", "toxic", F.explode_outer(per_text(_word_lists, "array<string>", F.col("text"))))
-    uses = words.distinct().groupBy(F.col("col").alias("word")).agg(
-        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
+    word = F.explode_outer(per_text(_word_lists, "array<string>", F.col("text"))).alias("word")
+    uses = (
+        sentences.select("origin", "toxic", word)
+        .distinct()
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     )
-    # How much likelier the word's texts are if nineteen in twenty of its uses are toxic than if it is like any other.
-    share = min(max(toxic_share or 0, 1e-6), 0.9)
-    evidence = F.col("in_toxic") * math.log(0.95 / share) + F.col("in_clean") * math.log(0.05 / (1 - share))
-    is_suspect = evidence > min(math.log1p(texts), _MAX_EVIDENCE_NEEDED) + 1
+    usual = min(max(toxic_share or 0, 1e-6), 0.9)
+    per_toxic, per_clean = math.log(_SUSPECT_SHARE / usual), math.log((1 - _SUSPECT_SHARE) / (1 - usual))
+    evidence = F.col("in_toxic") * per_toxic + F.col("in_clean") * per_clean
+    # More texts bring more words that could pass by chance.
+    is_suspect = evidence > min(1 + math.log1p(texts), _MAX_EVIDENCE_NEEDED)
     return uses.where(F.isnotnull("word") & (is_suspect | (evidence < 0))).select(
         "word",
         is_suspect.alias("toxic"),
