@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import tempfile
 import uuid
@@ -118,11 +119,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_single_process(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_single_process(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or _local_scratch_root()).rstrip("/")
+
+
+@functools.cache
+def _local_scratch_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='rosterline-')}"
