@@ -4,10 +4,10 @@ A sentence is as toxic as its worst word, its witness, and a text as its worst s
 of any length. Punctuation inside a word is ignored, letters that are spelled out one by one are joined, and the kernel
 bridges other inserted characters.
 
-Labels may be given for whole texts. Every sentence of a clean text is then clean. Of a toxic text the worst sentence is
-toxic, with all others that the model already finds so. Training alternates between choosing the witnesses, in Spark,
-and fitting the machine to a bounded number of them (Andrews, Tsochantaridis and Hofmann, "Support Vector Machines for
-Multiple-Instance Learning", 2002).
+Labels may be given for whole texts. Every sentence of a clean text is then clean. In a toxic text, the toxic sentences
+are those with a word that keeps to toxic texts too closely for chance or, if it has none, the one that the model finds
+worst. Training alternates between choosing the sentences' witnesses, in Spark, and fitting the machine to a bounded
+number of them (Andrews, Tsochantaridis and Hofmann, "Support Vector Machines for Multiple-Instance Learning", 2002).
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ _CHUNK_BYTES = 4 << 20
 
 # A word is first suspected if its texts fit far better to this share of its uses being toxic than to the usual share.
 _SUSPECT_SHARE = 0.95
-_MAX_EVIDENCE_NEEDED = 9
+# It is cleared if one and the same stronger suspect explains this share of its texts.
+_BYSTANDER_SHARE = 0.75
 
 # The kernel of two strings can cost the product of their lengths. Longer words are scored, but not learned from.
 _LONGEST_EXAMPLE = 40
@@ -60,14 +61,16 @@ class Training:
     """How a model is fitted.
 
     Attributes:
-        landmarks: the size of the Nyström basis. Toxic witnesses take up to half, and the hardest clean ones the rest.
+        toxic_landmarks: how many of the most frequent toxic witnesses are in the Nyström basis.
+        clean_landmarks: how many of the hardest clean witnesses each pass adds to it.
         passes: how often witnesses are chosen anew.
         max_witnesses: the most distinct words of each label that one pass adds to the examples.
         cost: what the machine pays for missing its margin on a word that one text shows.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
-    landmarks: int = 600
+    toxic_landmarks: int = 300
+    clean_landmarks: int = 150
     passes: int = 3
     max_witnesses: int = 3_000
     cost: float = 1.0
@@ -93,14 +96,15 @@ def train(examples: DataFrame, training: Training | None = None) -> ToxicityMode
     sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
     with Intermediates(examples.sparkSession) as scratch:
         sentences = scratch.store(texts.select(F.xxhash64("text").alias("origin"), "toxic", sentence))
-        toxic, clean = _heaviest(_suspects(sentences), training.max_witnesses)
-        for passes_left in reversed(range(training.passes + 1)):
-            if not (toxic and clean):
-                break
-            model = _fit(toxic, clean, training)
+        suspects, hardest = _heaviest(_suspects(sentences, scratch), training.max_witnesses)
+        toxic, clean, clean_landmarks = suspects, {}, []
+        for passes_left in reversed(range(training.passes + 1)) if suspects and hardest else ():
+            clean_landmarks += [word for word in hardest if word not in clean_landmarks][: training.clean_landmarks]
+            clean = hardest | clean
+            model = _fit(toxic, clean, clean_landmarks, training)
             if passes_left:
-                toxic, hardest = _heaviest(_witnesses(sentences, model), training.max_witnesses)
-                clean = hardest | {word: texts for word, texts in clean.items() if word not in hardest}
+                others, hardest = _heaviest(_witnesses(sentences, model, list(suspects)), training.max_witnesses)
+                toxic = suspects | others
     return model
 
 
@@ -159,37 +163,44 @@ def _judge(texts: pa.Array, kernel: SubsequenceKernel, weights: Broadcast, bias:
     return as_struct(word=vocabulary.take(pa.array(witness, mask=witness < 0)), margin=worst)
 
 
-def _suspects(sentences: DataFrame) -> DataFrame:
+def _suspects(sentences: DataFrame, scratch: Intermediates) -> DataFrame:
     """The first examples: words that keep to toxic texts too closely for chance, and words that lean to clean ones."""
-    texts, toxic_share = sentences.agg(F.count_distinct("origin"), F.avg(F.col("toxic").cast("double"))).first()
     word = F.explode_outer(per_text(_word_lists, "array<string>", F.col("text"))).alias("word")
-    uses = (
-        sentences.select("origin", "toxic", word)
-        .distinct()
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-    )
+    uses = scratch.store(sentences.select("origin", "toxic", word).distinct())
+    (toxic_share,) = uses.agg(F.avg(F.col("toxic").cast("double"))).first()
     usual = min(max(toxic_share or 0, 1e-6), 0.9)
     per_toxic, per_clean = math.log(_SUSPECT_SHARE / usual), math.log((1 - _SUSPECT_SHARE) / (1 - usual))
     evidence = F.col("in_toxic") * per_toxic + F.col("in_clean") * per_clean
-    # More texts bring more words that could pass by chance.
-    is_suspect = evidence > min(1 + math.log1p(texts), _MAX_EVIDENCE_NEEDED)
-    return uses.where(F.isnotnull("word") & (is_suspect | (evidence < 0))).select(
-        "word",
-        is_suspect.alias("toxic"),
-        F.when(is_suspect, F.col("in_toxic")).otherwise(F.col("in_clean")).alias("texts"),
-        F.abs(evidence).alias("priority"),
-    )
+    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
+    words = scratch.store(counts.dropna().withColumn("evidence", evidence))
+
+    # The evidence is a log-likelihood ratio, so by chance less than one word of all is expected to pass this bar.
+    suspects = words.where(F.col("evidence") > math.log1p(words.count()))
+    toxic = suspects.join(_bystanders(uses.where("toxic").join(suspects, "word")), "word", "left_anti")
+    clean = words.where("evidence < 0").selectExpr("word", "false", "in_clean", "-evidence")
+    return toxic.selectExpr("word", "true AS toxic", "in_toxic AS texts", "evidence AS priority").union(clean)
+
 
+def _bystanders(suspect_uses: DataFrame) -> DataFrame:
+    """Suspects that only keep another company, as do all the rare words of a toxic text with many edited copies."""
+    strongest = F.max(F.struct("evidence", "word")).over(Window.partitionBy("origin")).word
+    company = suspect_uses.withColumn("strongest", strongest).groupBy("word", "in_toxic", "strongest").count()
+    return company.where(f"word <> strongest AND count >= {_BYSTANDER_SHARE} * in_toxic").select("word")
 
-def _witnesses(sentences: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The witnesses of toxic sentences, most frequent first, and those of clean sentences, hardest first."""
+
+def _witnesses(sentences: DataFrame, model: ToxicityModel, suspects: list[str]) -> DataFrame:
+    """The witnesses of clean sentences, hardest first, and the worst of each toxic text that no suspect explains.
+
+    Taking more from toxic texts would teach the model its own false alarms.
+    """
     judged = with_fields(sentences, _worst_word(sentences, model)).drop("text").dropna()
-    is_worst = F.col("margin") == F.max("margin").over(Window.partitionBy("origin"))
-    labelled = judged.withColumn("is_worst", is_worst).where("NOT toxic OR is_worst OR margin > 0")
+    text = Window.partitionBy("origin")
+    is_explained = F.max(F.col("word").isin(suspects)).over(text)
+    is_needed = ~F.col("toxic") | ((F.col("margin") == F.max("margin").over(text)) & ~is_explained)
     texts = F.count_distinct("origin")
     priority = F.when(F.col("toxic"), texts).otherwise(F.max("margin"))
-    return labelled.groupBy("word", "toxic").agg(texts.alias("texts"), priority.alias("priority"))
+    needed = judged.withColumn("is_needed", is_needed).where("is_needed")
+    return needed.groupBy("word", "toxic").agg(texts.alias("texts"), priority.alias("priority"))
 
 
 def _heaviest(examples: DataFrame, limit: int) -> list[dict[str, int]]:
@@ -200,8 +211,8 @@ def _heaviest(examples: DataFrame, limit: int) -> list[dict[str, int]]:
         return [dict(words.limit(limit).select("word", "texts").collect()) for words in ranked]
 
 
-def _fit(toxic: dict[str, int], clean: dict[str, int], training: Training) -> ToxicityModel:
-    insults = list(toxic)[: training.landmarks // 2]
+def _fit(toxic: dict[str, int], clean: dict[str, int], clean_landmarks: list[str], training: Training) -> ToxicityModel:
+    insults = list(toxic)[: training.toxic_landmarks]
     # Each recurring insult is also shown with a foreign character at each place. That teaches the machine to rely on
     # the subsequences that bridge one.
     disguised = {
@@ -213,5 +224,5 @@ def _fit(toxic: dict[str, int], clean: dict[str, int], training: Training) -> To
     words = pa.array([*toxic, *disguised, *clean])
     signs = np.repeat([1, -1], [len(toxic) + len(disguised), len(clean)])
     costs = training.cost * np.array([*toxic.values(), *disguised.values(), *clean.values()])
-    landmarks = pa.array([*insults, *clean]).unique()[: training.landmarks]
+    landmarks = pa.array([*insults, *clean_landmarks]).unique()
     return ToxicityModel(training.kernel, landmarks, *fit_svm(training.kernel, words, signs, costs, landmarks))
