@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from rosterline.functions import variants
 from rosterline.functions.time import utc_date
 from rosterline.model import RecordModel
-from rosterline.operators.envelopes import valid_records
+from rosterline.operators.envelopes import ordinary_records, valid_records
 from rosterline.operators.reshape import flatten
 from rosterline.person import PERSON
 from rosterline.sinks.warehouse import Append, Replace, Warehouse
@@ -23,6 +23,10 @@ BY_OBJECT = "flat_people"
 BY_DATE = "people_by_date"
 
 
+class _Incomplete(Exception):
+    """Calls off a commit that lacks the records of documents beyond the limits of Spark's parser."""
+
+
 @dataclass(frozen=True)
 class NewField:
     """A value at a dotted ``path`` of the record, which is null unless it has the expected JSON type."""
@@ -43,8 +47,19 @@ def append_objects(
     objects: DataFrame, warehouse: Warehouse, model: RecordModel = PERSON, table: str = BY_OBJECT
 ) -> int:
     """Append every leaf of each record of the valid objects, under its ``object_id`` and ``pos``."""
-    records = valid_records(objects.select("object_id", "payload"), model)
-    return warehouse.append({table: flatten(records, model, ["object_id", "pos"], within="record")})[table]
+    objects, passed_over = objects.select("object_id", "payload"), Observation()
+
+    def flat(records: DataFrame) -> dict[str, Append]:
+        return {table: Append(flatten(records, model, ["object_id", "pos"], within="record"))}
+
+    def check(_: object) -> None:
+        if passed_over.get.get("count"):
+            raise _Incomplete
+
+    try:
+        return warehouse.commit(flat(ordinary_records(objects, model, passed_over)), check=check)[table]
+    except _Incomplete:
+        return warehouse.commit(flat(valid_records(objects, model)))[table]
 
 
 def add_fields(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -190,6 +190,18 @@ def valid_records(objects: DataFrame, model: RecordModel) -> DataFrame:
     return _lazily_read(objects, model.records_key, model.schema, records)
 
 
+def ordinary_records(objects: DataFrame, model: RecordModel, passed_over: Observation) -> DataFrame:
+    """:func:`valid_records` in a single scan, for a writer that can start over.
+
+    Documents that need the exact reader give no rows. Once the rows are written, ``passed_over`` has their ``count``.
+    """
+    reader = Reader(objects, model.records_key, model.schema)
+    typed = objects.withColumn("records", reader.records())
+    marked = typed.withColumn(_OUTSIZED, F.isnull("records") & json.may_exceed_limits(_text())).drop("payload")
+    watched = marked.observe(passed_over, F.count_if(_OUTSIZED).alias("count"))
+    return watched.select(*reader.carried, F.posexplode("records").alias("pos", "record"))
+
+
 def unnest(objects: DataFrame, records_key: str) -> DataFrame:
     """One row per element of each envelope, whatever it holds: ``pos``, ``key_count`` and its text ``record_json``."""
 

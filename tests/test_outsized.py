@@ -2,7 +2,7 @@
 
 import pytest
 
-from rosterline.jobs import load, privacy
+from rosterline.jobs import flat_table, load, privacy
 from rosterline.operators import envelopes, outsized
 from rosterline.person import PERSON
 from rosterline.sources.dataset import Dataset
@@ -52,6 +52,11 @@ def test_the_quarantine_and_the_unnest_lose_no_element(objects, warehouse):
     assert {(number, 1, 2, len(EXTREME_MEMBERS[number % 6]) + 22) for number in [*SOUND, *SPOILED]} <= found
 
 
+def test_the_flat_table_gets_their_records_once(objects, warehouse):
+    assert flat_table.append_objects(objects.where("length(payload) < 1e6"), warehouse) == 10
+    assert values_of(warehouse.read(flat_table.BY_OBJECT).where("pos = 1"), "object_id") == [0, 1, 2, 3, ORDINARY]
+
+
 def test_erasure_reaches_into_them(spark, objects, tmp_path):
     requests = made_up.frame(spark, "erasure_requests", [{"erasure_id": 1, "email": "gone@x"}])
     copy = privacy.erase_from_documents(requests, objects, str(tmp_path / "raw"), str(tmp_path / "review"))
