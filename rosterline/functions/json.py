@@ -50,6 +50,7 @@ _HUGE_BYTES = 20_000_000
 _LONG_KEY = 50_000
 _LONG_NUMBER = r"(?<![-+.eE0-9])[-+.eE0-9]{1000}"
 _DEEP = 997
+_NEVER_OUTSIDE_STRINGS = r"[^-+.0-9Eaeflnrstu\[\]{}:, \t\r\n]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -94,17 +95,27 @@ def is_json(text: Column) -> Column:
 def may_exceed_limits(text: Column) -> Column:
     """Whether the functions here might refuse ``text`` only for its size or shape. Never null.
 
-    A document that is smaller than the longest string, and that one pass accepts, is within all limits.
+    That is so if it is longer than the longest string. It is also so if one pass refuses it although it consists of
+    JSON's characters in balanced brackets, and it has a very long string or number or very deep nesting.
     """
 
-    def is_suspect(document: Column) -> Column:
-        openings = F.regexp_count(document, F.lit(r"[\[{]"))
-        is_extreme = (F.octet_length(document) > _LONG_KEY) | (openings > _DEEP) | document.rlike(_LONG_NUMBER)
-        bare = F.regexp_replace(document, _STRING, "")
-        is_balanced = F.regexp_count(bare, F.lit(r"[\[{]")) == F.regexp_count(bare, F.lit(r"[\]}]"))
-        return F.isnull(_one_pass(document, StructType())) & is_extreme & is_balanced
+    def nested(levels: Column, bracket: Column) -> Column:
+        level = levels[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(level, F.greatest(levels[1], level))
 
-    return F.coalesce(let(text, lambda it: (F.octet_length(it) > _HUGE_BYTES) | is_suspect(it)), F.lit(False))
+    def is_suspect(document: Column, bare: Column) -> Column:
+        strings = F.regexp_extract_all(document, F.lit(_STRING), 0)
+        is_long = bare.rlike(_LONG_NUMBER) | F.exists(strings, lambda string: F.octet_length(string) > _LONG_KEY)
+        brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+        return ~bare.rlike(_NEVER_OUTSIDE_STRINGS) & F.aggregate(
+            brackets, F.lit([0, 0]), nested, lambda levels: (levels[0] == 0) & ((levels[1] > _DEEP) | is_long)
+        )
+
+    def check(document: Column) -> Column:
+        suspect = let(F.regexp_replace(document, _STRING, ""), lambda bare: is_suspect(document, bare))
+        return (F.octet_length(document) > _HUGE_BYTES) | (F.isnull(_one_pass(document, StructType())) & suspect)
+
+    return F.coalesce(let(text, check), F.lit(False))
 
 
 def modest_text(payload: Column) -> Column:

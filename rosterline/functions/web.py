@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterline.functions.json import is_json, json_type
+from rosterline.functions.json import is_json, json_type, may_exceed_limits
 
 TIMEOUT_MS = 10_000
 SUCCESS = "success"
@@ -33,13 +33,14 @@ def with_url_count(url: Column, parameter: str, count: Column | int) -> Column:
 def attempt_outcome(timeout_ms: int = TIMEOUT_MS) -> Column:
     """How an attempt ended, from its ``wait_ms``, ``http_status`` and ``body``.
 
-    Any JSON but ``null`` is a success, error documents included: judging content is the load's task.
+    Any JSON but ``null`` is a success, error documents included: judging content is the load's task. So is a body that
+    may be JSON beyond the limits of Spark's parser, which the load reads exactly.
     """
     body = F.col("body")
     return (
         F.when(F.col("wait_ms") > timeout_ms, "timeout")
         .when(F.isnull("http_status"), "connection_error")
         .when(F.col("http_status").between(400, 599), "http_error")
-        .when(is_json(body) & (json_type(body) != "null"), SUCCESS)
+        .when((is_json(body) | may_exceed_limits(body)) & (json_type(body) != "null"), SUCCESS)
         .otherwise("no_payload")
     )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rosterline.functions.web import SUCCESS, attempt_outcome
 from rosterline.jobs import flat_table, load, privacy
 from rosterline.operators import envelopes, outsized
 from rosterline.person import PERSON
@@ -57,6 +58,12 @@ def test_the_flat_table_gets_their_records_once(objects, warehouse):
     assert values_of(warehouse.read(flat_table.BY_OBJECT).where("pos = 1"), "object_id") == [0, 1, 2, 3, ORDINARY]
 
 
+def test_the_extract_lands_them(objects):
+    answers = objects.selectExpr("object_id", "0 AS wait_ms", "200 AS http_status", "string(payload) AS body")
+    landed = answers.where("length(body) < 1e6").where(attempt_outcome() == SUCCESS)
+    assert values_of(landed, "object_id") == [*SOUND[:4], *SPOILED[:4], ORDINARY]
+
+
 def test_erasure_reaches_into_them(spark, objects, tmp_path):
     requests = made_up.frame(spark, "erasure_requests", [{"erasure_id": 1, "email": "gone@x"}])
     copy = privacy.erase_from_documents(requests, objects, str(tmp_path / "raw"), str(tmp_path / "review"))
