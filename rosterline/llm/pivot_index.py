@@ -149,7 +149,9 @@ def _route(
     batches: Iterator[pa.RecordBatch], zones: Annuli, first_part: np.ndarray, last_part: np.ndarray, at_home: bool
 ) -> Iterator[pa.RecordBatch]:
     """Each query with its most promising ``part``, or else with every other part that could reach its ``floor``."""
-    for block in _blocks(batches) if len(first_part) else ():
+    if not len(first_part):
+        return
+    for block in _blocks(batches):
         ceilings = zones.ceilings(as_matrix(block["embedding"], zones.pivots.shape[1]))
         home = first_part[ceilings.argmax(axis=1)]
         if at_home:

@@ -89,7 +89,9 @@ class SubsequenceKernel:
             state, length, skipped = prefixes.pop()
             if length in self.lengths:
                 yield state >> 32 - self.bits, length + skipped, self.decay**skipped
-            for total in range(skipped, self.max_skipped + 1) if length < max(self.lengths) else ():
+            if length == max(self.lengths):
+                continue
+            for total in range(skipped, self.max_skipped + 1):
                 following = padded[length + total : length + total + len(state)]
                 prefixes.append(((state + following) * _HASH_FACTOR, length + 1, total))
 

@@ -97,8 +97,10 @@ def train(examples: DataFrame, training: Training | None = None) -> ToxicityMode
     with Intermediates(examples.sparkSession) as scratch:
         sentences = scratch.store(texts.select(F.xxhash64("text").alias("origin"), "toxic", sentence))
         suspects, hardest = _heaviest(_suspects(sentences, scratch), training.max_witnesses)
+        if not (suspects and hardest):
+            return model
         toxic, clean, clean_landmarks = suspects, {}, []
-        for passes_left in reversed(range(training.passes + 1)) if suspects and hardest else ():
+        for passes_left in reversed(range(training.passes + 1)):
             clean_landmarks += [word for word in hardest if word not in clean_landmarks][: training.clean_landmarks]
             clean = hardest | clean
             model = _fit(toxic, clean, clean_landmarks, training)
@@ -175,7 +177,9 @@ def _suspects(sentences: DataFrame, scratch: Intermediates) -> DataFrame:
     words = scratch.store(counts.dropna().withColumn("evidence", evidence))
 
     # The evidence is a log-likelihood ratio, so by chance less than one word of all is expected to pass this bar.
-    suspects = words.where(F.col("evidence") > math.log1p(words.count()))
+    # With so few examples that hardly any can, the bar comes down to half of the strongest evidence.
+    vocabulary, strongest = words.agg(F.count("*"), F.greatest(F.max("evidence"), F.lit(0.0))).first()
+    suspects = words.where(F.col("evidence") > min(math.log1p(vocabulary), strongest / 2))
     toxic = suspects.join(_bystanders(uses.where("toxic").join(suspects, "word")), "word", "left_anti")
     clean = words.where("evidence < 0").selectExpr("word", "false", "in_clean", "-evidence")
     return toxic.selectExpr("word", "true AS toxic", "in_toxic AS texts", "evidence AS priority").union(clean)
