@@ -96,5 +96,6 @@ def running_total(ledger: DataFrame, keys: Sequence[str], order: Sequence[str],
     The stored ``ledger`` is cut into some thousands of slices, so a key with most of its rows still fills a cluster.
     """
     slice_rows = max(16, ledger.count() // _SLICES)
-    keyed = ledger.withColumn("sequence", F.struct(F.lit(0), *keys))
+    # Without keys all rows are one sequence. Spark would fold a literal key away, and turn joins on it into loops.
+    keyed = ledger.withColumn("sequence", F.struct(*keys) if keys else F.isnull(order[0]))
     return in_sequence(keyed, ["sequence"], order, {"total": RunningSum(value)}, slice_rows=slice_rows).drop("sequence")

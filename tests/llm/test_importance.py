@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterline.llm import importance, plans
 from tests.llm.corpus import awkward_rows, bag, frame, with_clashing_columns
-from tests.support import stored_rows
+from tests.support import executed_plan, stored_rows
 
 
 def grams_of(text):
@@ -38,8 +38,10 @@ def test_weights_are_ratios_of_the_two_models(spark):
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = frame(spark, [(n, "one two" if n % 2 else "one") for n in range(20_000)])
     # Every n-gram doubles the weight, so two words weigh four times as much as one.
-    drawn = importance.draw(docs, np.full(7, math.log(2)), share=0.05).collect()
+    draw = importance.draw(docs, np.full(7, math.log(2)), share=0.05)
+    drawn = draw.collect()
 
+    assert not re.search("NestedLoop|SinglePartition", executed_plan(draw))
     assert sorted(row.rank for row in drawn) == list(range(1, 20_001))
     selected = [row.doc_id % 2 for row in drawn if row.selected]
     assert len(selected) == 1_000 and np.mean(selected) == pytest.approx(0.8, abs=0.04)
