@@ -31,7 +31,7 @@ from rosterline.llm.frames import per_text, row_key, take_rows, with_fields
 from rosterline.llm.texts import chunks
 from rosterline.operators.components import connected_components
 from rosterline.operators.joins import lookup
-from rosterline.session import Intermediates, materialize
+from rosterline.session import Intermediates, materialize, setting
 
 # The mean size of a block, two of which make a tile.
 TILE_SHINGLES = 100_000
@@ -68,7 +68,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity | None = None) ->
     similarity = similarity or Similarity()
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
     sketch = per_text(partial(_sketch, similarity=similarity), _SKETCH, F.col("text"), chunk_bytes=_SKETCH_BYTES)
-    with Intermediates(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    # Every side of every join grows with the corpus. Spark takes exploded bands and shingles to be no larger than the
+    # rows that they come from, and would collect hundreds of megabytes of them for a broadcast.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), Intermediates(spark) as scratch:
         rows = scratch.store(with_fields(docs.select("doc_id", "text", row_key(), digest), sketch).drop("text"))
         nodes = scratch.store(_one_per_text(rows))
         members = scratch.store(_shared_buckets(nodes))

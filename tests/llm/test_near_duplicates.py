@@ -11,6 +11,7 @@ import pytest
 from rosterline.llm import near_duplicates, plans
 from rosterline.llm.darts import WeightedSets, signatures
 from rosterline.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from rosterline.session import Intermediates
 from tests.llm.corpus import awkward_rows, bag, edited, frame, prose, with_clashing_columns, words_of
 from tests.support import stored_rows
 
@@ -100,3 +101,20 @@ def test_one_row_of_each_class_of_awkward_rows_stays(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(frame(spark, [])).collect() == []
+
+
+def test_no_step_broadcasts_and_the_session_keeps_its_threshold(spark, monkeypatch):
+    planned, store = [], Intermediates.store
+
+    def noting_the_plan(scratch, rows):
+        planned.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Intermediates, "store", noting_the_plan)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows = [(n, f"{prose('c', 80)} {prose(n, n + 4)}") for n in range(30)]
+
+    assert bag(duplicate_classes(frame(spark, rows)).drop("row_key")) == bag(classes_by_all_pairs(rows))
+    assert any("link_tile" in plan for plan in planned)
+    assert not any("BroadcastExchange" in plan for plan in planned)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
