@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Collection, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.json import NUMBER_KEY, restore_numbers, utf8_text
 from rosterline.operators import outsized
+from rosterline.session import materialize, setting
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_CENSUS_BATCH_BYTES = 4 << 20
+_CENSUS_BATCH_PATHS = 10_000
 
 
 def redact(objects: DataFrame, secret_keys: Collection[str]) -> DataFrame:
@@ -52,22 +56,12 @@ def path_census(objects: DataFrame, records_key: str) -> DataFrame:
 
     Gives the number of ``occurrences``, the ``objects`` that hold them, and the least and greatest ``stored_at`` of
     those as ``first_seen`` and ``last_seen``.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (row, path, _JSON_TYPES[kind], occurrences)
-                for row, payload in enumerate(batch["payload"].to_pylist())
-                for (path, kind), occurrences in _count_paths(payload, records_key).items()
-            ]
-            if found:
-                rows, paths, kinds, counts = zip(*found)
-                paths = pa.array([path.encode(errors="replace") for path in paths], pa.string())
-                columns = [batch["stored_at"].take(list(rows)), paths, pa.array(kinds), pa.array(counts)]
-                yield pa.record_batch(columns, names=["stored_at", "path", "json_type", "occurrences"])
 
-    return (
+    The census is taken at once and stored, so that Python gets only a few megabytes of payloads at a time, whatever
+    batch size the session has.
+    """
+    count = partial(_paths_per_object, records_key=records_key)
+    census = (
         objects.select("stored_at", "payload")
         .mapInArrow(count, "stored_at timestamp, path string, json_type string, occurrences bigint")
         .groupBy("path", "json_type")
@@ -78,6 +72,29 @@ def path_census(objects: DataFrame, records_key: str) -> DataFrame:
             F.max("stored_at").alias("last_seen"),
         )
     )
+    with setting(objects.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_CENSUS_BATCH_BYTES)):
+        return materialize(census)
+
+
+def _paths_per_object(batches: Iterator[pa.RecordBatch], records_key: str) -> Iterator[pa.RecordBatch]:
+    """Parses one payload at a time, and passes the counts on as soon as they fill a small batch."""
+    for batch in batches:
+        found = []
+        for row, payload in enumerate(batch["payload"]):
+            counts = _count_paths(payload.as_py(), records_key)
+            found += [(row, path, _JSON_TYPES[kind], occurrences) for (path, kind), occurrences in counts.items()]
+            if len(found) >= _CENSUS_BATCH_PATHS:
+                yield _dated(found, batch["stored_at"])
+                found = []
+        if found:
+            yield _dated(found, batch["stored_at"])
+
+
+def _dated(found: list[tuple[int, str, str, int]], stored_at: pa.Array) -> pa.RecordBatch:
+    rows, paths, kinds, counts = zip(*found)
+    paths = pa.array([path.encode(errors="replace") for path in paths], pa.string())
+    columns = [stored_at.take(list(rows)), paths, pa.array(kinds), pa.array(counts)]
+    return pa.record_batch(columns, names=["stored_at", "path", "json_type", "occurrences"])
 
 
 def _refuse(constant: str) -> None:
