@@ -75,7 +75,8 @@ def row_key() -> Column:
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The row of ``docs`` with each ``row_key`` of ``wanted``, as many times as its ``copies`` say."""
     once = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    taken = once.join(wanted.select("row_key", "copies").where("copies > 0"), "row_key")
+    # Both sides grow with the corpus, and dropping repeats has already sorted the texts by the key.
+    taken = once.hint("merge").join(wanted.select("row_key", "copies").where("copies > 0"), "row_key")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
