@@ -19,7 +19,7 @@ from rosterline.functions.time import utc_date
 from rosterline.session import write_counted
 from rosterline.sources import EVERY_FILE_IN_STEPS
 from rosterline.sources.listing import ANY_FILE_NAME, Listing, decoded, scan, scan_each
-from rosterline.sources.spreading import spread, task_count
+from rosterline.sources.spreading import in_bounded_tasks, spread, task_count
 
 SCHEMA = "object_id bigint, object_key string, stored_at timestamp, payload binary, attempt int, run_date date"
 
@@ -98,7 +98,8 @@ def _loose_objects(names: DataFrame, files: DataFrame, as_text: Callable[[], Dat
     tasks = task_count(files, count)
     files = files.where(~name.rlike(_PACKED_NAME))
     documents = files.where(~name.rlike(_LINES_NAME))
-    objects = _as_objects(documents, path, F.col("content"), F.col("modificationTime")).coalesce(tasks)
+    sized = documents.select(path.alias("key"), "content", "modificationTime", "_metadata.file_size")
+    objects = _as_objects(in_bounded_tasks(sized, count), F.col("key"), F.col("content"), F.col("modificationTime"))
 
     # A scan passes over files of zero bytes, which must be reported like any other broken object. This opens no file.
     empty = names.join(files.select(path.alias("object_key")).coalesce(tasks), "object_key", "left_anti")

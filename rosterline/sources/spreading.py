@@ -1,12 +1,18 @@
 """Giving tasks a fair amount to parse when documents are stored in too few files or too many."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterline.filesystem import FileSystem
 
 _WORTH_SPREADING_BYTES = 1 << 20
 _TASK_BYTES = 128 << 20
 _TASK_FILES = 5_000
+_LOOSE_TASK_BYTES = 64 << 20
+_SIZE_CLASS_RATIO = 8.0
 
 
 def spread(documents: DataFrame, path: str) -> DataFrame:
@@ -22,10 +28,34 @@ def spread(documents: DataFrame, path: str) -> DataFrame:
 
 
 def task_count(files: DataFrame, count: int) -> int:
-    """The tasks to coalesce a scan of ``count`` small files into, so that each has thousands, or many megabytes.
+    """The tasks to coalesce a scan of ``count`` files into if it opens none of them, so that each has thousands."""
+    return max(files.sparkSession.sparkContext.defaultParallelism, count // _TASK_FILES)
+
+
+def in_bounded_tasks(files: DataFrame, count: int) -> DataFrame:
+    """A scan of up to ``count`` whole files, with their ``file_size``, in tasks of many files but of bounded bytes.
 
-    Spark counts each file as 4 MB more than it has. That would make a task, and an output file, of every 32.
+    Spark counts each file as 4 MB more than it has. That would make a task, and an output file, of every 32. It also
+    orders files by size, so coalescing the whole scan would give all the largest to one task. Each class of files of
+    similar size is therefore coalesced by itself, into as many tasks as if all of them were as large as its largest.
     """
-    size = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size, small = F.col("file_size"), _LOOSE_TASK_BYTES / _TASK_FILES
+    classes = (
+        files.select(size)
+        .coalesce(task_count(files, count))
+        .groupBy(F.ceil(F.log(_SIZE_CLASS_RATIO, F.greatest(size / small, F.lit(1)))).alias("size_class"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum(size).alias("bytes"),
+            F.min(size).alias("smallest"),
+            F.max(size).alias("largest"),
+        )
+        .collect()
+    )
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(cores, size // _TASK_BYTES, count // _TASK_FILES)
+    all_bytes, parts = sum(alike.bytes for alike in classes), []
+    for alike in sorted(classes, reverse=True):
+        share = max(alike.files / count, alike.bytes / all_bytes)
+        tasks = max(cores * share, alike.files * max(alike.largest, small) / _LOOSE_TASK_BYTES)
+        parts.append(files.where(size.between(alike.smallest, alike.largest)).coalesce(math.ceil(tasks)))
+    return reduce(DataFrame.union, parts) if parts else files

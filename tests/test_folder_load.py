@@ -6,6 +6,7 @@ import pytest
 
 from rosterline.jobs.folder_load import FolderLoad
 from rosterline.sinks.warehouse import Warehouse
+from rosterline.sources import raw_zone
 from tests.made_up import envelope
 from tests.support import values_of
 
@@ -65,3 +66,15 @@ def test_two_folders_share_a_target(spark, tmp_path, warehouse):
 def test_a_missing_folder_fails_the_run(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         FolderLoad(spark, str(tmp_path / "nowhere"), warehouse, str(tmp_path / "progress")).run()
+
+
+def test_the_few_large_files_of_a_folder_do_not_share_one_task(spark, zone):
+    sizes = [8 << 20] * 12 + [100] * 200 * spark.sparkContext.defaultParallelism + [20_000, 300_000, 0]
+    for number, size in enumerate(sizes):
+        (zone / f"{number}.json").write_bytes(b" " * size)
+
+    listed = raw_zone.loose_files(spark, str(zone)).rows()
+    for objects in (raw_zone.read(spark, str(zone)), raw_zone.read_loose(listed)):
+        read = objects.selectExpr("spark_partition_id() AS task", "length(payload) AS bytes").toPandas()
+        assert sorted(read["bytes"]) == sorted(sizes)
+        assert read.groupby("task")["bytes"].sum().max() <= 64 << 20
