@@ -52,18 +52,29 @@ class FolderLoad:
         books.commit({_FILES: Append(new.withColumn("run_no", F.lit(runs + 1)), partition_by="run_no")})
         return reports + self._load(books, runs + 1)
 
-    def outcomes(self, warehouse: Warehouse) -> DataFrame:
+    def outcomes(self, warehouse: Warehouse, distinct: tuple[str, str] | None = None) -> DataFrame:
         """Per file of one document: its ``run_no``, its ``status`` and its rows in each table of the ``warehouse``.
 
         The status is 'loaded' or the reason why it was not. ``keys`` must include ``object_key``.
+
+        ``distinct`` names a table and one of its columns. The scan that counts the table's rows then also counts the
+        different non-null values that each file has there, as ``distinct_values``.
         """
         files = Warehouse(self.spark, self.progress).read(_FILES)
         no_rows = files.selectExpr("object_key", "'' AS status")
         stored = {f"{table}_rows": warehouse.read(table, like=no_rows) for table in self.model.tables}
         rejected = warehouse.read(REJECTED_OBJECTS, like=no_rows).select(*no_rows.columns)
-        counts = count_each(stored, ["object_key"])
+        if distinct:
+            table, column = distinct
+            values = warehouse.read(table, like=no_rows.withColumn(column, F.lit("")))
+            sides = {name: rows.withColumn("_value", F.lit(None)) for name, rows in stored.items()}
+            sides[f"{table}_rows"] = values.withColumn("_value", F.col(column))
+            totals = [*(F.sum(name).alias(name) for name in sides), F.count("_value").alias("distinct_values")]
+            counts = count_each(sides, ["object_key", "_value"]).groupBy("object_key").agg(*totals)
+        else:
+            counts = count_each(stored, ["object_key"])
         joined = files.join(rejected, "object_key", "left").join(counts, "object_key", "left")
-        return joined.fillna({"status": "loaded"} | dict.fromkeys(stored, 0))
+        return joined.fillna({"status": "loaded"} | dict.fromkeys(counts.drop("object_key").columns, 0))
 
     def _load(self, books: Warehouse, run_no: int) -> list[LoadReport]:
         load_id, files = IncrementId(self._identity(), run_no), books.read(_FILES, [run_no])

@@ -19,9 +19,8 @@ def scan(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return spark.read.load(folder, source, recursiveFileLookup=True, **ANY_FILE_NAME)
 
 
-def scan_each(files: DataFrame, source: str) -> DataFrame:
+def scan_each(spark: SparkSession, files: DataFrame, source: str) -> DataFrame:
     """Just the files in the column ``object_key``, as the format ``source``. They are some of a :class:`Listing`."""
-    spark = files.sparkSession
     paths = getattr(files.select("object_key")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
     reader = spark.read.format(source).options(__globPaths__=False, recursiveFileLookup=True, **ANY_FILE_NAME)
     # By default Spark would start a task for each path, to find its size.

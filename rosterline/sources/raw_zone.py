@@ -49,19 +49,24 @@ def read_packed(spark: SparkSession, zone: str) -> DataFrame:
     return spark.read.load(zone, "parquet", SCHEMA, **_PACKED_FILES)
 
 
-def read(spark: SparkSession, zone: str) -> DataFrame:
+def read(spark: SparkSession, zone: str, with_sizes: bool = False) -> DataFrame:
     """Every object of a zone, however it is stored. Raises ``FileNotFoundError`` if the zone is missing.
 
     A loose document has its path as its key, a hash of that as its id, and its file's time as ``stored_at``. Spark
     does not tell the time of an empty file, so that has the time of reading.
+
+    ``with_sizes`` adds each payload's length as ``size_bytes``. A file of one document is not opened to tell it.
     """
     everything = _everything(spark, zone)
     listed = Listing.of_scan(everything)
     loose = listed.without(_PACKED_NAME)
     if not loose:
-        return spread(read_packed(spark, zone), zone)
+        packed = spread(read_packed(spark, zone), zone)
+        return _measured(packed) if with_sizes else packed
     objects = _loose_objects(loose.rows(), everything, partial(scan, spark, zone, "text"))
-    return objects if len(loose) == len(listed) else objects.unionByName(read_packed(spark, zone))
+    if len(loose) < len(listed):
+        objects = objects.unionByName(_measured(read_packed(spark, zone)))
+    return objects if with_sizes else objects.drop("size_bytes")
 
 
 def loose_files(spark: SparkSession, zone: str) -> Listing:
@@ -71,8 +76,10 @@ def loose_files(spark: SparkSession, zone: str) -> Listing:
 
 def read_loose(files: DataFrame) -> DataFrame:
     """The objects in some of the :func:`loose_files`, whose paths are in the column ``object_key``."""
-    lines = partial(scan_each, files.where(F.col("object_key").rlike(_LINES_NAME)), "text")
-    return _loose_objects(files, scan_each(files, "binaryFile"), lines)
+    spark = files.sparkSession
+    whole = in_bounded_tasks(spark, partial(scan_each, files=files, source="binaryFile"))
+    lines = partial(scan_each, spark, files.where(F.col("object_key").rlike(_LINES_NAME)), "text")
+    return _loose_objects(files, whole, lines).drop("size_bytes")
 
 
 def stream(spark: SparkSession, zone: str) -> DataFrame:
@@ -84,7 +91,7 @@ def stream(spark: SparkSession, zone: str) -> DataFrame:
 def _everything(spark: SparkSession, zone: str) -> DataFrame:
     if not FileSystem(spark, zone).exists(zone):
         raise FileNotFoundError(f"no raw zone at {zone}")
-    return scan(spark, zone, "binaryFile")
+    return in_bounded_tasks(spark, partial(scan, folder=zone, source="binaryFile"))
 
 
 def _loose_objects(names: DataFrame, files: DataFrame, as_text: Callable[[], DataFrame]) -> DataFrame:
@@ -94,12 +101,11 @@ def _loose_objects(names: DataFrame, files: DataFrame, as_text: Callable[[], Dat
     """
     allow_repeated_keys(files.sparkSession)
     name, path = F.col("_metadata.file_name"), decoded(F.col("_metadata.file_path"))
-    count, line_files = names.agg(F.count("*"), F.count_if(F.col("object_key").rlike(_LINES_NAME))).first()
-    tasks = task_count(files, count)
+    listed = Listing.of_scan(files).without(_PACKED_NAME)
+    tasks, line_files = task_count(files, len(listed)), len(listed) - len(listed.without(_LINES_NAME))
     files = files.where(~name.rlike(_PACKED_NAME))
     documents = files.where(~name.rlike(_LINES_NAME))
-    sized = documents.select(path.alias("key"), "content", "modificationTime", "_metadata.file_size")
-    objects = _as_objects(in_bounded_tasks(sized, count), F.col("key"), F.col("content"), F.col("modificationTime"))
+    objects = _as_objects(documents, path, F.col("content"), F.col("modificationTime"), F.col("length"))
 
     # A scan passes over files of zero bytes, which must be reported like any other broken object. This opens no file.
     empty = names.join(files.select(path.alias("object_key")).coalesce(tasks), "object_key", "left_anti")
@@ -111,7 +117,9 @@ def _loose_objects(names: DataFrame, files: DataFrame, as_text: Callable[[], Dat
     return objects.unionByName(_as_objects(lines, key, F.col("value"), F.col("_metadata.file_modification_time")))
 
 
-def _as_objects(rows: DataFrame, key: Column, payload: Column, stored_at: Column) -> DataFrame:
+def _as_objects(
+    rows: DataFrame, key: Column, payload: Column, stored_at: Column, size: Column | None = None
+) -> DataFrame:
     return rows.select(
         F.xxhash64(key).alias("object_id"),
         key.alias("object_key"),
@@ -119,4 +127,9 @@ def _as_objects(rows: DataFrame, key: Column, payload: Column, stored_at: Column
         payload.cast("binary").alias("payload"),
         F.lit(None).cast("int").alias("attempt"),
         utc_date(stored_at).alias("run_date"),
+        (F.octet_length(payload) if size is None else size).cast("bigint").alias("size_bytes"),
     )
+
+
+def _measured(packed: DataFrame) -> DataFrame:
+    return packed.withColumn("size_bytes", F.octet_length("payload").cast("bigint"))

@@ -1,5 +1,6 @@
 """Loading a folder of single documents run after run. All documents are made up."""
 
+import json
 import os
 
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from rosterline.jobs.folder_load import FolderLoad
 from rosterline.sinks.warehouse import Warehouse
 from rosterline.sources import raw_zone
-from tests.made_up import envelope
-from tests.support import values_of
+from tests.made_up import envelope, frame, raw_object
+from tests.support import executed_plan, values_of
 
 
 @pytest.fixture
@@ -78,3 +79,46 @@ def test_the_few_large_files_of_a_folder_do_not_share_one_task(spark, zone):
         read = objects.selectExpr("spark_partition_id() AS task", "length(payload) AS bytes").toPandas()
         assert sorted(read["bytes"]) == sorted(sizes)
         assert read.groupby("task")["bytes"].sum().max() <= 64 << 20
+
+
+def test_files_of_all_sizes_are_opened_by_one_scan(spark, zone):
+    for size in (0, 100, 20_000, 300_000):
+        (zone / f"{size}.json").write_bytes(b" " * size)
+
+    listed = raw_zone.loose_files(spark, str(zone)).rows()
+    for objects in (raw_zone.read(spark, str(zone)), raw_zone.read_loose(listed)):
+        assert executed_plan(objects).count("content:binary") == 1
+        assert objects.dtypes == spark.createDataFrame([], raw_zone.SCHEMA).dtypes
+        assert objects.sparkSession is spark
+    assert not [key for key in spark.conf.getAll if key.startswith(("spark.sql.files.", "spark.sql.hive."))]
+
+
+def test_sizes_are_told_without_opening_single_documents(spark, zone):
+    def sizes():
+        return raw_zone.read(spark, str(zone), with_sizes=True).select("size_bytes")
+
+    raw_zone.land(raw_zone.with_run_date(frame(spark, "raw_objects", [raw_object(1, "1")])), str(zone))
+    assert values_of(sizes(), "size_bytes") == [1]
+
+    for name, content in {"nothing": b"", "broken": b"\xff\xfe", "lines.jsonl": '"é"\n\n12345'.encode()}.items():
+        (zone / name).write_bytes(content)
+    assert values_of(sizes(), "size_bytes") == [0, 1, 2, 4, 5]
+    assert "content:binary" not in executed_plan(sizes())
+
+
+def test_distinct_values_are_counted_in_the_scan_that_counts_the_rows(job, zone, warehouse):
+    def outcomes():
+        counted = job.outcomes(warehouse, distinct=("logins", "username"))
+        return counted.select("status", "users_rows", "logins_rows", "distinct_values")
+
+    (zone / "nothing").touch()
+    job.run()
+    assert outcomes().collect() == [("empty", 0, 0, 0)]
+
+    for name, usernames in {"mixed": ["ada", "ada", "Ada", "", None], "nameless": [None], "no_one": []}.items():
+        (zone / name).write_text(json.dumps({"results": [{"login": {"username": it}} for it in usernames]}))
+    job.run()
+    expected = [("empty", 0, 0, 0), ("loaded", 0, 0, 0), ("loaded", 1, 1, 0), ("loaded", 5, 5, 3)]
+    assert sorted(outcomes().collect()) == expected
+    # The four tables, the rejected objects and the list of files.
+    assert executed_plan(outcomes()).count("FileScan parquet") == 6
