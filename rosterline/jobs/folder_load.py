@@ -78,7 +78,8 @@ class FolderLoad:
 
     def _load(self, books: Warehouse, run_no: int) -> list[LoadReport]:
         load_id, files = IncrementId(self._identity(), run_no), books.read(_FILES, [run_no])
-        if self.target.has_load(load_id) or files.isEmpty():
+        # A run that found nothing new has written no file of names.
+        if self.target.has_load(load_id) or not files.inputFiles():
             return []
         objects = raw_zone.read_loose(files)
         return [load_objects(objects, self.target, model=self.model, load_id=load_id, keys=self.keys)]

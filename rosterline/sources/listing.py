@@ -9,10 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.session import setting
+from rosterline.sources.spreading import task_count
 
 # Hadoop's checksummed local file system cannot open a name with a colon, which a time-stamped key has.
 ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_STATUS_OF_SCANNED = "org.apache.spark.sql.execution.datasources.FileStatusWithMetadata::fileStatus"
+_URI_OF_STATUS = (
+    "org.apache.hadoop.fs.FileStatus::getPath",
+    "org.apache.hadoop.fs.Path::toUri",
+    "java.net.URI::toString",
+)
+
 
 def scan(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """All files at or under ``folder`` as the format ``source``, but for names that begin with ``_`` or ``.``."""
@@ -49,6 +57,18 @@ class Listing:
         )
         return cls(files.sparkSession, jvm.java.util.ArrayList(uris))
 
+    @classmethod
+    def skipped_by(cls, files: DataFrame) -> Listing:
+        """The files that a scan has listed but passes over as empty. Storage is not asked again."""
+        spark = files.sparkSession
+        java, as_java = spark._jvm.java, spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+        index, no_filters = files._jdf.logicalPlan().relation().location(), spark._jvm.PythonUtils.toSeq([])
+        skipped = java.util.ArrayList(as_java(index.allFiles()))
+        for folder in as_java(index.listFiles(no_filters, no_filters)):
+            scanned = _mapped(spark, as_java(folder.files()), _STATUS_OF_SCANNED)
+            skipped.removeAll(java.util.HashSet(scanned))
+        return cls(spark, _mapped(spark, skipped, *_URI_OF_STATUS))
+
     def __len__(self) -> int:
         return self.uris.size()
 
@@ -62,6 +82,17 @@ class Listing:
     def rows(self) -> DataFrame:
         """One row per file, with its path as ``object_key``."""
         strings = self.spark._jvm.org.apache.spark.sql.Encoders.STRING()
-        dealt = self.spark.sparkContext._jsc.parallelize(self.uris).rdd()
+        dealt = self.spark.sparkContext._jsc.parallelize(self.uris, task_count(len(self))).rdd()
         uris = DataFrame(self.spark._jsparkSession.createDataset(dealt, strings).toDF(), self.spark)
         return uris.select(decoded(F.col("value")).alias("object_key"))
+
+
+def _mapped(spark: SparkSession, items: JavaList, *getters: str) -> JavaList:
+    """``items`` put through each ``Class::method`` in turn. The loop runs in the JVM, not with a call per item."""
+    java, class_named = spark._jvm.java, spark._jvm.py4j.reflection.ReflectionUtil.classForName
+    results, operator = java.util.ArrayList(items), class_named("java.util.function.UnaryOperator")
+    for getter in getters:
+        owner, method = getter.split("::")
+        handle = java.lang.invoke.MethodHandles.publicLookup().unreflect(class_named(owner).getMethod(method, None))
+        results.replaceAll(java.lang.invoke.MethodHandleProxies.asInterfaceInstance(operator, handle))
+    return results

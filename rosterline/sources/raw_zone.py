@@ -19,7 +19,7 @@ from rosterline.functions.time import utc_date
 from rosterline.session import write_counted
 from rosterline.sources import EVERY_FILE_IN_STEPS
 from rosterline.sources.listing import ANY_FILE_NAME, Listing, decoded, scan, scan_each
-from rosterline.sources.spreading import in_bounded_tasks, spread, task_count
+from rosterline.sources.spreading import in_bounded_tasks, spread
 
 SCHEMA = "object_id bigint, object_key string, stored_at timestamp, payload binary, attempt int, run_date date"
 
@@ -63,7 +63,7 @@ def read(spark: SparkSession, zone: str, with_sizes: bool = False) -> DataFrame:
     if not loose:
         packed = spread(read_packed(spark, zone), zone)
         return _measured(packed) if with_sizes else packed
-    objects = _loose_objects(loose.rows(), everything, partial(scan, spark, zone, "text"))
+    objects = _loose_objects(everything, partial(scan, spark, zone, "text"))
     if len(loose) < len(listed):
         objects = objects.unionByName(_measured(read_packed(spark, zone)))
     return objects if with_sizes else objects.drop("size_bytes")
@@ -79,7 +79,7 @@ def read_loose(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     whole = in_bounded_tasks(spark, partial(scan_each, files=files, source="binaryFile"))
     lines = partial(scan_each, spark, files.where(F.col("object_key").rlike(_LINES_NAME)), "text")
-    return _loose_objects(files, whole, lines).drop("size_bytes")
+    return _loose_objects(whole, lines).drop("size_bytes")
 
 
 def stream(spark: SparkSession, zone: str) -> DataFrame:
@@ -94,21 +94,20 @@ def _everything(spark: SparkSession, zone: str) -> DataFrame:
     return in_bounded_tasks(spark, partial(scan, folder=zone, source="binaryFile"))
 
 
-def _loose_objects(names: DataFrame, files: DataFrame, as_text: Callable[[], DataFrame]) -> DataFrame:
-    """The objects in the files with these ``names``, from a binary scan and, if needed, a text scan that has them all.
+def _loose_objects(files: DataFrame, as_text: Callable[[], DataFrame]) -> DataFrame:
+    """The objects in the loose ``files`` of a binary scan. Files of lines come from a text scan that has them all.
 
     Filters on a file's name act on the scan's list of files, so no file is opened for the wrong format.
     """
     allow_repeated_keys(files.sparkSession)
     name, path = F.col("_metadata.file_name"), decoded(F.col("_metadata.file_path"))
     listed = Listing.of_scan(files).without(_PACKED_NAME)
-    tasks, line_files = task_count(files, len(listed)), len(listed) - len(listed.without(_LINES_NAME))
-    files = files.where(~name.rlike(_PACKED_NAME))
-    documents = files.where(~name.rlike(_LINES_NAME))
+    line_files = len(listed) - len(listed.without(_LINES_NAME))
+    documents = files.where(~name.rlike(_PACKED_NAME) & ~name.rlike(_LINES_NAME))
     objects = _as_objects(documents, path, F.col("content"), F.col("modificationTime"), F.col("length"))
 
     # A scan passes over files of zero bytes, which must be reported like any other broken object. This opens no file.
-    empty = names.join(files.select(path.alias("object_key")).coalesce(tasks), "object_key", "left_anti")
+    empty = Listing.skipped_by(files).without(_PACKED_NAME).rows()
     objects = objects.unionByName(_as_objects(empty, F.col("object_key"), F.lit(b""), F.current_timestamp()))
     if not line_files:
         return objects

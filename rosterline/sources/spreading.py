@@ -24,9 +24,9 @@ def spread(documents: DataFrame, path: str) -> DataFrame:
     return documents.repartition(cores) if too_few_pieces else documents
 
 
-def task_count(files: DataFrame, count: int) -> int:
-    """The tasks to coalesce a scan of ``count`` files into if it opens none of them, so that each has thousands."""
-    return max(files.sparkSession.sparkContext.defaultParallelism, count // _TASK_FILES)
+def task_count(count: int) -> int:
+    """The tasks for the names of ``count`` files that are not opened, so that each has thousands."""
+    return count // _TASK_FILES + 1
 
 
 def in_bounded_tasks(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:

@@ -93,6 +93,29 @@ def test_files_of_all_sizes_are_opened_by_one_scan(spark, zone):
     assert not [key for key in spark.conf.getAll if key.startswith(("spark.sql.files.", "spark.sql.hive."))]
 
 
+def test_empty_files_are_found_without_a_second_scan_or_a_shuffle(spark, zone):
+    sizes = {"full": 2, "nothing": 0, "02:42:14 [1] 100%+é*": 0, "lines.jsonl": 0, "day=1/nothing": 0, "day=1/full": 1}
+    (zone / "day=1").mkdir()
+    for name, size in (sizes | {"_SUCCESS": 0, ".unfinished": 0}).items():
+        (zone / name).write_bytes(b" " * size)
+
+    listed = raw_zone.loose_files(spark, str(zone)).rows()
+    for objects in (raw_zone.read(spark, str(zone)), raw_zone.read_loose(listed)):
+        found = [(row.object_key.removeprefix(f"file:{zone}/"), len(row.payload)) for row in objects.collect()]
+        assert sorted(found) == sorted(sizes.items())
+        plan = executed_plan(objects)
+        assert plan.count("FileScan binaryFile") == 1 and "Exchange" not in plan
+
+
+def test_only_loose_files_that_were_asked_for_are_reported_as_empty(spark, zone):
+    for name in ("asked", "other", "packed.parquet"):
+        (zone / name).touch()
+
+    asked = raw_zone.loose_files(spark, str(zone)).rows().where("object_key LIKE '%/asked'")
+    assert values_of(raw_zone.read_loose(asked), "object_key") == [f"file:{zone}/asked"]
+    assert values_of(raw_zone.read(spark, str(zone)), "object_key") == [f"file:{zone}/asked", f"file:{zone}/other"]
+
+
 def test_sizes_are_told_without_opening_single_documents(spark, zone):
     def sizes():
         return raw_zone.read(spark, str(zone), with_sizes=True).select("size_bytes")
