Shuffle the flat rows once per write in backfill_date_range

Symptom: backfill_date_range shuffled 376 MB for 0.05 GB of person records.
Evidence: Each write sent whole rows through two exchanges, one to drop repeats and one to group them by date: 126 + 124 MB to fill the table, 63 + 62 MB to reload the range.
Fix: Count the rows per date from narrow columns, give each date as many tasks as it fills, and drop repeats in the sort that writes the files. A heavily repeated row is still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 348 s, shuffle 3.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.86 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 176 -> 105 MB; at 6 GB of input CPU 1347 -> 1223 s, shuffle 23.26 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 5.13 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 386 -> 105 MB; with hot keys, at 1 GB of input CPU 361 -> 365 s, shuffle 3.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.87 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 105 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from rosterline.functions import variants
 from rosterline.functions.time import utc_date
 from rosterline.model import RecordModel
+from rosterline.operators.by_date import distinct_by_date
 from rosterline.operators.envelopes import ordinary_records, valid_records
 from rosterline.operators.reshape import flatten
 from rosterline.person import PERSON
@@ -85,7 +86,7 @@ def add_fields(
 
 def append_by_date(people: DataFrame, warehouse: Warehouse, table: str = BY_DATE) -> int:
     """Append flat rows, repeated deliveries once, under ``run_date``: the UTC date of ``fetched_at``."""
-    return warehouse.commit({table: Append(_dated(people), "run_date")})[table]
+    return warehouse.commit({table: Append(_dated(people), "run_date", regroup=False)})[table]
 
 
 def backfill(people: DataFrame, warehouse: Warehouse, first: date, last: date, table: str = BY_DATE) -> int:
@@ -98,8 +99,8 @@ def backfill(people: DataFrame, warehouse: Warehouse, first: date, last: date, t
     dates = [first + timedelta(days) for days in range((last - first).days + 1)]
     start = datetime.combine(first, time(), UTC)
     in_range = people.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < start + timedelta(len(dates))))
-    return warehouse.commit({table: Replace(_dated(in_range), "run_date", dates)})[table]
+    return warehouse.commit({table: Replace(_dated(in_range), "run_date", dates, regroup=False)})[table]
 
 
 def _dated(people: DataFrame) -> DataFrame:
-    return people.distinct().withColumn("run_date", utc_date("fetched_at"))
+    return distinct_by_date(people.withColumn("run_date", utc_date("fetched_at")), "record_id")

@@ -32,19 +32,25 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table. ``partition_by`` names a date or integer column to keep it by."""
+    """Add ``rows`` to a table. ``partition_by`` names a date or integer column to keep it by.
+
+    ``regroup`` shuffles the rows into few files per partition. Without it each task writes one file per partition that
+    it holds.
+    """
 
     rows: DataFrame
     partition_by: str | None = None
+    regroup: bool = True
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Put ``rows`` in the place of a whole table, or only of the listed ``partitions``."""
+    """Put ``rows`` in the place of a whole table, or only of the listed ``partitions``. See :class:`Append`."""
 
     rows: DataFrame
     partition_by: str | None = None
     partitions: Collection | None = None
+    regroup: bool = True
 
 
 class Warehouse:
@@ -212,5 +218,5 @@ def _write(change: Append | Replace, folder: str) -> int:
     by = [change.partition_by] if change.partition_by else []
     one_partition = isinstance(change, Replace) and len(change.partitions or ()) == 1
     # Rebalancing gives each of several partitions few files, and still splits a large one over many tasks.
-    rows = change.rows.hint("rebalance", *by) if by and not one_partition else change.rows
+    rows = change.rows.hint("rebalance", *by) if by and change.regroup and not one_partition else change.rows
     return write_counted(rows, lambda counted: counted.write.partitionBy(by).parquet(folder))
