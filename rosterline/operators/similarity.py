Use name keys only for crowded birthdays in fuzzy_duplicate_accounts

Symptom: fuzzy_duplicate_accounts wrote 136 MB of shuffle and read 139 MB for 0.05 GB of person records.
Evidence: Every name was expanded into search keys (1.8 million rows, 52 MB) although most birthdays hold a few accounts. Grouping the names four times and joining them back to accounts took most of the rest.
Fix: Compare the accounts of a birthday directly, after one shuffle, when they fit in one tile. Crowded birthdays keep the key search, with their names grouped once and redundant keys left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 316 -> 211 s, shuffle 1.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 210 -> 75 MB; at 6 GB of input CPU 1095 -> 861 s, shuffle 14.46 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.35 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 210 -> 176 MB; with hot keys, at 1 GB of input CPU 311 -> 218 s, shuffle 1.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 210 -> 75 MB.

@@ -4,6 +4,9 @@ Cut the shorter of two texts into segments. Two edits spoil at most two of them,
 longer text, moved by no more than two places. So each text is keyed by what remains after dropping any two segments,
 and only texts that share a key are compared. No pair is missed. The more texts a block holds, the finer they are
 cut, which makes the keys cover more of a text and keeps chance meetings rare.
+
+A text has dozens of keys, and each is a row to shuffle. So only crowded blocks are searched by key; in a small one it
+is cheaper to compare each text with the few others.
 """
 
 from __future__ import annotations
@@ -18,12 +21,8 @@ MAX_EDITS = 2
 TILE_ROWS = 256
 
 # How much longer the other text can be, and how much of that can arise in the first of the two dropped segments.
-_ALIGNMENTS = [
-    (growth, shift)
-    for growth in range(MAX_EDITS + 1)
-    for shift in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(shift) + abs(growth - shift) <= MAX_EDITS
-]
+# Each takes one edit: two edits within one segment are found by dropping it with a neighbour, where no shift matters.
+_ALIGNMENTS = [(growth, shift) for growth in range(MAX_EDITS + 1) for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
 
 
 def similar_pairs(items: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -32,12 +31,32 @@ def similar_pairs(items: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     ``items`` has the non-null columns ``id``, which is unique, ``block`` and ``text``. The result has ``left_id``,
     the lesser of the two, ``right_id``, ``block`` and ``edits``.
 
-    Equal texts are searched for once. Where many items share one, their pairs are written in tiles of about
-    ``tile_rows`` items, so that no task writes them all.
+    A block of more than ``tile_rows`` items is crowded. There, equal texts are searched for once, and where many items
+    share one, their pairs are written in tiles of about that size, so that no task writes them all.
     """
     items = materialize(items.select("id", "block", "text"))
-    texts = items.groupBy("block", "text").agg(F.expr(f"CAST(ceil(count(*) / {tile_rows}) AS INT) AS tiles"))
-    equal = texts.selectExpr("block", "text", "tiles", "text AS other_text", "0 AS edits")
+    crowded = materialize(items.groupBy("block").count().where(F.col("count") > tile_rows).select("block"))
+    in_small, in_crowded = (lookup(items, crowded, ["block"], how) for how in ("left_anti", "left_semi"))
+    return _pairs_by_block(in_small).unionByName(_pairs_by_key(in_crowded, tile_rows))
+
+
+def _pairs_by_block(items: DataFrame) -> DataFrame:
+    """Compare the items of each block with one another. Both sides of the join read the same shuffle."""
+    return (
+        items.alias("one")
+        .join(items.alias("other"), "block")
+        .where("one.id < other.id")
+        .withColumn("edits", F.levenshtein("one.text", "other.text", MAX_EDITS))
+        .where("edits >= 0")
+        .selectExpr("one.id AS left_id", "other.id AS right_id", "block", "edits")
+    )
+
+
+def _pairs_by_key(items: DataFrame, tile_rows: int) -> DataFrame:
+    """Find the equal and the similar texts of each block, and pair their items tile by tile."""
+    tiles = F.expr(f"CAST(ceil(count(*) / {tile_rows}) AS INT) AS tiles")
+    texts = materialize(items.groupBy("block", "text").agg(tiles, F.expr("count(*) > 1 AS shared")))
+    equal = texts.where("shared").selectExpr("block", "text", "tiles", "text AS other_text", "0 AS edits")
     matches = equal.unionByName(_similar_texts(texts))
 
     tiled = lookup(items, texts, ["text", "block"], "inner").selectExpr(
@@ -59,8 +78,9 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
     texts = lookup(texts, texts.groupBy("block").agg(segments), ["block"], "inner")
     shorter = _keyed(texts, [(0, 0)])
     longer = _keyed(texts, _ALIGNMENTS).selectExpr("block", "key", "text AS other_text")
+    # Spark would judge the keys by the size of their texts, and broadcast many times what it expects.
     return (
-        shorter.join(longer, ["key", "block"])
+        shorter.join(longer.hint("merge"), ["key", "block"])
         .where("length(text) < length(other_text) OR (length(text) = length(other_text) AND text < other_text)")
         .selectExpr("block", "text", "tiles", "other_text", f"levenshtein(text, other_text, {MAX_EDITS}) AS edits")
         .where("edits > 0")
@@ -83,6 +103,6 @@ def _keyed(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
         texts.selectExpr("*", f"inline(array({choices}))")
         .selectExpr("*", "length(text) - growth AS size", "explode(sequence(1, segments - 1)) AS second")
         .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
-        .where("size >= 0 AND (shift = 0 OR second > first + 1)")
+        .where("size >= 0 AND (shift = growth DIV 2 OR second > first + 1)")
         .selectExpr("block", "text", "tiles", f"xxhash64({remainder}) AS key")
     )
